@@ -1,0 +1,83 @@
+"""Extraction from a relational source into a relational destination."""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidegate.contract import Contract
+from tidegate.errors import EmptySourceError, ReconciliationError
+from tidegate.functions import times
+from tidegate.logs import RunLog
+from tidegate.operators import schemas, windows
+from tidegate.operators.lineage import REJECT_REASON, REJECT_RULE, with_row_id
+from tidegate.operators.records import RECORD, screen_rows, with_record_json
+from tidegate.operators.staging import HASH
+from tidegate.session import materialize
+from tidegate.sources.database import Database
+
+RAW_TABLE = "raw_observations"
+REJECT_TABLE = "rejected_records"
+ROW_KEY = ["batch_id", "row_id"]
+
+
+def transfer(rows: DataFrame, destination: Database, contract: Contract, start: datetime) -> str:
+    """Copy the rows synced since ``start`` to a destination as one batch, and return its id.
+
+    Valid rows go to ``raw_observations`` with their fingerprint and the others to
+    ``rejected_records``. Both hold the record as JSON text, which keeps every digit and character
+    in any database.
+    """
+    schemas.require_layout(rows.schema, contract)
+    newest = F.unix_micros(F.max(times.parse_utc(F.col(contract.sync_column))))
+    end = times.from_micros(rows.agg(newest).first()[0])
+    if end is None:
+        raise EmptySourceError(f"{contract.table} has no sync time")
+    batch_id = str(uuid.uuid4())
+    log = RunLog(batch_id=batch_id, source_name=contract.table)
+    log.info("run_started", window_start=start, window_end=end)
+
+    screened = screen_rows(windows.scan_window(rows, contract, start, end), contract).withColumns(
+        {"batch_id": F.lit(batch_id), "synced_at": F.col(RECORD)[contract.sync_column]}
+    )
+    stored = [*ROW_KEY, "synced_at", RECORD]
+    extract = materialize(
+        with_row_id(with_record_json(screened, contract, RECORD)).select(*stored, HASH, "defect")
+    )
+    is_valid = F.isnull("defect")
+    reasons = [F.lit(REJECT_RULE).alias("rule_code"), F.lit(REJECT_REASON).alias("reason"), "defect"]
+    destination.append(extract.where(is_valid).select(*stored, HASH), RAW_TABLE)
+    destination.append(extract.where(~is_valid).select(*stored, *reasons), REJECT_TABLE)
+
+    extracted = extract.count()
+    loaded, rejected = (
+        read_batch(rows.sparkSession, destination, table, batch_id).count()
+        for table in (RAW_TABLE, REJECT_TABLE)
+    )
+    if extracted != loaded + rejected:
+        log.error("run_failed", error_type=ReconciliationError.__name__)
+        raise ReconciliationError(f"read {extracted} rows, but wrote {loaded} and {rejected}")
+    log.info(
+        "run_succeeded",
+        extracted_count=extracted,
+        loaded_count=loaded,
+        duplicate_count=0,
+        rejected_count=rejected,
+    )
+    return batch_id
+
+
+def read_batch(
+    spark: SparkSession, destination: Database, table: str, batch_id: str, *columns: str
+) -> DataFrame:
+    """A batch's rows in a destination table.
+
+    A task that is lost just after its commit is run again and writes its rows twice, under the same
+    row ids; they are counted once here.
+    """
+    rows = destination.read(spark, table, [*ROW_KEY, *columns], "row_id")
+    # Compared in Spark: the column is unbounded text, which not every database can compare.
+    return rows.where(F.col("batch_id").cast("binary") == batch_id.encode()).distinct()
