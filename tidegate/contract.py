@@ -135,7 +135,9 @@ class Contract:
 
     def record_type(self, as_text: bool = False) -> str:
         """The struct type of a record: typed as a table holds it, or all text as JSON brings it."""
-        types = ("string" if as_text else spec.stored_type or WIDEST_DECIMAL for spec in self.columns)
+        types = (
+            "string" if as_text else spec.stored_type or WIDEST_DECIMAL for spec in self.columns
+        )
         members = (f"`{name}`: {kind}" for name, kind in zip(self.names(), types, strict=True))
         return f"struct<{', '.join(members)}>"
 

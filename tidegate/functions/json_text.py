@@ -15,6 +15,7 @@ _ESCAPE = r"\\(?:u[0-9A-Fa-f]{4}|.)"
 # JSON text holds control characters only as escapes, so a raw one can mark a place in it.
 _CUT = "\x01"
 _STRING_MARK = " "
+_MAX_BYTES = 2**31 - 1
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,9 +41,10 @@ def canonical_escapes(json: Column, between: Callable[[Column], Column] = lambda
 
 def json_items(*values: Column | str) -> Column:
     """Values of one type as comma-separated JSON, without the brackets of an array."""
-    # As bytes, the brackets come off without a walk over the characters.
     array = F.to_json(F.array(*values)).cast("binary")
-    return F.btrim(array, F.lit(b"[]")).cast("string")
+    # Counted from the end, all but the last byte can be taken without knowing the length.
+    unclosed = F.substring(array, -_MAX_BYTES, _MAX_BYTES - 1)
+    return F.substring(unclosed, 2, _MAX_BYTES).cast("string")
 
 
 def parse_members(text: Column) -> Column:
@@ -85,7 +87,7 @@ def member(members: Column, key: Column | str) -> Column:
 
 def unmarked(value: Column) -> Column:
     """The content of a marked key, or of a marked value known to be a string."""
-    return F.substr(value.cast("binary"), F.lit(2)).cast("string")
+    return F.substring(value.cast("binary"), 2, _MAX_BYTES).cast("string")
 
 
 def is_string(value: Column) -> Column:

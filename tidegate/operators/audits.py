@@ -14,7 +14,14 @@ from tidegate.contract import UNLIMITED_LENGTH, Contract, Kind
 from tidegate.functions import times
 from tidegate.functions.text import is_hash, utf16_length
 from tidegate.operators import ledger, rules
-from tidegate.operators.frames import constant, for_each_name, named, stack, stack_values, union_all
+from tidegate.operators.frames import (
+    constant,
+    count_cells,
+    for_each_name,
+    named,
+    stack_values,
+    union_all,
+)
 from tidegate.operators.joins import lookup
 from tidegate.operators.records import as_records, with_fingerprint
 from tidegate.operators.staging import HASH
@@ -128,7 +135,7 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def verify_hashes(raw: DataFrame, contract: Contract) -> DataFrame:
-    """The raw rows whose stored hash is not the fingerprint of their record. Nothing is repaired."""
+    """The raw rows whose stored hash is not the fingerprint of their record."""
     recomputed = F.col("fingerprint")
     problem = (
         F.when(recomputed.isNull(), "invalid_record")
@@ -138,7 +145,12 @@ def verify_hashes(raw: DataFrame, contract: Contract) -> DataFrame:
     return (
         with_fingerprint(spread(raw), contract)
         .where(~recomputed.eqNullSafe(F.col(HASH)))
-        .select("ingestion_id", "batch_id", problem.alias("problem"), recomputed.alias("recomputed_hash"))
+        .select(
+            "ingestion_id",
+            "batch_id",
+            problem.alias("problem"),
+            recomputed.alias("recomputed_hash"),
+        )
     )
 
 
@@ -151,15 +163,15 @@ def contract_conformance(rows: DataFrame, contract: Contract) -> DataFrame:
         for spec in contract.columns
         if spec.kind is Kind.TEXT and spec.character_maximum_length != UNLIMITED_LENGTH
     }
-    name, length, cells = F.col("column_name"), F.col("length"), F.col("count")
+    name, length, cells = F.col("column_name"), F.col("value"), F.col("count")
     limit = F.try_element_at(constant(limits, "map<string,int>"), name)
     findings = (
-        stack(rows, [], list(dict.fromkeys(texts + required)), "column_name", "string")
-        .groupBy(name, utf16_length(F.col("value")).alias("length"))
-        .count()
+        count_cells(rows, list(dict.fromkeys(texts + required)), utf16_length(F.col("value")))
         .groupBy(name)
         .agg(
-            F.sum(F.when(length.isNull() & name.isin(required), cells)).alias("null_violation_count"),
+            F.sum(
+                F.when(length.isNull() & name.isin(required), cells)
+            ).alias("null_violation_count"),
             F.sum(F.when(length > limit, cells)).alias("too_long_count"),
             F.max(F.when(name.isin(texts), length)).alias("max_length"),
         )

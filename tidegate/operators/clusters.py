@@ -18,15 +18,15 @@ def linked_clusters(records: DataFrame, node: str, identifiers: Sequence[str]) -
     Nodes are linked if they share a non-null value in the same identifier column. Linking each to
     the least holder of that value connects the same nodes as linking them all in pairs.
     """
-    holdings = write_scratch(
-        stack_values(records, [node], identifiers, "identifier").distinct(), "holdings"
-    )
+    holdings = write_scratch(stack_values(records, [node], identifiers, "identifier").distinct())
     shared = (
         holdings.groupBy("identifier", "value")
         .agg(F.min(node).alias("low"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(holdings, shared, ["identifier", "value"]).select(F.col(node).alias("high"), "low")
+    links = lookup(holdings, shared, ["identifier", "value"]).select(
+        F.col(node).alias("high"), "low"
+    )
     stars = connected_components(links.where(F.col("high") > F.col("low")))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     tells the next one its true size.
     """
     while True:
-        edges = write_scratch(_small_star(_large_star(edges)), "edges")
+        edges = write_scratch(_small_star(_large_star(edges)))
         if _is_settled(edges):
             return edges
 
@@ -63,7 +63,9 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
+    return lookup(edges, onward, ["low"], "left").select(
+        "high", F.coalesce("least", "low").alias("low")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -79,5 +81,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether no node with a lesser neighbour has any other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()

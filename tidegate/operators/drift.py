@@ -28,7 +28,12 @@ def label_changes(dated: DataFrame, source: str, label: str) -> DataFrame:
     days = (
         counts.select(source, DATE)
         .distinct()
-        .withColumns({"day_before": F.lag(DATE).over(source_days), "day_after": F.lead(DATE).over(source_days)})
+        .withColumns(
+            {
+                "day_before": F.lag(DATE).over(source_days),
+                "day_after": F.lead(DATE).over(source_days),
+            }
+        )
     )
     label_days = Window.partitionBy(source, label).orderBy(DATE)
     seen = lookup(counts.dropna(subset=label), days, [source, DATE]).withColumns(
@@ -54,11 +59,15 @@ def daily_metrics(dated: DataFrame, sync_column: str, metrics: Mapping[str, Colu
     Staleness is the minutes from the newest sync time so far to the day's closing midnight.
     """
     newest = F.max(times.parse_utc(F.col(sync_column))).alias("newest")
-    days = materialize(dated.groupBy(DATE).agg(newest, F.count("*").alias("row_count"), *named(metrics)))
+    days = materialize(
+        dated.groupBy(DATE).agg(newest, F.count("*").alias("row_count"), *named(metrics))
+    )
     calendar = days.agg(times.dates_between(F.min(DATE), F.max(DATE)).alias("dates")).select(
         F.explode("dates").alias(DATE)
     )
-    filled = calendar.join(days, DATE, "left").fillna(0, "row_count").withColumn(STALENESS, F.lit(None))
+    filled = (
+        calendar.join(days, DATE, "left").fillna(0, "row_count").withColumn(STALENESS, F.lit(None))
+    )
     series = stack(filled, [DATE, "newest"], ["row_count", STALENESS, *metrics], "metric", "double")
     so_far = F.max("newest").over(Window.partitionBy("metric").orderBy(DATE))
     midnight = times.utc_midnight(F.date_add(DATE, 1))
@@ -75,7 +84,10 @@ def sudden_changes(series: DataFrame, baseline_days: int = 7, factor: float = 2.
     return (
         series.withColumn("recent", F.sort_array(F.collect_list(value).over(before)))
         .withColumn("baseline", F.get("recent", lower_middle))
-        .withColumn("is_sudden", ((value > baseline * factor) | (value < baseline / factor)).eqNullSafe(True))
+        .withColumn(
+            "is_sudden",
+            ((value > baseline * factor) | (value < baseline / factor)).eqNullSafe(True),
+        )
         .drop("recent")
     )
 
@@ -83,7 +95,11 @@ def sudden_changes(series: DataFrame, baseline_days: int = 7, factor: float = 2.
 def weekly_distribution_shift(dated: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each measure between a week and the one before."""
     weekly = dated.withColumn("week", F.date_sub(DATE, F.weekday(DATE)))
-    histogram = stack_values(weekly, ["week"], measures, "measure").groupBy("measure", "week", "value").count()
+    histogram = (
+        stack_values(weekly, ["week"], measures, "measure")
+        .groupBy("measure", "week", "value")
+        .count()
+    )
     pair = ["measure", "week_start"]
     own_week = F.col("week_start") == F.col("week")
     # A week's values take part in its own comparison and in that of the next week.
@@ -101,8 +117,13 @@ def weekly_distribution_shift(dated: DataFrame, measures: Sequence[str]) -> Data
         .agg(F.sum("now").alias("value_count"), F.sum("before").alias("previous_count"))
         .where((F.col("value_count") > 0) & (F.col("previous_count") > 0))
     )
-    cumulative = running_totals(steps, pair, ["value"], {"now_so_far": "now", "before_so_far": "before"})
-    gap = F.col("now_so_far") / F.col("value_count") - F.col("before_so_far") / F.col("previous_count")
+    cumulative = running_totals(
+        steps, pair, ["value"], {"now_so_far": "now", "before_so_far": "before"}
+    )
+    gap = (
+        F.col("now_so_far") / F.col("value_count")
+        - F.col("before_so_far") / F.col("previous_count")
+    )
     return (
         lookup(cumulative, sizes, pair)
         .groupBy(*sizes.columns)

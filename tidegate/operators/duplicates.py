@@ -41,7 +41,7 @@ def collision_counts(
     # Staged rows belong to no run; the nulls in their place sort before every run.
     place = F.struct(*RUN_ORDER)
     contents = union_all([landed, known]).groupBy(IDENTIFIER, HASH).agg(F.min(place).alias("since"))
-    # Spark applies a rank limit before the shuffle too, so a hot identifier sends two rows per task.
+    # Spark applies a rank limit before the shuffle too: a hot identifier sends two rows per task.
     nth = F.row_number().over(Window.partitionBy(IDENTIFIER).orderBy("since"))
     colliding = contents.withColumn("nth", nth).where(F.col("nth") == 2).select(IDENTIFIER, "since")
     return (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract, Kind
-from tidegate.operators.frames import stack, stack_values, union_all
+from tidegate.operators.frames import constant, count_cells, stack, union_all
 
 NOT_NULL = "not_null"
 RANGE = "range"
@@ -21,47 +21,54 @@ def learn(training: DataFrame, contract: Contract) -> DataFrame:
     A column without nulls should stay so, a number should stay within its bounds, and a text column
     with few values should keep to them. Sensitive columns never get their values listed.
     """
-    return union_all(
-        [_never_null(training, contract), _ranges(training, contract), _labels(training, contract)]
-    )
+    return union_all([_nulls_and_ranges(training, contract), _labels(training, contract)])
 
 
-def check(rows: DataFrame, expectations: DataFrame, contract: Contract) -> DataFrame:
-    """The expectations, each with the number of rows that violate it."""
-    value, kind = F.col("value"), F.col("kind")
-    number = value.try_cast(expectations.schema["lower_bound"].dataType)
-    violates = (
-        F.when(kind == NOT_NULL, value.isNull())
-        .when(kind == RANGE, ~number.between(F.col("lower_bound"), F.col("upper_bound")))
-        .otherwise(~F.array_contains("allowed", value))
-    )
-    cells = stack(rows, [], contract.names(), "column_name", "string")
+def check(rows: DataFrame, expectations: DataFrame) -> DataFrame:
+    """The expectations, each with the number of rows that violate it, from one scan."""
     # There are at most two expectations per contract column.
+    learned = expectations.collect()
+    counts = F.array(*(F.count_if(_violates(expectation)) for expectation in learned))
+    labels = constant([[row.column_name, row.kind] for row in learned], "array<array<string>>")
+    label = labels[F.col("place")]
     violations = (
-        cells.join(F.broadcast(expectations), "column_name")
-        .where(violates)
-        .groupBy("column_name", "kind")
-        .agg(F.count("*").alias("violation_count"))
+        rows.agg(counts.cast("array<bigint>").alias("counts"))
+        .select(F.posexplode("counts").alias("place", "violation_count"))
+        .select(label[0].alias("column_name"), label[1].alias("kind"), "violation_count")
     )
-    return expectations.join(violations, ["column_name", "kind"], "left").fillna(0, "violation_count")
+    return expectations.join(violations, ["column_name", "kind"])
 
 
-def _never_null(training: DataFrame, contract: Contract) -> DataFrame:
-    names = contract.names()
-    filled = training.selectExpr(*(f"bool_and(`{n}` IS NOT NULL) AS `{n}`" for n in names))
-    return (
-        stack(filled, [], names, "column_name")
-        .where("value")
-        .select("column_name", F.lit(NOT_NULL).alias("kind"))
-    )
+def _violates(expectation: Row) -> Column:
+    value = F.col(expectation.column_name)
+    if expectation.kind == NOT_NULL:
+        return value.isNull()
+    if expectation.kind == RANGE:
+        return ~value.between(expectation.lower_bound, expectation.upper_bound)
+    return ~F.array_contains(constant(expectation.allowed, "array<string>"), value)
 
 
-def _ranges(training: DataFrame, contract: Contract) -> DataFrame:
-    numbers = stack_values(training, [], contract.names(Kind.INTEGER, Kind.DECIMAL), "column_name")
-    return numbers.groupBy("column_name").agg(
-        F.lit(RANGE).alias("kind"),
-        F.min("value").alias("lower_bound"),
-        F.max("value").alias("upper_bound"),
+def _nulls_and_ranges(training: DataFrame, contract: Contract) -> DataFrame:
+    names, numbers = contract.names(), contract.names(Kind.INTEGER, Kind.DECIMAL)
+
+    def summary(name: str) -> str:
+        low, high = (f"min(`{name}`)", f"max(`{name}`)") if name in numbers else ("int(NULL)",) * 2
+        filled = f"bool_and(`{name}` IS NOT NULL)"
+        return f"struct({filled} AS filled, {low} AS low, {high} AS high) AS `{name}`"
+
+    kinds = F.array(
+        F.when(F.col("value.filled"), NOT_NULL), F.when(F.isnotnull("value.low"), RANGE)
+    )
+    is_range = F.col("kind") == RANGE
+    return (
+        stack(training.selectExpr(*map(summary, names)), [], names, "column_name")
+        .withColumn("kind", F.explode(F.array_compact(kinds)))
+        .select(
+            "column_name",
+            "kind",
+            F.when(is_range, F.col("value.low")).alias("lower_bound"),
+            F.when(is_range, F.col("value.high")).alias("upper_bound"),
+        )
     )
 
 
@@ -71,11 +78,14 @@ def _labels(training: DataFrame, contract: Contract) -> DataFrame:
     # the shuffle too, so the values of a free-text column never meet in one task.
     nth = F.row_number().over(Window.partitionBy("column_name").orderBy("value"))
     return (
-        stack_values(training, [], public, "column_name")
-        .distinct()
+        count_cells(training, public)
+        .where(F.isnotnull("value"))
         .withColumn("nth", nth)
         .where(F.col("nth") <= MAX_ALLOWED_VALUES + 1)
         .groupBy("column_name")
-        .agg(F.lit(ALLOWED_VALUES).alias("kind"), F.sort_array(F.collect_list("value")).alias("allowed"))
+        .agg(
+            F.lit(ALLOWED_VALUES).alias("kind"),
+            F.sort_array(F.collect_list("value")).alias("allowed"),
+        )
         .where(F.size("allowed") <= MAX_ALLOWED_VALUES)
     )

@@ -31,10 +31,10 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def compute_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters read it instead of computing it again.
+    """Add a costly column that the optimizer treats as given.
 
-    The optimizer copies a projected expression into each filter it pushes down, but it pushes
-    nothing below the generator that produces a column.
+    It copies a projected expression into each filter that it pushes down and into each join key
+    that it traces, but it stops at the generator that produces a column.
     """
     return frame.withColumn(name, F.explode_outer(F.array(value)))
 
@@ -46,12 +46,15 @@ def stack(
 
     Unlike ``unpivot``, the generated code stays small however many columns there are.
     """
-    cells = (f"cast(`{column}` as {as_type})" if as_type else f"`{column}`" for column in columns)
-    values = F.expr(f"array({', '.join(cells)})")
-    names = constant(list(columns), "array<string>")
-    return frame.select(*keep, F.posexplode(values).alias("_place", "value")).select(
-        *keep, names[F.col("_place")].alias(name), "value"
-    )
+    cells = frame.select(*keep, _cells(columns, as_type))
+    return cells.select(*keep, _name_at_place(columns).alias(name), "value")
+
+
+def count_cells(frame: DataFrame, columns: Sequence[str], by: Column | None = None) -> DataFrame:
+    """The ``count`` of cells per ``column_name`` and ``value``, as text or as mapped ``by``."""
+    value = F.col("value") if by is None else by.alias("value")
+    counts = frame.select(_cells(columns, "string")).groupBy("_place", value).count()
+    return counts.select(_name_at_place(columns).alias("column_name"), "value", "count")
 
 
 def stack_values(
@@ -66,3 +69,12 @@ def for_each_name(counts: DataFrame, name: str, names: Sequence[str]) -> DataFra
     every = counts.sparkSession.tvf.explode(constant(list(names), "array<string>")).toDF(name)
     counters = [column for column, data_type in counts.dtypes if data_type == "bigint"]
     return every.join(counts, name, "left").fillna(0, subset=counters)
+
+
+def _cells(columns: Sequence[str], as_type: str | None) -> Column:
+    cells = (f"cast(`{name}` AS {as_type})" if as_type else f"`{name}`" for name in columns)
+    return F.posexplode(F.expr(f"array({', '.join(cells)})")).alias("_place", "value")
+
+
+def _name_at_place(columns: Sequence[str]) -> Column:
+    return constant(list(columns), "array<string>")[F.col("_place")]

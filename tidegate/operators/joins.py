@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.session import fits_broadcast, materialize
+from tidegate import session
 
 HOT_KEY_SAMPLE = 0.02
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows whose keys may be skewed to a frame with one row, or a few, per key.
 
-    While either side is within the broadcast limit, no task can be overloaded and this is a plain
-    join. Beyond it, each hot key is split over as many tasks as its share of the rows calls for,
-    and only its dimension rows are copied. ``how`` is inner, left, left_semi or left_anti.
+    While the dimension, or all that the facts are read from, is within the session's broadcast
+    limit, no task can be overloaded and this is a plain join. Beyond it, each hot key is split over
+    as many tasks as its share of the rows calls for, and only its dimension rows are copied.
+    ``how`` is inner, left, left_semi or left_anti.
     """
-    if fits_broadcast(dimension) or fits_broadcast(facts):
+    limit = session.broadcast_limit(facts.sparkSession)
+    if session.estimated_bytes(dimension) <= limit or session.input_bytes(facts) <= limit:
         return facts.join(dimension, keys, how)
 
     hot = F.broadcast(_hot_keys(facts, keys))
@@ -37,9 +41,10 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
     They are found in a sample, which can only affect the balance of the join, not its result.
     """
-    shares = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * session.shuffle_partitions(facts.sparkSession)
     sample = facts.select(F.struct(*keys).alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy("_hot_key").count()
     total = counts.agg(F.sum("count")).scalar()
     ways = F.ceil(F.col("count") * shares / total).cast("int")
-    return materialize(counts.select("_hot_key", ways.alias("_ways")).where(F.col("_ways") > 1))
+    hot = counts.select("_hot_key", ways.alias("_ways")).where(F.col("_ways") > 1)
+    return session.materialize(hot)

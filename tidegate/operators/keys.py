@@ -48,8 +48,7 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
     """The smallest combinations whose distinct values are at least ``share`` of the rows.
 
     Whatever contains a near key is not minimal, and whatever lies inside a failed combination
-    fails too. So each pass counts only the smallest and the largest undecided combinations, which
-    settles most of the others. All counts are exact.
+    fails too. So a few passes, each with exact counts of some combinations, settle all the others.
     """
     if len(columns) > MAX_SEARCH_COLUMNS:
         raise ValueError(f"the search takes at most {MAX_SEARCH_COLUMNS} columns")
@@ -58,8 +57,7 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
     near_keys: dict[frozenset[str], dict] = {}
     failed: list[frozenset[str]] = []
     while undecided:
-        outermost = {len(undecided[0]), len(undecided[-1]), len(columns) - 1}
-        tested = candidate_keys(rows, [names for names in undecided if len(names) in outermost])
+        tested = candidate_keys(rows, _most_telling(undecided, bool(near_keys)))
         for result in tested.select("candidate", "distinct_count", "row_count").collect():
             names = frozenset(result.candidate.split(","))
             if result.row_count and result.distinct_count >= share * result.row_count:
@@ -78,5 +76,17 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
     return found.withColumnRenamed("candidate", "key_columns")
 
 
+def _most_telling(undecided: list[tuple[str, ...]], key_found: bool) -> list[tuple[str, ...]]:
+    """The smallest undecided combinations or, if they are fewer, those that no other contains.
+
+    The large ones are likely to fail, and so to settle anything, only once keys are ruled out.
+    """
+    smallest = [names for names in undecided if len(names) == len(undecided[0])]
+    if not key_found:
+        return smallest
+    inside = {part for names in undecided for part in combinations(names, len(names) - 1)}
+    return min(smallest, [names for names in undecided if names not in inside], key=len)
+
+
 def _grouping_id(columns: list[str], grouped: Collection[str]) -> int:
     return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grouped)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidegate.functions import times
 from tidegate.operators.frames import union_all
 from tidegate.operators.ordering import preceding_max, running_totals
+from tidegate.session import shuffle_partitions
 from tidegate.settings import RETRIES, RUN_LIMIT_MINUTES
 
 RUNNING = "running"
@@ -43,7 +44,7 @@ def is_active(at: Column, limit_minutes: int = RUN_LIMIT_MINUTES) -> Column:
 
 
 def close_runs(runs: DataFrame, failure: Column) -> DataFrame:
-    """Fail the runs that have a ``failure``. The others keep their counts and commit their window."""
+    """Fail the runs with a ``failure``. The others keep their counts and commit their window."""
     passed = failure.isNull()
     return runs.withColumns(
         {
@@ -96,13 +97,17 @@ def concurrent_runs(runs: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
     range of places, so no pair is formed that is not in the result.
     """
     end = F.coalesce(ENDED_AT, times.plus_minutes(F.col(STARTED_AT), limit_minutes))
-    active = runs.select("source_name", "batch_id", F.col(STARTED_AT).alias("start"), end.alias("end"))
+    active = runs.select(
+        "source_name", "batch_id", F.col(STARTED_AT).alias("start"), end.alias("end")
+    )
     edges = F.array(
         F.struct(F.col("start").alias("at"), F.lit(1).alias("opens")),
         F.struct(F.col("end").alias("at"), F.lit(0).alias("opens")),
     )
     sweep = running_totals(
-        active.where(F.col("end") > F.col("start")).select("source_name", "batch_id", F.inline(edges)),
+        active.where(F.col("end") > F.col("start")).select(
+            "source_name", "batch_id", F.inline(edges)
+        ),
         ["source_name"],
         ["at", "opens", "batch_id"],
         {"started": "opens"},
@@ -114,16 +119,21 @@ def concurrent_runs(runs: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
         F.max("started").alias("last_partner"),
     )
 
+    # A run that hung for months has very many partners, so ranges are shared out in chunks.
     chunk, last = F.col("chunk"), F.col("last_partner")
     partners = (
         placed.where(last > F.col("place"))
-        .withColumn("chunk", F.explode(F.sequence(F.col("place") + 1, last, F.lit(PARTNERS_PER_CHUNK))))
-        .repartition("batch_id", "chunk")
+        .withColumn(
+            "chunk", F.explode(F.sequence(F.col("place") + 1, last, F.lit(PARTNERS_PER_CHUNK)))
+        )
+        .repartition(shuffle_partitions(runs.sparkSession), "batch_id", "chunk")
         .select(
             "source_name",
             F.col("batch_id").alias("earlier_batch_id"),
             F.col("end").alias("earlier_end"),
-            F.explode(F.sequence(chunk, F.least(chunk + PARTNERS_PER_CHUNK - 1, last))).alias("place"),
+            F.explode(
+                F.sequence(chunk, F.least(chunk + PARTNERS_PER_CHUNK - 1, last))
+            ).alias("place"),
         )
     )
     return partners.join(placed, ["source_name", "place"]).select(
@@ -136,7 +146,7 @@ def concurrent_runs(runs: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
 
 
 def coverage_gaps(runs: DataFrame, sync_times: DataFrame) -> DataFrame:
-    """The stretches of a source's time between its succeeded windows, and the rows that lie in them.
+    """The stretches of a source's time between its succeeded windows, and the rows in them.
 
     ``sync_times`` has ``source_name`` and ``synced_at``. Windows and sync times are swept together:
     whatever comes after the furthest window end so far belongs to the gap that begins there.
@@ -167,7 +177,7 @@ def coverage_gaps(runs: DataFrame, sync_times: DataFrame) -> DataFrame:
 
 
 def rolling_reliability(runs: DataFrame) -> DataFrame:
-    """Each source's trailing week on every date since its first run, dates without runs included."""
+    """Each source's trailing week on every date since its first run, with runs or without."""
     daily = runs.groupBy("source_name", times.utc_date(F.col(STARTED_AT)).alias("metric_date")).agg(
         F.count("*").alias("runs"),
         F.count_if(has_succeeded()).alias("successes"),

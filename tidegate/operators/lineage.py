@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
+from tidegate.functions import times
 from tidegate.operators.ordering import number_rows
 from tidegate.operators.records import RECORD
 
@@ -13,6 +16,11 @@ REJECT_RULE = "source_record_contract_validation"
 REJECT_REASON = "Source record failed canonical validation"
 
 
+def stamp(batch_id: str, observed_at: datetime) -> dict[str, Column]:
+    """The columns that tie screened rows to their batch."""
+    return {"batch_id": F.lit(batch_id), "observed_at": times.timestamp_literal(observed_at)}
+
+
 def with_row_id(screened: DataFrame) -> DataFrame:
     """Add a ``row_id`` that tells identical rows apart. Store the result before relying on it."""
     return screened.withColumn("row_id", F.monotonically_increasing_id())
@@ -32,7 +40,8 @@ def row_numbers(extract: DataFrame, order: list[Column]) -> DataFrame:
     keys = {f"key_{place}": key for place, key in enumerate(order)}
     narrow = extract.withColumns(keys).select("batch_id", "row_id", *keys)
     numbered = number_rows(narrow, ["batch_id"], [*keys, "row_id"], "source_row_number", ["row_id"])
-    return numbered.drop("batch_id")
+    # Two numbers per row fit a hash table easily, which spares the joins a sort of the records.
+    return numbered.drop("batch_id").hint("shuffle_hash")
 
 
 def raw_rows(extract: DataFrame, numbers: DataFrame) -> DataFrame:

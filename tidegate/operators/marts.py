@@ -96,7 +96,7 @@ def health_report(
 
 
 def freshness_by_day(results: DataFrame, runs: DataFrame) -> DataFrame:
-    """How stale each source was on each day, from the last stored freshness result of each batch."""
+    """How stale each source was on each day, from each batch's last stored freshness result."""
     checks = (
         results.where(F.col("rule_code") == rules.SOURCE_FRESHNESS)
         .groupBy("batch_id")

@@ -58,7 +58,9 @@ def volume_baseline(dated: DataFrame, source: str, deviations: float = 3.0) -> D
             DATE,
             rows,
             F.when(F.abs(fitted) > ZERO_TOLERANCE, fitted).otherwise(0.0).alias("expected_count"),
-            (error > F.greatest(F.lit(1), deviations * F.sqrt(F.avg(error**2).over(whole)))).alias("is_unusual"),
+            (
+                error > F.greatest(F.lit(1), deviations * F.sqrt(F.avg(error**2).over(whole)))
+            ).alias("is_unusual"),
         )
     )
 
@@ -92,7 +94,9 @@ def anomaly_rates(
     )
 
 
-def outlier_scores(rows: DataFrame, contract: Contract, features: Mapping[str, Column]) -> DataFrame:
+def outlier_scores(
+    rows: DataFrame, contract: Contract, features: Mapping[str, Column]
+) -> DataFrame:
     """Score and rank every distinct valid content by how unusual its numeric features are.
 
     This is the histogram-based outlier score (Goldstein and Dengel, 2012) on logarithmic bins: a
@@ -108,15 +112,22 @@ def outlier_scores(rows: DataFrame, contract: Contract, features: Mapping[str, C
     )
     # A double spans about two thousand doublings, which bounds the size of the histograms.
     histograms = defaultdict(dict)
-    for name, place, size in stack(contents, [], list(features), "feature").groupBy("feature", "value").count().collect():
+    for name, place, size in stack(
+        contents, [], list(features), "feature"
+    ).groupBy("feature", "value").count().collect():
         histograms[name][place] = size
     surprises = F.array(
-        *(constant(_surprise(histograms[name]), "map<string,double>")[F.col(name)] for name in features)
+        *(
+            constant(_surprise(histograms[name]), "map<string,double>")[F.col(name)]
+            for name in features
+        )
     )
     reason = F.array_position("surprises", F.array_max("surprises")).cast("int")
     scored = contents.withColumn("surprises", surprises).select(
         "source_row_hash",
-        F.aggregate("surprises", F.lit(0.0), lambda total, part: total + part).alias("anomaly_score"),
+        F.aggregate(
+            "surprises", F.lit(0.0), lambda total, part: total + part
+        ).alias("anomaly_score"),
         F.element_at(constant(list(features), "array<string>"), reason).alias("main_reason"),
     )
     order = [F.desc("anomaly_score"), "source_row_hash"]

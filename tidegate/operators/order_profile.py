@@ -101,7 +101,7 @@ def ranges(rows: DataFrame) -> DataFrame:
 
 
 def status(rows: DataFrame) -> DataFrame:
-    """Rows per order status, most frequent first. Null is labelled after grouping, to stay apart."""
+    """Rows per order status, most frequent first. Null stays apart from text like its label."""
     counts = rows.groupBy("order_status").agg(F.count("*").alias("row_count"))
     return counts.fillna(NULL_LABEL).orderBy(F.desc("row_count"), "order_status")
 
@@ -153,7 +153,8 @@ SECTIONS = {
 def full_profile(rows: DataFrame) -> DataFrame:
     """All seven sections in long form: section, subject, metric, and a number or a text."""
     return union_all(
-        _long_form(section(rows), section.__name__, subject) for section, subject in SECTIONS.items()
+        _long_form(section(rows), section.__name__, subject)
+        for section, subject in SECTIONS.items()
     )
 
 
@@ -184,7 +185,9 @@ def batch_profiles(runs: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _long_form(result: DataFrame, section: str, subject: str | None) -> DataFrame:
     cells = [
-        f"'{name}', double(NULL), {name}" if data_type == "string" else f"'{name}', double({name}), string(NULL)"
+        f"'{name}', double(NULL), {name}"
+        if data_type == "string"
+        else f"'{name}', double({name}), string(NULL)"
         for name, data_type in result.dtypes
         if name != subject
     ]

@@ -44,10 +44,9 @@ def screen_payloads(deliveries: DataFrame, contract: Contract) -> DataFrame:
     ``synced_at``. The others get a ``defect`` and keep their original text as ``rejected_text``.
     Key order, white space, escapes, decimal spelling and Unicode form never change the hash.
     """
-    frame = with_members(deliveries)
-    for step in _record_steps(contract):
-        frame = frame.withColumns(step)
-    hashed = with_fingerprint(frame.drop(MEMBERS, "_values"), contract)
+    ordered, record, defect = _record_parts(contract)
+    frame = with_members(deliveries).withColumn("_values", ordered).withColumn("defect", defect)
+    hashed = with_fingerprint(compute_once(frame, RECORD, record), contract)
     bad_value = F.when(F.col("failed_columns") != "", INVALID_VALUE)
     judged = hashed.withColumn("defect", F.coalesce("defect", bad_value))
     valid = F.col("defect").isNull()
@@ -161,8 +160,8 @@ def _values_of(names: list[str]) -> Column:
 
 
 @lru_cache(maxsize=32)
-def _record_steps(contract: Contract) -> list[dict[str, Column]]:
-    """Projections from ``members`` to a record and the ``defect`` of its keys or JSON types."""
+def _record_parts(contract: Contract) -> tuple[Column, Column, Column]:
+    """The ``_values`` in contract order, their record, and the defect of the keys or JSON types."""
     names = contract.names()
     ordered = F.when(_in_order(names), F.map_values(MEMBERS)).otherwise(_values_of(names))
 
@@ -184,4 +183,4 @@ def _record_steps(contract: Contract) -> list[dict[str, Column]]:
         .when(~_has_exactly(names), WRONG_FIELDS)
         .when(F.array_contains(well_typed, False), INVALID_VALUE)
     )
-    return [{"_values": ordered}, {RECORD: F.struct(*fields), "defect": defect}]
+    return ordered, F.struct(*fields), defect

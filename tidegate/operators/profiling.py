@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions import times
 from tidegate.functions.text import nfc
-from tidegate.operators.frames import for_each_name, named, stack, stack_values
+from tidegate.operators.frames import count_cells, for_each_name, named, stack
 from tidegate.session import spread
 
 
@@ -27,7 +27,9 @@ def repetition(rows: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def measure(rows: DataFrame, plain: Mapping[str, Column], distinct: Mapping[str, Column]) -> DataFrame:
+def measure(
+    rows: DataFrame, plain: Mapping[str, Column], distinct: Mapping[str, Column]
+) -> DataFrame:
     """One row of named aggregates and of the exact distinct counts of named expressions.
 
     They are taken apart: in one aggregation, a text minimum would make Spark sort every row once
@@ -45,9 +47,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     value, cells = F.col("value"), F.col("count")
     present = value.isNotNull()
     profile = (
-        stack(spread(rows), [], rows.columns, "column_name", "string")
-        .groupBy("column_name", "value")
-        .count()
+        count_cells(spread(rows), rows.columns)
         .groupBy("column_name")
         .agg(
             F.sum(F.when(~present, cells)).alias("null_count"),
@@ -68,7 +68,9 @@ def datetime_validity(rows: DataFrame, group: str, columns: Sequence[str]) -> Da
         "valid_count": times.is_well_formed(value),
         "impossible_count": value.rlike(times.RECORD_SHAPE),
     }
-    outcome = F.coalesce(*(F.when(test, name) for name, test in outcomes.items()), F.lit("bad_shape_count"))
+    outcome = F.coalesce(
+        *(F.when(test, name) for name, test in outcomes.items()), F.lit("bad_shape_count")
+    )
     counts = ["null_count", "bad_shape_count", "impossible_count", "valid_count"]
     return (
         stack(rows, [group], columns, "column_name")
@@ -91,9 +93,8 @@ def standardization_effect(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     """Per column, how many values ``standardize_text`` changes and how many it merges."""
     canonical, cells = F.col("canonical"), F.col("count")
     effect = (
-        stack_values(spread(rows), [], columns, "column_name")
-        .groupBy("column_name", "value")
-        .count()
+        count_cells(spread(rows), columns)
+        .where(F.isnotnull("value"))
         .withColumn("canonical", nfc(F.col("value")))
         .groupBy("column_name")
         .agg(

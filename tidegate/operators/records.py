@@ -36,9 +36,11 @@ def render_timestamps(rows: DataFrame) -> DataFrame:
 
 def as_records(rows: DataFrame, contract: Contract, *keep: Column | str) -> DataFrame:
     """Pack the contract's columns into ``source_record``, beside the columns to ``keep``."""
-    return rows.select(*keep, F.struct(*contract.names()).alias(RECORD))
+    fields = ", ".join(f"`{name}`" for name in contract.names())
+    return rows.select(*keep, F.expr(f"struct({fields})").alias(RECORD))
 
 
+@lru_cache(maxsize=32)
 def failed_columns(contract: Contract, record: str = RECORD) -> Column:
     """The datetime columns that make a record invalid, joined by commas; empty if none does.
 
@@ -77,7 +79,7 @@ def screen_rows(rows: DataFrame, contract: Contract, *keep: Column | str) -> Dat
     Valid rows get a ``source_row_hash``. The others get a ``defect`` and their full record as
     ``rejected_text``. ``synced_at`` is the sync time, where there is one.
     """
-    records = with_fingerprint(as_records(spread(rows), contract, *keep), contract)
+    records = with_fingerprint(as_records(rows, contract, *keep), contract)
     invalid = F.col("failed_columns") != ""
     screened = with_record_json(records, contract, "rejected_text", only=invalid).withColumns(
         {
@@ -151,7 +153,7 @@ def _fingerprint_steps(
 
 
 def _json_array(contract: Contract, values: dict[str, Column]) -> Column:
-    """A Spark array has one type, so the strings between integers are written a stretch at a time."""
+    """An array has one type, so the strings between integers are written a stretch at a time."""
     hashed = [spec for spec in contract.columns if spec.column_name not in contract.unhashed]
     items = [json_items(F.lit(contract.marker))]
     for integers, specs in groupby(hashed, key=lambda spec: spec.kind is Kind.INTEGER):

@@ -6,6 +6,9 @@ warning is only reported; a failed error withholds the batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from tidegate.operators.duplicates import collision_counts
 from tidegate.operators.frames import named, union_all
 from tidegate.operators.joins import lookup
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START
+from tidegate.operators.schemas import drifted_positions
 from tidegate.settings import FRESHNESS_THRESHOLD_MINUTES
 
 # Codes under which the rules' results are stored.
@@ -73,7 +77,9 @@ def with_counts(runs: DataFrame, counts: DataFrame) -> DataFrame:
 def exact_duplicates() -> Column:
     """Warn if a batch holds the same content more than once."""
     definition = "raw rows of the batch minus their distinct source_row_hash values"
-    return verdict(EXACT_DUPLICATES, WARNING, F.col("repeat_count"), {"duplicate_definition": definition})
+    return verdict(
+        EXACT_DUPLICATES, WARNING, F.col("repeat_count"), {"duplicate_definition": definition}
+    )
 
 
 def identifier_collisions() -> Column:
@@ -112,26 +118,30 @@ def row_reconciliation() -> Column:
 def schema_contract(contract: Contract) -> Column:
     """Fail a run whose source has drifted from the contract."""
     details = {"contract": contract.marker, "observed_schema_hash": F.col("schema_hash")}
-    return verdict(SCHEMA_CONTRACT, ERROR, F.col("drifted_position_count"), details)
+    return verdict(SCHEMA_CONTRACT, ERROR, drifted_positions(contract), details)
 
 
-def standard_rules(freshness_threshold_minutes: int = FRESHNESS_THRESHOLD_MINUTES) -> list[Column]:
+@cache
+def standard_rules(freshness_threshold_minutes: int) -> tuple[Column, ...]:
     """The five rules that every batch is scored with."""
-    return [
+    return (
         exact_duplicates(),
         identifier_collisions(),
         source_freshness(freshness_threshold_minutes),
         window_violations(),
         row_reconciliation(),
-    ]
+    )
 
 
+@cache
 def blocking_result() -> Column:
     """The first failed error rule of a batch, or null if it may be published.
 
     A batch that does not know how many rows it extracted cannot be reconciled and is blocked.
     """
-    failures = (F.when(rule["status"] == FAILED, rule) for rule in (window_violations(), _reconciliation()))
+    failures = (
+        F.when(rule["status"] == FAILED, rule) for rule in (window_violations(), _reconciliation())
+    )
     return F.coalesce(*failures)
 
 
@@ -166,7 +176,7 @@ def verdict(
     )
 
 
-def evaluate(measured: DataFrame, rules: list[Column], *keep: Column | str) -> DataFrame:
+def evaluate(measured: DataFrame, rules: Sequence[Column], *keep: Column | str) -> DataFrame:
     """One row per measured run and rule that gives a verdict on it."""
     return (
         measured.withColumn("result", F.explode(F.array(*rules)))

@@ -42,7 +42,10 @@ def allowlisted_lines(events: DataFrame) -> DataFrame:
         F.lit([f'":{name}":' for name in names]),
         F.array(*(values[name] for name in names)),
         lambda key, value: F.concat(
-            key, F.when(value.rlike(r"\A[\[{]"), value).when(value.isNotNull(), json_text.json_items(value))
+            key,
+            F.when(value.rlike(r"\A[\[{]"), value).when(
+                value.isNotNull(), json_text.json_items(value)
+            ),
         ),
     )
     line = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
@@ -64,7 +67,9 @@ def run_signals(events: DataFrame) -> DataFrame:
     """The events that open or close a run and name its batch, with their ``members``."""
     signals = events.where(F.col("event_name").isin(RUN_STARTED, RUN_SUCCEEDED, RUN_FAILED))
     batch_id = json_text.string_member(F.col(MEMBERS), "batch_id")
-    return readable(signals, "field_json").withColumn("batch_id", batch_id).dropna(subset="batch_id")
+    return (
+        readable(signals, "field_json").withColumn("batch_id", batch_id).dropna(subset="batch_id")
+    )
 
 
 def ledger_from_events(events: DataFrame) -> DataFrame:
@@ -98,8 +103,12 @@ def ledger_from_events(events: DataFrame) -> DataFrame:
         _status().alias("status"),
         F.col("opening.logged_at").alias("started_at"),
         F.col("closing.logged_at").alias("ended_at"),
-        F.when(is_success, times.parse_with_offset(F.col("opening.window_end"))).alias("committed_watermark"),
-        F.when(is_success, F.col("closing.extracted_count").try_cast("bigint")).alias("extracted_count"),
+        F.when(
+            is_success, times.parse_with_offset(F.col("opening.window_end"))
+        ).alias("committed_watermark"),
+        F.when(
+            is_success, F.col("closing.extracted_count").try_cast("bigint")
+        ).alias("extracted_count"),
         (F.col("event_count") - used_count).alias("refused_event_count"),
     )
 

@@ -1,7 +1,8 @@
 """Schemas as data: column listings compared with the contract, fingerprinted and traced in time.
 
 A listing has one row per column of a table, with the eight catalog attributes. The rows that share
-the ``capture`` columns describe one table at one moment, so a capture is as large as a table is wide.
+the ``capture`` columns describe one table at one moment, so a capture is as large as a table is
+wide.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ POSITION, *DESCRIPTION = ATTRIBUTES
 DEFINITION_TYPE = f"array<struct<{', '.join(f'{n}: {t}' for n, t in ATTRIBUTES.items())}>>"
 CAPTURE = ("source_name", "captured_at")
 
+_SIDES = ("before", "now")
+
 
 def layout_differences(layout: T.StructType, contract: Contract) -> list[str]:
     """Names of the columns at which a stored layout departs from the contract.
@@ -52,7 +55,7 @@ def require_layout(layout: T.StructType, contract: Contract) -> None:
     """Raise unless a stored layout is that of the contract."""
     if differences := layout_differences(layout, contract):
         raise SchemaDriftError(
-            f"{len(differences)} columns differ from {contract.marker}, the first is {differences[0]}"
+            f"{len(differences)} columns differ from {contract.marker}, first {differences[0]}"
         )
 
 
@@ -62,7 +65,7 @@ def contract_definition(contract: Contract) -> Column:
 
 
 def layout_definition(layout: T.StructType, contract: Contract) -> Column:
-    """A stored layout as a schema definition; a column that fits the contract is described by it."""
+    """A stored layout as a schema definition; the contract describes the columns that fit it."""
 
     def describe(position: int, field: T.StructField, spec: ColumnSpec | None) -> dict:
         if spec is not None and spec.accepts(field):
@@ -127,7 +130,7 @@ def column_order_check(listings: DataFrame, contract: Contract) -> DataFrame:
 
 
 def schema_drift(listings: DataFrame, contract: Contract) -> DataFrame:
-    """Every difference between each capture and the contract, by position. Widening is drift too."""
+    """Every difference between each capture and the contract, by position, widening included."""
     expected_columns = contract_definition(contract)
     wanted = F.col("wanted")
     # A contract has at most MAX_COLUMNS rows.
@@ -138,7 +141,8 @@ def schema_drift(listings: DataFrame, contract: Contract) -> DataFrame:
     expected["is_nullable"] = F.when(wanted["is_nullable"], "YES").otherwise("NO")
     same = F.struct(*(expected[name].alias(name) for name in DESCRIPTION)) == F.struct(*DESCRIPTION)
     differences = F.when(
-        wanted.isNull(), F.array(_difference("unexpected_column", F.lit(None), F.col("column_name")))
+        wanted.isNull(),
+        F.array(_difference("unexpected_column", F.lit(None), F.col("column_name"))),
     ).otherwise(F.array(*(_difference(name, expected[name], F.col(name)) for name in DESCRIPTION)))
     differing = (
         paired.where(~same)
@@ -176,7 +180,7 @@ def snapshots(listings: DataFrame) -> DataFrame:
 
 
 def with_schema_hash(frame: DataFrame) -> DataFrame:
-    """Add ``column_count`` and ``schema_hash``, the SHA-256 of the definition as key-sorted JSON."""
+    """Add ``column_count`` and ``schema_hash``, the SHA-256 of the definition's key-sorted JSON."""
     entries = F.transform(
         "schema_definition",
         lambda entry: F.struct(*(entry[name].alias(name) for name in sorted(ATTRIBUTES))),
@@ -189,18 +193,17 @@ def with_schema_hash(frame: DataFrame) -> DataFrame:
     )
 
 
-def live_schemas(listings: DataFrame, contract: Contract) -> DataFrame:
-    """Each source's latest capture as a snapshot, with its ``drifted_position_count``."""
-    newest = snapshots(listings).groupBy("source_name").agg(
-        F.max_by(F.struct("schema_definition", "column_count", "schema_hash"), "captured_at").alias(
-            "live"
-        )
-    )
-    expected = contract_definition(contract)
-    observed = F.col("live.schema_definition")
+def live_definitions(listings: DataFrame) -> DataFrame:
+    """The ``schema_definition`` of each source's latest capture."""
+    newest = F.max_by("schema_definition", "captured_at").alias("schema_definition")
+    return snapshots(listings).groupBy("source_name").agg(newest)
+
+
+def drifted_positions(contract: Contract) -> Column:
+    """At how many positions a ``schema_definition`` differs from the contract in any attribute."""
+    expected, observed = contract_definition(contract), F.col("schema_definition")
     unmatched = F.concat(F.array_except(expected, observed), F.array_except(observed, expected))
-    drifted = F.size(F.array_distinct(unmatched[POSITION])).cast("bigint")
-    return newest.select("source_name", "live.*", drifted.alias("drifted_position_count"))
+    return F.size(F.array_distinct(unmatched[POSITION])).cast("bigint")
 
 
 def change_history(stored_snapshots: DataFrame) -> DataFrame:
@@ -219,16 +222,26 @@ def change_history(stored_snapshots: DataFrame) -> DataFrame:
         .join(definitions.toDF("previous_snapshot_id", "before"), "previous_snapshot_id")
         .where(F.col("now") != F.col("before"))
     )
-    names = F.array_compact(F.array_union("before.column_name", "now.column_name"))
-    entries = changed.withColumn("column_name", F.explode(names)).withColumns(
-        {"old": _first_entry("before"), "new": _first_entry("now")}
+    listed = changed.withColumns({f"{side}_names": F.col(side)["column_name"] for side in _SIDES})
+    cleaned = listed.withColumns({side: _first_of_each_name(side) for side in _SIDES})
+    differing = cleaned.withColumns(
+        {"before": F.array_except("before", "now"), "now": F.array_except("now", "before")}
     )
+    by_name = F.transform(
+        F.array_union("before.column_name", "now.column_name"),
+        lambda name: F.struct(
+            name.alias("column_name"),
+            _entry("before", name).alias("old"),
+            _entry("now", name).alias("new"),
+        ),
+    )
+    entries = differing.select("snapshot_id", "previous_snapshot_id", F.inline(by_name))
     old, new = F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "removed")
         .when(_pick(old, DESCRIPTION) != _pick(new, DESCRIPTION), "altered")
-        .when(old != new, "moved")
+        .otherwise("moved")
     )
     return entries.select(
         "snapshot_id",
@@ -237,7 +250,7 @@ def change_history(stored_snapshots: DataFrame) -> DataFrame:
         change.alias("change"),
         old[POSITION].alias("old_position"),
         new[POSITION].alias("new_position"),
-    ).where(F.col("change").isNotNull())
+    )
 
 
 def _difference(attribute: str, expected: Column, observed: Column) -> Column:
@@ -248,9 +261,15 @@ def _difference(attribute: str, expected: Column, observed: Column) -> Column:
     )
 
 
-def _first_entry(definition: str) -> Column:
-    place = F.array_position(F.col(definition)["column_name"], F.col("column_name"))
-    return F.get(definition, place.cast("int") - 1)
+def _first_of_each_name(side: str) -> Column:
+    names = F.col(f"{side}_names")
+    return F.filter(
+        side, lambda entry, place: F.array_position(names, entry["column_name"]) == place + 1
+    )
+
+
+def _entry(side: str, name: Column) -> Column:
+    return F.get(F.filter(side, lambda entry: entry["column_name"] == name), 0)
 
 
 def _pick(entry: Column, names: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """Approximate profiles for sources too large to count exactly on every run.
 
-The sketches are mergeable and of bounded size, so only they are shuffled, never the values.
+The sketches are mergeable and of bounded size, so only they are shuffled, never the values. They
+are merged in two steps, since one task could not take a sketch from each of a million others.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tidegate.operators.frames import stack
+from tidegate.operators.frames import for_each_name, stack
 from tidegate.operators.marts import DATE
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -24,18 +25,24 @@ TRACKED_ITEMS = 10_000
 # Four keys in a 64-bit word, at six bits each, give about 0.4% false positives.
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 6
+MERGE_SHARDS = 512
 
 
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones."""
-    sketched = rows.selectExpr(
-        *(
-            f"struct(count(`{name}`) AS value_count,"
-            f" hll_sketch_estimate({_distinct_sketch(name)}) AS distinct_estimate) AS `{name}`"
-            for name in rows.columns
+    sketches = (
+        F.expr(f"struct(count(`{name}`) AS size, {_distinct_sketch(name)} AS sketch) AS `{name}`")
+        for name in rows.columns
+    )
+    return (
+        stack(_by_shard(rows).agg(*sketches), [], rows.columns, "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.sum("value.size").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("value.sketch")).alias("distinct_estimate"),
         )
+        .transform(for_each_name, "column_name", rows.columns)
     )
-    return stack(sketched, [], rows.columns, "column_name").select("column_name", "value.*")
 
 
 def quantiles(
@@ -46,22 +53,23 @@ def quantiles(
     The sketches hold whole numbers of the smallest unit; doubles could not give back 18 digits.
     """
     scale = max(rows.schema[name].dataType.scale for name in measures)
-    sketched = rows.groupBy(group).agg(
-        *(
-            F.struct(
-                F.count(name).alias("value_count"),
-                F.kll_sketch_agg_bigint((F.col(name) * 10**scale).cast("bigint"), KLL_SIZE).alias("sketch"),
-            ).alias(name)
-            for name in measures
-        )
-    )
+
+    def sketch(name: str) -> Column:
+        units = F.kll_sketch_agg_bigint((F.col(name) * 10**scale).cast("bigint"), KLL_SIZE)
+        return F.struct(F.count(name).alias("size"), units.alias("sketch")).alias(name)
+
     ranks = F.lit([percent / 100 for percent in percents])
-    units = F.kll_sketch_get_quantile_bigint("value.sketch", ranks)
+    found = F.kll_sketch_get_quantile_bigint("sketch", ranks)
     estimate = (F.col("units").cast("decimal(19,0)") / 10**scale).cast(f"decimal(18,{scale})")
     return (
-        stack(sketched, [group], measures, "measure")
-        .where(F.col("value.value_count") > 0)
-        .select(group, "measure", "value.value_count", F.posexplode(units).alias("place", "units"))
+        stack(_by_shard(rows, group).agg(*map(sketch, measures)), [group], measures, "measure")
+        .where(F.col("value.size") > 0)
+        .groupBy(group, "measure")
+        .agg(
+            F.sum("value.size").alias("value_count"),
+            F.kll_merge_agg_bigint("value.sketch", KLL_SIZE).alias("sketch"),
+        )
+        .select(group, "measure", "value_count", F.posexplode(found).alias("place", "units"))
         .select(
             group,
             "measure",
@@ -74,10 +82,14 @@ def quantiles(
 
 def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values estimated to hold at least a share of the column's non-null rows."""
-    top = F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / min_share)}, {TRACKED_ITEMS})")
+    sketch = F.expr(f"approx_top_k_accumulate(`{column}`, {TRACKED_ITEMS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})")
     return (
-        rows.dropna(subset=column)
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        _by_shard(rows.dropna(subset=column))
+        .agg(sketch.alias("sketch"), F.count("*").alias("size"))
+        .groupBy(F.lit(column))
+        .agg(merged.alias("sketch"), F.sum("size").alias("total_rows"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / min_share)})"))
         .select(F.inline("top").alias(column, "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * min_share)
     )
@@ -85,8 +97,12 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
 def daily_sketches(dated: DataFrame, column: str) -> DataFrame:
     """Per date, the rows that have a value in the column and a sketch of the distinct values."""
-    sketch = F.expr(_distinct_sketch(column)).alias("sketch")
-    return dated.dropna(subset=column).groupBy(DATE).agg(F.count("*").alias("row_count"), sketch)
+    return (
+        _by_shard(dated.dropna(subset=column), DATE)
+        .agg(F.count("*").alias("size"), F.expr(_distinct_sketch(column)).alias("sketch"))
+        .groupBy(DATE)
+        .agg(F.sum("size").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def rolling_distinct(sketches: DataFrame) -> DataFrame:
@@ -125,6 +141,10 @@ def probe(frame: DataFrame, column: str, words: DataFrame, name: str) -> DataFra
     )
 
 
+def _by_shard(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS).groupBy("_shard", *keys)
+
+
 def _distinct_sketch(column: str) -> str:
     """Values are hashed first: the sketch takes no decimals and would skip the empty string."""
     return f"hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {HLL_LOG_SIZE})"

@@ -18,8 +18,6 @@ REVERSED_WINDOW = "reversed_window"
 FIRST_RUN = "first_run"
 INCREMENTAL = "incremental"
 
-_RUN = ["batch_id", STARTED_AT, WINDOW_START, WINDOW_END]
-
 
 def sync_times(rows: DataFrame, source: Column, sync_column: str) -> DataFrame:
     """Each row's ``source_name`` and its sync time as ``synced_at``."""
@@ -83,9 +81,9 @@ def scan_window(
 def scan_source_windows(
     rows: DataFrame, runs: DataFrame, contract: Contract, malformed: bool = False
 ) -> DataFrame:
-    """The rows in the window of their own source's run, with that run's id and start."""
+    """The rows in the window of their own source's run, stamped with that run."""
     text = F.col(contract.sync_column)
-    bounds = runs.select(*_RUN, F.col("source_name").alias(contract.source_column))
+    bounds = runs.select(*_run_columns(), F.col("source_name").alias(contract.source_column))
     matched = lookup(rows, bounds, [contract.source_column])
     return matched.where(_or_malformed(_in_window(text), text, malformed))
 
@@ -105,18 +103,24 @@ def daily_windows(synced: DataFrame, overlap_minutes: int) -> DataFrame:
 
 
 def scan_daily_windows(rows: DataFrame, runs: DataFrame, contract: Contract) -> DataFrame:
-    """One source's rows, once for each run whose window holds them, with that run's id and start.
+    """One source's rows, once for each run whose window holds them, stamped with that run.
 
     Each window is spelled out into the dates it touches, which turns the range join into a lookup
     by date with only the few neighbouring windows to try.
     """
     text = F.col(contract.sync_column)
-    dates = times.dates_between(*(times.utc_date(F.col(name)) for name in (WINDOW_START, WINDOW_END)))
-    bounds = runs.select(*_RUN, F.explode(dates).alias("_sync_day"))
+    dates = times.dates_between(
+        *(times.utc_date(F.col(name)) for name in (WINDOW_START, WINDOW_END))
+    )
+    bounds = runs.select(*_run_columns(), F.explode(dates).alias("_sync_day"))
     dated = rows.withColumn("_sync_day", times.day_of(text))
     return lookup(dated, bounds, ["_sync_day"]).where(_in_window(text)).drop("_sync_day")
 
 
+def _run_columns() -> list[Column | str]:
+    return ["batch_id", F.col(STARTED_AT).alias("observed_at"), WINDOW_START, WINDOW_END]
+
+
 def _in_window(text: Column) -> Column:
     return times.parse_utc(text).between(F.col(WINDOW_START), F.col(WINDOW_END))
 

@@ -12,7 +12,7 @@ from tidegate.operators import ledger, lineage, schemas, windows
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END
 from tidegate.operators.records import screen_rows
 from tidegate.plans.loader import Loader, LoadSummary
-from tidegate.session import materialize
+from tidegate.session import spread, write_scratch
 from tidegate.settings import OVERLAP_MINUTES, Clock, utc_now
 from tidegate.sources.store import Store
 
@@ -42,15 +42,17 @@ def backfill(
     planned = days.withColumns(
         {
             "batch_id": F.concat_ws(":", F.lit("backfill"), "source_name", window_end),
-            STARTED_AT: times.plus_minutes(times.utc_midnight(F.col("batch_date")), RUN_DELAY_MINUTES),
-            "schema_definition": schemas.layout_definition(rows.schema, contract),
-            "error_summary": F.lit(None),
+            STARTED_AT: times.plus_minutes(
+                times.utc_midnight(F.col("batch_date")), RUN_DELAY_MINUTES
+            ),
+            "schema_definition": schemas.contract_definition(contract),
+            "error_summary": F.lit(None).cast("string"),
         }
     )
     missing = planned.join(ledger.succeeded(store.runs()), "batch_id", "left_anti")
 
     loader = Loader(store, contract, RunLog(source_name=source_name), clock)
-    running = loader.open(materialize(schemas.with_schema_hash(missing)))
-    extracted = windows.scan_daily_windows(rows, running, contract)
-    screened = screen_rows(extracted, contract, "batch_id", F.col(STARTED_AT).alias("observed_at"))
-    return loader.load(running, screened, lineage.table_order(contract))
+    with loader.open(write_scratch(missing)) as running:
+        extracted = windows.scan_daily_windows(spread(rows), running, contract)
+        screened = screen_rows(extracted, contract, "batch_id", "observed_at")
+        return loader.load(running, screened, lineage.table_order(contract))

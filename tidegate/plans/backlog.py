@@ -11,7 +11,7 @@ from tidegate.errors import InvalidResultError
 from tidegate.functions import times
 from tidegate.operators import ledger, rules, staging
 from tidegate.operators.joins import lookup
-from tidegate.session import materialize, run_together
+from tidegate.session import run_together, write_scratch
 from tidegate.settings import FRESHNESS_THRESHOLD_MINUTES, Clock, utc_now
 from tidegate.sources.store import REJECTS, RESULTS, RUNS, Store
 
@@ -30,8 +30,8 @@ def append_results(store: Store, results: DataFrame, clock: Clock = utc_now) ->
     key = ["batch_id", "rule_code"]
     with store.begin(exclusive=[RESULTS]) as load:
         fresh = results.join(store.rows(RESULTS), key, "left_anti")
-        written = store.write_results(load, fresh, times.timestamp_literal(clock()))
-        if not written.where(~rules.is_well_formed_result()).isEmpty():
+        store.write_results(load, fresh, times.timestamp_literal(clock()))
+        if not load.read(RESULTS).where(~rules.is_well_formed_result()).isEmpty():
             raise InvalidResultError(
                 "a result has a blank rule code, an unknown severity or status, or negative rows"
             )
@@ -49,14 +49,14 @@ def score_batches(
 
     ``staged`` is staging as it stood before the landed rows.
     """
-    measured = rules.with_collision_counts(
-        rules.with_repeat_counts(rules.with_row_counts(batches, landed.raw, landed.rejects), landed.raw),
-        ledger.succeeded(landed.runs),
-        landed.raw,
-        staged,
-        identifier,
+    merged_runs = ledger.succeeded(landed.runs)
+    measured = (
+        rules.with_row_counts(batches, landed.raw, landed.rejects)
+        .transform(rules.with_repeat_counts, landed.raw)
+        .transform(rules.with_collision_counts, merged_runs, landed.raw, staged, identifier)
     )
-    append_results(store, rules.evaluate(measured, rules.standard_rules(freshness_threshold_minutes)))
+    results = rules.evaluate(measured, rules.standard_rules(freshness_threshold_minutes))
+    append_results(store, results)
 
 
 def gate_batches(store: Store, landed: Landed, clock: Clock = utc_now) -> None:
@@ -66,7 +66,7 @@ def gate_batches(store: Store, landed: Landed, clock: Clock = utc_now) -> None:
     watermark. Warnings never block.
     """
     counted = rules.with_row_counts(landed.runs, landed.raw, landed.rejects)
-    judged = materialize(
+    judged = write_scratch(
         counted.withColumns(
             {
                 "blocking": rules.blocking_result(),
@@ -77,7 +77,9 @@ def gate_batches(store: Store, landed: Landed, clock: Clock = utc_now) -> None:
         )
     )
     passed = judged.where(F.isnull("blocking")).select("batch_id")
-    raw, rejects = (lookup(rows, passed, ["batch_id"], "left_semi") for rows in (landed.raw, landed.rejects))
+    raw, rejects = (
+        lookup(rows, passed, ["batch_id"], "left_semi") for rows in (landed.raw, landed.rejects)
+    )
     failures = rules.evaluate(judged, [F.col("blocking")])
     with store.begin() as load:
         run_together(
@@ -89,14 +91,16 @@ def gate_batches(store: Store, landed: Landed, clock: Clock = utc_now) -> None:
         load.write(RUNS, ledger.close_runs(judged, F.col("blocking.rule_code")))
 
 
-def rebuild_staging(store: Store, runs: DataFrame, raw: DataFrame, base: DataFrame | None = None) -> None:
+def rebuild_staging(
+    store: Store, runs: DataFrame, raw: DataFrame, base: DataFrame | None = None
+) -> None:
     """Make a store's staging the raw rows of the succeeded runs, on top of ``base`` if given."""
     with store.begin(exclusive=[store.staging_table]) as load:
         store.replace_staging(load, staging.merge(raw, ledger.succeeded(runs), base))
 
 
 def take_over(store: Store, runs: DataFrame, raw: DataFrame, staged: DataFrame) -> None:
-    """Start a store from another's ledger, staging and unmerged raw rows, leaving those untouched."""
+    """Start a store from another's ledger, staging and unmerged raw rows, which are only read."""
     merged = staging.merge(raw, ledger.succeeded(runs), staged)
     with store.begin(exclusive=[store.staging_table]) as load:
         run_together(

@@ -30,6 +30,7 @@ def run_cycle(
     source_name: str,
     settings: IngestSettings,
     *,
+    listing: DataFrame | None = None,
     days: int = REPORT_DAYS,
     retries: int = RETRIES,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
@@ -43,7 +44,9 @@ def run_cycle(
     store.create_tables()
     for retries_left in range(retries, -1, -1):
         try:
-            ingest_source(store, read_source(), contract, source_name, settings, clock=clock)
+            ingest_source(
+                store, read_source(), contract, source_name, settings, listing=listing, clock=clock
+            )
             break
         except Exception as error:
             if retries_left == 0 or isinstance(error, ActiveRunError):
@@ -52,6 +55,10 @@ def run_cycle(
     return report(store, source_name, days, clock().astimezone(UTC).date())
 
 
-def report(store: Store, source_name: str, days: int = REPORT_DAYS, as_of: date | None = None) -> DataFrame:
+def report(
+    store: Store, source_name: str, days: int = REPORT_DAYS, as_of: date | None = None
+) -> DataFrame:
     """A source's recent daily health, from the store's monitoring tables alone."""
-    return marts.health_report(store.runs(), store.results(), store.snapshots(), source_name, days, as_of)
+    return marts.health_report(
+        store.runs(), store.results(), store.snapshots(), source_name, days, as_of
+    )

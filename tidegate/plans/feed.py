@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
-from tidegate.errors import QualityGateError
 from tidegate.logs import RunLog
-from tidegate.operators import payloads, schemas
+from tidegate.operators import lineage, payloads, schemas
 from tidegate.operators.joins import lookup
 from tidegate.operators.staging import HASH
-from tidegate.plans.ingest import batch_stamp, finished_before, new_run
+from tidegate.plans.ingest import finished_before, new_run
 from tidegate.plans.loader import Loader, LoadSummary
 from tidegate.session import materialize
 from tidegate.settings import Clock, utc_now
@@ -41,7 +40,7 @@ def ingest_deliveries(
 
 
 def delivery_outcomes(store: Store) -> DataFrame:
-    """What became of each delivery in a store: it was ``loaded``, or has the outcome of its defect."""
+    """What became of each delivery in a store: ``loaded``, or else its defect."""
     delivery_id = F.col("origin_id").try_cast("bigint").alias("delivery_id")
     loaded = store.raw().select(delivery_id, F.lit("loaded").alias("outcome"), HASH, "synced_at")
     rejected = store.rejects().select(delivery_id, F.col("defect").alias("outcome"))
@@ -76,8 +75,7 @@ def replay_rejects(
     judged = materialize(screened.withColumn("outcome", outcome))
     released = judged.where(F.col("outcome") == RELEASED)
     if not released.isEmpty():
-        undated = released.withColumn("received_at", F.lit(None))
-        _load(store, undated, F.col("rejection_id"), contract, source_name, None, clock)
+        _load(store, released, F.col("rejection_id"), contract, source_name, None, clock)
     return judged.select("rejection_id", "outcome", HASH)
 
 
@@ -93,18 +91,17 @@ def _load(
     if not store.holds_text:
         raise ValueError("JSON records need a store that holds text; a typed one would round them")
     batch_id, started_at = batch_id or str(uuid.uuid4()), clock()
-    if done := finished_before(store, source_name, batch_id, started_at):
+    if done := finished_before(store.runs(), source_name, batch_id, started_at):
         return done
 
     loader = Loader(store, contract, RunLog(batch_id=batch_id, source_name=source_name), clock)
-    run = new_run(store, batch_id, source_name, started_at).withColumn(
-        "schema_definition", schemas.contract_definition(contract)
-    )
-    running = loader.open(schemas.with_schema_hash(run))
-    loader.log.info("run_started")
-    stamped = screened.withColumns(batch_stamp(batch_id, started_at) | {"origin_id": origin_id})
-    arrival = [F.col("received_at"), F.length("origin_id"), F.col("origin_id")]
-    summary = loader.load(running, stamped, arrival)
-    if summary.failure is not None:
-        raise QualityGateError(summary.failure)
-    return summary
+    run = new_run(store, batch_id, source_name, started_at, schemas.contract_definition(contract))
+    with loader.open(run) as running:
+        loader.log.info("run_started")
+        stamped = screened.withColumns(
+            lineage.stamp(batch_id, started_at) | {"origin_id": origin_id}
+        )
+        # Ids are stored as text; ordering them by length first keeps numbers in their order.
+        arrival = [F.col("received_at"), F.length("origin_id"), F.col("origin_id")]
+        summary = loader.load(running, stamped, arrival)
+    return summary.unless_withheld()

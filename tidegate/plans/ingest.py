@@ -17,11 +17,12 @@ from tidegate.operators.frames import single_row
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START
 from tidegate.operators.records import screen_rows
 from tidegate.plans.loader import Loader, LoadSummary
-from tidegate.session import materialize
+from tidegate.session import materialize, spread, write_scratch
 from tidegate.settings import Clock, IngestSettings, utc_now
 from tidegate.sources.store import Store
 
 SCHEMA_DRIFT = "schema_drift"
+# Why a run may not start, as the ledger records it, and the error that stands for it.
 REFUSALS = {
     SCHEMA_DRIFT: errors.SchemaDriftError,
     windows.EMPTY_SOURCE: errors.EmptySourceError,
@@ -36,47 +37,52 @@ def ingest_source(
     source_name: str,
     settings: IngestSettings,
     *,
+    listing: DataFrame | None = None,
     batch_id: str | None = None,
     clock: Clock = utc_now,
 ) -> LoadSummary:
     """Ingest the next batch of a table that is one source.
 
-    A ``batch_id`` that has already succeeded changes nothing and gives its stored totals. Every
-    error below but the first is recorded as a failed run, and none moves the watermark.
+    The table's layout must be the contract's. With a ``listing`` from the source's catalog, lengths
+    and nullability must be too. A ``batch_id`` that has already succeeded changes nothing and gives
+    its stored totals. Every error below but the first is recorded as a failed run, and none moves
+    the watermark.
 
     Raises:
         ActiveRunError: Another run of the source is at work.
-        SchemaDriftError: The table's columns are not the contract's; no row was read.
+        SchemaDriftError: The columns are not the contract's; no row was read.
         EmptySourceError: No row has a sync time.
         ReversedWindowError: The newest row is older than the start of the window.
         QualityGateError: An error rule failed.
     """
     if not source_name.strip():
         raise ValueError("source_name cannot be blank")
-    batch_id, started_at = batch_id or str(uuid.uuid4()), clock()
-    if done := finished_before(store, source_name, batch_id, started_at):
+    batch_id, started_at, history = batch_id or str(uuid.uuid4()), clock(), store.runs()
+    if done := finished_before(history, source_name, batch_id, started_at):
         return done
 
     log = RunLog(batch_id=batch_id, source_name=source_name)
     loader = Loader(store, contract, log, clock, settings.freshness_threshold_minutes)
-    run = _with_layout(new_run(store, batch_id, source_name, started_at), rows, contract)
-    if schemas.layout_differences(rows.schema, contract):
+    definition, has_drifted = _observe_schema(rows, contract, listing)
+    run = new_run(store, batch_id, source_name, started_at, definition)
+    if has_drifted:
         raise _refuse(loader, run, SCHEMA_DRIFT)
     log.info("schema_validated", schema_column_count=len(rows.columns))
 
-    start, end, verdict = _next_window(store, rows, contract, source_name, settings)
-    bounds = {WINDOW_START: times.timestamp_literal(start), WINDOW_END: times.timestamp_literal(end)}
+    start, end, verdict = _next_window(history, rows, contract, source_name, settings)
+    run = run.withColumns(
+        {WINDOW_START: times.timestamp_literal(start), WINDOW_END: times.timestamp_literal(end)}
+    )
     if verdict in REFUSALS:
-        raise _refuse(loader, run.withColumns(bounds), verdict)
-    running = loader.open(run.withColumns(bounds))
-    log.info("run_started", window_start=start, window_end=end)
+        raise _refuse(loader, run, verdict)
 
-    extracted = windows.scan_window(rows, contract, start, end, settings.quarantine_malformed_sync)
-    screened = screen_rows(extracted, contract).withColumns(batch_stamp(batch_id, started_at))
-    summary = loader.load(running, screened, lineage.table_order(contract))
-    if summary.failure is not None:
-        raise errors.QualityGateError(summary.failure)
-    return summary
+    with loader.open(run) as running:
+        log.info("run_started", window_start=start, window_end=end)
+        window = windows.scan_window(rows, contract, start, end, settings.quarantine_malformed_sync)
+        screened = screen_rows(spread(window), contract)
+        stamped = screened.withColumns(lineage.stamp(batch_id, started_at))
+        summary = loader.load(running, stamped, lineage.table_order(contract))
+    return summary.unless_withheld()
 
 
 def ingest_sources(
@@ -98,91 +104,119 @@ def ingest_sources(
         The ledger row of each new run, with its ``drifted_position_count``.
     """
     log = RunLog()
-    loader = Loader(store, contract, log, clock, settings.freshness_threshold_minutes)
     schemas.require_layout(rows.schema, contract)
     log.info("schema_validated", schema_column_count=len(rows.columns))
 
-    started_at, history = times.timestamp_literal(clock()), store.runs()
-    busy = history.where(ledger.is_active(started_at)).select("source_name").distinct()
-    synced = windows.sync_times(rows, F.col(contract.source_column), contract.sync_column)
-    plan = windows.plan_windows(synced, history, settings)
-    if listings is None:
-        plan = _with_layout(plan, rows, contract)
-    else:
-        plan = schemas.live_schemas(listings, contract).join(plan, "source_name", "left")
-    verdict, drifted = F.coalesce("verdict", F.lit(windows.EMPTY_SOURCE)), F.col("drifted_position_count") > 0
-    planned = materialize(
-        plan.join(busy, "source_name", "left_anti").drop("committed_watermark").withColumns(
-            {
-                "batch_id": F.concat(F.lit(f"{uuid.uuid4()}:"), "source_name"),
-                STARTED_AT: started_at,
-                WINDOW_START: F.col("window_start"),
-                WINDOW_END: F.col("window_end"),
-                "error_summary": F.when(drifted, SCHEMA_DRIFT).when(verdict.isin(*REFUSALS), verdict),
-            }
+    planned = write_scratch(_plan_runs(store.runs(), rows, contract, settings, listings, clock()))
+    drifted = None if listings is None else planned.where(F.col("error_summary") == SCHEMA_DRIFT)
+    loader = Loader(store, contract, log, clock, settings.freshness_threshold_minutes)
+    with loader.open(planned, drifted) as running:
+        log.info("run_started")
+        extracted = windows.scan_source_windows(
+            rows, running, contract, settings.quarantine_malformed_sync
         )
-    )
-    running = loader.open(planned, drifted=None if listings is None else planned.where(drifted))
-    log.info("run_started")
-
-    extracted = windows.scan_source_windows(rows, running, contract, settings.quarantine_malformed_sync)
-    screened = screen_rows(extracted, contract, "batch_id", F.col(STARTED_AT).alias("observed_at"))
-    loader.load(running, screened, lineage.table_order(contract))
+        screened = screen_rows(spread(extracted), contract, "batch_id", "observed_at")
+        loader.load(running, screened, lineage.table_order(contract))
     return store.runs().join(planned.select("batch_id", "drifted_position_count"), "batch_id")
 
 
-def finished_before(store: Store, source_name: str, batch_id: str, now: datetime) -> LoadSummary | None:
+def finished_before(
+    history: DataFrame, source_name: str, batch_id: str, now: datetime
+) -> LoadSummary | None:
     """The totals of a batch that has already succeeded. Raises if the source has an active run."""
-    runs, is_same = store.runs(), F.col("batch_id") == batch_id
-    is_rival = (F.col("source_name") == source_name) & ledger.is_active(times.timestamp_literal(now))
-    done, busy = runs.agg(
-        F.bool_or(is_same & ledger.has_succeeded()), F.bool_or(~is_same & is_rival)
+    is_same = F.col("batch_id") == batch_id
+    is_rival = ~is_same & (F.col("source_name") == source_name)
+    done, busy = history.agg(
+        F.bool_or(is_same & ledger.has_succeeded()),
+        F.bool_or(is_rival & ledger.is_active(times.timestamp_literal(now))),
     ).first()
     if done:
-        return LoadSummary.of(runs.where(is_same))
+        return LoadSummary.of(history.where(is_same))
     if busy:
         raise errors.ActiveRunError(f"a run of {source_name} is still active")
     return None
 
 
-def new_run(store: Store, batch_id: str, source_name: str, started_at: datetime) -> DataFrame:
+def new_run(
+    store: Store, batch_id: str, source_name: str, started_at: datetime, definition: Column
+) -> DataFrame:
     """One planned run without a window."""
     return single_row(
         store.spark,
         batch_id=F.lit(batch_id),
         source_name=F.lit(source_name),
         extraction_started_at=times.timestamp_literal(started_at),
-        error_summary=F.lit(None),
+        schema_definition=definition,
+        error_summary=F.lit(None).cast("string"),
     )
 
 
-def batch_stamp(batch_id: str, observed_at: datetime) -> dict[str, Column]:
-    """The columns that tie screened rows to their batch."""
-    return {"batch_id": F.lit(batch_id), "observed_at": times.timestamp_literal(observed_at)}
-
-
-def _with_layout(runs: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
-    layout = {
-        "schema_definition": schemas.layout_definition(rows.schema, contract),
-        "drifted_position_count": F.lit(len(schemas.layout_differences(rows.schema, contract))),
-    }
-    return schemas.with_schema_hash(runs.withColumns(layout))
+def _observe_schema(
+    rows: DataFrame, contract: Contract, listing: DataFrame | None
+) -> tuple[Column, bool]:
+    """The source's schema definition, and whether it has drifted from the contract."""
+    layout_differs = bool(schemas.layout_differences(rows.schema, contract))
+    if listing is None or layout_differs:
+        return schemas.layout_definition(rows.schema, contract), layout_differs
+    newest = F.coalesce(F.max_by("schema_definition", "captured_at"), F.array())
+    live = materialize(schemas.snapshots(listing).agg(newest.alias("schema_definition")))
+    return live.scalar(), live.select(schemas.drifted_positions(contract)).first()[0] > 0
 
 
 def _next_window(
-    store: Store, rows: DataFrame, contract: Contract, source_name: str, settings: IngestSettings
+    history: DataFrame,
+    rows: DataFrame,
+    contract: Contract,
+    source_name: str,
+    settings: IngestSettings,
 ) -> tuple[datetime | None, datetime | None, str]:
-    history = store.runs().where(F.col("source_name") == source_name)
     synced = windows.sync_times(rows, F.lit(source_name), contract.sync_column)
-    plan = windows.plan_windows(synced, history, settings)
-    window = plan.select(F.unix_micros("window_start"), F.unix_micros("window_end"), "verdict").first()
+    own_runs = history.where(F.col("source_name") == source_name)
+    window = (
+        windows.plan_windows(synced, own_runs, settings)
+        .select(F.unix_micros("window_start"), F.unix_micros("window_end"), "verdict")
+        .first()
+    )
     start, end, verdict = window or (None, None, windows.EMPTY_SOURCE)
     return times.from_micros(start), times.from_micros(end), verdict
 
 
+def _plan_runs(
+    history: DataFrame,
+    rows: DataFrame,
+    contract: Contract,
+    settings: IngestSettings,
+    listings: DataFrame | None,
+    now: datetime,
+) -> DataFrame:
+    """One run for each idle source, with the reason to refuse it, if any, as ``error_summary``."""
+    synced = windows.sync_times(rows, F.col(contract.source_column), contract.sync_column)
+    plan = windows.plan_windows(synced, history, settings)
+    if listings is None:
+        plan = plan.withColumn("schema_definition", schemas.contract_definition(contract))
+    else:
+        plan = schemas.live_definitions(listings).join(plan, "source_name", "left")
+
+    started_at = times.timestamp_literal(now)
+    busy = history.where(ledger.is_active(started_at)).select("source_name").distinct()
+    verdict = F.coalesce("verdict", F.lit(windows.EMPTY_SOURCE))
+    drift = schemas.drifted_positions(contract)
+    refusal = F.when(drift > 0, SCHEMA_DRIFT).when(verdict.isin(*REFUSALS), verdict)
+    return plan.join(busy, "source_name", "left_anti").select(
+        F.concat(F.lit(f"{uuid.uuid4()}:"), "source_name").alias("batch_id"),
+        "source_name",
+        started_at.alias(STARTED_AT),
+        F.col("window_start").alias(WINDOW_START),
+        F.col("window_end").alias(WINDOW_END),
+        "schema_definition",
+        drift.alias("drifted_position_count"),
+        refusal.alias("error_summary"),
+    )
+
+
 def _refuse(loader: Loader, run: DataFrame, reason: str) -> errors.TidegateError:
     """Record a run that may not start, and return the error to raise for it."""
     refused = run.withColumn("error_summary", F.lit(reason))
-    loader.open(refused, drifted=refused if reason == SCHEMA_DRIFT else None)
+    loader.record(refused, drifted=refused if reason == SCHEMA_DRIFT else None)
     loader.log.error("run_failed", error_type=REFUSALS[reason].__name__)
     return REFUSALS[reason](f"{loader.contract.table} was not ingested: {reason}")

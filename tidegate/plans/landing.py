@@ -12,7 +12,6 @@ from tidegate.errors import ReconciliationError
 from tidegate.functions import times
 from tidegate.operators import lineage, schemas, windows
 from tidegate.operators.records import RECORD, as_records, screen_rows, with_record_json
-from tidegate.plans.ingest import batch_stamp
 from tidegate.session import materialize, spread
 from tidegate.sources.store import REJECTS, Store
 from tidegate.sources.warehouse import Table, Warehouse
@@ -26,9 +25,10 @@ def archive_window(
     """Keep one closed window of a source as JSON records for replay, and return them."""
     schemas.require_layout(rows.schema, contract)
     synced_at = times.parse_utc(F.col(contract.sync_column)).alias("synced_at")
-    records = as_records(spread(windows.scan_window(rows, contract, start, end)), contract, synced_at)
-    with warehouse.begin() as load:
-        return load.write(WINDOW_EXTRACTS, with_record_json(records, contract, RECORD))
+    records = as_records(
+        spread(windows.scan_window(rows, contract, start, end)), contract, synced_at
+    )
+    return warehouse.add(WINDOW_EXTRACTS, with_record_json(records, contract, RECORD))
 
 
 def append_raw(
@@ -39,9 +39,10 @@ def append_raw(
     key = f"{store.raw_table.name}:{batch_id}"
     if store.has_published(key):
         return
-    screened = screen_rows(rows, contract).withColumns(batch_stamp(batch_id, observed_at))
+    screened = screen_rows(spread(rows), contract).withColumns(lineage.stamp(batch_id, observed_at))
     with store.begin(key) as load:
-        extract = load.write(store.extract_table, lineage.with_row_id(screened))
+        load.write(store.extract_table, lineage.with_row_id(screened))
+        extract = load.read(store.extract_table)
         numbers = lineage.row_numbers(extract, lineage.table_order(contract))
         load.write(store.raw_table, lineage.raw_rows(extract, numbers))
 
@@ -60,11 +61,14 @@ def append_rejects(
         return
     sort_keys = F.struct(*(F.col(RECORD)[name].alias(name) for name in contract.lineage_order))
     unhashed = {RECORD: sort_keys, "source_row_hash": F.lit(None).cast("string")}
-    screened = screen_rows(rows, contract).withColumns(batch_stamp(batch_id, rejected_at) | unhashed)
+    screened = screen_rows(rows, contract).withColumns(
+        lineage.stamp(batch_id, rejected_at) | unhashed
+    )
     extract = materialize(lineage.with_row_id(screened))
     numbers = lineage.row_numbers(extract, lineage.table_order(contract))
     with store.begin(key) as load:
-        rejected_count = load.write(REJECTS, lineage.rejected_rows(extract, numbers)).count()
+        load.write(REJECTS, lineage.rejected_rows(extract, numbers))
+        rejected_count = load.read(REJECTS).count()
         row_count, valid_count = extract.agg(F.count("*"), F.count_if(F.isnull("defect"))).first()
         if valid_count + rejected_count != row_count:
             raise ReconciliationError(

@@ -7,6 +7,8 @@ results, staging changes and closing ledger row are then published together, or
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,11 +19,11 @@ from tidegate.contract import Contract
 from tidegate.errors import QualityGateError
 from tidegate.functions import times
 from tidegate.logs import RunLog
-from tidegate.operators import ledger, lineage, rules
+from tidegate.operators import ledger, lineage, rules, schemas
 from tidegate.operators.ledger import ENDED_AT, STARTED_AT, WINDOW_END, WINDOW_START
-from tidegate.session import materialize, run_together
+from tidegate.session import run_together, write_scratch
 from tidegate.settings import FRESHNESS_THRESHOLD_MINUTES, Clock, utc_now
-from tidegate.sources.store import REJECTS, RUNS, SNAPSHOTS, Store
+from tidegate.sources.store import REJECTS, RESULTS, RUNS, SNAPSHOTS, Store
 from tidegate.sources.warehouse import Load
 
 
@@ -46,6 +48,12 @@ class LoadSummary:
         ).first()
         return cls(*counts, times.from_micros(watermark), failure)
 
+    def unless_withheld(self) -> LoadSummary:
+        """These totals, or a QualityGateError that names the failed rule."""
+        if self.failure is not None:
+            raise QualityGateError(self.failure)
+        return self
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -57,12 +65,30 @@ class Loader:
     clock: Clock = utc_now
     freshness_threshold_minutes: int = FRESHNESS_THRESHOLD_MINUTES
 
-    def open(self, runs: DataFrame, drifted: DataFrame | None = None) -> DataFrame:
-        """Record planned runs with the schema they saw, and return those that are now running.
+    @contextmanager
+    def open(self, runs: DataFrame, drifted: DataFrame | None = None) -> Iterator[DataFrame]:
+        """``record`` planned runs and yield those that are now running.
+
+        An exception in the block fails them all. The ledger then gets its type but not its text,
+        which may quote source values.
+        """
+        is_running = F.col("status") == ledger.RUNNING
+        running = self.record(runs, drifted).where(is_running)
+        try:
+            yield running
+        except Exception as error:
+            # The error may have come after the runs were published, and a run closes only once.
+            unclosed = self.store.runs().where(is_running).join(running, "batch_id", "left_semi")
+            self.store.add(RUNS, self._close(unclosed, F.lit(type(error).__name__)))
+            self.log.error("run_failed", error_type=type(error).__name__)
+            raise
+
+    def record(self, runs: DataFrame, drifted: DataFrame | None = None) -> DataFrame:
+        """Publish planned runs with a snapshot of the schema they saw; return their ledger rows.
 
-        ``runs`` has each run's id, source, start, window and schema snapshot. One that comes with
-        an ``error_summary`` is refused: it is recorded as failed and loads nothing. The ``drifted``
-        among them also get a failed schema result.
+        ``runs`` has each run's id, source, start, window and ``schema_definition``. One that comes
+        with an ``error_summary`` is refused: it is recorded as failed and loads nothing. The
+        ``drifted`` among them also get a failed schema result.
         """
         refused = F.isnotnull("error_summary")
         opened = runs.withColumns(
@@ -73,7 +99,7 @@ class Loader:
                 "hash_contract_version": F.lit(self.contract.version),
             }
         )
-        snapshots = runs.withColumns(
+        snapshots = schemas.with_schema_hash(runs).withColumns(
             {
                 "snapshot_id": F.concat_ws("/", "batch_id", F.lit(self.contract.table)),
                 "source_schema": F.col("source_name"),
@@ -82,64 +108,57 @@ class Loader:
             }
         )
         with self.store.begin() as load:
-            stored, _ = run_together(
+            run_together(
                 self.store.spark,
                 lambda: load.write(RUNS, opened),
                 lambda: load.write(SNAPSHOTS, snapshots),
             )
             if drifted is not None:
-                results = rules.evaluate(drifted, [rules.schema_contract(self.contract)])
+                results = rules.evaluate(
+                    schemas.with_schema_hash(drifted), [rules.schema_contract(self.contract)]
+                )
                 self.store.write_results(load, results, self._now())
-        return stored.where(F.col("status") == ledger.RUNNING)
+        return load.read(RUNS)
 
     def load(self, runs: DataFrame, screened: DataFrame, order: list[Column]) -> LoadSummary:
-        """Load the screened rows of running runs and close the runs.
+        """Load the screened rows of open runs and close the runs.
 
         ``screened`` names each row's ``batch_id`` and ``observed_at``, and ``order`` numbers the
-        rows of a batch. A failed error rule fails its own run only. An exception fails them all;
-        the ledger then gets its type but not its text, which may quote source values.
+        rows of a batch. A failed error rule fails its own run only.
         """
-        began = self.clock()
-        try:
-            with self.store.begin(exclusive=[self.store.staging_table]) as load:
-                summary = self._write(load, runs, screened, order)
-        except Exception as error:
-            with self.store.begin() as load:
-                load.write(RUNS, self._close(runs, F.lit(type(error).__name__)))
-            self.log.error("run_failed", error_type=type(error).__name__)
-            raise
-        duration = (self.clock() - began).total_seconds()
-        if summary.failure is None:
-            self.log.info("run_succeeded", **vars(summary), duplicate_count=0, duration_seconds=duration)
-        else:
-            self.log.error("run_failed", error_type=QualityGateError.__name__, duration_seconds=duration)
+        began, store = self.clock(), self.store
+        with store.begin(exclusive=[store.staging_table]) as load:
+            self._land(load, screened, order)
+            raw = load.read(store.raw_table)
+            judged = write_scratch(
+                self._judge(runs, load.read(store.extract_table), raw, load.read(REJECTS))
+            )
+            closed = self._close(judged, F.col("blocking.rule_code"))
+            summary, warning_count, _ = run_together(
+                store.spark,
+                lambda: LoadSummary.of(closed),
+                lambda: self._score(load, judged, raw),
+                lambda: store.upsert_staging(load, raw, judged.where(F.isnull("blocking"))),
+            )
+            load.write(RUNS, closed.withColumn(ENDED_AT, self._end()))
+        self._report(summary, warning_count, (self.clock() - began).total_seconds())
         return summary
 
-    def _write(self, load: Load, runs: DataFrame, screened: DataFrame, order: list[Column]) -> LoadSummary:
-        store = self.store
-        # The source may change between reads, so it is read once, into files that allow a replay.
-        extract = load.write(store.extract_table, lineage.with_row_id(screened))
+    def _land(self, load: Load, screened: DataFrame, order: list[Column]) -> None:
+        """The source may change between reads, so it is read once, into files kept for replay."""
+        load.write(self.store.extract_table, lineage.with_row_id(screened))
+        self.log.info("extraction_completed")
+        extract = load.read(self.store.extract_table)
         numbers = lineage.row_numbers(extract, order)
-        raw, rejects = run_together(
-            store.spark,
-            lambda: load.write(store.raw_table, lineage.raw_rows(extract, numbers)),
+        run_together(
+            self.store.spark,
+            lambda: load.write(self.store.raw_table, lineage.raw_rows(extract, numbers)),
             lambda: load.write(REJECTS, lineage.rejected_rows(extract, numbers)),
         )
-        judged = materialize(self._judge(runs, extract, raw, rejects))
-        passed = judged.where(F.isnull("blocking"))
-        closed = self._close(judged, F.col("blocking.rule_code"))
-        summary, warning_count, _ = run_together(
-            store.spark,
-            lambda: LoadSummary.of(closed),
-            lambda: self._score(load, judged, raw),
-            lambda: store.upsert_staging(load, raw, passed),
-        )
-        self.log.info("records_processed", **vars(summary))
-        self.log.info("quality_checks_completed", quality_warning_count=warning_count)
-        load.write(RUNS, closed)
-        return summary
 
-    def _judge(self, runs: DataFrame, extract: DataFrame, raw: DataFrame, rejects: DataFrame) -> DataFrame:
+    def _judge(
+        self, runs: DataFrame, extract: DataFrame, raw: DataFrame, rejects: DataFrame
+    ) -> DataFrame:
         """Count what was read and what was written, and add the ``blocking`` result, if any."""
         read = extract.groupBy("batch_id").agg(
             F.count("*").alias("read_count"),
@@ -170,13 +189,32 @@ class Loader:
             self.store.staging(),
             self.contract.identifier_column,
         )
-        verdicts = [F.when(passes, rule) for rule in rules.standard_rules(self.freshness_threshold_minutes)]
+        verdicts = [
+            F.when(passes, rule) for rule in rules.standard_rules(self.freshness_threshold_minutes)
+        ]
         results = rules.evaluate(measured, [*verdicts, F.col("blocking")])
-        stored = self.store.write_results(load, results, self._now())
-        return stored.where((F.col("status") == rules.FAILED) & (F.col("severity") == rules.WARNING)).count()
+        self.store.write_results(load, results, self._now())
+        warns = (F.col("status") == rules.FAILED) & (F.col("severity") == rules.WARNING)
+        return load.read(RESULTS).where(warns).count()
+
+    def _report(self, summary: LoadSummary, warning_count: int, seconds: float) -> None:
+        self.log.info("records_processed", **vars(summary))
+        self.log.info("quality_checks_completed", quality_warning_count=warning_count)
+        if summary.failure is None:
+            self.log.info(
+                "run_succeeded", **vars(summary), duplicate_count=0, duration_seconds=seconds
+            )
+        else:
+            self.log.error(
+                "run_failed", error_type=QualityGateError.__name__, duration_seconds=seconds
+            )
 
     def _close(self, runs: DataFrame, failure: Column) -> DataFrame:
-        return ledger.close_runs(runs, failure).withColumn(ENDED_AT, F.greatest(self._now(), STARTED_AT))
+        return ledger.close_runs(runs, failure).withColumn(ENDED_AT, self._end())
+
+    def _end(self) -> Column:
+        """A replayed run may be dated after the present; it cannot end before it starts."""
+        return F.greatest(self._now(), STARTED_AT)
 
     def _now(self) -> Column:
         return times.timestamp_literal(self.clock())

@@ -24,7 +24,8 @@ def backfill_contract_version(warehouse: Warehouse, runs: DataFrame) -> DataFram
     """
     version = F.col("hash_contract_version")
     load = warehouse.begin(exclusive=[RUNS])
-    can_commit = load.write(RUNS, ledger.fill_contract_version(runs)).where(version <= 0).isEmpty()
+    load.write(RUNS, ledger.fill_contract_version(runs))
+    can_commit = load.read(RUNS).where(version <= 0).isEmpty()
     if can_commit:
         load.publish()
     flagged = RUNS.conform(runs).withColumn("was_filled", version.isNull())
@@ -39,5 +40,4 @@ def backfill_contract_version(warehouse: Warehouse, runs: DataFrame) -> DataFram
 
 def map_hashes(warehouse: Warehouse, staged: DataFrame, contract: Contract) -> DataFrame:
     """Store each staged hash's counterpart under a new contract, and return that mapping."""
-    with warehouse.begin() as load:
-        return load.write(HASH_MAPPINGS, staging.rehash(spread(staged), contract))
+    return warehouse.add(HASH_MAPPINGS, staging.rehash(spread(staged), contract))

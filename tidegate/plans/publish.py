@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions import times
@@ -16,8 +16,7 @@ from tidegate.sources.warehouse import Table, Warehouse
 
 def replace_table(warehouse: Warehouse, name: str, frame: DataFrame) -> DataFrame:
     """Publish a frame as the new state of a table, also under that name in Spark SQL."""
-    with warehouse.begin() as load:
-        stored = load.write(Table.like(frame, name), frame)
+    stored = warehouse.add(Table.like(frame, name), frame)
     stored.createOrReplaceTempView(name)
     return stored
 
@@ -52,7 +51,7 @@ def source_profile(warehouse: Warehouse, rows: DataFrame, profiled_at: datetime)
     state = rows if rows.inputFiles() else materialize(rows)
     profile = materialize(order_profile.full_profile(state))
 
-    def of_volume(metric: str, value: str):
+    def of_volume(metric: str, value: str) -> Column:
         is_wanted = (F.col("section") == "volume") & (F.col("metric") == metric)
         return profile.where(is_wanted).select(value).scalar()
 
@@ -64,8 +63,7 @@ def source_profile(warehouse: Warehouse, rows: DataFrame, profiled_at: datetime)
             "query_version": F.lit(order_profile.QUERY_VERSION),
         }
     )
-    with warehouse.begin() as load:
-        return load.write(Table.like(stamped, "source_profiles"), stamped)
+    return warehouse.add(Table.like(stamped, "source_profiles"), stamped)
 
 
 def catalog_snapshots(warehouse: Warehouse, listings: DataFrame) -> DataFrame:

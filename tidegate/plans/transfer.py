@@ -48,7 +48,11 @@ def transfer(rows: DataFrame, destination: Database, contract: Contract, start:
         with_row_id(with_record_json(screened, contract, RECORD)).select(*stored, HASH, "defect")
     )
     is_valid = F.isnull("defect")
-    reasons = [F.lit(REJECT_RULE).alias("rule_code"), F.lit(REJECT_REASON).alias("reason"), "defect"]
+    reasons = [
+        F.lit(REJECT_RULE).alias("rule_code"),
+        F.lit(REJECT_REASON).alias("reason"),
+        "defect",
+    ]
     destination.append(extract.where(is_valid).select(*stored, HASH), RAW_TABLE)
     destination.append(extract.where(~is_valid).select(*stored, *reasons), REJECT_TABLE)
 

@@ -43,7 +43,9 @@ def contract_conformance(spark: SparkSession, folder: str) -> DataFrame:
 def source_to_target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and day, the content behind the watermark that never reached the store."""
     export = Export(spark, folder)
-    return audits.missing_from_store(export.orders, export.runs, export.raw, export.staged, export.contract)
+    return audits.missing_from_store(
+        export.orders, export.runs, export.raw, export.staged, export.contract
+    )
 
 
 def error_text_leak_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ STAGING_OVERVIEW = [
 def window_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Archive ten days of the source as JSON records, losing no digit."""
     export = Export(spark, folder)
-    return landing.archive_window(new_warehouse(spark), export.orders, export.contract, *ARCHIVED_WINDOW)
+    return landing.archive_window(
+        new_warehouse(spark), export.orders, export.contract, *ARCHIVED_WINDOW
+    )
 
 
 def raw_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +53,7 @@ def reject_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the landed batches into the exported staging; return it with what happened to each row."""
+    """Merge the landed batches into the exported staging; return it with each row's action."""
     export = Export(spark, folder)
     store = new_store_for(export.raw)
     backlog.rebuild_staging(store, export.runs, export.raw, base=export.staged)

@@ -29,7 +29,9 @@ def health_report(
 ) -> DataFrame:
     """One source's recent daily health, newest first, without touching the source."""
     export = Export(spark, folder)
-    return marts.health_report(export.runs, export.results, export.snapshots, source_name, days, as_of)
+    return marts.health_report(
+        export.runs, export.results, export.snapshots, source_name, days, as_of
+    )
 
 
 def quality_by_batch(spark: SparkSession, folder: str) -> DataFrame:

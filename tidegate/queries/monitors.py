@@ -31,12 +31,16 @@ def metric_drift(spark: SparkSession, folder: str) -> DataFrame:
         "null_update_time_rate": F.avg(F.isnull("update_time").cast("int")),
         "max_original_price": F.max("original_price"),
     }
-    return drift.sudden_changes(drift.daily_metrics(dated_orders(spark, folder), SYNC_COLUMN, metrics))
+    return drift.sudden_changes(
+        drift.daily_metrics(dated_orders(spark, folder), SYNC_COLUMN, metrics)
+    )
 
 
 def amount_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the distribution of each amount has shifted from week to week."""
-    return drift.weekly_distribution_shift(dated_orders(spark, folder), ("total_order_value", *AMOUNTS))
+    return drift.weekly_distribution_shift(
+        dated_orders(spark, folder), ("total_order_value", *AMOUNTS)
+    )
 
 
 def robust_range_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def learned_column_constraints(spark: SparkSession, folder: str) -> DataFrame:
     is_earlier = F.col(SYNC_COLUMN) < EXPECTATIONS_LEARNED_BEFORE.isoformat()
     learned = expectations.learn(valid.where(is_earlier), export.contract)
     stored = publish.replace_table(new_warehouse(spark), "column_expectations", learned)
-    return expectations.check(valid.where(~is_earlier), stored, export.contract).select(
+    return expectations.check(valid.where(~is_earlier), stored).select(
         "column_name",
         "kind",
         F.col("lower_bound").cast("decimal(19,3)"),
@@ -69,7 +73,9 @@ def volume_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
 def ship_before_pay_model(spark: SparkSession, folder: str) -> DataFrame:
     """How far payment and shipping attributes explain the later rows shipped before payment."""
     paid, shipped = F.col("pay_time"), F.col("shipped_time")
-    rows = dated_orders(spark, folder).where(times.is_well_formed(paid) & times.is_well_formed(shipped))
+    rows = dated_orders(spark, folder).where(
+        times.is_well_formed(paid) & times.is_well_formed(shipped)
+    )
     is_training = F.col(DATE) < F.lit(SHIPPING_MODEL_TRAINED_BEFORE)
     return models.anomaly_rates(rows, SHIPPING_FEATURES, shipped < paid, is_training)
 

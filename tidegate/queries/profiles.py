@@ -78,7 +78,9 @@ def profile_history(spark: SparkSession, folder: str) -> DataFrame:
     """Profile what each succeeded backlog run landed, and keep that once per run."""
     export = Export(spark, folder)
     profiles = order_profile.batch_profiles(ledger.succeeded(backlog(export.runs)), export.raw)
-    return publish.append_new(new_warehouse(spark), "profile_history", profiles, ["batch_id", "query_version"])
+    return publish.append_new(
+        new_warehouse(spark), "profile_history", profiles, ["batch_id", "query_version"]
+    )
 
 
 def profile_all_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,9 @@ def quality_rule_suite(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     store = new_store_for(export.raw)
     landed = Landed(export.runs, export.raw, export.rejects)
-    score_batches(store, ledger.succeeded(backlog(export.runs)), landed, export.staged, IDENTIFIER_COLUMN)
+    score_batches(
+        store, ledger.succeeded(backlog(export.runs)), landed, export.staged, IDENTIFIER_COLUMN
+    )
     return store.results().drop("result_id", "evaluated_at")
 
 
@@ -66,7 +68,9 @@ def row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Tell new, re-ingested and exactly repeated raw rows apart, and flag colliding ones."""
     export = Export(spark, folder)
-    return duplicates.classify(export.raw, ledger.succeeded(export.runs), export.staged, IDENTIFIER_COLUMN)
+    return duplicates.classify(
+        export.raw, ledger.succeeded(export.runs), export.staged, IDENTIFIER_COLUMN
+    )
 
 
 def collision_field_differences(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +94,9 @@ def collision_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def overlap_sizing(spark: SparkSession, folder: str) -> DataFrame:
     """How many late deliveries each candidate overlap would lose."""
     export = Export(spark, folder)
-    return arrivals.overlap_losses(payloads.valid_payloads(export.feed, export.contract), CANDIDATE_OVERLAPS)
+    return arrivals.overlap_losses(
+        payloads.valid_payloads(export.feed, export.contract), CANDIDATE_OVERLAPS
+    )
 
 
 def _verdicts(measured: DataFrame, rule: Column, *keep: Column) -> DataFrame:

@@ -51,7 +51,9 @@ def quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_datetimes(spark: SparkSession, folder: str) -> DataFrame:
     """Per connection and datetime column, the null, badly shaped, impossible and valid values."""
-    return profiling.datetime_validity(Export(spark, folder).orders, SOURCE_COLUMN, DATETIME_COLUMNS)
+    return profiling.datetime_validity(
+        Export(spark, folder).orders, SOURCE_COLUMN, DATETIME_COLUMNS
+    )
 
 
 def canonical_strings(spark: SparkSession, folder: str) -> DataFrame:

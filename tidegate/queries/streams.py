@@ -22,7 +22,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the deliveries increment by increment; return staging with each content's receipts."""
     export = Export(spark, folder)
     store = new_store(spark, export.contract.record_type(as_text=True))
-    _play(export.feed, lambda feed: ingest.ingest_stream(feed, store, export.contract, "order_feed"))
+    _play(
+        export.feed, lambda feed: ingest.ingest_stream(feed, store, export.contract, "order_feed")
+    )
     receipts = (
         store.raw()
         .groupBy(HASH)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,18 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BYTES_PER_TASK = 128 * 1024 * 1024
+MIN_TASK_BYTES = 128 * 1024
+MAX_SPREAD_TASK_BYTES = 32 * 1024 * 1024
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "tidegate",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of each column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
 
-def build_session(app_name: str = "tidegate") -> SparkSession:
-    """A session for the command line. Master and resources come from ``spark-submit``."""
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    return tune(spark)
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session fitted to these jobs. Master and resources come from ``spark-submit``."""
+    options = SESSION_DEFAULTS | dict(overrides or {})
+    return tune(SparkSession.builder.config(map=options).getOrCreate())
 
 
 def tune(spark: SparkSession) -> SparkSession:
@@ -67,9 +74,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_scratch(frame: DataFrame, purpose: str) -> DataFrame:
+def write_scratch(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that the optimizer knows the result's true size."""
-    path = scratch_folder(frame.sparkSession, purpose)
+    path = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -79,23 +86,33 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that a frame reads."""
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is too small to be split by its files.
+    """Share out a scan among the cores if it is too small to be split by its files.
 
     Worth a shuffle only ahead of costly work per row. A large input is returned as it is.
     """
     if frame.isStreaming:
         return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    few_files = 0 < len(frame.inputFiles()) <= cores // 2
-    if few_files and estimated_bytes(frame) <= BYTES_PER_TASK * cores // 2:
-        return frame.repartition(cores)
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
+    shares = min(cores, size // MIN_TASK_BYTES)
+    if 0 < 2 * len(frame.inputFiles()) <= shares and size <= cores * MAX_SPREAD_TASK_BYTES:
+        return frame.repartition(shares)
     return frame
 
 

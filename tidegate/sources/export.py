@@ -24,7 +24,9 @@ _COLUMN_SCHEMA = (
 # A declared column that older files lack reads as null.
 DECLARED_SCHEMAS = {
     "contract_columns": f"{_COLUMN_SCHEMA}, is_nullable boolean, is_sensitive boolean",
-    "source_columns": f"source_name string, captured_at timestamp, {_COLUMN_SCHEMA}, is_nullable string",
+    "source_columns": (
+        f"source_name string, captured_at timestamp, {_COLUMN_SCHEMA}, is_nullable string"
+    ),
     "ingest_runs": RUNS.ddl,
     "order_feed": DELIVERY_SCHEMA,
     "run_events": EVENT_SCHEMA,

@@ -120,17 +120,18 @@ class Store(Warehouse):
             SNAPSHOTS.name: self.snapshots(),
         }
 
-    def write_results(self, load: Load, results: DataFrame, evaluated_at: Column) -> DataFrame:
+    def write_results(self, load: Load, results: DataFrame, evaluated_at: Column) -> None:
         """Write rule results under an id made of their batch and rule."""
         result_id = F.concat_ws("/", "batch_id", "rule_code")
         stamped = results.withColumns({"result_id": result_id, "evaluated_at": evaluated_at})
-        return load.write(RESULTS, stamped)
+        load.write(RESULTS, stamped)
 
     def upsert_staging(self, load: Load, raw: DataFrame, runs: DataFrame) -> None:
         """Merge the raw rows of the given runs into staging.
 
-        Only the sync days that the rows touch are read and written again, so the cost follows the
-        increment and not the history.
+        Only the sync days that the rows touch are merged and written again. Of the other days, just
+        the hashes are scanned, since a row that was taken over may lie under another day than its
+        copy.
         """
         if not self.loads(self.staging_table):
             self._write_staging(load, staging.merge(raw, runs), [])

@@ -77,6 +77,12 @@ class Warehouse:
         sequence = int(last.partition("-")[0]) + 1
         return Load(self, f"{sequence:010d}-{uuid.uuid4().hex[:8]}{_key_suffix(key)}", exclusive)
 
+    def add(self, table: Table, frame: DataFrame) -> DataFrame:
+        """Publish a load that writes to one table, and return its rows as they were stored."""
+        with self.begin() as load:
+            load.write(table, frame)
+        return load.read(table)
+
     def has_published(self, key: str) -> bool:
         """Whether a load begun with this key was published."""
         return any(load.endswith(_key_suffix(key)) for load in self._published())
@@ -105,7 +111,7 @@ class Warehouse:
         return newest.select(*keys, "newest.*")
 
     def latest_by_day(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
-        """A table in which a load replaces the dates that it writes; all dates or the given ones."""
+        """A table in which a load replaces the dates that it writes; all dates, or ``days``."""
         newest = {
             name.partition("=")[2]: f"{LOAD}={load}/{name}"
             for load in self.loads(table)
@@ -122,7 +128,8 @@ class Warehouse:
             return self.spark.createDataFrame([], schema).limit(0)
         base = self.folder / table.name
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{name}" for name in folders)).select(*table.schema.names, LOAD)
+        rows = reader.parquet(*(f"{base}/{name}" for name in folders))
+        return rows.selectExpr(*(f"`{name}`" for name in table.schema.names), LOAD)
 
     def _published(self) -> list[str]:
         return self.folder.names(PUBLISHED)
@@ -143,8 +150,8 @@ class Load:
         if error_type is None:
             self.publish()
 
-    def write(self, table: Table, frame: DataFrame) -> DataFrame:
-        """Write this load's rows of a table, and return them as they were stored."""
+    def write(self, table: Table, frame: DataFrame) -> None:
+        """Write this load's rows of a table."""
         rows = table.conform(frame)
         if table.day_column is None:
             writer = rows.write
@@ -152,6 +159,9 @@ class Load:
             # Rebalancing gathers a small date in one file and splits a large one over many tasks.
             writer = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)
         writer.parquet(self._warehouse.folder / f"{table.name}/{LOAD}={self.id}")
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows that this load has written to a table."""
         return self._warehouse.scan(table, [f"{LOAD}={self.id}"]).drop(LOAD)
 
     def clear_days(self, table: Table, days: Iterable[str]) -> None:

@@ -38,10 +38,13 @@ def monitor_collisions(
         valid = valid_payloads(increment, contract).withColumn(IDENTIFIER, digest)
         firsts = first_arrivals(valid.dropna(subset=IDENTIFIER), IDENTIFIER, "source_name")
         known = warehouse.rows(KNOWN).select(IDENTIFIER, HASH)
-        new = load.write(KNOWN, firsts.join(known, [IDENTIFIER, HASH], "left_anti"))
+        load.write(KNOWN, firsts.join(known, [IDENTIFIER, HASH], "left_anti"))
 
+        new = load.read(KNOWN)
         touched = lookup(known, new.select(IDENTIFIER).distinct(), [IDENTIFIER], "left_semi")
-        numbered = number_rows(new, [IDENTIFIER], ARRIVAL_ORDER, "nth", [*ARRIVAL_ORDER, "source_name"])
+        numbered = number_rows(
+            new, [IDENTIFIER], ARRIVAL_ORDER, "nth", [*ARRIVAL_ORDER, "source_name"]
+        )
         counted = lookup(numbered, touched.groupBy(IDENTIFIER).count(), [IDENTIFIER], "left")
         alerts = counted.withColumn("content_count", F.zeroifnull("count") + F.col("nth"))
         load.write(ALERTS, alerts.where(F.col("content_count") > 1))

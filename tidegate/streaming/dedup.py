@@ -33,7 +33,7 @@ def deduplicate(
     contract: Contract,
     overlap_minutes: int = OVERLAP_MINUTES,
 ) -> DataStreamWriter:
-    """Append to ``ACCEPTED`` each source's first valid delivery of a content, unless it is too late.
+    """Append to ``ACCEPTED`` each source's first valid delivery of a content, if it is in time.
 
     The stream must bring its increments in order of arrival. The only state is the contents within
     the overlap of their source's newest one: an older content would be refused as late anyway.
@@ -46,11 +46,15 @@ def deduplicate(
         in_time = ~arrivals.is_too_late(overlap_minutes)
         kept = materialize(marked.where(in_time).drop("high_mark"))
 
-        accepted = kept.where("is_new").join(increment.select("delivery_id", PAYLOAD), "delivery_id")
+        accepted = kept.where("is_new").join(
+            increment.select("delivery_id", PAYLOAD), "delivery_id"
+        )
         high_marks = kept.groupBy("source_name").agg(F.max("synced_at").alias("high_mark"))
         recent = lookup(kept, high_marks, ["source_name"]).where(in_time)
         run_together(
-            warehouse.spark, lambda: load.write(ACCEPTED, accepted), lambda: load.write(RECENT, recent)
+            warehouse.spark,
+            lambda: load.write(ACCEPTED, accepted),
+            lambda: load.write(RECENT, recent),
         )
 
     return publish_once(deliveries, warehouse, ACCEPTED.name, write)

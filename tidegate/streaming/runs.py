@@ -17,8 +17,12 @@ from tidegate.streaming.runtime import publish_once
 
 TIMED_OUT = "timed_out"
 
-SIGNALS = Table("run_signals", "batch_id string, event_name string, logged_at timestamp, event_id bigint")
-OUTCOMES = Table("run_outcomes", "batch_id string, started_at timestamp, closed_at timestamp, verdict string")
+SIGNALS = Table(
+    "run_signals", "batch_id string, event_name string, logged_at timestamp, event_id bigint"
+)
+OUTCOMES = Table(
+    "run_outcomes", "batch_id string, started_at timestamp, closed_at timestamp, verdict string"
+)
 
 
 def monitor_runs(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -29,7 +33,8 @@ def monitor_runs(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
 
     def write(load: Load, increment: DataFrame) -> None:
-        new = load.write(SIGNALS, run_events.run_signals(increment))
+        load.write(SIGNALS, run_events.run_signals(increment))
+        new = load.read(SIGNALS)
         mentioned = new.select("batch_id").distinct()
         earlier = lookup(warehouse.rows(SIGNALS), mentioned, ["batch_id"], "left_semi")
         load.write(OUTCOMES, run_events.run_outcomes(earlier.unionByName(new)))
