@@ -120,13 +120,15 @@ def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
+def text_since(text: Column, start: datetime) -> Column:
+    """Whether datetime text sorts at or after a time. Parquet and JDBC scans can skip the rest."""
+    return text >= _micros_text(start) + "0"
+
+
 def text_between(text: Column, start: datetime, end: datetime) -> Column:
-    """Whether datetime text is well-formed and in a closed window, compared at microseconds.
+    """Whether datetime text is well-formed and in a closed window, compared at microseconds."""
+    return text_since(text, start) & (text <= _micros_text(end) + "9") & is_well_formed(text)
 
-    The bounds are compared as text, so that Parquet and JDBC scans can skip what lies outside.
-    """
-    low, high = (
-        bound.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
-        for bound in (start, end)
-    )
-    return text.between(low + "0", high + "9") & is_well_formed(text)
+
+def _micros_text(moment: datetime) -> str:
+    return moment.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")

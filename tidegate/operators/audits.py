@@ -165,13 +165,12 @@ def contract_conformance(rows: DataFrame, contract: Contract) -> DataFrame:
     }
     name, length, cells = F.col("column_name"), F.col("value"), F.col("count")
     limit = F.try_element_at(constant(limits, "map<string,int>"), name)
+    lacks_value = length.isNull() & name.isin(required)
     findings = (
         count_cells(rows, list(dict.fromkeys(texts + required)), utf16_length(F.col("value")))
         .groupBy(name)
         .agg(
-            F.sum(
-                F.when(length.isNull() & name.isin(required), cells)
-            ).alias("null_violation_count"),
+            F.sum(F.when(lacks_value, cells)).alias("null_violation_count"),
             F.sum(F.when(length > limit, cells)).alias("too_long_count"),
             F.max(F.when(name.isin(texts), length)).alias("max_length"),
         )

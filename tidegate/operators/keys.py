@@ -57,7 +57,7 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
     near_keys: dict[frozenset[str], dict] = {}
     failed: list[frozenset[str]] = []
     while undecided:
-        tested = candidate_keys(rows, _most_telling(undecided, bool(near_keys)))
+        tested = candidate_keys(rows, _most_telling(undecided))
         for result in tested.select("candidate", "distinct_count", "row_count").collect():
             names = frozenset(result.candidate.split(","))
             if result.row_count and result.distinct_count >= share * result.row_count:
@@ -76,14 +76,9 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
     return found.withColumnRenamed("candidate", "key_columns")
 
 
-def _most_telling(undecided: list[tuple[str, ...]], key_found: bool) -> list[tuple[str, ...]]:
-    """The smallest undecided combinations or, if they are fewer, those that no other contains.
-
-    The large ones are likely to fail, and so to settle anything, only once keys are ruled out.
-    """
+def _most_telling(undecided: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The smallest undecided combinations or, if they are fewer, those that no other contains."""
     smallest = [names for names in undecided if len(names) == len(undecided[0])]
-    if not key_found:
-        return smallest
     inside = {part for names in undecided for part in combinations(names, len(names) - 1)}
     return min(smallest, [names for names in undecided if names not in inside], key=len)
 

@@ -121,6 +121,7 @@ def concurrent_runs(runs: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
 
     # A run that hung for months has very many partners, so ranges are shared out in chunks.
     chunk, last = F.col("chunk"), F.col("last_partner")
+    places = F.sequence(chunk, F.least(chunk + PARTNERS_PER_CHUNK - 1, last))
     partners = (
         placed.where(last > F.col("place"))
         .withColumn(
@@ -131,9 +132,7 @@ def concurrent_runs(runs: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
             "source_name",
             F.col("batch_id").alias("earlier_batch_id"),
             F.col("end").alias("earlier_end"),
-            F.explode(
-                F.sequence(chunk, F.least(chunk + PARTNERS_PER_CHUNK - 1, last))
-            ).alias("place"),
+            F.explode(places).alias("place"),
         )
     )
     return partners.join(placed, ["source_name", "place"]).select(

@@ -22,6 +22,7 @@ from tidegate.operators.records import as_records, with_fingerprint
 from tidegate.session import materialize, spread
 
 ZERO_TOLERANCE = 1e-6
+ROUNDING_NOISE = 1e-9
 PRIOR_ROWS = 50
 BINS_PER_DOUBLING = 2
 
@@ -49,6 +50,7 @@ def volume_baseline(dated: DataFrame, source: str, deviations: float = 3.0) -> D
     slope = F.try_divide(F.sum(offset * (rows - level)).over(whole), F.sum(offset**2).over(whole))
     fitted = F.col("fitted")
     error = F.abs(rows - fitted)
+    usual_error = F.greatest(F.lit(1), deviations * F.sqrt(F.avg(error**2).over(whole)))
     return (
         days.withColumn("level", F.avg(rows).over(weekday))
         .withColumn("offset", F.unix_date(DATE) - F.avg(F.unix_date(DATE)).over(weekday))
@@ -58,9 +60,7 @@ def volume_baseline(dated: DataFrame, source: str, deviations: float = 3.0) -> D
             DATE,
             rows,
             F.when(F.abs(fitted) > ZERO_TOLERANCE, fitted).otherwise(0.0).alias("expected_count"),
-            (
-                error > F.greatest(F.lit(1), deviations * F.sqrt(F.avg(error**2).over(whole)))
-            ).alias("is_unusual"),
+            (error > usual_error + ROUNDING_NOISE).alias("is_unusual"),
         )
     )
 
@@ -122,12 +122,11 @@ def outlier_scores(
             for name in features
         )
     )
+    score = F.aggregate("surprises", F.lit(0.0), lambda total, part: total + part)
     reason = F.array_position("surprises", F.array_max("surprises")).cast("int")
     scored = contents.withColumn("surprises", surprises).select(
         "source_row_hash",
-        F.aggregate(
-            "surprises", F.lit(0.0), lambda total, part: total + part
-        ).alias("anomaly_score"),
+        score.alias("anomaly_score"),
         F.element_at(constant(list(features), "array<string>"), reason).alias("main_reason"),
     )
     order = [F.desc("anomaly_score"), "source_row_hash"]

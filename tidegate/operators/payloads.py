@@ -6,8 +6,6 @@ key is not a null. One bad payload never fails a task.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tidegate.functions import json_text, times
 from tidegate.functions.decimals import canonical_decimal
 from tidegate.operators.frames import compute_once, constant
 from tidegate.operators.records import RECORD, with_fingerprint
-from tidegate.session import spread
+from tidegate.session import cached_expression, spread
 
 PAYLOAD = "payload"
 MEMBERS = "members"
@@ -159,7 +157,7 @@ def _values_of(names: list[str]) -> Column:
     return F.transform(_marked_keys(names), lambda key: json_text.member(F.col(MEMBERS), key))
 
 
-@lru_cache(maxsize=32)
+@cached_expression
 def _record_parts(contract: Contract) -> tuple[Column, Column, Column]:
     """The ``_values`` in contract order, their record, and the defect of the keys or JSON types."""
     names = contract.names()

@@ -6,7 +6,6 @@ one read from JSON holds every value as the text it came in, so that no digit is
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from tidegate.functions import times
 from tidegate.functions.decimals import canonical_decimal, plain_text, trim_fraction
 from tidegate.functions.json_text import KEEP_NULLS, canonical_escapes, json_items
 from tidegate.functions.text import nfc
-from tidegate.session import spread
+from tidegate.session import cached_expression, spread
 
 RECORD = "source_record"
 
@@ -40,7 +39,7 @@ def as_records(rows: DataFrame, contract: Contract, *keep: Column | str) -> Data
     return rows.select(*keep, F.expr(f"struct({fields})").alias(RECORD))
 
 
-@lru_cache(maxsize=32)
+@cached_expression
 def failed_columns(contract: Contract, record: str = RECORD) -> Column:
     """The datetime columns that make a record invalid, joined by commas; empty if none does.
 
@@ -122,11 +121,11 @@ def _decimal_scales(
     )
 
 
-@lru_cache(maxsize=32)
+@cached_expression
 def _fingerprint_steps(
     contract: Contract, record: str, scales: tuple[tuple[str, int | None], ...]
 ) -> list[dict[str, Column]]:
-    """The projections of ``with_fingerprint``, cached since each takes hundreds of JVM calls."""
+    """The projections of ``with_fingerprint``, apart so that no costly value is computed twice."""
     values = {name: F.col(f"{record}.`{name}`") for name in contract.names()}
     steps, failures = [], failed_columns(contract, record)
 
@@ -165,7 +164,7 @@ def _json_array(contract: Contract, values: dict[str, Column]) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", *items), F.lit("]"))
 
 
-@lru_cache(maxsize=32)
+@cached_expression
 def _record_json(contract: Contract) -> Column:
     fields = []
     for spec in contract.columns:

@@ -7,7 +7,6 @@ warning is only reported; a failed error withholds the batch.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from tidegate.operators.frames import named, union_all
 from tidegate.operators.joins import lookup
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START
 from tidegate.operators.schemas import drifted_positions
+from tidegate.session import cached_expression
 from tidegate.settings import FRESHNESS_THRESHOLD_MINUTES
 
 # Codes under which the rules' results are stored.
@@ -121,7 +121,7 @@ def schema_contract(contract: Contract) -> Column:
     return verdict(SCHEMA_CONTRACT, ERROR, drifted_positions(contract), details)
 
 
-@cache
+@cached_expression
 def standard_rules(freshness_threshold_minutes: int) -> tuple[Column, ...]:
     """The five rules that every batch is scored with."""
     return (
@@ -133,7 +133,7 @@ def standard_rules(freshness_threshold_minutes: int) -> tuple[Column, ...]:
     )
 
 
-@cache
+@cached_expression
 def blocking_result() -> Column:
     """The first failed error rule of a batch, or null if it may be published.
 

@@ -22,8 +22,10 @@ SIGNAL = ["batch_id", "event_name", *EVENT_ORDER]
 
 # A JSON parser would respell numbers. So every scalar travels as a string, "<literal>:" for a
 # number or boolean and ":<text>" for a string, and is unwrapped once the line is put together.
-_SCALAR, _WRAPPED = r'"((?:[^"\\]++|\\.)*+)"?|(-?\d[\d.eE+-]*+|true|false)', '"$2:$1"'
-_WRAPPED_SCALAR, _UNWRAPPED = r'("):((?:[^"\\]++|\\.)*+")|"([^":]++):"', "$1$2$3"
+_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+|true|false)'
+_WRAPPED = '"$2:$1"'
+_WRAPPED_SCALAR = r'("):((?:[^"\\]++|\\.)*+")|"([^":]++):"'
+_UNWRAPPED = "$1$2$3"
 
 
 def allowlisted_lines(events: DataFrame) -> DataFrame:
@@ -41,12 +43,7 @@ def allowlisted_lines(events: DataFrame) -> DataFrame:
     members = F.zip_with(
         F.lit([f'":{name}":' for name in names]),
         F.array(*(values[name] for name in names)),
-        lambda key, value: F.concat(
-            key,
-            F.when(value.rlike(r"\A[\[{]"), value).when(
-                value.isNotNull(), json_text.json_items(value)
-            ),
-        ),
+        lambda key, value: F.concat(key, _as_json(value)),
     )
     line = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
     given_count = F.zeroifnull(F.array_size(F.array_distinct(F.map_keys(MEMBERS))))
@@ -96,6 +93,8 @@ def ledger_from_events(events: DataFrame) -> DataFrame:
     runs = _with_closing(opened, signals.where(acceptable), follows, "extracted_count")
 
     is_success = F.col("closing.event_name") == RUN_SUCCEEDED
+    window_end = times.parse_with_offset(F.col("opening.window_end"))
+    extracted_count = F.col("closing.extracted_count").try_cast("bigint")
     used_count = 1 + F.isnotnull("closing").cast("int")
     return runs.select(
         "batch_id",
@@ -103,12 +102,8 @@ def ledger_from_events(events: DataFrame) -> DataFrame:
         _status().alias("status"),
         F.col("opening.logged_at").alias("started_at"),
         F.col("closing.logged_at").alias("ended_at"),
-        F.when(
-            is_success, times.parse_with_offset(F.col("opening.window_end"))
-        ).alias("committed_watermark"),
-        F.when(
-            is_success, F.col("closing.extracted_count").try_cast("bigint")
-        ).alias("extracted_count"),
+        F.when(is_success, window_end).alias("committed_watermark"),
+        F.when(is_success, extracted_count).alias("extracted_count"),
         (F.col("event_count") - used_count).alias("refused_event_count"),
     )
 
@@ -124,10 +119,16 @@ def run_outcomes(signals: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
     )
 
 
-def _with_closing(opened: DataFrame, closers: DataFrame, counts: Column, *keep: str) -> DataFrame:
-    """Add ``closing``: the run's first closing event for which the condition ``counts`` holds."""
+def _as_json(value: Column) -> Column:
+    """A parsed value as JSON again. Objects and arrays were left as text; null stays null."""
+    scalar = F.when(value.isNotNull(), json_text.json_items(value))
+    return F.when(value.rlike(r"\A[\[{]"), value).otherwise(scalar)
+
+
+def _with_closing(opened: DataFrame, closers: DataFrame, eligible: Column, *keep: str) -> DataFrame:
+    """Add ``closing``: the run's first closing event among the ``eligible`` ones."""
     closing = F.min(F.struct(*EVENT_ORDER, "event_name", *keep)).alias("closing")
-    firsts = lookup(closers, opened, ["batch_id"]).where(counts).groupBy("batch_id").agg(closing)
+    firsts = lookup(closers, opened, ["batch_id"]).where(eligible).groupBy("batch_id").agg(closing)
     return opened.join(firsts, "batch_id", "left")
 
 

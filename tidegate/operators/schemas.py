@@ -96,7 +96,8 @@ def check_layouts(
             if field is not None:
                 row["column_name"] = field.name
                 row["stored_type"] = field.dataType.simpleString()
-                row["matches_contract"] = spec is not None and spec.accepts(field)
+                is_sized = spec is not None and spec.stored_type is not None
+                row["matches_contract"] = is_sized and spec.accepts(field)
             rows.append(row)
     row_type = (
         "table_name: string, ordinal_position: int, column_name: string, stored_type: string,"
@@ -140,10 +141,9 @@ def schema_drift(listings: DataFrame, contract: Contract) -> DataFrame:
     expected = {name: wanted[name] for name in DESCRIPTION}
     expected["is_nullable"] = F.when(wanted["is_nullable"], "YES").otherwise("NO")
     same = F.struct(*(expected[name].alias(name) for name in DESCRIPTION)) == F.struct(*DESCRIPTION)
-    differences = F.when(
-        wanted.isNull(),
-        F.array(_difference("unexpected_column", F.lit(None), F.col("column_name"))),
-    ).otherwise(F.array(*(_difference(name, expected[name], F.col(name)) for name in DESCRIPTION)))
+    unexpected = _difference("unexpected_column", F.lit(None), F.col("column_name"))
+    compared = [_difference(name, expected[name], F.col(name)) for name in DESCRIPTION]
+    differences = F.when(wanted.isNull(), F.array(unexpected)).otherwise(F.array(*compared))
     differing = (
         paired.where(~same)
         .select(*CAPTURE, POSITION, F.inline(differences))
@@ -152,8 +152,8 @@ def schema_drift(listings: DataFrame, contract: Contract) -> DataFrame:
 
     positions = expected_columns[POSITION]
     missing = (
-        listings.groupBy(*CAPTURE)
-        .agg(F.array_except(positions, F.collect_list(POSITION)).alias("absent"))
+        paired.groupBy(*CAPTURE)
+        .agg(F.array_except(positions, F.collect_set(wanted[POSITION])).alias("absent"))
         .select(*CAPTURE, F.explode("absent").alias(POSITION))
         .join(contract_rows, F.col(POSITION) == wanted[POSITION])
         .withColumn("gap", _difference("missing_column", wanted["column_name"], F.lit(None)))
@@ -216,7 +216,8 @@ def change_history(stored_snapshots: DataFrame) -> DataFrame:
     pairs = preceding_max(stamps, table, order, "stamp", "previous").select(
         "snapshot_id", F.col("previous.snapshot_id").alias("previous_snapshot_id")
     )
-    definitions = stored_snapshots.select("snapshot_id", "schema_definition")
+    # Definitions repeat, so their files are tiny and would tempt Spark to broadcast them all.
+    definitions = stored_snapshots.select("snapshot_id", "schema_definition").hint("merge")
     changed = (
         pairs.join(definitions.toDF("snapshot_id", "now"), "snapshot_id")
         .join(definitions.toDF("previous_snapshot_id", "before"), "previous_snapshot_id")

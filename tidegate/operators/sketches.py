@@ -31,11 +31,12 @@ MERGE_SHARDS = 512
 def column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones."""
     sketches = (
-        F.expr(f"struct(count(`{name}`) AS size, {_distinct_sketch(name)} AS sketch) AS `{name}`")
+        F.expr(f"struct(count(`{name}`) AS size, {_sketch_of(name)} AS sketch) AS `{name}`")
         for name in rows.columns
     )
+    hashes = rows.selectExpr(*map(_hashed, rows.columns))
     return (
-        stack(_by_shard(rows).agg(*sketches), [], rows.columns, "column_name")
+        stack(_by_shard(hashes).agg(*sketches), [], rows.columns, "column_name")
         .groupBy("column_name")
         .agg(
             F.sum("value.size").alias("value_count"),
@@ -98,8 +99,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 def daily_sketches(dated: DataFrame, column: str) -> DataFrame:
     """Per date, the rows that have a value in the column and a sketch of the distinct values."""
     return (
-        _by_shard(dated.dropna(subset=column), DATE)
-        .agg(F.count("*").alias("size"), F.expr(_distinct_sketch(column)).alias("sketch"))
+        _by_shard(dated.dropna(subset=column).selectExpr(DATE, _hashed(column)), DATE)
+        .agg(F.count("*").alias("size"), F.expr(_sketch_of(column)).alias("sketch"))
         .groupBy(DATE)
         .agg(F.sum("size").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
@@ -145,9 +146,13 @@ def _by_shard(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS).groupBy("_shard", *keys)
 
 
-def _distinct_sketch(column: str) -> str:
-    """Values are hashed first: the sketch takes no decimals and would skip the empty string."""
-    return f"hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {HLL_LOG_SIZE})"
+def _hashed(column: str) -> str:
+    """A distinct-count sketch takes no decimals and would skip the empty string."""
+    return f"nvl2(`{column}`, xxhash64(`{column}`), NULL) AS `{column}`"
+
+
+def _sketch_of(column: str) -> str:
+    return f"hll_sketch_agg(`{column}`, {HLL_LOG_SIZE})"
 
 
 def _word_of(column: str, word_count: Column) -> Column:

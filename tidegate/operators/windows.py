@@ -89,30 +89,33 @@ def scan_source_windows(
 
 
 def daily_windows(synced: DataFrame, overlap_minutes: int) -> DataFrame:
-    """The windows that one run per day would have had: each ends at its day's newest sync time."""
+    """The windows that one run per day would have had: each ends at its day's newest sync time.
+
+    ``sync_days`` lists the dates that a window can have rows of: its own and those of its overlap.
+    """
     ends = (
         synced.where(F.col("synced_at").isNotNull())
         .groupBy("source_name", times.utc_date(F.col("synced_at")).alias("batch_date"))
         .agg(F.max("synced_at").alias(WINDOW_END))
     )
     previous_end = F.lag(WINDOW_END).over(Window.partitionBy("source_name").orderBy("batch_date"))
-    start = F.coalesce(
-        times.plus_minutes(previous_end, -overlap_minutes), times.utc_midnight(F.col("batch_date"))
+    overlap_start = times.plus_minutes(previous_end, -overlap_minutes)
+    overlap_days = times.dates_between(times.utc_date(overlap_start), times.utc_date(previous_end))
+    return ends.withColumns(
+        {
+            WINDOW_START: F.coalesce(overlap_start, times.utc_midnight(F.col("batch_date"))),
+            "sync_days": F.concat(F.coalesce(overlap_days, F.array()), F.array("batch_date")),
+        }
     )
-    return ends.withColumn(WINDOW_START, start)
 
 
 def scan_daily_windows(rows: DataFrame, runs: DataFrame, contract: Contract) -> DataFrame:
-    """One source's rows, once for each run whose window holds them, stamped with that run.
+    """One source's rows, once for each of the ``daily_windows`` runs that holds them, stamped.
 
-    Each window is spelled out into the dates it touches, which turns the range join into a lookup
-    by date with only the few neighbouring windows to try.
+    The range join is a lookup by date, with only the few neighbouring windows to try.
     """
     text = F.col(contract.sync_column)
-    dates = times.dates_between(
-        *(times.utc_date(F.col(name)) for name in (WINDOW_START, WINDOW_END))
-    )
-    bounds = runs.select(*_run_columns(), F.explode(dates).alias("_sync_day"))
+    bounds = runs.select(*_run_columns(), F.explode("sync_days").alias("_sync_day"))
     dated = rows.withColumn("_sync_day", times.day_of(text))
     return lookup(dated, bounds, ["_sync_day"]).where(_in_window(text)).drop("_sync_day")
 

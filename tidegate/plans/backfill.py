@@ -49,10 +49,10 @@ def backfill(
             "error_summary": F.lit(None).cast("string"),
         }
     )
-    missing = planned.join(ledger.succeeded(store.runs()), "batch_id", "left_anti")
+    missing = write_scratch(planned.join(ledger.succeeded(store.runs()), "batch_id", "left_anti"))
 
     loader = Loader(store, contract, RunLog(source_name=source_name), clock)
-    with loader.open(write_scratch(missing)) as running:
-        extracted = windows.scan_daily_windows(spread(rows), running, contract)
+    with loader.open(missing) as running:
+        extracted = windows.scan_daily_windows(spread(rows), missing, contract)
         screened = screen_rows(extracted, contract, "batch_id", "observed_at")
         return loader.load(running, screened, lineage.table_order(contract))

@@ -170,15 +170,23 @@ def _next_window(
     source_name: str,
     settings: IngestSettings,
 ) -> tuple[datetime | None, datetime | None, str]:
-    synced = windows.sync_times(rows, F.lit(source_name), contract.sync_column)
+    """The start, end and verdict. The end is looked for only among the rows since the start."""
     own_runs = history.where(F.col("source_name") == source_name)
-    window = (
-        windows.plan_windows(synced, own_runs, settings)
-        .select(F.unix_micros("window_start"), F.unix_micros("window_end"), "verdict")
-        .first()
-    )
-    start, end, verdict = window or (None, None, windows.EMPTY_SOURCE)
-    return times.from_micros(start), times.from_micros(end), verdict
+
+    def plan(candidates: DataFrame) -> tuple[datetime | None, datetime | None, str]:
+        synced = windows.sync_times(candidates, F.lit(source_name), contract.sync_column)
+        window = (
+            windows.plan_windows(synced, own_runs, settings)
+            .select(F.unix_micros("window_start"), F.unix_micros("window_end"), "verdict")
+            .first()
+        )
+        start, end, verdict = window or (None, None, windows.EMPTY_SOURCE)
+        return times.from_micros(start), times.from_micros(end), verdict
+
+    since = plan(rows.limit(0))[0] or settings.initial_start
+    start, end, verdict = plan(rows.where(times.text_since(F.col(contract.sync_column), since)))
+    # Only the older rows can tell an empty source from a reversed window.
+    return plan(rows) if end is None else (start, end, verdict)
 
 
 def _plan_runs(

@@ -1,4 +1,6 @@
-WITH orders AS (SELECT pkid, fingerprint, sync_time FROM ({{screened_orders}}) WHERE sync_time IS NOT NULL),
+WITH orders AS (
+    SELECT pkid, fingerprint, sync_time FROM ({{screened_orders}}) WHERE sync_time IS NOT NULL
+),
 batches AS (
     SELECT batch_date,
         coalesce(lag(window_end) OVER (ORDER BY batch_date) - INTERVAL 10 MINUTE, batch_date)

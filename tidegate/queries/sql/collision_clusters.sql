@@ -1,12 +1,15 @@
 WITH RECURSIVE records AS (
-    SELECT source_row_hash, standardized_record.pkid, standardized_record.package_number FROM staged_records
-    UNION SELECT source_row_hash, source_record.pkid, source_record.package_number FROM raw_observations
+    SELECT source_row_hash, standardized_record.pkid, standardized_record.package_number
+    FROM staged_records
+    UNION SELECT source_row_hash, source_record.pkid, source_record.package_number
+    FROM raw_observations
 ),
 links AS (
     SELECT a.source_row_hash AS here, b.source_row_hash AS there
     FROM records AS a JOIN records AS b USING (pkid)
     UNION
-    SELECT a.source_row_hash, b.source_row_hash FROM records AS a JOIN records AS b USING (package_number)
+    SELECT a.source_row_hash, b.source_row_hash
+    FROM records AS a JOIN records AS b USING (package_number)
 ),
 reachable(source_row_hash, here) AS (
     SELECT source_row_hash, source_row_hash FROM records

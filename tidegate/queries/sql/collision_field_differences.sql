@@ -4,7 +4,9 @@ WITH valid AS (
 ),
 differing AS (
     SELECT identifier, column_name, count(*) OVER (PARTITION BY identifier) AS column_count
-    FROM (FROM valid UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE identifier))))
+    FROM (
+        FROM valid UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE identifier)))
+    )
     JOIN contract_columns USING (column_name)
     GROUP BY identifier, column_name
     HAVING count(DISTINCT {{nfc value}}) + bool_or(value IS NULL)::INT > 1

@@ -1,4 +1,6 @@
-WITH contract AS (SELECT list(column_name ORDER BY ordinal_position) AS expected FROM contract_columns),
+WITH contract AS (
+    SELECT list(column_name ORDER BY ordinal_position) AS expected FROM contract_columns
+),
 captures AS (
     SELECT source_name, captured_at, list(column_name ORDER BY ordinal_position) AS observed
     FROM source_columns GROUP BY ALL
@@ -17,5 +19,6 @@ SELECT source_name, captured_at::TIMESTAMP AS captured_at, len(observed)::INT AS
         WHEN first_mismatch IS NOT NULL THEN 'name_differs'
         ELSE 'ok'
     END AS verdict,
-    first_mismatch, expected[first_mismatch] AS expected_name, observed[first_mismatch] AS observed_name
+    first_mismatch, expected[first_mismatch] AS expected_name,
+    observed[first_mismatch] AS observed_name
 FROM compared

@@ -6,4 +6,5 @@ WITH active AS (
 SELECT earlier.batch_id AS earlier_batch_id, later.batch_id AS later_batch_id, source_name,
     later.began AS overlap_start, least(earlier.ended, later.ended) AS overlap_end
 FROM active AS earlier JOIN active AS later USING (source_name)
-WHERE (earlier.began, earlier.batch_id) < (later.began, later.batch_id) AND overlap_start < overlap_end
+WHERE (earlier.began, earlier.batch_id) < (later.began, later.batch_id)
+    AND overlap_start < overlap_end

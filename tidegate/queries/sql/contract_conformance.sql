@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT *, length(regexp_replace(value, '[\x{10000}-\x{10FFFF}]', '..', 'g')) AS units, true AS is_cell
+    SELECT *, length(regexp_replace(value, '[\x{10000}-\x{10FFFF}]', '..', 'g')) AS units,
+        true AS is_cell
     FROM ({{order_cells}})
 )
 SELECT column_name,

@@ -1,6 +1,7 @@
 WITH runs AS (
     SELECT run.*,
-        (SELECT list(severity) FROM rule_results WHERE batch_id = run.batch_id AND status = 'failed')
+        (SELECT list(severity) FROM rule_results
+            WHERE batch_id = run.batch_id AND status = 'failed')
             AS failures,
         (SELECT max(schema_hash) FROM schema_snapshots WHERE batch_id = run.batch_id) AS schema_hash
     FROM ingest_runs AS run

@@ -1,4 +1,6 @@
-WITH contract AS (SELECT list(column_name ORDER BY ordinal_position) AS expected FROM contract_columns),
+WITH contract AS (
+    SELECT list(column_name ORDER BY ordinal_position) AS expected FROM contract_columns
+),
 compared AS (
     SELECT delivery_id, given IS NOT NULL AS is_readable,
         if(is_readable, list_filter(expected, lambda k: NOT list_contains(given, k)), NULL)

@@ -11,9 +11,13 @@ run AS (
     FROM extracted
 ),
 colliding AS (
-    SELECT pkid FROM extracted WHERE pkid IS NOT NULL GROUP BY 1 HAVING count(DISTINCT fingerprint) > 1
+    SELECT pkid FROM extracted WHERE pkid IS NOT NULL GROUP BY 1
+    HAVING count(DISTINCT fingerprint) > 1
+),
+lag AS (
+    SELECT epoch_us(TIMESTAMP '2026-05-01 02:00:00') - epoch_us(committed_watermark) AS micros
+    FROM run
 ),
-lag AS (SELECT epoch_us(TIMESTAMP '2026-05-01 02:00:00') - epoch_us(committed_watermark) AS micros FROM run),
 observed(rule_code, value, threshold) AS (
     SELECT 'source_freshness_lag_minutes', {{minutes micros}}, 1440 FROM lag
     UNION ALL SELECT 'batch_exact_duplicate_count', loaded_count - staged_count, 0 FROM run

@@ -1,5 +1,7 @@
 WITH orders AS ({{screened_orders}}),
-cut AS (SELECT max(sync_time) AS first_end FROM orders WHERE sync_time < TIMESTAMP '2026-03-17 03:15:00'),
+cut AS (
+    SELECT max(sync_time) AS first_end FROM orders WHERE sync_time < TIMESTAMP '2026-03-17 03:15:00'
+),
 raw AS (
     SELECT 'first' AS batch_id, TIMESTAMP '2026-03-17 03:15:00' AS seen_at, fingerprint, sync_time
     FROM orders, cut WHERE sync_time BETWEEN TIMESTAMP '2026-01-01' AND first_end

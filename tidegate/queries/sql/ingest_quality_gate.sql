@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT *,
         CASE
             WHEN outside_count > 0 THEN 'batch_synced_at_window_violation_count'
-            WHEN extracted_count IS DISTINCT FROM raw_count + reject_count + coalesce(duplicate_count, 0)
+            WHEN extracted_count IS DISTINCT FROM raw_count + reject_count
+                + coalesce(duplicate_count, 0)
             THEN 'batch_row_count_reconciliation'
         END AS failed_rule
     FROM ({{measured_backlog}})

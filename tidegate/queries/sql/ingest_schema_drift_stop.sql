@@ -1,4 +1,6 @@
-WITH live AS (SELECT source_name, max(captured_at)::TIMESTAMP AS captured_at FROM source_columns GROUP BY 1),
+WITH live AS (
+    SELECT source_name, max(captured_at)::TIMESTAMP AS captured_at FROM source_columns GROUP BY 1
+),
 drift AS (
     SELECT source_name, count(DISTINCT ordinal_position) AS drifted_position_count
     FROM live LEFT JOIN ({{schema_drift}}) USING (source_name, captured_at)

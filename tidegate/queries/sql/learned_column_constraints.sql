@@ -5,7 +5,9 @@ WITH valid AS (
 ),
 cells AS (
     SELECT *, if(data_type IN ('int', 'decimal'), value, NULL)::DECIMAL(19, 3) AS number
-    FROM (FROM valid UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE is_training))))
+    FROM (
+        FROM valid UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE is_training)))
+    )
     JOIN contract_columns USING (column_name)
 ),
 learned AS (

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT *, [extracted_count, loaded_count, duplicate_count, rejected_count] AS counts FROM ingest_runs
+    SELECT *, [extracted_count, loaded_count, duplicate_count, rejected_count] AS counts
+    FROM ingest_runs
 ),
 violations AS (
     SELECT count(*) FILTER (status NOT IN ('running', 'succeeded', 'failed')) AS known_status,
@@ -11,7 +12,8 @@ violations AS (
         count(committed_watermark) FILTER (status <> 'succeeded') AS watermark_only_on_success,
         count(*) FILTER (
             status = 'succeeded'
-            AND (extraction_ended_at IS NULL OR committed_watermark IS NULL OR extracted_count IS NULL)
+            AND (extraction_ended_at IS NULL OR committed_watermark IS NULL
+                OR extracted_count IS NULL)
         ) AS success_complete,
         count(*) FILTER (hash_contract_version <= 0) AS positive_version
     FROM runs

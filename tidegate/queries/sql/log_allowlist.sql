@@ -10,7 +10,8 @@ kept AS (
         ) AS value
     FROM logged, json_each(body) AS member
     WHERE member.type <> 'NULL' AND member.key IN (
-        'batch_id', 'source_name', 'error_type', 'window_start', 'window_end', 'schema_column_count',
+        'batch_id', 'source_name', 'error_type', 'window_start', 'window_end',
+        'schema_column_count',
         'extracted_count', 'loaded_count', 'duplicate_count', 'rejected_count',
         'quality_warning_count', 'duration_seconds'
     )
@@ -22,7 +23,8 @@ members AS (
     UNION ALL SELECT event_id, 'timestamp', true, {{iso_text logged_at}} FROM logged
 )
 SELECT event_id,
-    '{' || string_agg('"' || key || '":' || if(is_text, {{json_string value}}, value), ',' ORDER BY key)
+    '{' || string_agg('"' || key || '":' || if(is_text, {{json_string value}}, value),
+        ',' ORDER BY key)
         || '}' AS line,
     (coalesce(len(list_distinct(json_keys(body))), 0) - (count(*) - 3))::INT AS dropped_field_count
 FROM members JOIN logged USING (event_id)

@@ -2,9 +2,11 @@ WITH orders AS ({{timed_orders}}),
 days AS (
     SELECT metric_date,
         count(sync_time)::DOUBLE AS row_count,
-        (count(sync_time) - count(update_time)) / nullif(count(sync_time), 0) AS null_update_time_rate,
+        (count(sync_time) - count(update_time)) / nullif(count(sync_time), 0)
+            AS null_update_time_rate,
         max(original_price)::DOUBLE AS max_original_price,
-        (epoch_us(metric_date + 1) - epoch_us(max(max(sync_time)) OVER (ORDER BY metric_date))) / 60e6
+        (epoch_us(metric_date + 1) - epoch_us(max(max(sync_time))
+            OVER (ORDER BY metric_date))) / 60e6
             AS staleness_minutes
     FROM ({{sync_calendar}}) LEFT JOIN orders ON sync_day = metric_date
     GROUP BY 1

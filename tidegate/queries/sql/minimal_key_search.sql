@@ -13,7 +13,8 @@ near_keys AS (
 )
 SELECT
     array_to_string(list_where(
-        ['pkid', 'order_sn', 'item_id', 'model_id', 'item_sku', 'model_sku', 'create_time', 'synced_at'],
+        ['pkid', 'order_sn', 'item_id', 'model_id', 'item_sku', 'model_sku', 'create_time',
+            'synced_at'],
         chosen
     ), ',') AS key_columns,
     bit_count(mask)::INT AS column_count, distinct_count, row_count

@@ -6,7 +6,8 @@ WITH texts AS (
 parsed AS (
     SELECT delivery_id,
         CASE
-            WHEN regexp_full_match(sync_text, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?')
+            WHEN regexp_full_match(sync_text,
+                '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?')
                 AND sync_text >= '0001'
             THEN try_cast(left(sync_text, 26) AS TIMESTAMP)
         END AS synced_at

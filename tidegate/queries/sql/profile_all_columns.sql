@@ -5,5 +5,7 @@ SELECT column_name,
     count(value) FILTER (size = 1) AS singleton_count,
     coalesce(max(size) FILTER (value IS NOT NULL), 0) AS top_value_count
 FROM contract_columns
-LEFT JOIN (SELECT column_name, value, count(*) AS size FROM ({{order_cells}}) GROUP BY ALL) USING (column_name)
+LEFT JOIN (
+    SELECT column_name, value, count(*) AS size FROM ({{order_cells}}) GROUP BY ALL
+) USING (column_name)
 GROUP BY 1

@@ -5,7 +5,8 @@ SELECT batch_id, extraction_started_at::TIMESTAMP AS profiled_at, 1 AS query_ver
     count(DISTINCT order_status) AS distinct_status_count,
     count(ingestion_id) - count(update_time) AS null_update_time_count,
     count(*) FILTER (escrow_amount < 0) AS negative_escrow_amount_count,
-    count(*) FILTER (shipped_time < pay_time AND {{well_formed shipped_time}} AND {{well_formed pay_time}})
+    count(*) FILTER (shipped_time < pay_time AND {{well_formed shipped_time}}
+        AND {{well_formed pay_time}})
         AS shipped_before_pay_count,
     max({{sync_time synced_at}}) AS max_synced_at
 FROM ({{backlog_runs}}) LEFT JOIN records USING (batch_id)

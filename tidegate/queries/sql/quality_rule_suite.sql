@@ -8,7 +8,8 @@ WITH verdicts AS (
 SELECT verdicts.*,
     CASE rule_code
         WHEN 'batch_exact_duplicate_count' THEN json_object(
-            'duplicate_definition', 'raw rows of the batch minus their distinct source_row_hash values'
+            'duplicate_definition',
+            'raw rows of the batch minus their distinct source_row_hash values'
         )
         WHEN 'masked_pkid_collision_count' THEN json_object(
             'collision_definition', 'identifiers of the batch with more than one hash in staging',

@@ -1,6 +1,9 @@
 WITH RECURSIVE remaining AS (
     SELECT measure, value::DECIMAL(18, 2) AS value, 0 AS pass
-    FROM (SELECT quantity, original_price, buyer_total_amount, commission_fee, escrow_amount FROM market_orders)
+    FROM (
+        SELECT quantity, original_price, buyer_total_amount, commission_fee, escrow_amount
+        FROM market_orders
+    )
     UNPIVOT (value FOR measure IN (COLUMNS(*)))
     UNION ALL
     SELECT measure, value, pass + 1

@@ -2,7 +2,8 @@ WITH signals AS (
     SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY logged_at, event_id) AS place,
         count(*) OVER (PARTITION BY batch_id) AS event_count,
         {{count_field extracted_count}} AS extracted,
-        {{count_field loaded_count}} + {{count_field duplicate_count}} + {{count_field rejected_count}}
+        {{count_field loaded_count}} + {{count_field duplicate_count}}
+            + {{count_field rejected_count}}
             AS accounted
     FROM ({{run_signals}})
 ),
@@ -15,7 +16,8 @@ SELECT DISTINCT ON (opening.batch_id) opening.batch_id,
     coalesce(replace(closing.event_name, 'run_', ''), 'running') AS status,
     opening.logged_at AS started_at,
     closing.logged_at AS ended_at,
-    if(status = 'succeeded', try_cast(opening.body ->> 'window_end' AS TIMESTAMPTZ), NULL)::TIMESTAMP
+    if(status = 'succeeded', try_cast(opening.body ->> 'window_end' AS TIMESTAMPTZ),
+        NULL)::TIMESTAMP
         AS committed_watermark,
     if(status = 'succeeded', closing.extracted, NULL)::BIGINT AS extracted_count,
     opening.event_count - if(status = 'running', 1, 2) AS refused_event_count

@@ -5,7 +5,8 @@ starts(started_at) AS (
 ),
 runs AS (
     SELECT started_at, window_end,
-        coalesce(lag(window_end) OVER (ORDER BY started_at) - INTERVAL 10 MINUTE, TIMESTAMP '2026-01-01')
+        coalesce(lag(window_end) OVER (ORDER BY started_at) - INTERVAL 10 MINUTE,
+            TIMESTAMP '2026-01-01')
             AS window_start
     FROM (
         SELECT started_at, max(sync_time) AS window_end
@@ -13,7 +14,8 @@ runs AS (
     )
 ),
 extracted AS (
-    SELECT *, count(DISTINCT fingerprint) OVER (PARTITION BY pkid ORDER BY started_at) AS contents_so_far
+    SELECT *, count(DISTINCT fingerprint) OVER (PARTITION BY pkid ORDER BY started_at)
+        AS contents_so_far
     FROM runs JOIN orders ON sync_time BETWEEN window_start AND window_end
 )
 SELECT started_at::DATE AS metric_date,

@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT snapshot_id,
-        lag(snapshot_id) OVER (PARTITION BY source_schema, source_table ORDER BY captured_at, snapshot_id)
+        lag(snapshot_id) OVER (PARTITION BY source_schema, source_table ORDER BY captured_at,
+            snapshot_id)
             AS previous_snapshot_id
     FROM schema_snapshots
     QUALIFY previous_snapshot_id IS NOT NULL
@@ -11,7 +12,8 @@ entries AS (
             entry.data_type, entry.character_maximum_length, entry.numeric_precision,
             entry.numeric_scale, entry.datetime_precision, entry.is_nullable
         )::TEXT AS description
-    FROM schema_snapshots AS snapshots(owner), unnest(schema_definition) WITH ORDINALITY AS listed(entry, place)
+    FROM schema_snapshots AS snapshots(owner),
+        unnest(schema_definition) WITH ORDINALITY AS listed(entry, place)
     WHERE entry.column_name IS NOT NULL
     ORDER BY place
 )

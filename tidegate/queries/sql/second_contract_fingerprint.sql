@@ -1,6 +1,6 @@
 WITH spelled AS (
     SELECT event_id, user_id, strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') || '0' AS ts_text,
-        nfc_normalize(event_type) AS event_type, nfc_normalize(props) AS props
+        {{nfc event_type}} AS event_type, {{nfc props}} AS props
     FROM events
 )
 SELECT event_id, ts_text,

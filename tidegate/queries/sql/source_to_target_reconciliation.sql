@@ -1,7 +1,8 @@
 WITH due AS (
     SELECT DISTINCT connection_id AS source_name, sync_time, fingerprint,
         fingerprint NOT IN (
-            SELECT source_row_hash FROM staged_records UNION SELECT source_row_hash FROM ({{landed}})
+            SELECT source_row_hash FROM staged_records
+            UNION SELECT source_row_hash FROM ({{landed}})
         ) AS is_missing
     FROM ({{screened_orders}})
     WHERE fingerprint IS NOT NULL AND sync_time <= (

@@ -8,7 +8,8 @@ shapes AS (
     SELECT id,
         count(*) = 84 AND count(data_type) = 84 AS has_fields,
         bool_and(type = 'NULL' OR if(
-            data_type = 'int', type <> 'VARCHAR' AND regexp_full_match(value, '-?\d+'), type = 'VARCHAR'
+            data_type = 'int', type <> 'VARCHAR' AND regexp_full_match(value, '-?\d+'),
+            type = 'VARCHAR'
         )) AS has_types
     FROM members LEFT JOIN contract_columns USING (column_name)
     GROUP BY id

@@ -5,7 +5,8 @@ WITH scanned AS (
 ),
 members AS (
     SELECT id, sync_time, ordinal_position,
-        '"' || column_name || '":' || coalesce(if(data_type = 'int', value, {{json_string value}}), 'null')
+        '"' || column_name || '":'
+            || coalesce(if(data_type = 'int', value, {{json_string value}}), 'null')
             AS member
     FROM (
         FROM scanned

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -116,6 +117,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
+def cached_expression(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Build a large column expression once per Spark context; each part of it is a JVM call."""
+
+    @lru_cache(maxsize=32)
+    def cached(_context: SparkContext, *arguments: Hashable) -> Result:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, wait for all, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

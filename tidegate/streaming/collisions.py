@@ -15,6 +15,7 @@ from tidegate.operators.ordering import number_rows
 from tidegate.operators.payloads import valid_payloads
 from tidegate.operators.records import RECORD
 from tidegate.operators.staging import HASH
+from tidegate.session import materialize
 from tidegate.sources.warehouse import Load, Table, Warehouse
 from tidegate.streaming.runtime import publish_once
 
@@ -36,15 +37,16 @@ def monitor_collisions(
     def write(load: Load, increment: DataFrame) -> None:
         digest = F.sha2(nfc(F.col(RECORD)[contract.identifier_column]), 256)
         valid = valid_payloads(increment, contract).withColumn(IDENTIFIER, digest)
-        firsts = first_arrivals(valid.dropna(subset=IDENTIFIER), IDENTIFIER, "source_name")
+        firsts = materialize(
+            first_arrivals(valid.dropna(subset=IDENTIFIER), IDENTIFIER, "source_name")
+        )
+        mentioned = firsts.select(IDENTIFIER).distinct()
         known = warehouse.rows(KNOWN).select(IDENTIFIER, HASH)
-        load.write(KNOWN, firsts.join(known, [IDENTIFIER, HASH], "left_anti"))
+        touched = lookup(known, mentioned, [IDENTIFIER], "left_semi")
+        load.write(KNOWN, firsts.join(touched, [IDENTIFIER, HASH], "left_anti"))
 
-        new = load.read(KNOWN)
-        touched = lookup(known, new.select(IDENTIFIER).distinct(), [IDENTIFIER], "left_semi")
-        numbered = number_rows(
-            new, [IDENTIFIER], ARRIVAL_ORDER, "nth", [*ARRIVAL_ORDER, "source_name"]
-        )
+        delivery = [*ARRIVAL_ORDER, "source_name"]
+        numbered = number_rows(load.read(KNOWN), [IDENTIFIER], ARRIVAL_ORDER, "nth", delivery)
         counted = lookup(numbered, touched.groupBy(IDENTIFIER).count(), [IDENTIFIER], "left")
         alerts = counted.withColumn("content_count", F.zeroifnull("count") + F.col("nth"))
         load.write(ALERTS, alerts.where(F.col("content_count") > 1))
