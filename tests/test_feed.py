@@ -13,6 +13,7 @@ from tests.samples import (
     CONTRACT,
     DECOMPOSED,
     ORIGIN,
+    SETTINGS,
     deliveries,
     fingerprint,
     frame,
@@ -27,8 +28,10 @@ from tests.samples import (
 )
 from tidegate.operators import audits, schemas
 from tidegate.plans import feed, transfer
+from tidegate.plans.ingest import ingest_source
 from tidegate.sources import landing
 from tidegate.sources.database import Database
+from tidegate.sources.store import Store
 
 
 def test_every_line_of_a_landing_folder_is_loaded_or_quarantined(spark, text_store, tmp_path):
@@ -56,6 +59,10 @@ def test_every_line_of_a_landing_folder_is_loaded_or_quarantined(spark, text_sto
 def test_deliveries_are_not_rounded_into_a_typed_store(spark, store):
     with pytest.raises(ValueError, match="holds text"):
         feed.ingest_deliveries(store, deliveries(spark, payload()), CONTRACT, "feed")
+    store.create_tables()
+    mistaken = Store(spark, store.folder.path, CONTRACT.record_type(as_text=True))
+    with pytest.raises(ValueError, match="another type"):
+        feed.ingest_deliveries(mistaken, deliveries(spark, payload()), CONTRACT, "feed")
 
 
 def test_only_rejects_that_pass_and_are_new_are_released(spark, text_store):
@@ -98,7 +105,7 @@ def test_a_transfer_between_databases_changes_no_value(spark, database):
     assert transfer.read_batch(spark, database, transfer.RAW_TABLE, "another batch").isEmpty()
 
 
-def test_a_listing_is_read_from_the_database_catalog(spark, database):
+def test_a_database_table_is_ingested_under_its_catalog_listing(spark, database, store):
     catalog = listings(spark, listing()).withColumns(
         {"table_schema": F.lit("sales"), "table_name": F.explode(F.lit(["orders", "refunds"]))}
     )
@@ -110,6 +117,13 @@ def test_a_listing_is_read_from_the_database_catalog(spark, database):
     assert listed.count() == len(CONTRACT.columns)
     assert schemas.schema_drift(listed, CONTRACT).isEmpty()
 
+    rows = [order("k1", 5, quantity=None), order("k2", 6, quantity=1), order("k3", 7, quantity=90)]
+    database.append(orders(spark, *rows, order("k0", -1), order(synced_at="")), "sales.orders")
+    source = database.read_records(spark, "sales.orders", CONTRACT, "quantity")
+    summary = ingest_source(store, source, CONTRACT, "shop", SETTINGS, listing=listed)
+    assert (summary.loaded_count, summary.rejected_count) == (3, 1)
+    assert values_of(store.staging(), "source_row_hash") == sorted(map(fingerprint, rows))
+
 
 def test_credentials_come_from_the_environment_and_are_never_shown():
     # The address and credentials are made up for this test.

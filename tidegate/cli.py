@@ -132,6 +132,9 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--store", required=True, help="root folder of the store")
     common.add_argument("--contract", required=True, help="Parquet listing of the columns")
     common.add_argument("--source-name", default=ORDER_TABLE, help="the source's ledger name")
+    common.add_argument(
+        "--traceback", action="store_true", help="show errors in full; they may quote source values"
+    )
 
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="Parquet table to read")
@@ -184,6 +187,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         arguments.command(Invocation(spark or build_session(), arguments))
     except Exception as error:
         RunLog().error("command_failed", error_type=type(error).__name__)
+        if arguments.traceback:
+            raise
         # Spark's and the database's messages may quote source values or credentials.
         detail = (
             f": {error}" if type(error) is ValueError or isinstance(error, TidegateError) else ""

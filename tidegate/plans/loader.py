@@ -90,6 +90,7 @@ class Loader:
         with an ``error_summary`` is refused: it is recorded as failed and loads nothing. The
         ``drifted`` among them also get a failed schema result.
         """
+        self.store.create_tables()
         refused = F.isnotnull("error_summary")
         opened = runs.withColumns(
             {

@@ -25,15 +25,14 @@ def replace_dates(warehouse: Warehouse, name: str, frame: DataFrame) -> DataFram
     """Publish a mart partitioned by date. The dates in the frame are replaced, others stay."""
     table = Table.like(frame, name, DATE)
     with warehouse.begin() as load:
-        load.write(table, frame)
+        load.write_days(table, frame)
     return warehouse.latest_by_day(table)
 
 
 def replace_keys(warehouse: Warehouse, name: str, frame: DataFrame, keys: list[str]) -> DataFrame:
     """Publish rows that take the place of stored rows with the same keys."""
     table = Table.like(frame, name)
-    with warehouse.begin() as load:
-        load.write(table, frame)
+    warehouse.add(table, frame)
     return warehouse.latest_by_key(table, keys)
 
 

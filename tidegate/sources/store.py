@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from tidegate.operators.staging import HASH
 from tidegate.sources.warehouse import LOAD, Load, Table, Warehouse
 
 SYNC_DAY = "sync_day"
+RECORD_TYPE_FOLDER = "_record_type"
 
 RUNS = Table(
     "ingest_runs",
@@ -80,7 +83,13 @@ class Store(Warehouse):
         return all(isinstance(field.dataType, T.StringType) for field in record)
 
     def create_tables(self) -> None:
-        """Create the tables that are missing."""
+        """Create the tables that are missing. Refuses a store that holds another record type."""
+        own = hashlib.sha256(self.raw_table.schema[RECORD].simpleString().encode()).hexdigest()
+        found = self.folder.names(RECORD_TYPE_FOLDER)
+        if not found:
+            self.folder.touch(f"{RECORD_TYPE_FOLDER}/{own}")
+        elif found != [own]:
+            raise ValueError("the store holds records of another type; use a store of its own")
         wide_tables = (self.extract_table, self.raw_table, self.staging_table)
         for table in (RUNS, REJECTS, RESULTS, SNAPSHOTS, *wide_tables):
             self.folder.make(table.name)
@@ -146,9 +155,8 @@ class Store(Warehouse):
         present = _days(self.staging()) if self.loads(self.staging_table) else []
         self._write_staging(load, staged, present)
 
-    def _write_staging(self, load: Load, staged: DataFrame, replaced_days: list[str]) -> None:
-        load.write(self.staging_table, staged.withColumn(SYNC_DAY, _sync_day()))
-        load.clear_days(self.staging_table, replaced_days)
+    def _write_staging(self, load: Load, staged: DataFrame, days: list[str]) -> None:
+        load.write_days(self.staging_table, staged.withColumn(SYNC_DAY, _sync_day()), days)
 
     def _without_withheld(self, table: Table) -> DataFrame:
         """A batch that the quality gate failed has rows in its load; its ledger row hides them."""

@@ -27,6 +27,7 @@ from tidegate.sources.files import Folder
 
 LOAD = "load"
 PUBLISHED = "_published"
+FEW_DAYS = 3
 
 
 @dataclass(frozen=True)
@@ -152,23 +153,23 @@ class Load:
 
     def write(self, table: Table, frame: DataFrame) -> None:
         """Write this load's rows of a table."""
-        rows = table.conform(frame)
-        if table.day_column is None:
-            writer = rows.write
-        else:
-            # Rebalancing gathers a small date in one file and splits a large one over many tasks.
-            writer = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)
-        writer.parquet(self._warehouse.folder / f"{table.name}/{LOAD}={self.id}")
+        table.conform(frame).write.parquet(self._warehouse.folder / self._folder_of(table))
+
+    def write_days(self, table: Table, frame: DataFrame, days: Collection[str] = ()) -> None:
+        """Replace the dates that a frame has rows for, and all of ``days`` if they are known."""
+        rows, folder = table.conform(frame), self._folder_of(table)
+        if not 0 < len(days) <= FEW_DAYS:
+            # Each task writes a file for each of its dates. Rebalancing gathers a small date in
+            # one task and splits a large one over many.
+            rows = rows.hint("rebalance", table.day_column)
+        rows.write.partitionBy(table.day_column).parquet(self._warehouse.folder / folder)
+        for day in days:
+            self._warehouse.folder.make(f"{folder}/{table.day_column}={day}")
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this load has written to a table."""
         return self._warehouse.scan(table, [f"{LOAD}={self.id}"]).drop(LOAD)
 
-    def clear_days(self, table: Table, days: Iterable[str]) -> None:
-        """After ``write``, also replace the dates for which this load has no rows."""
-        for day in days:
-            self._warehouse.folder.make(f"{table.name}/{LOAD}={self.id}/{table.day_column}={day}")
-
     def publish(self) -> None:
         """Make all writes visible, unless another load has changed an exclusive table meanwhile."""
         for table, loads in self._based_on.items():
@@ -176,6 +177,9 @@ class Load:
                 raise ConcurrentLoadError(f"{table.name} was changed by another load; run again")
         self._warehouse.folder.touch(f"{PUBLISHED}/{self.id}")
 
+    def _folder_of(self, table: Table) -> str:
+        return f"{table.name}/{LOAD}={self.id}"
+
 
 def _key_suffix(key: str | None) -> str:
     return "" if key is None else "-" + hashlib.sha256(key.encode()).hexdigest()[:24]
