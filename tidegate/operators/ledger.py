@@ -96,29 +96,7 @@ def concurrent_runs(runs: DataFrame, limit_minutes: int = RUN_LIMIT_MINUTES) ->
     exactly the later runs that start before it ends. One sweep over starts and ends gives that
     range of places, so no pair is formed that is not in the result.
     """
-    end = F.coalesce(ENDED_AT, times.plus_minutes(F.col(STARTED_AT), limit_minutes))
-    active = runs.select(
-        "source_name", "batch_id", F.col(STARTED_AT).alias("start"), end.alias("end")
-    )
-    edges = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(1).alias("opens")),
-        F.struct(F.col("end").alias("at"), F.lit(0).alias("opens")),
-    )
-    sweep = running_totals(
-        active.where(F.col("end") > F.col("start")).select(
-            "source_name", "batch_id", F.inline(edges)
-        ),
-        ["source_name"],
-        ["at", "opens", "batch_id"],
-        {"started": "opens"},
-    )
-    placed = sweep.groupBy("source_name", "batch_id").agg(
-        F.min("at").alias("start"),
-        F.max("at").alias("end"),
-        F.min("started").alias("place"),
-        F.max("started").alias("last_partner"),
-    )
-
+    placed = _places_in_run_order(runs, limit_minutes)
     # A run that hung for months has very many partners, so ranges are shared out in chunks.
     chunk, last = F.col("chunk"), F.col("last_partner")
     places = F.sequence(chunk, F.least(chunk + PARTNERS_PER_CHUNK - 1, last))
@@ -203,3 +181,29 @@ def rolling_reliability(runs: DataFrame) -> DataFrame:
         F.count_if(F.col("successes") == 0).over(week).alias("missed_days_7d"),
         F.max("reached").over(to_date).alias("watermark"),
     )
+
+
+def _places_in_run_order(runs: DataFrame, limit_minutes: int) -> DataFrame:
+    """Each run's active time, its ``place``, and that of the last run to start before it ends."""
+    end = F.coalesce(ENDED_AT, times.plus_minutes(F.col(STARTED_AT), limit_minutes))
+    active = runs.select(
+        "source_name", "batch_id", F.col(STARTED_AT).alias("start"), end.alias("end")
+    )
+    edges = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("opens")),
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("opens")),
+    )
+    sweep = running_totals(
+        active.where(F.col("end") > F.col("start")).select(
+            "source_name", "batch_id", F.inline(edges)
+        ),
+        ["source_name"],
+        ["at", "opens", "batch_id"],
+        {"started": "opens"},
+    )
+    return sweep.groupBy("source_name", "batch_id").agg(
+        F.min("at").alias("start"),
+        F.max("at").alias("end"),
+        F.min("started").alias("place"),
+        F.max("started").alias("last_partner"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
 from tidegate.functions import times
-from tidegate.operators.frames import constant, named, stack
+from tidegate.operators.frames import constant, count_cells, named
 from tidegate.operators.joins import lookup
 from tidegate.operators.marts import DATE, NULL_LABEL
 from tidegate.operators.ordering import number_rows
@@ -110,11 +110,9 @@ def outlier_scores(
         .dropna(subset="source_row_hash")
         .distinct()
     )
-    # A double spans about two thousand doublings, which bounds the size of the histograms.
     histograms = defaultdict(dict)
-    for name, place, size in stack(
-        contents, [], list(features), "feature"
-    ).groupBy("feature", "value").count().collect():
+    # A double spans about a thousand doublings, which bounds the size of the histograms.
+    for name, place, size in count_cells(contents, list(features)).collect():
         histograms[name][place] = size
     surprises = F.array(
         *(

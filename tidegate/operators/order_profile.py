@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidegate.functions import times
 from tidegate.operators import profiling
-from tidegate.operators.frames import named, union_all
-from tidegate.operators.marts import NULL_LABEL
+from tidegate.operators.frames import named, stack, union_all
 from tidegate.operators.ledger import STARTED_AT
+from tidegate.operators.marts import NULL_LABEL
 from tidegate.operators.records import RECORD
 
 # Raise it when a measure changes its meaning, so that stored profiles stay comparable.
@@ -138,23 +138,18 @@ def watermark_density(rows: DataFrame) -> DataFrame:
     )
 
 
-# Each section, and the column that says what a row of it is about.
-SECTIONS = {
-    volume: None,
-    completeness: None,
-    ranges: None,
-    status: "order_status",
-    lifecycle: None,
-    collisions: "identifier_name",
-    watermark_density: None,
-}
-
-
 def full_profile(rows: DataFrame) -> DataFrame:
     """All seven sections in long form: section, subject, metric, and a number or a text."""
     return union_all(
-        _long_form(section(rows), section.__name__, subject)
-        for section, subject in SECTIONS.items()
+        [
+            _long_form("volume", volume(rows)),
+            _long_form("completeness", completeness(rows)),
+            _long_form("ranges", ranges(rows)),
+            _long_form("status", status(rows), subject="order_status"),
+            _long_form("lifecycle", lifecycle(rows)),
+            _long_form("collisions", collisions(rows), subject="identifier_name"),
+            _long_form("watermark_density", watermark_density(rows)),
+        ]
     )
 
 
@@ -183,16 +178,15 @@ def batch_profiles(runs: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def _long_form(result: DataFrame, section: str, subject: str | None) -> DataFrame:
-    cells = [
-        f"'{name}', double(NULL), {name}"
-        if data_type == "string"
-        else f"'{name}', double({name}), string(NULL)"
-        for name, data_type in result.dtypes
-        if name != subject
-    ]
-    return result.selectExpr(
-        f"'{section}' AS section",
-        f"{subject or repr('')} AS subject",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (metric, number_value, text_value)",
+def _long_form(section: str, result: DataFrame, subject: str | None = None) -> DataFrame:
+    """``subject`` is the column that says what a row is about; all others are measures."""
+    measures = [name for name in result.columns if name != subject]
+    is_text = F.col("metric").isin([name for name, kind in result.dtypes if kind == "string"])
+    labelled = result.withColumn("subject", F.lit("") if subject is None else F.col(subject))
+    return stack(labelled, ["subject"], measures, "metric", "string").select(
+        F.lit(section).alias("section"),
+        "subject",
+        "metric",
+        F.when(~is_text, F.col("value").try_cast("double")).alias("number_value"),
+        F.when(is_text, F.col("value")).alias("text_value"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegate.session import materialize
@@ -76,7 +76,7 @@ def _slices(
     )
 
 
-def _within_slice(keys: list[str]):
+def _within_slice(keys: list[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "_slice").orderBy("_place")
 
 
