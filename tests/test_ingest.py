@@ -212,6 +212,13 @@ def test_a_source_without_a_window_is_refused(spark, store, rows, error):
     assert values_of(store.runs(), "status") == ["failed"]
 
 
+def test_a_contract_without_an_identifier_is_refused_before_a_run_is_opened(spark, store):
+    contract = replace(CONTRACT, identifier_column=None)
+    with pytest.raises(ValueError, match="names no identifier_column"):
+        ingest_source(store, orders(spark, order()), contract, "shop", SETTINGS)
+    assert store.runs().isEmpty()
+
+
 def test_a_running_run_holds_its_source_until_the_time_limit(spark, store):
     store.add(RUNS, runs(spark, run("stuck", 0, "running")))
     with pytest.raises(errors.ActiveRunError):

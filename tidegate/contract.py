@@ -133,6 +133,11 @@ class Contract:
         """Columns whose values must never be published."""
         return [spec.column_name for spec in self.columns if spec.is_sensitive]
 
+    def require_roles(self, *roles: str) -> None:
+        """Raise unless the contract names a column for each of the roles that a job needs."""
+        if missing := [role for role in roles if getattr(self, role) is None]:
+            raise ValueError(f"{self.marker} names no {' and no '.join(missing)}")
+
     def record_type(self, as_text: bool = False) -> str:
         """The struct type of a record: typed as a table holds it, or all text as JSON brings it."""
         types = (

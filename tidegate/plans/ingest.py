@@ -103,6 +103,7 @@ def ingest_sources(
     Returns:
         The ledger row of each new run, with its ``drifted_position_count``.
     """
+    contract.require_roles("source_column", "sync_column")
     log = RunLog()
     schemas.require_layout(rows.schema, contract)
     log.info("schema_validated", schema_column_count=len(rows.columns))

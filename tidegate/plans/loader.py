@@ -65,6 +65,9 @@ class Loader:
     clock: Clock = utc_now
     freshness_threshold_minutes: int = FRESHNESS_THRESHOLD_MINUTES
 
+    def __post_init__(self) -> None:
+        self.contract.require_roles("sync_column", "identifier_column")
+
     @contextmanager
     def open(self, runs: DataFrame, drifted: DataFrame | None = None) -> Iterator[DataFrame]:
         """``record`` planned runs and yield those that are now running.
