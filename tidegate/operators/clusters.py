@@ -48,31 +48,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate (Kiveris et al., 2014). They shorten long chains
     geometrically and never add edges. Each iteration is written out, which cuts the lineage and
-    tells the next one its true size.
+    tells the next one its true size. Both sides of its joins are plain tables, so Spark can split
+    the partition of a node with very many edges.
     """
-    while True:
-        edges = write_scratch(_small_star(_large_star(edges)))
-        if _is_settled(edges):
-            return edges
+    edges = write_scratch(edges)
+    while not _is_settled(edges):
+        edges = write_scratch(_small_star(write_scratch(_large_star(edges))))
+    return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    return write_scratch(edges.groupBy("high").agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"], "left").select(
-        "high", F.coalesce("least", "low").alias("low")
-    )
+    return edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     attached = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        lookup(edges, _least_neighbours(edges), ["high"])
+        edges.join(_least_neighbours(edges), "high")
         .select(attached.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

@@ -1,50 +1,59 @@
-"""Joins that stay balanced when a single key holds a large share of the rows."""
+"""Joins that stay balanced when a single key holds a large share of the rows.
+
+They cut every key into as many parts as the session has shuffle partitions, by a hash of the row,
+which is the same when a task runs again. That takes extra shuffles, so give them narrow frames. A
+dimension with one row per run or per source needs none of this: join it plainly, and Spark
+broadcasts it or splits the skewed partitions once it has measured them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate import session
+from tidegate.session import shuffle_partitions
 
-HOT_KEY_SAMPLE = 0.02
+Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    row_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a frame with one row, or a few, per key.
 
-    While the dimension, or all that the facts are read from, is within the session's broadcast
-    limit, no task can be overloaded and this is a plain join. Beyond it, each hot key is split over
-    as many tasks as its share of the rows calls for, and only its dimension rows are copied.
-    ``how`` is inner, left, left_semi or left_anti.
+    A dimension row is copied only to the parts of its key that hold facts. ``how`` is inner, left,
+    left_semi or left_anti. ``row_key`` tells the facts of one key apart; by default all columns do.
     """
-    limit = session.broadcast_limit(facts.sparkSession)
-    if session.estimated_bytes(dimension) <= limit or session.input_bytes(facts) <= limit:
-        return facts.join(dimension, keys, how)
-
-    hot = F.broadcast(_hot_keys(facts, keys))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    ways = F.coalesce("_ways", F.lit(1))
-    # The partition id tells even identical rows apart and is the same when a task runs again.
-    salted = facts.join(hot, is_hot, "left").withColumn("_salt", F.spark_partition_id() % ways)
-    copies = dimension.join(hot, is_hot, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    joined = salted.drop(*hot.columns).join(copies.drop(*hot.columns), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    salted = facts.withColumn("_salt", _salt(facts, row_key))
+    copies = salted.select(*keys, "_salt").distinct().join(dimension, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with over half a shuffle partition's share of the rows: under two per partition.
+def with_group_totals(
+    rows: DataFrame, keys: list[str], row_key: Sequence[str], **totals: Total
+) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without a group meeting in one task.
 
-    They are found in a sample, which can only affect the balance of the join, not its result.
+    Each total is a function that can be applied to its own results (``min``, ``max`` or ``sum``)
+    and the value to aggregate. Null keys form a group like any other.
     """
-    shares = 2 * session.shuffle_partitions(facts.sparkSession)
-    sample = facts.select(F.struct(*keys).alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("_hot_key").count()
-    total = counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(F.col("count") * shares / total).cast("int")
-    hot = counts.select("_hot_key", ways.alias("_ways")).where(F.col("_ways") > 1)
-    return session.materialize(hot)
+    salted = rows.withColumn("_part", F.struct(*keys, _salt(rows, row_key).alias("_salt")))
+    parts = salted.groupBy("_part").agg(
+        *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
+    )
+    group = Window.partitionBy(*(F.col("_part")[key] for key in keys))
+    wholes = parts.select(
+        "_part", *(aggregate(name).over(group).alias(name) for name, (aggregate, _) in totals.items())
+    )
+    return salted.join(wholes, "_part").drop("_part")
+
+
+def _salt(rows: DataFrame, row_key: Sequence[str] | None) -> Column:
+    parts = shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(*(row_key or rows.columns)), F.lit(parts))

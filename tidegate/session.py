@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.sources.files import Folder, file_size
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -77,25 +80,20 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def write_scratch(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that the optimizer knows the result's true size."""
-    path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
+    return _written(frame, scratch_folder(frame.sparkSession, "table"))
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, the one that also decides on broadcast joins."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``write_scratch``, for a large table that nothing reads once the block has ended."""
+    spark = frame.sparkSession
+    with Folder(spark, f"{shared_folder(spark)}/tidegate").temporary() as path:
+        yield _written(frame, path)
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of all that a frame reads."""
-    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -110,9 +108,13 @@ def spread(frame: DataFrame) -> DataFrame:
     """
     if frame.isStreaming:
         return frame
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
+    spark, files = frame.sparkSession, frame.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < 2 * len(files) <= cores:
+        return frame
+    size = sum(file_size(spark, file) for file in files)
     shares = min(cores, size // MIN_TASK_BYTES)
-    if 0 < 2 * len(frame.inputFiles()) <= shares and size <= cores * MAX_SPREAD_TASK_BYTES:
+    if 2 * len(files) <= shares and size <= cores * MAX_SPREAD_TASK_BYTES:
         return frame.repartition(shares)
     return frame
 

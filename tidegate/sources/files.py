@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +34,18 @@ class Folder:
     def touch(self, relative: str) -> None:
         """Create an empty file, which must not exist."""
         self._file_system.create(self._path_class(self / relative), False).close()
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """A path of a new, random name in this folder. What is put there goes with the block."""
+        path = self / f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._file_system.delete(self._path_class(path), True)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
