@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import time
+import uuid
+from collections.abc import Callable, Iterator
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -51,13 +53,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def export_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def export_folder(data_folder: str) -> str:
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Makes a few rows take the paths of very many: salted joins, and groups split into slices."""
+    """Makes a few rows take the paths of very many: shuffled joins, groups split into slices."""
     for setting, value in AT_SCALE.items():
         spark.conf.set(setting, value)
     yield
@@ -65,6 +74,28 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+@pytest.fixture
+def count_jobs(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """Tells how many Spark jobs an action runs, those of its other threads included."""
+    context = spark.sparkContext
+
+    def next_job_id() -> int:
+        group = uuid.uuid4().hex
+        context.setJobGroup(group, "marker")
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        while not (ids := context.statusTracker().getJobIdsForGroup(group)):
+            time.sleep(0.05)
+        return ids[0]
+
+    def count(action: Callable[[], object]) -> int:
+        before = next_job_id()
+        action()
+        return next_job_id() - before - 1
+
+    return count
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
