@@ -1,0 +1,16 @@
+"""The ready-made jobs give what their SQL statements give."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.comparison import assert_same_rows
+from tidegate.llm import queries
+from tidegate.llm.sql import statement
+
+
+@pytest.mark.parametrize(
+    "job", [queries.url_verdicts, queries.exact_copies, queries.similarity_components]
+)
+def test_job_matches_its_statement(spark, export_folder, job):
+    assert_same_rows(job(spark, export_folder), statement(job.__name__), export_folder)
