@@ -174,3 +174,22 @@ def test_integer_report_tells_missing_from_null(spark):
     ]
     report = payloads.integer_validity(deliveries(spark, *texts), CONTRACT)
     assert rows_of(report) == [("shop", "quantity", 2, 1, 1, 1)]
+
+
+def test_an_integer_may_have_any_number_of_digits(spark):
+    digits = "7" * 5000
+    delivered = deliveries(spark, payload().replace('"quantity": 2', f'"quantity": -{digits}'))
+    screened = payloads.screen_payloads(delivered, CONTRACT)
+    assert rows_of(screened, "defect", "source_record.quantity") == [(None, f"-{digits}")]
+    assert rows_of(payloads.integer_validity(delivered, CONTRACT), "valid_count") == [(1,)]
+
+
+def test_half_a_surrogate_pair_is_invalid_and_a_whole_one_is_not(spark):
+    # Deliberately corrupted text, and text that only looks so.
+    high, low, backslash = chr(0xD83C), chr(0xDF81), chr(92)
+    broken = [high, low, low + high, high + backslash + low, backslash + high]
+    whole = [chr(0x1F381), f"{backslash}ud83c", "?"]
+    delivered = deliveries(spark, *(payload(note=note) for note in broken + whole))
+    assert rows_of(payloads.screen_payloads(delivered, CONTRACT), "delivery_id", "defect") == list(
+        enumerate(["invalid_value"] * len(broken) + [None] * len(whole))
+    )

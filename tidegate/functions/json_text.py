@@ -20,6 +20,10 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    # By default the parser gives up on long numbers and strings and on deep nesting.
+    "maxNumLen": str(_MAX_BYTES),
+    "maxStringLen": str(_MAX_BYTES),
+    "maxNestingDepth": str(_MAX_BYTES),
 }
 
 
@@ -74,6 +78,13 @@ def members_of(parsed: Column) -> Column:
     return F.when(parsed["corrupt"].isNull() & reached_end, F.get(objects, 0))
 
 
+def has_lone_surrogate(text: Column) -> Column:
+    """Whether JSON text escapes half of a surrogate pair, which has no UTF-8 and so no hash."""
+    half = r"\\u[dD][89a-fA-F]"
+    whole = r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+    return text.contains("\\u") & F.regexp_replace(text, whole, " ").rlike(half)
+
+
 def marked_key(name: str) -> str:
     """A key as it appears among marked members."""
     return _STRING_MARK + name

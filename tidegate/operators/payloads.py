@@ -180,5 +180,6 @@ def _record_parts(contract: Contract) -> tuple[Column, Column, Column]:
         F.when(F.col(MEMBERS).isNull(), UNREADABLE)
         .when(~_has_exactly(names), WRONG_FIELDS)
         .when(F.array_contains(well_typed, False), INVALID_VALUE)
+        .when(json_text.has_lone_surrogate(F.col(PAYLOAD)), INVALID_VALUE)
     )
     return ordered, F.struct(*fields), defect
