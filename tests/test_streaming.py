@@ -138,6 +138,24 @@ def test_a_late_delivery_joins_two_bursts(play, warehouse):
     ]
 
 
+def test_a_file_that_comes_a_month_late_still_counts(spark, warehouse, tmp_path):
+    month, folder = 30 * 1440, str(tmp_path / "stream")
+    for number, minutes in enumerate([0, month, month + 1, 5]):
+        rows = [(number, "a", at(minutes), payload(minutes=minutes))]
+        frame(spark, DELIVERY_SCHEMA, rows).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(DELIVERY_SCHEMA).parquet(folder)
+        run_available(quality.track_hourly_quality(stream, warehouse, CONTRACT))
+        run_available(bursts.track_sync_slots(stream, warehouse, "synced_at"))
+    assert (
+        rows_of(quality.hourly_quality(warehouse))
+        == [("a", at(0), 2, 0, 0, at(5)), ("a", at(month), 2, 0, 0, at(month + 1))]
+    )
+    assert (
+        rows_of(bursts.sync_bursts(warehouse))
+        == [("a", at(0), at(5), 2), ("a", at(month), at(month + 1), 2)]
+    )
+
+
 def test_run_verdicts_survive_events_out_of_order(play, warehouse):
     calls = [
         ("just in time", "run_succeeded", 90),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidegate.functions import times
 from tidegate.operators.ordering import preceding_max
 from tidegate.operators.staging import HASH
-from tidegate.session import materialize
 
 ARRIVAL_ORDER = ["received_at", "delivery_id"]
 
@@ -23,7 +22,7 @@ def first_arrivals(valid: DataFrame, scope: str, *keep: str) -> DataFrame:
 
 def with_high_marks(valid: DataFrame, *keep: str) -> DataFrame:
     """Each source's first deliveries, with the newest sync time that the source had sent before."""
-    firsts = materialize(first_arrivals(valid, "source_name", "synced_at", *keep))
+    firsts = first_arrivals(valid, "source_name", "synced_at", *keep)
     return preceding_max(firsts, ["source_name"], ARRIVAL_ORDER, "synced_at", "high_mark")
 
 

@@ -13,56 +13,55 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidegate.functions import json_text, times
 from tidegate.operators.payloads import MEMBERS, readable
-from tidegate.settings import ARRIVAL_DISORDER, OVERLAP_MINUTES
+from tidegate.settings import OVERLAP_MINUTES
 from tidegate.sources.warehouse import Table, Warehouse
-from tidegate.streaming.runtime import keep_current
+from tidegate.streaming.runtime import publish_partials
 
 GAP_MINUTES = OVERLAP_MINUTES
 MAX_DELAY_MINUTES = 3 * 24 * 60
 
 SLOTS = Table(
     "sync_slots",
-    "source_name string, slot bigint, receipt_day timestamp, first_sync timestamp,"
-    " last_sync timestamp, delivery_count bigint",
+    "source_name string, slot bigint, first_sync timestamp, last_sync timestamp,"
+    " delivery_count bigint",
 )
 
 
 def track_sync_slots(
-    deliveries: DataFrame, warehouse: Warehouse, sync_field: str, disorder: str = ARRIVAL_DISORDER
+    deliveries: DataFrame, warehouse: Warehouse, sync_field: str
 ) -> DataStreamWriter:
-    """Keep the slots current. A delivery received over three days after its sync time is left out.
+    """Keep the slots current, in any order of files.
 
-    Slots are kept per day of receipt, so that their state can be dropped when that day is over.
+    A delivery that was received over three days after its sync time belongs to no burst.
     """
     text = json_text.string_member(F.col(MEMBERS), sync_field)
     synced_at = F.col("synced_at")
-    slots = (
-        readable(deliveries)
-        .select("source_name", "received_at", text.alias("text"))
-        .withColumn("synced_at", times.parse_utc(F.col("text")))
-        .where(F.col("received_at") <= times.plus_minutes(synced_at, MAX_DELAY_MINUTES))
-        .withWatermark("received_at", disorder)
-        .groupBy(
-            "source_name",
-            F.floor(F.unix_seconds(synced_at) / (GAP_MINUTES * 60)).alias("slot"),
-            F.window("received_at", "1 day"),
-        )
-        .agg(
-            F.min(synced_at).alias("first_sync"),
-            F.max(synced_at).alias("last_sync"),
-            F.count("*").alias("delivery_count"),
+
+    def slots(increment: DataFrame) -> DataFrame:
+        return _by_slot(
+            readable(increment)
+            .select("source_name", "received_at", text.alias("text"))
+            .withColumn("synced_at", times.parse_utc(F.col("text")))
+            .where(F.col("received_at") <= times.plus_minutes(synced_at, MAX_DELAY_MINUTES))
+            .select(
+                "source_name",
+                F.floor(F.unix_seconds(synced_at) / (GAP_MINUTES * 60)).alias("slot"),
+                synced_at.alias("first_sync"),
+                synced_at.alias("last_sync"),
+                F.lit(1).alias("delivery_count"),
+            )
         )
-    )
-    return keep_current(slots.withColumn("receipt_day", F.col("window.start")), warehouse, SLOTS)
+
+    return publish_partials(deliveries, warehouse, SLOTS, slots)
 
 
 def sync_bursts(warehouse: Warehouse) -> DataFrame:
     """The bursts so far: series of sync times at most the gap apart, the open ones included."""
-    in_time_order = Window.partitionBy("source_name").orderBy("first_sync", "receipt_day")
+    in_time_order = Window.partitionBy("source_name").orderBy("slot")
     reached = F.max("last_sync").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.col("first_sync") > times.plus_minutes(reached, GAP_MINUTES)
     return (
-        warehouse.latest_by_key(SLOTS, ["source_name", "slot", "receipt_day"])
+        _by_slot(warehouse.rows(SLOTS))
         .withColumn("after_gap", after_gap)
         .withColumn("burst", F.count_if("after_gap").over(in_time_order))
         .groupBy("source_name", "burst")
@@ -73,3 +72,11 @@ def sync_bursts(warehouse: Warehouse) -> DataFrame:
         )
         .drop("burst")
     )
+
+
+def _by_slot(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("source_name", "slot").agg(
+        F.min("first_sync").alias("first_sync"),
+        F.max("last_sync").alias("last_sync"),
+        F.sum("delivery_count").alias("delivery_count"),
+    )

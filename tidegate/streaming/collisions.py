@@ -15,7 +15,7 @@ from tidegate.operators.ordering import number_rows
 from tidegate.operators.payloads import valid_payloads
 from tidegate.operators.records import RECORD
 from tidegate.operators.staging import HASH
-from tidegate.session import materialize
+from tidegate.session import materialize, write_scratch
 from tidegate.sources.warehouse import Load, Table, Warehouse
 from tidegate.streaming.runtime import publish_once
 
@@ -40,9 +40,9 @@ def monitor_collisions(
         firsts = materialize(
             first_arrivals(valid.dropna(subset=IDENTIFIER), IDENTIFIER, "source_name")
         )
-        mentioned = firsts.select(IDENTIFIER).distinct()
+        mentioned = write_scratch(firsts.select(IDENTIFIER).distinct())
         known = warehouse.rows(KNOWN).select(IDENTIFIER, HASH)
-        touched = lookup(known, mentioned, [IDENTIFIER], "left_semi")
+        touched = materialize(known.join(mentioned, IDENTIFIER, "left_semi"))
         load.write(KNOWN, firsts.join(touched, [IDENTIFIER, HASH], "left_anti"))
 
         delivery = [*ARRIVAL_ORDER, "source_name"]

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidegate.contract import Contract
 from tidegate.operators import arrivals
-from tidegate.operators.joins import lookup
 from tidegate.operators.payloads import PAYLOAD, valid_payloads
 from tidegate.session import materialize, run_together
 from tidegate.settings import OVERLAP_MINUTES
@@ -50,7 +49,7 @@ def deduplicate(
             increment.select("delivery_id", PAYLOAD), "delivery_id"
         )
         high_marks = kept.groupBy("source_name").agg(F.max("synced_at").alias("high_mark"))
-        recent = lookup(kept, high_marks, ["source_name"]).where(in_time)
+        recent = kept.join(high_marks, "source_name").where(in_time)
         run_together(
             warehouse.spark,
             lambda: load.write(ACCEPTED, accepted),

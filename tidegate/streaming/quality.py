@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidegate.contract import Contract
 from tidegate.functions import times
 from tidegate.operators.payloads import screen_payloads
-from tidegate.settings import ARRIVAL_DISORDER, OVERLAP_MINUTES
+from tidegate.settings import OVERLAP_MINUTES
 from tidegate.sources.warehouse import Table, Warehouse
-from tidegate.streaming.runtime import keep_current
+from tidegate.streaming.runtime import publish_partials
 
 HOURLY = Table(
     "hourly_quality",
@@ -25,29 +25,31 @@ def track_hourly_quality(
     warehouse: Warehouse,
     contract: Contract,
     late_minutes: int = OVERLAP_MINUTES,
-    disorder: str = ARRIVAL_DISORDER,
 ) -> DataStreamWriter:
-    """Keep the figures of each source and UTC hour of receipt current.
-
-    An hour's state is dropped once the stream is ``disorder`` past it. That goes by the time of
-    receipt, so no delivery is lost for having an old sync time.
-    """
+    """Keep the figures of each source and UTC hour of receipt current, in any order of files."""
     is_late = F.col("received_at") > times.plus_minutes(F.col("synced_at"), late_minutes)
-    hours = (
-        screen_payloads(deliveries, contract)
-        .select("source_name", "received_at", "synced_at", "defect")
-        .withWatermark("received_at", disorder)
-        .groupBy("source_name", F.window("received_at", "1 hour"))
-        .agg(
-            F.count("*").alias("delivery_count"),
-            F.count("defect").alias("invalid_count"),
-            F.count_if(is_late).alias("late_count"),
-            F.max("synced_at").alias("max_synced_at"),
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+
+    def figures(increment: DataFrame) -> DataFrame:
+        return (
+            screen_payloads(increment, contract)
+            .groupBy("source_name", hour_start.alias("hour_start"))
+            .agg(
+                F.count("*").alias("delivery_count"),
+                F.count("defect").alias("invalid_count"),
+                F.count_if(is_late).alias("late_count"),
+                F.max("synced_at").alias("max_synced_at"),
+            )
         )
-    )
-    return keep_current(hours.withColumn("hour_start", F.col("window.start")), warehouse, HOURLY)
+
+    return publish_partials(deliveries, warehouse, HOURLY, figures)
 
 
 def hourly_quality(warehouse: Warehouse) -> DataFrame:
     """The current figures, those of the hour under way included."""
-    return warehouse.latest_by_key(HOURLY, ["source_name", "hour_start"])
+    counts = (F.sum(name).alias(name) for name in ("delivery_count", "invalid_count", "late_count"))
+    return (
+        warehouse.rows(HOURLY)
+        .groupBy("source_name", "hour_start")
+        .agg(*counts, F.max("max_synced_at").alias("max_synced_at"))
+    )

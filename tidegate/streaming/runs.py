@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidegate.functions import times
 from tidegate.operators import ledger, run_events
-from tidegate.operators.joins import lookup
+from tidegate.session import write_scratch
 from tidegate.settings import RUN_LIMIT_MINUTES
 from tidegate.sources.warehouse import Load, Table, Warehouse
 from tidegate.streaming.runtime import publish_once
@@ -35,8 +35,8 @@ def monitor_runs(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def write(load: Load, increment: DataFrame) -> None:
         load.write(SIGNALS, run_events.run_signals(increment))
         new = load.read(SIGNALS)
-        mentioned = new.select("batch_id").distinct()
-        earlier = lookup(warehouse.rows(SIGNALS), mentioned, ["batch_id"], "left_semi")
+        mentioned = write_scratch(new.select("batch_id").distinct())
+        earlier = warehouse.rows(SIGNALS).join(mentioned, "batch_id", "left_semi")
         load.write(OUTCOMES, run_events.run_outcomes(earlier.unionByName(new)))
 
     return publish_once(events, warehouse, OUTCOMES.name, write)

@@ -36,17 +36,19 @@ def publish_once(
     return for_each_increment(stream, warehouse, job, handle)
 
 
-def keep_current(aggregates: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
-    """Publish the changed rows of a streaming aggregation, to be read with ``latest_by_key``.
+def publish_partials(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Append each increment's own aggregates, once, for readers to combine by key.
 
-    They hold totals, not differences, so publishing them again after a stop does no harm.
+    There is no state and so no watermark: a row counts however late its file comes.
     """
-
-    def handle(changed: DataFrame, _number: int) -> None:
-        with warehouse.begin() as load:
-            load.write(table, changed)
-
-    return for_each_increment(aggregates, warehouse, table.name, handle).outputMode("update")
+    return publish_once(
+        stream, warehouse, table.name, lambda load, rows: load.write(table, aggregate(rows))
+    )
 
 
 def run_available(job: DataStreamWriter) -> None:
