@@ -5,12 +5,12 @@ Anomalies are counted, not rejected, and money is never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions import times
 from tidegate.operators import profiling
-from tidegate.operators.frames import named, stack, union_all
+from tidegate.operators.frames import constant, named, stack, union_all
 from tidegate.operators.ledger import STARTED_AT
 from tidegate.operators.marts import NULL_LABEL
 from tidegate.operators.records import RECORD
@@ -44,28 +44,19 @@ LIFECYCLE = {
     "completed_before_shipped_count": ("completed_time", "shipped_time"),
     "update_before_create_count": ("update_time", "create_time"),
 }
+# The columns whose distinct values are counted; of the times, only the well-formed ones.
+DISTINCT_COUNTS = {
+    "pkid": "distinct_pk_id_count",
+    "order_sn": "distinct_order_sn_count",
+    "update_time": "distinct_update_time_count",
+    "synced_at": "distinct_synced_at_count",
+}
 
 
 def volume(rows: DataFrame) -> DataFrame:
     """Size, identifier cardinality and time coverage: which column can serve as watermark?"""
-    created, updated, synced = F.col("create_time"), F.col("update_time"), F.col("synced_at")
-    plain = {
-        "total_rows": F.count("*"),
-        "null_update_time_count": F.count_if(updated.isNull()),
-        "null_synced_at_count": F.count_if(synced.isNull()),
-        "min_create_time": F.min(times.well_formed(created)),
-        "max_create_time": F.max(times.well_formed(created)),
-        "min_synced_at": F.min(times.well_formed(synced)),
-        "max_synced_at": F.max(times.well_formed(synced)),
-        "synced_before_create_count": F.count_if(times.is_before(synced, created)),
-    }
-    distinct = {
-        "distinct_pk_id_count": F.col("pkid"),
-        "distinct_order_sn_count": F.col("order_sn"),
-        "distinct_update_time_count": times.well_formed(updated),
-        "distinct_synced_at_count": times.well_formed(synced),
-    }
-    return profiling.measure(rows, plain, distinct).select(
+    distinct = {metric: _counted_value(name) for name, metric in DISTINCT_COUNTS.items()}
+    return profiling.measure(rows, _volume_counts() | _time_coverage(), distinct).select(
         "total_rows",
         "distinct_pk_id_count",
         "distinct_order_sn_count",
@@ -83,21 +74,12 @@ def volume(rows: DataFrame) -> DataFrame:
 
 def completeness(rows: DataFrame) -> DataFrame:
     """The nulls in each required field. Empty and malformed text is not null."""
-    nulls = {
-        f"null_{label}_count": F.count_if(F.isnull(name)) for label, name in REQUIRED_FIELDS.items()
-    }
-    return rows.agg(F.count("*").alias("total_rows"), *named(nulls))
+    return rows.agg(*named(_completeness_counts()))
 
 
 def ranges(rows: DataFrame) -> DataFrame:
     """Least value, greatest value and anomalies: a quantity of 0 or less, an amount below 0."""
-    measures = {}
-    for name, anomalies in RANGE_ANOMALIES.items():
-        value = F.col(name)
-        measures[f"min_{name}"] = F.min(value)
-        measures[f"max_{name}"] = F.max(value)
-        measures[anomalies] = F.count_if(value <= 0 if name == "quantity" else value < 0)
-    return rows.agg(*named(measures))
+    return rows.agg(*named(_range_measures()))
 
 
 def status(rows: DataFrame) -> DataFrame:
@@ -108,21 +90,14 @@ def status(rows: DataFrame) -> DataFrame:
 
 def lifecycle(rows: DataFrame) -> DataFrame:
     """The rows whose lifecycle times are out of order. A null or malformed time is skipped."""
-    counts = {
-        name: F.count_if(times.is_before(F.col(later), F.col(earlier)))
-        for name, (later, earlier) in LIFECYCLE.items()
-    }
-    return rows.agg(*named(counts))
+    return rows.agg(*named(_lifecycle_counts()))
 
 
 def collisions(rows: DataFrame) -> DataFrame:
     """How often each masked identifier repeats. Identical rows count separately."""
     return union_all(
         profiling.repetition(rows, F.col(name)).select(
-            F.lit(label).alias("identifier_name"),
-            F.col("repeated_group_count").alias("duplicated_value_count"),
-            F.col("rows_in_repeated_groups").alias("rows_in_duplicated_groups"),
-            F.zeroifnull("max_group_size").alias("largest_group_size"),
+            F.lit(label).alias("identifier_name"), *named(_collision_measures())
         )
         for label, name in IDENTIFIERS.items()
     )
@@ -130,27 +105,24 @@ def collisions(rows: DataFrame) -> DataFrame:
 
 def watermark_density(rows: DataFrame) -> DataFrame:
     """How many rows share one sync time, which decides what an overlap reads again."""
-    return profiling.repetition(rows, times.well_formed(F.col("synced_at"))).select(
-        F.col("group_count").alias("distinct_synced_at_count"),
-        F.col("min_group_size").alias("min_rows_per_synced_at"),
-        F.col("max_group_size").alias("max_rows_per_synced_at"),
-        F.col("mean_group_size").alias("avg_rows_per_synced_at"),
-    )
+    repeats = profiling.repetition(rows, _counted_value("synced_at"))
+    return repeats.select(*named(_density_measures()))
 
 
 def full_profile(rows: DataFrame) -> DataFrame:
-    """All seven sections in long form: section, subject, metric, and a number or a text."""
-    return union_all(
-        [
-            _long_form("volume", volume(rows)),
-            _long_form("completeness", completeness(rows)),
-            _long_form("ranges", ranges(rows)),
-            _long_form("status", status(rows), subject="order_status"),
-            _long_form("lifecycle", lifecycle(rows)),
-            _long_form("collisions", collisions(rows), subject="identifier_name"),
-            _long_form("watermark_density", watermark_density(rows)),
-        ]
+    """All seven sections in long form: section, subject, metric, and a number or a text.
+
+    It takes two scans: one for the plain aggregates, and one for all that groups by a value.
+    """
+    plain = F.array(
+        *_entries("volume", _volume_counts()),
+        *_entries("volume", _time_coverage(), as_text=True),
+        *_entries("completeness", _completeness_counts()),
+        *_entries("ranges", _range_measures()),
+        *_entries("lifecycle", _lifecycle_counts()),
     )
+    listed = rows.agg(plain.alias("entries")).union(_grouped_entries(rows))
+    return listed.select(F.inline("entries"))
 
 
 def batch_profiles(runs: DataFrame, raw: DataFrame) -> DataFrame:
@@ -178,15 +150,106 @@ def batch_profiles(runs: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def _long_form(section: str, result: DataFrame, subject: str | None = None) -> DataFrame:
-    """``subject`` is the column that says what a row is about; all others are measures."""
-    measures = [name for name in result.columns if name != subject]
-    is_text = F.col("metric").isin([name for name, kind in result.dtypes if kind == "string"])
-    labelled = result.withColumn("subject", F.lit("") if subject is None else F.col(subject))
-    return stack(labelled, ["subject"], measures, "metric", "string").select(
-        F.lit(section).alias("section"),
-        "subject",
-        "metric",
-        F.when(~is_text, F.col("value").try_cast("double")).alias("number_value"),
-        F.when(is_text, F.col("value")).alias("text_value"),
+def _volume_counts() -> dict[str, Column]:
+    is_early = times.is_before(F.col("synced_at"), F.col("create_time"))
+    return {
+        "total_rows": F.count("*"),
+        "null_update_time_count": F.count_if(F.isnull("update_time")),
+        "null_synced_at_count": F.count_if(F.isnull("synced_at")),
+        "synced_before_create_count": F.count_if(is_early),
+    }
+
+
+def _time_coverage() -> dict[str, Column]:
+    return {
+        f"{label}_{name}": extreme(times.well_formed(F.col(name)))
+        for name in ("create_time", "synced_at")
+        for label, extreme in (("min", F.min), ("max", F.max))
+    }
+
+
+def _completeness_counts() -> dict[str, Column]:
+    return {"total_rows": F.count("*")} | {
+        f"null_{label}_count": F.count_if(F.isnull(name)) for label, name in REQUIRED_FIELDS.items()
+    }
+
+
+def _range_measures() -> dict[str, Column]:
+    measures = {}
+    for name, anomalies in RANGE_ANOMALIES.items():
+        value = F.col(name)
+        measures[f"min_{name}"] = F.min(value)
+        measures[f"max_{name}"] = F.max(value)
+        measures[anomalies] = F.count_if(value <= 0 if name == "quantity" else value < 0)
+    return measures
+
+
+def _lifecycle_counts() -> dict[str, Column]:
+    return {
+        name: F.count_if(times.is_before(F.col(later), F.col(earlier)))
+        for name, (later, earlier) in LIFECYCLE.items()
+    }
+
+
+def _collision_measures() -> dict[str, Column]:
+    return {
+        "duplicated_value_count": F.col("repeated_group_count"),
+        "rows_in_duplicated_groups": F.col("rows_in_repeated_groups"),
+        "largest_group_size": F.zeroifnull("max_group_size"),
+    }
+
+
+def _density_measures() -> dict[str, Column]:
+    return {
+        "distinct_synced_at_count": F.col("group_count"),
+        "min_rows_per_synced_at": F.col("min_group_size"),
+        "max_rows_per_synced_at": F.col("max_group_size"),
+        "avg_rows_per_synced_at": F.col("mean_group_size"),
+    }
+
+
+def _counted_value(name: str) -> Column:
+    return F.col(name) if name in IDENTIFIERS.values() else times.well_formed(F.col(name))
+
+
+def _grouped_entries(rows: DataFrame) -> DataFrame:
+    """The ``entries`` of each counted column and of each status."""
+    values = rows.withColumns({name: _counted_value(name) for name in DISTINCT_COUNTS})
+    cells = stack(values, [], [*DISTINCT_COUNTS, "order_status"], "of")
+    is_status = F.col("of") == "order_status"
+    groups = cells.groupBy("of", "value").count().where(is_status | F.isnotnull("value"))
+    # A column without any value still gets its measures.
+    every = rows.sparkSession.tvf.explode(constant([*DISTINCT_COUNTS], "array<string>")).toDF("of")
+    measured = (
+        union_all([groups, every])
+        .groupBy("of", F.when(is_status, F.col("value")).alias("status"))
+        .agg(*profiling.group_size_measures(F.col("count")))
+    )
+
+    entries = {
+        name: _entries("volume", {metric: F.col("group_count")})
+        for name, metric in DISTINCT_COUNTS.items()
+    }
+    for label, name in IDENTIFIERS.items():
+        entries[name] += _entries("collisions", _collision_measures(), label)
+    entries["synced_at"] += _entries("watermark_density", _density_measures())
+    entries["order_status"] = _entries(
+        "status", {"row_count": F.col("max_group_size")}, F.coalesce("status", F.lit(NULL_LABEL))
     )
+    own = (F.when(F.col("of") == name, F.array(*listed)) for name, listed in entries.items())
+    return measured.select(F.coalesce(*own).alias("entries"))
+
+
+def _entries(
+    section: str, measures: dict[str, Column], subject: Column | str = "", as_text: bool = False
+) -> list[Column]:
+    return [
+        F.struct(
+            F.lit(section).alias("section"),
+            F.lit(subject).alias("subject"),
+            F.lit(metric).alias("metric"),
+            F.lit(None if as_text else value).cast("double").alias("number_value"),
+            F.lit(value if as_text else None).cast("string").alias("text_value"),
+        )
+        for metric, value in measures.items()
+    ]

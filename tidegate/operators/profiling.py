@@ -15,16 +15,20 @@ from tidegate.session import spread
 
 def repetition(rows: DataFrame, value: Column) -> DataFrame:
     """One row on how the non-null values of an expression repeat."""
-    size = F.col("count")
     groups = rows.select(value.alias("value")).dropna().groupBy("value").count()
-    return groups.agg(
-        F.count("*").alias("group_count"),
+    return groups.agg(*group_size_measures(F.col("count")))
+
+
+def group_size_measures(size: Column) -> list[Column]:
+    """The aggregates of ``repetition`` over one row per value. A null size stands for no group."""
+    return [
+        F.count(size).alias("group_count"),
         F.count_if(size > 1).alias("repeated_group_count"),
         F.zeroifnull(F.sum(F.when(size > 1, size))).alias("rows_in_repeated_groups"),
         F.min(size).alias("min_group_size"),
         F.max(size).alias("max_group_size"),
         F.avg(size).alias("mean_group_size"),
-    )
+    ]
 
 
 def measure(
