@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import rows_of, values_of
 from tidegate.operators import ordering
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import lookup, with_group_totals
 
 ROWS = 30_000
 
@@ -39,14 +39,23 @@ def test_lookup_equals_a_plain_join(facts, dimension, how):
     )
 
 
-def test_lookup_splits_hot_keys_and_nulls_over_tasks(facts, dimension):
+@pytest.mark.parametrize("input_partitions", [1, 32])
+def test_lookup_splits_hot_keys_and_nulls_over_tasks(facts, dimension, input_partitions):
     def largest_task(joined) -> int:
         return max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count"))
 
+    facts = facts.coalesce(input_partitions)
     assert largest_task(facts.join(dimension, "key", "left")) > ROWS / 3
     assert largest_task(lookup(facts, dimension, ["key"], "left")) < ROWS / 4
 
 
+def test_group_totals_equal_a_window(facts):
+    totals = with_group_totals(facts, ["key"], ["id"], least=(F.min, "value"), sum=(F.sum, "id"))
+    group = Window.partitionBy("key")
+    expected = facts.select("*", F.min("value").over(group), F.sum("id").over(group))
+    assert rows_of(totals) == rows_of(expected)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_numbering_equals_a_window(facts, keys):
     numbered = ordering.number_rows(facts, keys, ["value", "id"], "number", ["id"])

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidegate.functions import times
 from tidegate.operators.frames import named, stack, stack_values
-from tidegate.operators.joins import lookup
 from tidegate.operators.marts import DATE
 from tidegate.operators.ordering import running_totals
 from tidegate.session import materialize
@@ -36,7 +35,7 @@ def label_changes(dated: DataFrame, source: str, label: str) -> DataFrame:
         )
     )
     label_days = Window.partitionBy(source, label).orderBy(DATE)
-    seen = lookup(counts.dropna(subset=label), days, [source, DATE]).withColumns(
+    seen = counts.dropna(subset=label).join(days, [source, DATE]).withColumns(
         {"seen_before": F.lag(DATE).over(label_days), "seen_after": F.lead(DATE).over(label_days)}
     )
 
@@ -125,7 +124,7 @@ def weekly_distribution_shift(dated: DataFrame, measures: Sequence[str]) -> Data
         - F.col("before_so_far") / F.col("previous_count")
     )
     return (
-        lookup(cumulative, sizes, pair)
+        cumulative.join(sizes, pair)
         .groupBy(*sizes.columns)
         .agg(F.max(F.abs(gap)).alias("distance"))
     )

@@ -48,8 +48,8 @@ def with_group_totals(
         *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
     )
     group = Window.partitionBy(*(F.col("_part")[key] for key in keys))
-    wholes = parts.select(
-        "_part", *(aggregate(name).over(group).alias(name) for name, (aggregate, _) in totals.items())
+    wholes = parts.withColumns(
+        {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
     )
     return salted.join(wholes, "_part").drop("_part")
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidegate.functions import times
 from tidegate.operators import ledger, rules
-from tidegate.operators.joins import lookup
 from tidegate.settings import REPORT_DAYS, utc_now
 
 DATE = "metric_date"
@@ -89,8 +88,7 @@ def health_report(
     since = times.timestamp_literal(datetime.combine(first_day, time.min, UTC))
     recent = runs.where((F.col("source_name") == source_name) & (F.col(ledger.STARTED_AT) >= since))
     results, snapshots = (
-        lookup(table, recent.select("batch_id"), ["batch_id"], "left_semi")
-        for table in (results, snapshots)
+        table.join(recent, "batch_id", "left_semi") for table in (results, snapshots)
     )
     return daily_source_health(recent, results, snapshots).orderBy(F.desc(DATE))
 
@@ -124,7 +122,7 @@ def distribution_by_day(dated: DataFrame, column: str) -> DataFrame:
         F.count("*").alias("row_count")
     )
     totals = counts.groupBy(DATE).agg(F.sum("row_count").alias("day_count"))
-    return lookup(counts, totals, [DATE]).select(
+    return counts.join(totals, DATE).select(
         *counts.columns, (F.col("row_count") / F.col("day_count")).alias("row_share")
     )
 
@@ -150,4 +148,4 @@ def sku_activity(dated: DataFrame) -> DataFrame:
         .count()
         .select(DATE, "row_count", (at_least_as_busy - F.col("count") + 1).alias("activity_rank"))
     )
-    return lookup(activity, ranks, [DATE, "row_count"]).select(*activity.columns, "activity_rank")
+    return activity.join(ranks, [DATE, "row_count"]).select(*activity.columns, "activity_rank")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidegate.contract import Contract
 from tidegate.functions import times
 from tidegate.operators.frames import constant, count_cells, named
-from tidegate.operators.joins import lookup
 from tidegate.operators.marts import DATE, NULL_LABEL
 from tidegate.operators.ordering import number_rows
 from tidegate.operators.records import as_records, with_fingerprint
@@ -89,7 +88,7 @@ def anomaly_rates(
     parents = cells.groupBy(features[0]).agg(rate.alias("parent_rate"))
     prior = F.coalesce("parent_rate", cells.agg(rate).scalar(), F.lit(0.5))
     chance = (F.col("training_hits") + PRIOR_ROWS * prior) / (F.col("training_rows") + PRIOR_ROWS)
-    return lookup(cells.where(F.col("row_count") > 0), parents, [features[0]]).select(
+    return cells.where(F.col("row_count") > 0).join(parents, features[0]).select(
         *features, "row_count", "anomaly_count", chance.alias("probability")
     )
 

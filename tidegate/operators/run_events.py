@@ -128,7 +128,8 @@ def _as_json(value: Column) -> Column:
 def _with_closing(opened: DataFrame, closers: DataFrame, eligible: Column, *keep: str) -> DataFrame:
     """Add ``closing``: the run's first closing event among the ``eligible`` ones."""
     closing = F.min(F.struct(*EVENT_ORDER, "event_name", *keep)).alias("closing")
-    firsts = lookup(closers, opened, ["batch_id"]).where(eligible).groupBy("batch_id").agg(closing)
+    candidates = lookup(closers, opened, ["batch_id"], row_key=["event_id"])
+    firsts = candidates.where(eligible).groupBy("batch_id").agg(closing)
     return opened.join(firsts, "batch_id", "left")
 
 
