@@ -67,7 +67,8 @@ def test_odd_rows_are_reported_and_filtered(spark):
     ]
     clean = [*odd_rows(), (3, "ka lo"), (4, " ".join(ITEM[:7])), (5, " ".join(ITEM[7:]))]
     docs = documents(spark, [*leaking, *clean])
-    assert rows_of(decontamination.contamination(docs, items), "doc_id", "contaminated") == in_order(
+    report = decontamination.contamination(docs, items)
+    assert rows_of(report, "doc_id", "contaminated") == in_order(
         [(row[0], True) for row in leaking] + [(row[0], False) for row in clean]
     )
     staying = decontamination.drop_contaminated(docs, items)
