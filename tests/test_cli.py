@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from tidegate import cli
@@ -11,8 +9,8 @@ from tidegate.sources import landing
 
 
 @pytest.fixture
-def folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def folder(data_folder) -> str:
+    return f"{data_folder}/sf0.001"
 
 
 @pytest.fixture
@@ -36,6 +34,7 @@ def test_a_batch_shows_up_in_the_health_report(tidegate, folder):
     code, printed = tidegate("run-batch", *source, "--initial-start", "2026-04-25T07:00+07:00")
     totals = dict(line.split("=") for line in printed.splitlines())
     assert code == 0 and int(totals["loaded_count"]) > 0
+    assert totals["window_start"] == "2026-04-25 00:00:00+00:00" and totals["batch_id"]
 
     code, printed = tidegate("show-health", "--days", "2")
     header, row = (line.split("\t") for line in printed.splitlines())

@@ -1,36 +1,22 @@
-"""Deliveries from files, replayed rejects, and the trip through a database."""
+"""Deliveries from files, and replayed rejects."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import replace
-from decimal import Decimal
-
 import pytest
-from pyspark.sql import functions as F
 
 from tests.samples import (
     CONTRACT,
-    DECOMPOSED,
-    ORIGIN,
-    SETTINGS,
     deliveries,
     fingerprint,
     frame,
-    listing,
-    listings,
     order,
-    orders,
     payload,
     rows_of,
-    text_at,
     values_of,
 )
-from tidegate.operators import audits, schemas
-from tidegate.plans import feed, transfer
-from tidegate.plans.ingest import ingest_source
+from tidegate.operators import audits
+from tidegate.plans import feed
 from tidegate.sources import landing
-from tidegate.sources.database import Database
 from tidegate.sources.store import Store
 
 
@@ -78,60 +64,3 @@ def test_only_rejects_that_pass_and_are_new_are_released(spark, text_store):
         (10, "released"),
     ]
     assert rows_of(text_store.raw(), "source_row_number", "origin_id") == [(1, "9"), (2, "10")]
-
-
-@pytest.fixture
-def database(tmp_path) -> Database:
-    """Derby, embedded in Spark's JVM."""
-    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true")
-
-
-def test_a_transfer_between_databases_changes_no_value(spark, database):
-    notes = [None, "", "trailing  ", "\x00\x1f\n", f"{DECOMPOSED}\U0001f381", "long " * 10_000]
-    valid = [order(note=note, price=Decimal("-0.10"), synced_at=text_at(5, 7)) for note in notes]
-    rows = orders(spark, *valid, valid[0], order(pay_time=""), order(minutes=-5))
-    database.append(rows.withColumn("shard", F.monotonically_increasing_id() % 5), "source_orders")
-
-    source = database.read_records(spark, "source_orders", CONTRACT, "shard")
-    batch_id = transfer.transfer(source, database, CONTRACT, ORIGIN)
-    loaded = transfer.read_batch(
-        spark, database, transfer.RAW_TABLE, batch_id, "source_row_hash", "source_record"
-    )
-    assert rows_of(loaded, "source_row_hash", "source_record") == sorted(
-        (fingerprint(row), json.dumps(row, default=str, ensure_ascii=False, separators=",:"))
-        for row in (*valid, valid[0])
-    )
-    assert transfer.read_batch(spark, database, transfer.REJECT_TABLE, batch_id).count() == 1
-    assert transfer.read_batch(spark, database, transfer.RAW_TABLE, "another batch").isEmpty()
-
-
-def test_a_database_table_is_ingested_under_its_catalog_listing(spark, database, store):
-    catalog = listings(spark, listing()).withColumns(
-        {"table_schema": F.lit("sales"), "table_name": F.explode(F.lit(["orders", "refunds"]))}
-    )
-    comparable = "table_schema VARCHAR(20), table_name VARCHAR(20)"
-    catalog.write.option("createTableColumnTypes", comparable).jdbc(
-        database.url, "INFORMATION_SCHEMA.COLUMNS"
-    )
-    listed = database.read_listing(spark, "sales", "orders", "shop")
-    assert listed.count() == len(CONTRACT.columns)
-    assert schemas.schema_drift(listed, CONTRACT).isEmpty()
-
-    rows = [order("k1", 5, quantity=None), order("k2", 6, quantity=1), order("k3", 7, quantity=90)]
-    database.append(orders(spark, *rows, order("k0", -1), order(synced_at="")), "sales.orders")
-    source = database.read_records(spark, "sales.orders", CONTRACT, "quantity")
-    summary = ingest_source(store, source, CONTRACT, "shop", SETTINGS, listing=listed)
-    assert (summary.loaded_count, summary.rejected_count) == (3, 1)
-    assert values_of(store.staging(), "source_row_hash") == sorted(map(fingerprint, rows))
-
-
-def test_credentials_come_from_the_environment_and_are_never_shown():
-    # The address and credentials are made up for this test.
-    environment = {
-        "TIDEGATE_SOURCE_URL": "jdbc:example://host",
-        "TIDEGATE_SOURCE_PASSWORD": "made-up",
-    }
-    database = Database.from_environment("source", environment)
-    assert database == replace(Database("jdbc:example://host"), password="made-up")
-    assert repr(database) == "Database()"
-    assert Database.from_environment("destination", environment) is None

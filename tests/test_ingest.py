@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import replace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tests.samples import (
     SETTINGS,
     at,
     fingerprint,
+    frame,
     listing,
     listings,
     order,
@@ -23,14 +26,16 @@ from tests.samples import (
     rows_of,
     run,
     runs,
+    text_at,
     values_of,
 )
 from tidegate import errors
 from tidegate.logs import SAFE_FIELDS
 from tidegate.operators import audits, lineage, staging, windows
+from tidegate.operators.records import RejectRule
 from tidegate.plans import backlog, cycle, landing
 from tidegate.plans.backfill import backfill
-from tidegate.plans.ingest import ingest_source, ingest_sources
+from tidegate.plans.ingest import ingest_source, ingest_sources, ingest_windows
 from tidegate.plans.loader import LoadSummary
 from tidegate.sources.store import RUNS, Store
 
@@ -55,6 +60,15 @@ def assert_nothing_published(store: Store) -> None:
     assert set(values_of(store.runs(), "committed_watermark")) == {None}
 
 
+def assert_audits_pass(store: Store) -> None:
+    tables = store.tables()
+    findings = [
+        audit(tables) for audit in (audits.row_constraints, audits.unique_keys, audits.orphan_rows)
+    ]
+    for finding in (*findings, audits.ledger_invariants(store.runs())):
+        assert set(values_of(finding, "violation_count")) == {0}
+
+
 def test_a_first_batch_is_loaded_quarantined_scored_and_logged(spark, store, caplog):
     rows = [
         order("k2", 7),
@@ -67,7 +81,8 @@ def test_a_first_batch_is_loaded_quarantined_scored_and_logged(spark, store, cap
         order("k6", -1),
     ]
     with caplog.at_level(logging.INFO, "tidegate"):
-        assert ingest(store, orders(spark, *rows)) == LoadSummary(1, 6, 4, 2, at(7), None)
+        summary = ingest(store, orders(spark, *rows))
+    assert summary == LoadSummary(1, 6, 4, 2, at(7), None, "one", at(0), at(7))
 
     numbered = [(1, rows[1]), (2, rows[2]), (3, rows[3]), (5, rows[0])]
     assert (
@@ -88,12 +103,7 @@ def test_a_first_batch_is_loaded_quarantined_scored_and_logged(spark, store, cap
     ]
     assert rows_of(store.snapshots(), "batch_id", "column_count") == [("one", 7)]
 
-    tables = store.tables()
-    findings = [
-        audit(tables) for audit in (audits.row_constraints, audits.unique_keys, audits.orphan_rows)
-    ]
-    for finding in (*findings, audits.ledger_invariants(store.runs())):
-        assert set(values_of(finding, "violation_count")) == {0}
+    assert_audits_pass(store)
     assert audits.verify_hashes(store.raw(), CONTRACT).isEmpty()
 
     lines = [json.loads(message) for message in caplog.messages]
@@ -105,7 +115,7 @@ def test_a_first_batch_is_loaded_quarantined_scored_and_logged(spark, store, cap
         "quality_checks_completed",
         "run_succeeded",
     ]
-    assert lines[-2]["quality_warning_count"] == 2
+    assert (lines[2]["extracted_count"], lines[-2]["quality_warning_count"]) == (6, 2)
     assert all(set(line) <= {*SAFE_FIELDS, "event", "level", "timestamp"} for line in lines)
 
 
@@ -248,6 +258,7 @@ def test_one_bad_source_does_not_stop_the_others(spark, store, monkeypatch):
         clock=lambda: at(60),
     )
     assert rows_of(result, "source_name", "error_summary", "committed_watermark") == [
+        ("busy", "active_run", None),
         ("drifted", "schema_drift", None),
         ("empty", "empty_source", None),
         ("good", None, at(5)),
@@ -287,10 +298,147 @@ def test_a_backfill_leaves_what_daily_runs_would_have_left(spark, store, tmp_pat
     assert state(store) == state(daily)
 
 
-def test_a_taken_over_row_moves_to_the_day_of_its_copy(spark, store):
+def test_a_repeated_backfill_loads_a_row_that_was_added_in_mid_day(spark, store):
+    rows = [order("k1", 5), order("k2", 900), order("k3", DAY + 600)]
+    backfill(store, orders(spark, *rows), CONTRACT, "shop")
+    grown = orders(spark, *rows, order("late", 400))
+    again = backfill(store, grown, CONTRACT, "shop")
+    assert (again.batch_count, again.window_end, again.loaded_count) == (1, at(900), 3)
+    assert backfill(store, grown, CONTRACT, "shop").batch_count == 0
+    assert values_of(store.staging(), "standardized_record.pkid") == ["k1", "k2", "k3", "late"]
+
+
+def test_a_backfill_into_a_store_in_use_orders_sightings_by_time(spark, store):
+    ingest(store, orders(spark, order(note=COMPOSED), order("k2", DAY + 5)), "live", 9 * DAY)
+    backfill(store, orders(spark, order(note=DECOMPOSED), order("k2", DAY + 5)), CONTRACT, "shop")
+    seen = ["first_seen_at", "last_seen_at", "last_seen_batch_id", "standardized_record.note"]
+    assert rows_of(store.staging(), *seen) == [
+        (at(DAY + 120), at(9 * DAY), "live", COMPOSED),
+        (at(2 * DAY + 120), at(9 * DAY), "live", None),
+    ]
+    assert_audits_pass(store)
+
+
+def test_a_given_window_recovers_a_missed_row_and_leaves_the_watermark(spark, store):
+    rows = [order("k1", 5), order("k2", 50)]
+    ingest(store, orders(spark, *rows))
+    grown = orders(spark, *rows, order("missed", 20), order(synced_at="unknown"))
+
+    def missed() -> list[tuple]:
+        tables = store.runs(), store.raw(), store.staging()
+        return rows_of(audits.missed_windows(grown, *tables, CONTRACT))
+
+    [(_, *window)] = missed()
+    repaired = ingest(store, grown, "repair", 70, window=window)
+    assert repaired == LoadSummary(1, 1, 1, 0, at(20), None, "repair", at(20), at(20))
+    assert missed() == []
+    assert ingest(store, grown, "empty", 80, window=(at(21), at(22))).extracted_count == 0
+    with pytest.raises(errors.ReversedWindowError):
+        ingest(store, grown, "reversed", 90, window=(at(22), at(21)))
+    assert rows_of(windows.committed_watermarks(store.runs())) == [("shop", at(50))]
+
+
+def test_each_source_gets_the_window_that_is_wanted_for_it(spark, store):
+    rows = [order(minutes=m, connection_id=name) for name in "abcd" for m in (1, 2, 3, 4)]
+    wanted = [("a", at(2), at(2)), ("a", at(3), at(3)), ("b", at(8), at(9)), ("c", at(2), at(1))]
+    table = frame(spark, "source_name string, window_start timestamp, window_end timestamp", wanted)
+    result = ingest_windows(store, orders(spark, *rows), CONTRACT, SETTINGS, table)
+    assert rows_of(result, "source_name", "error_summary", "loaded_count") == [
+        ("a", None, 2),
+        ("b", None, 0),
+        ("c", "reversed_window", None),
+    ]
+
+
+def test_a_hard_stop_publishes_nothing_and_a_later_run_loads_everything(spark, store, monkeypatch):
+    rows = orders(spark, order(), order(pay_time=""))
+
+    def die(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "upsert_staging", die)
+        ingest(store, rows, "killed")
+    assert_nothing_published(store)
+    ingest(Store(spark, store.folder.path, CONTRACT.record_type()), rows, "next", 150)
+    statuses = rows_of(store.runs(), "batch_id", "status")
+    assert statuses == [("killed", "running"), ("next", "succeeded")]
+    assert values_of(store.raw(), "batch_id") == values_of(store.rejects(), "batch_id") == ["next"]
+
+
+def test_the_first_broken_rule_rejects_a_row_and_changes_no_number(spark, store):
+    rules = [
+        RejectRule(F.col("quantity") <= 0, "empty_line", "Nothing was ordered"),
+        RejectRule(F.isnull("price"), "no_price", "The price is missing"),
+    ]
+    rows = [
+        order("k1", quantity=0, price=None),
+        order("k2", quantity=None),
+        order("k3", price=None),
+        order("k4", quantity=0, pay_time=""),
+    ]
+    assert ingest(store, orders(spark, *rows), reject_rules=rules).rejected_count == 3
+    assert rows_of(store.rejects(), "source_row_number", "source_row_hash", "rule_code") == [
+        (1, fingerprint(rows[0]), "empty_line"),
+        (3, fingerprint(rows[2]), "no_price"),
+        (4, None, lineage.REJECT_RULE),
+    ]
+    first = store.rejects().where("source_row_number = 1").first()
+    assert (first.reason, json.loads(first.source_record)) == ("Nothing was ordered", rows[0])
+    assert values_of(store.raw(), "source_row_number") == [2]
+    assert values_of(store.staging(), "source_row_hash") == [fingerprint(rows[1])]
+    with pytest.raises(ValueError, match="code and a reason"):
+        RejectRule(F.lit(True), "code", " ")
+
+
+@pytest.mark.usefixtures("at_scale")
+def test_raw_files_are_in_sync_order(spark, store):
+    ingest(store, orders(spark, *(order(minutes=37 * number % 101) for number in range(101))))
+    files = (urlparse(path).path for path in store.rows(store.raw_table).inputFiles())
+    stored = sorted(pq.ParquetFile(file).read()["synced_at"].to_pylist() for file in files)
+    assert len(stored) > 1 and sum(stored, []) == sorted(sum(stored, []))
+
+
+def test_a_contract_that_does_not_hash_sync_time_merges_across_days(spark, store):
+    contract = CONTRACT.next_version(unhashed=["synced_at"])
+    for minutes in (5, 3 * DAY):
+        ingest_source(store, orders(spark, order(minutes=minutes)), contract, "shop", SETTINGS)
+    assert values_of(store.staging(), "synced_at") == [at(3 * DAY)]
+
+
+def test_the_gate_publishes_only_landed_batches_that_pass_both_error_rules(spark, store, tmp_path):
+    landed = Store(spark, str(tmp_path / "landed"), CONTRACT.record_type())
+    ledger = []
+    for batch_id, extracted, end in (("good", 2, 5), ("lossy", 3, 5), ("stray", 2, 4)):
+        landing.append_raw(landed, orders(spark, order(), order()), CONTRACT, batch_id, at(9))
+        ledger.append(run(batch_id, extracted_count=extracted, extraction_end_synced_at=at(end)))
+    waiting = backlog.Landed(runs(spark, *ledger), landed.raw(), landed.rejects())
+    backlog.gate_batches(store, waiting)
+    assert rows_of(store.runs(), "batch_id", "error_summary", "committed_watermark") == [
+        ("good", None, at(5)),
+        ("lossy", "batch_row_count_reconciliation", None),
+        ("stray", "batch_synced_at_window_violation_count", None),
+    ]
+    assert values_of(store.raw(), "batch_id") == ["good", "good"]
+    assert rows_of(store.results(), "batch_id", "observed_value") == [("lossy", 1), ("stray", 2)]
+
+
+def test_an_archived_window_has_both_bounds_and_every_digit(spark, warehouse):
+    inside = [order(synced_at=text_at(1)), order(synced_at=text_at(2, 9), pay_time="")]
+    outside = [order(minutes=0.999), order(minutes=2.001), order(synced_at=None)]
+    rows = orders(spark, *inside, *outside)
+    archived = rows_of(landing.archive_window(warehouse, rows, CONTRACT, at(1), at(2)))
+    assert [(moment, json.loads(record)) for moment, record in archived] == [
+        (at(1), inside[0] | {"price": "90.50"}),
+        (at(2), inside[1] | {"price": "90.50"}),
+    ]
+
+
+@pytest.mark.parametrize("contract", [None, CONTRACT], ids=["as stored", "verified"])
+def test_a_taken_over_row_moves_to_the_day_of_its_copy(spark, store, contract):
     landing.append_raw(store, orders(spark, order()), CONTRACT, "old", at(6))
     undated = store.raw().withColumn("synced_at", F.lit(None).cast("timestamp"))
-    backlog.take_over(store, runs(spark, run("old", 6)), undated, store.staging())
+    backlog.take_over(store, runs(spark, run("old", 6)), undated, store.staging(), contract)
     ingest(store, orders(spark, order()))
     assert (
         rows_of(store.staging(), "first_seen_batch_id", "last_seen_batch_id", "synced_at")

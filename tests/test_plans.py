@@ -6,10 +6,13 @@ import re
 
 import pytest
 
-from tests.samples import at
-from tidegate.operators import payloads, records, windows
+from tests.samples import CONTRACT, SETTINGS, at, order, orders, values_of
+from tidegate.operators import lineage, order_profile, payloads, records, windows
+from tidegate.plans.ingest import ingest_source, ingest_sources
 from tidegate.queries import profiles, quality
+from tidegate.queries.workspace import as_it_stood
 from tidegate.sources.export import Export
+from tidegate.sources.warehouse import Table
 
 
 @pytest.fixture
@@ -35,18 +38,89 @@ def test_the_window_reaches_the_scan(export, plan_of):
     assert "LessThanOrEqual(synced_at,2026-03-08T01:00:00.0000009)" in pushed
 
 
+@pytest.mark.parametrize(
+    "ingest",
+    [
+        lambda store, rows: ingest_source(store, rows, CONTRACT, "shop", SETTINGS),
+        lambda store, rows: ingest_sources(store, rows, CONTRACT, SETTINGS),
+    ],
+    ids=["one source", "many sources"],
+)
+def test_default_ingestion_reads_its_window_and_the_files_with_malformed_text(
+    spark, store, tmp_path, plan_of, monkeypatch, ingest
+):
+    files = {"old": [order(minutes=-9)], "new": [order()], "bad": [order(synced_at="unknown")]}
+    for name, rows in files.items():
+        orders(spark, *rows).write.parquet(f"{tmp_path}/source/{name}")
+    plans, in_order = [], lineage.in_order
+    monkeypatch.setattr(
+        lineage, "in_order", lambda rows, by: plans.append(plan_of(rows)) or in_order(rows, by)
+    )
+    ingest(store, spark.read.parquet(f"{tmp_path}/source/*"))
+
+    [plan] = plans
+    window, _ = re.findall(r"PushedFilters: .*\(synced_at.*", plan)
+    assert "GreaterThanOrEqual(synced_at,2026-03-08T00:00:00.0000000)" in window
+    assert "LessThanOrEqual(synced_at,2026-03-08T00:05:00.0000009)" in window
+    assert re.findall(r"file_path.* = \S*/source/(\w+)/", plan) == ["bad"]
+    assert (store.raw().count(), values_of(store.rejects(), "defect")) == (1, ["synced_at"])
+
+
+def test_an_earlier_state_of_the_source_is_a_bounded_scan(export, plan_of):
+    plan = plan_of(as_it_stood(export.orders, at(0)))
+    assert "LessThan(synced_at,2026-03-08T00:00:00.000000)" in plan
+
+
+def test_a_batch_shuffles_whole_records_twice(spark, store, plan_of, monkeypatch):
+    ingest_source(store, orders(spark, order("k0", 1), order("k1", 2)), CONTRACT, "shop", SETTINGS)
+    written, conform = [], Table.conform
+    monkeypatch.setattr(
+        Table, "conform", lambda table, rows: written.append(rows) or conform(table, rows)
+    )
+    over_nine_days = [order("k1", 2 + 1440 * day) for day in range(9)]
+    ingest_source(store, orders(spark, *over_nine_days), CONTRACT, "shop", SETTINGS)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(map(plan_of, written)))
+    assert [found for line in shuffled for found in re.findall(r"(\w+_record)#", line)] == [
+        "source_record"
+    ] * 2
+
+
+def test_a_small_batch_takes_few_jobs(spark, store, count_jobs):
+    rows = orders(spark, order("k1"), order("k2"))
+    assert count_jobs(lambda: ingest_source(store, rows, CONTRACT, "shop", SETTINGS)) <= 21
+
+
 def test_a_payload_is_parsed_once_and_never_in_python(export, plan_of):
     plan = plan_of(payloads.valid_payloads(export.feed, export.contract))
     assert plan.count("from_json(") == 1
     assert "Python" not in plan
 
 
-def test_the_collision_rule_reads_one_field_of_the_records(spark, export_folder, plan_of):
-    plan = plan_of(quality.identifier_collisions(spark, export_folder))
+def test_a_row_is_hashed_once(export, plan_of):
+    assert plan_of(records.distinct_contents(export.orders, export.contract)).count("sha2(") == 1
+
+
+def test_the_whole_profile_takes_two_scans(export, plan_of):
+    assert plan_of(order_profile.full_profile(export.orders)).count(") Scan parquet") == 2
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("job", [quality.identifier_collisions, quality.duplicate_classes])
+def test_collisions_are_found_lazily_from_one_field_of_the_records(
+    export, export_folder, spark, plan_of, count_jobs, monkeypatch, job
+):
+    monkeypatch.setattr(quality, "Export", lambda *_: export)
+    plan = plan_of(job(spark, export_folder))
     assert set(re.findall(r"_record:struct<(.*?)>", plan)) == {"pkid:string"}
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert count_jobs(lambda: job(spark, export_folder)) == 0
+
 
+def test_the_sample_limits_its_ranks_before_the_shuffle(spark, export_folder, plan_of):
+    plan = plan_of(profiles.review_sample(spark, export_folder))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
 
-@pytest.mark.parametrize("job", [quality.identifier_collisions, profiles.review_sample])
-def test_rank_limits_apply_before_the_shuffle(spark, export_folder, plan_of, job):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, export_folder)))
+
+def test_the_collision_rule_aggregates_before_the_shuffle(spark, export_folder, plan_of):
+    plan = plan_of(quality.identifier_collisions(spark, export_folder))
+    assert not re.search(r"\) Exchange\nInput .*source_row_hash", plan)

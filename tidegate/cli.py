@@ -18,14 +18,17 @@ from tidegate.contract import Contract
 from tidegate.errors import TidegateError
 from tidegate.logs import RunLog, logger
 from tidegate.operators import audits
-from tidegate.orders import ORDER_TABLE, SYNC_COLUMN, order_contract
+from tidegate.orders import ORDER_TABLE, order_contract, strict_reject_rules
 from tidegate.plans import cycle, ingest, publish
 from tidegate.plans.backfill import backfill
 from tidegate.plans.loader import LoadSummary
 from tidegate.session import build_session
 from tidegate.sources import landing
 from tidegate.sources.database import Database
+from tidegate.sources.database_source import DatabaseSource
+from tidegate.sources.database_store import DatabaseStore
 from tidegate.sources.store import Store
+from tidegate.sources.warehouse import Warehouse
 from tidegate.streaming.ingest import ingest_stream
 from tidegate.streaming.runtime import run_available
 
@@ -39,13 +42,15 @@ class Invocation:
         self.source_name = arguments.source_name
 
     def run_batch(self) -> None:
-        """ingest the next batch of the source"""
+        """ingest the next batch of the source, or a given window of it"""
         summary = ingest.ingest_source(
             self.store(),
-            self.rows(),
+            self.source(),
             self.contract,
             self.source_name,
             self.settings(),
+            window=self.arguments.window,
+            reject_rules=strict_reject_rules() if self.arguments.strict else (),
             listing=self.listing(),
         )
         _print_summary(summary)
@@ -55,11 +60,18 @@ class Invocation:
         runs = ingest.ingest_sources(self.store(), self.rows(), self.contract, self.settings())
         _print_table(runs.groupBy("status", "error_summary").count())
 
+    def repair(self) -> None:
+        """ingest what each connection has missed behind its watermark"""
+        store, rows, contract = self.store(), self.rows(), self.contract
+        missed = audits.missed_windows(rows, store.runs(), store.raw(), store.staging(), contract)
+        runs = ingest.ingest_windows(store, rows, contract, self.settings(), missed)
+        _print_summary(LoadSummary.of(runs))
+
     def run_cycle(self) -> None:
         """ingest the next batch with retries, then show recent health"""
         health = cycle.run_cycle(
             self.store(),
-            self.rows,
+            self.source,
             self.contract,
             self.source_name,
             self.settings(),
@@ -85,8 +97,9 @@ class Invocation:
         _print_table(cycle.report(self.store(), self.source_name, days, as_of))
 
     def profile(self) -> None:
-        """profile the source and keep the result in the store"""
-        stored = publish.source_profile(self.store(), self.rows(), settings.utc_now())
+        """profile the source and keep the result in the store's folder"""
+        warehouse = Warehouse(self.spark, self.arguments.store)
+        stored = publish.source_profile(warehouse, self.rows(), settings.utc_now())
         _print_table(stored.orderBy("section", "subject", "metric"))
 
     def audit(self) -> None:
@@ -101,7 +114,10 @@ class Invocation:
         return order_contract(self.spark.read.parquet(self.arguments.contract))
 
     def store(self, as_text: bool = False) -> Store:
-        return Store(self.spark, self.arguments.store, self.contract.record_type(as_text))
+        root, record_type = self.arguments.store, self.contract.record_type(as_text)
+        if self.arguments.in_database:
+            return DatabaseStore(self.spark, _database("destination"), root, record_type)
+        return Store(self.spark, root, record_type)
 
     def settings(self) -> settings.IngestSettings:
         given = self.arguments
@@ -112,24 +128,32 @@ class Invocation:
             quarantine_malformed_sync=not given.window_only,
         )
 
-    def rows(self) -> DataFrame:
+    def source(self) -> DataFrame | DatabaseSource:
         if self.arguments.source_table is None:
             return self.spark.read.parquet(self.arguments.source)
-        return _source_database().read_records(
-            self.spark, self.arguments.source_table, self.contract, self.arguments.split_column
-        )
+        table = self.arguments.source_table
+        return DatabaseSource(self.spark, _database("source"), table, self.contract)
+
+    def rows(self) -> DataFrame:
+        source = self.source()
+        return source if isinstance(source, DataFrame) else source.rows()
 
     def listing(self) -> DataFrame | None:
         if self.arguments.source_table is None:
             return None
         schema, _, table = self.arguments.source_table.rpartition(".")
-        return _source_database().read_listing(self.spark, schema, table, self.source_name)
+        return _database("source").read_listing(self.spark, schema, table, self.source_name)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser; it leaves the method to call in ``command``."""
     common, source, window, days = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--store", required=True, help="root folder of the store")
+    common.add_argument(
+        "--in-database",
+        action="store_true",
+        help="the store's tables are in the database TIDEGATE_DESTINATION_URL",
+    )
     common.add_argument("--contract", required=True, help="Parquet listing of the columns")
     common.add_argument("--source-name", default=ORDER_TABLE, help="the source's ledger name")
     common.add_argument(
@@ -139,7 +163,6 @@ def build_parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--source", help="Parquet table to read")
     origin.add_argument("--source-table", help="SCHEMA.TABLE in the database TIDEGATE_SOURCE_URL")
-    source.add_argument("--split-column", default=SYNC_COLUMN, help="divides a database read")
 
     window.add_argument(
         "--initial-start",
@@ -154,7 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     window.add_argument(
         "--window-only",
         action="store_true",
-        help="do not scan the whole source for rows with malformed sync text",
+        help="do not search the whole source for rows with malformed sync text",
     )
     days.add_argument("--days", type=int, default=settings.REPORT_DAYS)
 
@@ -167,8 +190,11 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(Invocation.run_batch, source, window)
+    batch = add(Invocation.run_batch, source, window)
+    batch.add_argument("--window", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"))
+    batch.add_argument("--strict", action="store_true", help="also quarantine incomplete lines")
     add(Invocation.run_sources, source, window)
+    add(Invocation.repair, source, window)
     add(Invocation.run_cycle, source, window, days)
     add(Invocation.backfill, source)
     add(Invocation.load_files).add_argument("--landing", required=True, help="JSON-lines folder")
@@ -198,10 +224,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _source_database() -> Database:
-    database = Database.from_environment("source")
+def _database(role: str) -> Database:
+    database = Database.from_environment(role)
     if database is None:
-        raise ValueError("--source-table needs the environment variable TIDEGATE_SOURCE_URL")
+        raise ValueError(f"set the environment variable TIDEGATE_{role.upper()}_URL")
     return database
 
 

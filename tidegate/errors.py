@@ -18,7 +18,7 @@ class ReversedWindowError(TidegateError):
 
 
 class ActiveRunError(TidegateError):
-    """Another run of the same source is still within its time limit."""
+    """Another run of the same source is at work, or was left running a short while ago."""
 
 
 class QualityGateError(TidegateError):

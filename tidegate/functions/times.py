@@ -93,12 +93,12 @@ def utc_wall_clock(moment: Column) -> Column:
 
 
 def render_datetime(wall_clock: Column) -> Column:
-    """A ``timestamp_ntz`` in the record shape. The seventh fraction digit is always 0.
+    """A ``timestamp_ntz``, or a database's text of one, in the record shape.
 
     ``date_format`` would pass through the session's zone and shift times that it skips in spring.
     """
     text = wall_clock.cast("string")
-    fraction = F.rpad(F.substring(text, 21, 6), 7, "0")
+    fraction = F.rpad(F.substring(text, 21, 7), 7, "0")
     date_part, time_part = F.substring(text, 1, 10), F.substring(text, 12, 8)
     return F.concat(date_part, F.lit("T"), time_part, F.lit("."), fraction)
 
@@ -122,13 +122,19 @@ def from_micros(micros: int | None) -> datetime | None:
 
 def text_since(text: Column, start: datetime) -> Column:
     """Whether datetime text sorts at or after a time. Parquet and JDBC scans can skip the rest."""
-    return text >= _micros_text(start) + "0"
+    return text >= micros_text(start) + "0"
 
 
 def text_between(text: Column, start: datetime, end: datetime) -> Column:
     """Whether datetime text is well-formed and in a closed window, compared at microseconds."""
-    return text_since(text, start) & (text <= _micros_text(end) + "9") & is_well_formed(text)
+    return text_since(text, start) & (text <= micros_text(end) + "9") & is_well_formed(text)
 
 
-def _micros_text(moment: datetime) -> str:
+def text_before(text: Column, end: datetime) -> Column:
+    """Whether datetime text is well-formed and strictly before a time."""
+    return (text < micros_text(end)) & is_well_formed(text)
+
+
+def micros_text(moment: datetime) -> str:
+    """A time in UTC in the record shape, without its seventh digit."""
     return moment.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")

@@ -26,7 +26,7 @@ from tidegate.operators.joins import lookup
 from tidegate.operators.records import as_records, with_fingerprint
 from tidegate.operators.staging import HASH
 from tidegate.operators.windows import committed_watermarks
-from tidegate.session import spread
+from tidegate.session import spread, write_scratch
 
 # The key of each stored table.
 KEYS = {
@@ -185,26 +185,9 @@ def missing_from_store(
 
     This finds rows that reached the source later than the overlap, which no batch can notice.
     """
-    timed = rows.withColumns(
-        {
-            "source_name": F.col(contract.source_column),
-            "sync_time": times.parse_utc(F.col(contract.sync_column)),
-        }
-    )
-    behind = lookup(timed, committed_watermarks(runs), ["source_name"]).where(
-        F.col("sync_time") <= F.col("committed_watermark")
-    )
-    due = (
-        with_fingerprint(as_records(spread(behind), contract, "source_name", "sync_time"), contract)
-        .select("source_name", "sync_time", F.col("fingerprint").alias(HASH))
-        .dropna(subset=HASH)
-    )
-    loaded = lookup(raw, ledger.succeeded(runs).select("batch_id"), ["batch_id"], "left_semi")
-    landed = union_all([staged.select(HASH), loaded.select(HASH)]).distinct()
-    missing = F.col("landed").isNull()
+    missing = F.col("is_missing")
     return (
-        due.distinct()
-        .join(landed.withColumn("landed", F.lit(True)), HASH, "left")
+        _due_contents(rows, runs, raw, staged, contract)
         .groupBy("source_name", times.utc_date(F.col("sync_time")).alias("sync_day"))
         .agg(
             F.count("*").alias("due_count"),
@@ -214,14 +197,54 @@ def missing_from_store(
     )
 
 
+def missed_windows(
+    rows: DataFrame, runs: DataFrame, raw: DataFrame, staged: DataFrame, contract: Contract
+) -> DataFrame:
+    """Per source that is ``missing_from_store`` something, the shortest window with all of it."""
+    return (
+        _due_contents(rows, runs, raw, staged, contract)
+        .where("is_missing")
+        .groupBy("source_name")
+        .agg(F.min("sync_time").alias("window_start"), F.max("sync_time").alias("window_end"))
+    )
+
+
 def error_text_leaks(runs: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
     """Per run and sensitive column, how many of its values the run's error text quotes."""
     quoted = F.array_distinct(F.regexp_extract_all("error_summary", F.lit("'([^']*+)'"), 1))
     pieces = runs.select("batch_id", F.explode(quoted).alias("value")).where(F.col("value") != "")
     values = stack_values(rows, [], contract.sensitive_names(), "column_name", "string")
-    holders = lookup(values, pieces.select("value").distinct(), ["value"], "left_semi").distinct()
+    holders = values.distinct().join(pieces.select("value").distinct(), "value", "left_semi")
     return (
         lookup(pieces, holders, ["value"])
         .groupBy("batch_id", "column_name")
         .agg(F.count("*").alias("leaked_value_count"))
     )
+
+
+def _due_contents(
+    rows: DataFrame, runs: DataFrame, raw: DataFrame, staged: DataFrame, contract: Contract
+) -> DataFrame:
+    """Each source's distinct contents up to its watermark, and whether each ``is_missing``."""
+    timed = rows.withColumns(
+        {
+            "source_name": F.col(contract.source_column),
+            "sync_time": times.parse_utc(F.col(contract.sync_column)),
+        }
+    )
+    # Written out, the watermarks have a known size, and the wide rows need no shuffle to meet them.
+    behind = timed.join(write_scratch(committed_watermarks(runs)), "source_name").where(
+        F.col("sync_time") <= F.col("committed_watermark")
+    )
+    due = (
+        with_fingerprint(as_records(spread(behind), contract, "source_name", "sync_time"), contract)
+        .where(F.col("failed_columns") == "")
+        .select("source_name", "sync_time", F.col("fingerprint").alias(HASH))
+    )
+    loaded = raw.join(ledger.succeeded(runs), "batch_id", "left_semi")
+    landed = union_all([staged.select(HASH), loaded.select(HASH)]).distinct()
+    return (
+        due.distinct()
+        .join(landed.withColumn("landed", F.lit(True)), HASH, "left")
+        .withColumn("is_missing", F.isnull("landed"))
+    )

@@ -15,8 +15,8 @@ from tidegate.operators.frames import constant, for_each_name, union_all
 from tidegate.operators.joins import lookup
 from tidegate.operators.ledger import RUN_ORDER
 from tidegate.operators.records import RECORD, valid_rows
-from tidegate.operators.staging import HASH, STAGED_RECORD, observations
-from tidegate.session import materialize
+from tidegate.operators.staging import HASH, STAGED_RECORD, observations, sequence
+from tidegate.session import materialize, write_scratch
 
 IDENTIFIER = "identifier"
 
@@ -26,29 +26,35 @@ def collision_counts(
 ) -> DataFrame:
     """Per run, how many of its identifiers stand for several contents once it is merged.
 
-    Staging as of a run is ``staged`` plus the raw rows of the runs up to it. An identifier collides
-    from the run that brought its second content, so a whole history is scored at once. Runs without
-    collisions have no row.
+    Staging as of a run is ``staged`` plus the raw rows of the runs up to it, so a whole history is
+    scored at once. Runs without collisions have no row.
     """
-    rows = raw.select("batch_id", HASH, _identifier(identifier, RECORD)).dropna(subset=IDENTIFIER)
-    landed = lookup(rows, runs.select(*RUN_ORDER), ["batch_id"])
-    known = lookup(
-        staged.select(HASH, _identifier(identifier, STAGED_RECORD)),
-        rows.select(IDENTIFIER).distinct(),
-        [IDENTIFIER],
-        "left_semi",
+    colliding = colliding_identifiers(observations(raw, runs), staged, identifier)
+    return colliding.groupBy("batch_id").agg(F.count("*").alias("collision_count"))
+
+
+def colliding_identifiers(observed: DataFrame, staged: DataFrame, identifier: str) -> DataFrame:
+    """The ``batch_id`` of each run of the ``observations``, once per identifier that collides.
+
+    An identifier collides once its least and greatest hash differ. That takes one row for each run
+    that saw it, however many records it stands for.
+    """
+    bounds = [F.min(HASH).alias("least"), F.max(HASH).alias("greatest")]
+    rows = observed.select(*RUN_ORDER, HASH, _identifier(identifier, RECORD))
+    landed = rows.dropna(subset=IDENTIFIER).groupBy(IDENTIFIER, *RUN_ORDER).agg(*bounds)
+    # Spark moves this join ahead of the aggregation when the batches are small enough to broadcast.
+    known = (
+        staged.groupBy(_identifier(identifier, STAGED_RECORD))
+        .agg(*bounds)
+        .join(rows.select(IDENTIFIER).distinct(), IDENTIFIER, "left_semi")
     )
     # Staged rows belong to no run; the nulls in their place sort before every run.
-    place = F.struct(*RUN_ORDER)
-    contents = union_all([landed, known]).groupBy(IDENTIFIER, HASH).agg(F.min(place).alias("since"))
-    # Spark applies a rank limit before the shuffle too: a hot identifier sends two rows per task.
-    nth = F.row_number().over(Window.partitionBy(IDENTIFIER).orderBy("since"))
-    colliding = contents.withColumn("nth", nth).where(F.col("nth") == 2).select(IDENTIFIER, "since")
+    so_far = Window.partitionBy(IDENTIFIER).orderBy(*RUN_ORDER)
     return (
-        lookup(landed.drop(HASH).distinct(), colliding, [IDENTIFIER])
-        .where(place >= F.col("since"))
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("collision_count"))
+        union_all([landed, known])
+        .withColumn("collides", F.min("least").over(so_far) != F.max("greatest").over(so_far))
+        .where(F.col("collides") & F.isnotnull("batch_id"))
+        .select("batch_id")
     )
 
 
@@ -58,7 +64,7 @@ def classify(raw: DataFrame, runs: DataFrame, staged: DataFrame, identifier: str
     ``is_collision`` tells, apart from that, whether its identifier has other content anywhere.
     """
     rows = observations(raw, runs).select(
-        "ingestion_id", "batch_id", HASH, "sequence", _identifier(identifier, RECORD)
+        "ingestion_id", "batch_id", HASH, sequence(), _identifier(identifier, RECORD)
     )
     known = staged.select(HASH, _identifier(identifier, STAGED_RECORD))
     everything = union_all([rows, known])
@@ -77,7 +83,7 @@ def classify(raw: DataFrame, runs: DataFrame, staged: DataFrame, identifier: str
         .where("collides")
     )
     labelled = (
-        lookup(rows, colliding, [IDENTIFIER], "left")
+        lookup(rows.drop(HASH, "sequence"), colliding, [IDENTIFIER], "left", ["ingestion_id"])
         .join(first_rows(everything, [HASH], "first_ever"), "ingestion_id", "left")
         .join(first_rows(rows, [HASH, "batch_id"], "first_in_batch"), "ingestion_id", "left")
     )
@@ -102,15 +108,14 @@ def field_differences(rows: DataFrame, contract: Contract) -> DataFrame:
     identifier = F.col(contract.identifier_column).alias(IDENTIFIER)
     repeated = rows.groupBy(identifier).count().where(F.col("count") > 1).select(IDENTIFIER)
     as_text = F.expr(f"array({', '.join(f'string(`{name}`)' for name in names)})")
-    candidates = lookup(
-        valid_rows(rows, contract).withColumn(IDENTIFIER, identifier), repeated, [IDENTIFIER]
-    )
-    records = materialize(candidates.select(IDENTIFIER, as_text.alias("own")))
-    chosen = records.groupBy(IDENTIFIER).agg(F.min("own").alias("chosen"))
+    valid = valid_rows(rows, contract).select(identifier, as_text.alias("own"))
+    # Joined with plain tables, a hot identifier's partition can be split by Spark.
+    records = materialize(valid.join(write_scratch(repeated), IDENTIFIER))
+    chosen = write_scratch(records.groupBy(IDENTIFIER).agg(F.min("own").alias("chosen")))
 
     own, other = F.col("pair.own"), F.col("pair.chosen")
     differing = materialize(
-        lookup(records, chosen, [IDENTIFIER])
+        records.join(chosen, IDENTIFIER)
         .where(F.col("own") != F.col("chosen"))
         .select(IDENTIFIER, F.posexplode(F.arrays_zip("own", "chosen")).alias("place", "pair"))
         .where(~own.eqNullSafe(other))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,23 +11,32 @@ from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
 from tidegate.functions import times
-from tidegate.operators.ordering import number_rows
+from tidegate.operators.frames import constant
 from tidegate.operators.records import RECORD
+from tidegate.operators.staging import sync_day
+from tidegate.session import materialize
 
 REJECT_RULE = "source_record_contract_validation"
 REJECT_REASON = "Source record failed canonical validation"
 
+# ``monotonically_increasing_id`` counts the rows of a partition in so many low bits.
+_PLACE_BITS = 33
+
+
+@dataclass(frozen=True)
+class Numbered:
+    """An extract with each row's ``source_row_number``, and how many rows go where."""
+
+    rows: DataFrame
+    loaded_by_day: dict[str, int]
+    rejected_count: int
+
 
 def stamp(batch_id: str, observed_at: datetime) -> dict[str, Column]:
     """The columns that tie screened rows to their batch."""
     return {"batch_id": F.lit(batch_id), "observed_at": times.timestamp_literal(observed_at)}
 
 
-def with_row_id(screened: DataFrame) -> DataFrame:
-    """Add a ``row_id`` that tells identical rows apart. Store the result before relying on it."""
-    return screened.withColumn("row_id", F.monotonically_increasing_id())
-
-
 def table_order(contract: Contract) -> list[Column]:
     """The contract's lineage columns, then valid rows by hash, then the others by defect.
 
@@ -35,35 +46,59 @@ def table_order(contract: Contract) -> list[Column]:
     return [*keys, F.col("defect"), F.col("source_row_hash")]
 
 
-def row_numbers(extract: DataFrame, order: list[Column]) -> DataFrame:
-    """The ``source_row_number`` of each ``row_id``. Only the keys are sorted, not the records."""
-    keys = {f"key_{place}": key for place, key in enumerate(order)}
-    narrow = extract.withColumns(keys).select("batch_id", "row_id", *keys)
-    numbered = number_rows(narrow, ["batch_id"], [*keys, "row_id"], "source_row_number", ["row_id"])
-    # Two numbers per row fit a hash table easily, which spares the joins a sort of the records.
-    return numbered.drop("batch_id").hint("shuffle_hash")
+def in_order(screened: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows of each batch in order, with a ``row_id`` that counts up in each slice of them.
 
-
-def raw_rows(extract: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The valid rows of an extract as raw observations, repeats included."""
-    valid = extract.where(F.col("defect").isNull()).join(numbers, "row_id")
-    return valid.withColumn("ingestion_id", _lineage_id())
-
-
-def rejected_rows(extract: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The invalid rows of an extract as rejects, with a reason that reveals no value."""
-    invalid = extract.where(F.col("defect").isNotNull()).join(numbers, "row_id")
-    return invalid.withColumns(
+    The source may change between reads, so it is read once, into a checkpoint. Even rows that tie
+    are spread over the slices. Store the result before relying on it.
+    """
+    rows = materialize(screened.withColumn("row_id", F.monotonically_increasing_id()))
+    keys = ["batch_id", *order, "row_id"]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def number(extract: DataFrame) -> Numbered:
+    """Number stored rows of ``in_order`` where they lie, from a count per batch, slice and day."""
+    batch_id, slice_number = F.col("batch_id"), F.shiftright("row_id", _PLACE_BITS).cast("int")
+    day = F.when(_is_loaded(), sync_day().cast("string"))
+    parts = extract.groupBy(batch_id, slice_number, day).agg(F.count("*"), F.min("row_id"))
+    shifts: list[dict[str, int]] = []
+    numbered, by_day = Counter(), Counter()
+    for batch, place, own_day, count, first_id in sorted(parts.collect(), key=lambda row: row[-1]):
+        shifts += [{} for _ in range(len(shifts), place + 1)]
+        shifts[place].setdefault(batch, numbered[batch] + 1 - first_id)
+        numbered[batch] += count
+        by_day[own_day] += count
+    shift = constant(shifts, "array<map<string, bigint>>")[slice_number][batch_id]
+    rejected_count = by_day.pop(None, 0)
+    rows = extract.withColumn("source_row_number", F.col("row_id") + shift)
+    return Numbered(rows, dict(by_day), rejected_count)
+
+
+def raw_rows(numbered: DataFrame) -> DataFrame:
+    """The rows that are loaded, repeats included, as raw observations in their order."""
+    loaded = numbered.where(_is_loaded()).sortWithinPartitions("row_id")
+    return loaded.withColumn("ingestion_id", _lineage_id())
+
+
+def rejected_rows(numbered: DataFrame) -> DataFrame:
+    """The other rows as rejects, with a reason that reveals no value."""
+    return numbered.where(~_is_loaded()).withColumns(
         {
             "rejection_id": _lineage_id(),
             "rejected_at": F.col("observed_at"),
-            "rule_code": F.lit(REJECT_RULE),
-            "reason": F.lit(REJECT_REASON),
+            "rule_code": F.coalesce("broken_rule.code", F.lit(REJECT_RULE)),
+            "reason": F.coalesce("broken_rule.reason", F.lit(REJECT_REASON)),
             RECORD: F.col("rejected_text"),
         }
     )
 
 
+def _is_loaded() -> Column:
+    return F.isnull("defect") & F.isnull("broken_rule.code")
+
+
 def _lineage_id() -> Column:
     """Derived from the row's key, so a retried batch gives its rows the same ids."""
     return F.concat_ws("/", "batch_id", "source_row_number")

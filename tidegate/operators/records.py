@@ -6,6 +6,8 @@ one read from JSON holds every value as the text it came in, so that no digit is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,23 @@ from tidegate.functions.text import nfc
 from tidegate.session import cached_expression, spread
 
 RECORD = "source_record"
+BROKEN_RULE_TYPE = "struct<code: string, reason: string>"
+
+
+@dataclass(frozen=True, eq=False)
+class RejectRule:
+    """Quarantines the valid rows for which ``condition`` is true, under its own code and reason.
+
+    The reason is stored with each row and should reveal no value.
+    """
+
+    condition: Column
+    code: str
+    reason: str
+
+    def __post_init__(self) -> None:
+        if not self.code.strip() or not self.reason.strip():
+            raise ValueError("a reject rule needs a code and a reason")
 
 
 def render_timestamps(rows: DataFrame) -> DataFrame:
@@ -72,18 +91,31 @@ def with_fingerprint(frame: DataFrame, contract: Contract, record: str = RECORD)
     return frame.drop("_decimals", "_json")
 
 
-def screen_rows(rows: DataFrame, contract: Contract, *keep: Column | str) -> DataFrame:
+def screen_rows(
+    rows: DataFrame,
+    contract: Contract,
+    *keep: Column | str,
+    reject_rules: Sequence[RejectRule] = (),
+) -> DataFrame:
     """Decide on every row whether it is loaded or quarantined.
 
-    Valid rows get a ``source_row_hash``. The others get a ``defect`` and their full record as
+    Valid rows get a ``source_row_hash``, and the first of the ``reject_rules`` that they break as
+    ``broken_rule``. The others get a ``defect``. Rows with either have their full record as
     ``rejected_text``. ``synced_at`` is the sync time, where there is one.
     """
-    records = with_fingerprint(as_records(rows, contract, *keep), contract)
+    breaks = (
+        F.when(rule.condition, F.struct(F.lit(rule.code), F.lit(rule.reason)))
+        for rule in reject_rules
+    )
+    broken = F.coalesce(*breaks, F.lit(None)).cast(BROKEN_RULE_TYPE).alias("broken_rule")
+    records = with_fingerprint(as_records(rows, contract, *keep, broken), contract)
     invalid = F.col("failed_columns") != ""
-    screened = with_record_json(records, contract, "rejected_text", only=invalid).withColumns(
+    refused = invalid | F.isnotnull("broken_rule")
+    screened = with_record_json(records, contract, "rejected_text", only=refused).withColumns(
         {
             "synced_at": times.parse_utc(F.col(RECORD)[contract.sync_column]),
             "defect": F.when(invalid, F.col("failed_columns")),
+            "broken_rule": F.when(~invalid, F.col("broken_rule")),
         }
     )
     return screened.withColumnRenamed("fingerprint", "source_row_hash").drop(
@@ -104,7 +136,7 @@ def distinct_contents(rows: DataFrame, contract: Contract) -> DataFrame:
     """Each distinct content among the valid rows: its hash, canonical JSON and row count."""
     records = with_fingerprint(as_records(spread(rows), contract), contract)
     return (
-        records.where(F.col("fingerprint").isNotNull())
+        records.where(F.col("failed_columns") == "")
         .groupBy(F.col("fingerprint").alias("source_row_hash"), "canonical_json")
         .agg(F.count("*").alias("row_count"))
     )

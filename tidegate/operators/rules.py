@@ -15,9 +15,8 @@ from tidegate.contract import Contract
 from tidegate.functions import times
 from tidegate.functions.json_text import KEEP_NULLS
 from tidegate.functions.text import is_blank
-from tidegate.operators.duplicates import collision_counts
+from tidegate.operators.duplicates import colliding_identifiers, collision_counts
 from tidegate.operators.frames import named, union_all
-from tidegate.operators.joins import lookup
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START
 from tidegate.operators.schemas import drifted_positions
 from tidegate.session import cached_expression
@@ -40,10 +39,8 @@ VALUE_TYPE = "decimal(38,10)"
 def with_row_counts(runs: DataFrame, raw: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
     """Add what is stored for each run: ``raw_count``, ``outside_count`` and ``reject_count``."""
     bounds = runs.select("batch_id", WINDOW_START, WINDOW_END)
-    synced = F.col("synced_at")
-    outside = (synced < F.col(WINDOW_START)) | (synced > F.col(WINDOW_END))
-    stored = lookup(raw.select("batch_id", "synced_at"), bounds, ["batch_id"]).select(
-        "batch_id", F.lit(True).alias("is_raw"), outside.alias("is_outside")
+    stored = raw.join(bounds, "batch_id").select(
+        "batch_id", F.lit(True).alias("is_raw"), _is_outside().alias("is_outside")
     )
     if rejects is not None:
         stored = union_all([stored, rejects.select("batch_id", F.lit(False).alias("is_raw"))])
@@ -68,6 +65,38 @@ def with_collision_counts(
     return with_counts(runs, collision_counts(merged_runs, raw, staged, identifier))
 
 
+def with_all_counts(
+    runs: DataFrame,
+    extract: DataFrame,
+    observed: DataFrame,
+    rejects: DataFrame,
+    staged: DataFrame,
+    identifier: str,
+) -> DataFrame:
+    """Add all of the above for new runs, in one aggregation. ``observed`` are their raw rows.
+
+    Also adds ``extracted_count`` and the ``oldest`` and ``newest`` sync time of the extract.
+    """
+    counted = {
+        "run": runs.select("batch_id"),
+        "extracted_count": extract.select("batch_id", "synced_at"),
+        "raw_count": observed.select("batch_id", "synced_at"),
+        "content_count": observed.select("batch_id", "source_row_hash").distinct(),
+        "reject_count": rejects.select("batch_id"),
+        "collision_count": colliding_identifiers(observed, staged, identifier),
+    }
+    rows = union_all(frame.withColumn("kind", F.lit(name)) for name, frame in counted.items())
+    counts = {name: F.count_if(F.col("kind") == name) for name in counted if name != "run"}
+    measures = counts | {
+        "repeat_count": counts["raw_count"] - counts["content_count"],
+        "outside_count": F.count_if((F.col("kind") == "raw_count") & _is_outside()),
+        "oldest": F.min("synced_at"),
+        "newest": F.max("synced_at"),
+    }
+    described = runs.drop(*measures)
+    return rows.join(described, "batch_id").groupBy(*described.columns).agg(*named(measures))
+
+
 def with_counts(runs: DataFrame, counts: DataFrame) -> DataFrame:
     """Join counts by ``batch_id``. A run that has none gets zeros, so that it is judged too."""
     names = [name for name in counts.columns if name != "batch_id"]
@@ -196,6 +225,10 @@ def is_well_formed_result() -> Column:
     return sound.eqNullSafe(True)
 
 
+def _is_outside() -> Column:
+    return (F.col("synced_at") < F.col(WINDOW_START)) | (F.col("synced_at") > F.col(WINDOW_END))
+
+
 def _reconciliation() -> Column:
     details = {
         "extracted_count": F.col("extracted_count"),

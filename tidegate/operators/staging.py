@@ -2,75 +2,139 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
+from tidegate.functions import times
 from tidegate.operators.frames import union_all
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import with_group_totals
 from tidegate.operators.ledger import RUN_ORDER, STARTED_AT
 from tidegate.operators.records import RECORD, with_fingerprint
 
 HASH = "source_row_hash"
 STAGED_RECORD = "standardized_record"
+SYNC_DAY = "sync_day"
 FIRST_SEEN = ["first_seen_batch_id", "first_seen_at"]
-LAST_SEEN = ["last_seen_batch_id", "last_seen_at", "synced_at", STAGED_RECORD]
+LAST_SEEN = ["last_seen_batch_id", "last_seen_at"]
+STAGED_COLUMNS = [HASH, *FIRST_SEEN, *LAST_SEEN, "synced_at", STAGED_RECORD]
+
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def observations(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    """The raw rows of the given runs, with the ``sequence`` in which they are applied."""
-    sequence = F.struct(*RUN_ORDER, "source_row_number", "ingestion_id")
-    return lookup(raw, runs.select(*RUN_ORDER), ["batch_id"]).withColumn("sequence", sequence)
+    """The raw rows of the given runs, each with the start of its run."""
+    return raw.join(runs.select(*RUN_ORDER), "batch_id")
+
+
+def sequence(*more: str) -> Column:
+    """The order in which ``observations`` are applied."""
+    return F.struct(*RUN_ORDER, "source_row_number", "ingestion_id", *more).alias("sequence")
+
+
+def sync_day() -> Column:
+    """The day that a row is filed under; the first of 1970 for one without a sync time."""
+    synced_at = F.coalesce("synced_at", times.timestamp_literal(times.EPOCH))
+    return times.utc_date(synced_at).alias(SYNC_DAY)
 
 
 def merge(raw: DataFrame, runs: DataFrame, staged: DataFrame | None = None) -> DataFrame:
-    """Apply the raw rows of the given runs to staging, or to nothing in order to rebuild it.
+    """Apply the raw rows of the given runs to staging, or to nothing in order to rebuild it."""
+    decided = changes(observations(raw, runs), staged)
+    written = with_records(decided, raw)
+    return written if staged is None else written.unionByName(retained(staged, decided))
+
+
+def changes(observed: DataFrame, staged: DataFrame | None, by_time: bool = False) -> DataFrame:
+    """What ``observations`` make of each of their hashes, decided without moving a record.
 
-    A hash keeps the lineage of its first sighting and takes the rest from its last. Any number of
-    batches is merged in one aggregation, which also collapses copies before they are shuffled.
+    A hash keeps the lineage of its first sighting and takes the rest from its last, the raw row
+    ``ingestion_id``. Its ``action`` is inserted or updated. Staged sightings count as the earliest,
+    unless ``by_time``: a backdated run then leaves a later one, and its ``ingestion_id`` is null.
     """
-    seen = observations(raw, runs).select(
+    seen = observed.groupBy(HASH).agg(
+        F.min(F.struct(*RUN_ORDER)).alias("first"), F.max(sequence("synced_at")).alias("last")
+    )
+    new = seen.select(
         HASH,
-        F.col("batch_id").alias("first_seen_batch_id"),
-        F.col(STARTED_AT).alias("first_seen_at"),
-        F.col("batch_id").alias("last_seen_batch_id"),
-        F.col(STARTED_AT).alias("last_seen_at"),
-        "synced_at",
-        F.col(RECORD).alias(STAGED_RECORD),
-        "sequence",
+        F.col("first.batch_id").alias("first_seen_batch_id"),
+        F.col("first")[STARTED_AT].alias("first_seen_at"),
+        F.col("last.batch_id").alias("last_seen_batch_id"),
+        F.col("last")[STARTED_AT].alias("last_seen_at"),
+        "last.synced_at",
+        "last.ingestion_id",
+        F.lit(INSERTED).alias("action"),
     )
-    if staged is not None:
-        seen = union_all([seen, staged.select(HASH, *FIRST_SEEN, *LAST_SEEN)])
-    # A staged row has no sequence; inside a struct, that null sorts before every raw row.
-    rank = F.struct("sequence")
-    merged = seen.groupBy(HASH).agg(
-        F.min_by(F.struct(*FIRST_SEEN), rank).alias("first"),
-        F.max_by(F.struct(*LAST_SEEN), rank).alias("last"),
+    if staged is None:
+        return new
+    old = F.col("old")
+    is_earlier = F.lit(by_time) & (F.col("first_seen_at") < old["first_seen_at"])
+    is_outdated = F.lit(by_time) & (F.col("last_seen_at") < old["last_seen_at"])
+    keeps_first = old.isNotNull() & ~is_earlier
+    known = staged.select(HASH, F.struct(*FIRST_SEEN, "last_seen_at").alias("old"))
+    return (
+        new.join(known, HASH, "left")
+        .withColumns(
+            {name: F.when(keeps_first, old[name]).otherwise(F.col(name)) for name in FIRST_SEEN}
+            | {
+                "ingestion_id": F.when(is_outdated, None).otherwise(F.col("ingestion_id")),
+                "action": F.when(old.isNull(), INSERTED).otherwise(UPDATED),
+            }
+        )
+        .drop("old")
     )
-    return merged.select(HASH, "first.*", "last.*")
 
 
-def merge_actions(raw: DataFrame, runs: DataFrame, staged: DataFrame) -> DataFrame:
-    """What ``merge`` does to each hash: it is inserted, updated or unchanged."""
-    landed = lookup(raw, runs.select("batch_id"), ["batch_id"], "left_semi")
-    origins = union_all(
+def with_records(decided: DataFrame, raw: DataFrame, day_parts: Column | None = None) -> DataFrame:
+    """The staged rows that ``changes`` write, each with the record of its raw row.
+
+    Both meet in the one shuffle that the records need anyway to be written by day: ``day_parts``
+    says over how many tasks each ``sync_day`` goes. A join would scatter the days again.
+    """
+    lineage = F.struct(HASH, *FIRST_SEEN, *LAST_SEEN).alias("lineage")
+    both = union_all(
         [
-            staged.select(HASH, F.lit(True).alias("known")),
-            landed.select(HASH, F.lit(False).alias("known")),
+            decided.dropna(subset="ingestion_id").select("ingestion_id", "synced_at", lineage),
+            raw.select("ingestion_id", "synced_at", RECORD, F.lit(True).alias("is_raw")),
         ]
     )
-    action = (
-        F.when(F.bool_and("known"), "unchanged")
-        .when(F.bool_or("known"), "updated")
-        .otherwise("inserted")
+    part = F.xxhash64("ingestion_id")
+    place = F.struct(sync_day(), part if day_parts is None else F.pmod(part, day_parts))
+    same_row = Window.partitionBy("place", "ingestion_id").orderBy("is_raw")
+    return (
+        both.withColumn("place", place)
+        .repartition("place")
+        .withColumn("lineage", F.lag("lineage").over(same_row))
+        .dropna(subset="lineage")
+        .select("lineage.*", "synced_at", F.col(RECORD).alias(STAGED_RECORD))
+    )
+
+
+def retained(staged: DataFrame, decided: DataFrame) -> DataFrame:
+    """The staged rows that keep their record under ``changes``; these may move a first sighting."""
+    change = F.col("change")
+    updates = decided.where(F.col("action") == UPDATED).select(
+        HASH, F.struct(*FIRST_SEEN, "ingestion_id").alias("change")
+    )
+    return (
+        staged.join(updates, HASH, "left")
+        .where(change["ingestion_id"].isNull())
+        .withColumns({name: F.coalesce(change[name], F.col(name)) for name in FIRST_SEEN})
+        .select(*STAGED_COLUMNS)
     )
-    return origins.groupBy(HASH).agg(action.alias("action"))
+
+
+def misfiled(staged: DataFrame, contract: Contract) -> DataFrame:
+    """The staged rows whose hash a record of another sync day may have: edited or undated ones."""
+    own_day = times.day_of(F.col(STAGED_RECORD)[contract.sync_column])
+    is_sound = (F.col("fingerprint") == F.col(HASH)) & (own_day == F.col(SYNC_DAY))
+    return with_fingerprint(staged, contract, STAGED_RECORD).where(~is_sound.eqNullSafe(True))
 
 
 def observation_counts(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """How many raw rows of the given runs hold each hash, and in how many batches."""
     return (
-        lookup(raw, runs.select("batch_id"), ["batch_id"], "left_semi")
+        raw.join(runs, "batch_id", "left_semi")
         .groupBy(HASH)
         .agg(
             F.count("*").alias("observation_count"),
@@ -94,6 +158,21 @@ def changes_by_batch(staged: DataFrame) -> DataFrame:
     )
 
 
+def novelty_by_batch(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per batch, its distinct contents that an earlier state of staging lacks, and that it has."""
+    known = staged.select(HASH, F.lit(True).alias("known"))
+    return (
+        raw.select("batch_id", HASH)
+        .distinct()
+        .join(known, HASH, "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count_if(F.isnull("known")).alias("inserted_count"),
+            F.count("known").alias("updated_count"),
+        )
+    )
+
+
 def rehash(staged: DataFrame, contract: Contract) -> DataFrame:
     """Map each stored hash to its record's hash under another contract, null if it is invalid."""
     return with_fingerprint(staged, contract, STAGED_RECORD).select(
@@ -105,11 +184,8 @@ def rehash(staged: DataFrame, contract: Contract) -> DataFrame:
 
 def with_same_content_count(mapping: DataFrame) -> DataFrame:
     """Add to a ``rehash`` mapping how many staged rows share each new hash."""
-    hashed = F.col("new_hash").isNotNull()
-    shared = mapping.where(hashed).groupBy("new_hash").count().where(F.col("count") > 1)
-    return lookup(mapping, shared, ["new_hash"], "left").select(
-        *mapping.columns, F.when(hashed, F.coalesce("count", F.lit(1))).alias("same_content_count")
-    )
+    one = F.when(F.isnotnull("new_hash"), 1)
+    return with_group_totals(mapping, ["new_hash"], [HASH], same_content_count=(F.sum, one))
 
 
 def stratified_sample(staged: DataFrame, strata: list[str], size: int) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
 from tidegate.functions import times
-from tidegate.operators.joins import lookup
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START, has_succeeded, succeeded
 from tidegate.settings import IngestSettings
 
@@ -73,32 +73,62 @@ def plan_windows(synced: DataFrame, runs: DataFrame, settings: IngestSettings) -
 def scan_window(
     rows: DataFrame, contract: Contract, start: datetime, end: datetime, malformed: bool = False
 ) -> DataFrame:
-    """The rows synced in a window; with ``malformed`` also those whose sync text is unusable."""
-    text = F.col(contract.sync_column)
-    return rows.where(_or_malformed(times.text_between(text, start, end), text, malformed))
+    """The rows synced in a window; with ``malformed`` also those whose sync text is unusable.
+
+    The two are read apart, so that the window's bounds always reach the scan.
+    """
+    inside = rows.where(times.text_between(F.col(contract.sync_column), start, end))
+    return inside.union(scan_malformed(rows, contract)) if malformed else inside
+
+
+def scan_malformed(rows: DataFrame, contract: Contract) -> DataFrame:
+    """The rows whose sync text is unusable. Of files without any, only that column is read."""
+    is_malformed = times.is_malformed(F.col(contract.sync_column))
+    try:
+        file = rows.metadataColumn("_metadata")["file_path"]
+        holders = rows.where(is_malformed).select(file).distinct()
+    except AnalysisException:
+        # The rows do not come straight from files.
+        return rows.where(is_malformed)
+    return rows.where(file.isin([path for (path,) in holders.collect()]) & is_malformed)
 
 
 def scan_source_windows(
     rows: DataFrame, runs: DataFrame, contract: Contract, malformed: bool = False
 ) -> DataFrame:
-    """The rows in the window of their own source's run, stamped with that run."""
+    """The rows in the window of their own source's run, stamped with that run.
+
+    Only the stretch from the earliest start to the latest end is scanned.
+    """
+    span = runs.agg(F.unix_micros(F.min(WINDOW_START)), F.unix_micros(F.max(WINDOW_END))).first()
+    start, end = (times.from_micros(micros or 0) for micros in span)
     text = F.col(contract.sync_column)
     bounds = runs.select(*_run_columns(), F.col("source_name").alias(contract.source_column))
-    matched = lookup(rows, bounds, [contract.source_column])
-    return matched.where(_or_malformed(_in_window(text), text, malformed))
+    return (
+        scan_window(rows, contract, start, end, malformed)
+        .join(bounds, contract.source_column)
+        .where(_in_window(text) | times.is_malformed(text))
+    )
 
 
-def daily_windows(synced: DataFrame, overlap_minutes: int) -> DataFrame:
+def daily_windows(rows: DataFrame, contract: Contract, overlap_minutes: int) -> DataFrame:
     """The windows that one run per day would have had: each ends at its day's newest sync time.
 
     ``sync_days`` lists the dates that a window can have rows of: its own and those of its overlap.
+    ``checksum`` changes when a row of its own date is added, changed or removed.
     """
+    synced_at = times.parse_utc(F.col(contract.sync_column)).alias("synced_at")
+    content = F.xxhash64(*contract.names()).cast("decimal(20,0)").alias("content")
     ends = (
-        synced.where(F.col("synced_at").isNotNull())
-        .groupBy("source_name", times.utc_date(F.col("synced_at")).alias("batch_date"))
-        .agg(F.max("synced_at").alias(WINDOW_END))
+        rows.select(synced_at, content)
+        .dropna(subset="synced_at")
+        .groupBy(times.utc_date(F.col("synced_at")).alias("batch_date"))
+        .agg(
+            F.max("synced_at").alias(WINDOW_END),
+            F.hex(F.xxhash64(F.sum("content"))).alias("checksum"),
+        )
     )
-    previous_end = F.lag(WINDOW_END).over(Window.partitionBy("source_name").orderBy("batch_date"))
+    previous_end = F.lag(WINDOW_END).over(Window.partitionBy(F.lit(0)).orderBy("batch_date"))
     overlap_start = times.plus_minutes(previous_end, -overlap_minutes)
     overlap_days = times.dates_between(times.utc_date(overlap_start), times.utc_date(previous_end))
     return ends.withColumns(
@@ -117,7 +147,7 @@ def scan_daily_windows(rows: DataFrame, runs: DataFrame, contract: Contract) ->
     text = F.col(contract.sync_column)
     bounds = runs.select(*_run_columns(), F.explode("sync_days").alias("_sync_day"))
     dated = rows.withColumn("_sync_day", times.day_of(text))
-    return lookup(dated, bounds, ["_sync_day"]).where(_in_window(text)).drop("_sync_day")
+    return dated.join(bounds, "_sync_day").where(_in_window(text)).drop("_sync_day")
 
 
 def _run_columns() -> list[Column | str]:
@@ -126,7 +156,3 @@ def _run_columns() -> list[Column | str]:
 
 def _in_window(text: Column) -> Column:
     return times.parse_utc(text).between(F.col(WINDOW_START), F.col(WINDOW_END))
-
-
-def _or_malformed(inside: Column, text: Column, malformed: bool) -> Column:
-    return inside | times.is_malformed(text) if malformed else inside

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
 from tidegate.functions import times
+from tidegate.operators.records import RejectRule
 
 ORDER_TABLE = "market_orders"
 SYNC_COLUMN = "synced_at"
@@ -40,6 +41,16 @@ def order_contract(listing: DataFrame) -> Contract:
     )
 
 
+def strict_reject_rules() -> list[RejectRule]:
+    """Rules for consumers that cannot use an incomplete or empty order line. None is a default."""
+    required = ("pkid", "order_sn", "order_status", "create_time", "quantity", "item_sku")
+    is_incomplete = F.greatest(*map(F.isnull, required))
+    return [
+        RejectRule(is_incomplete, "required_value_missing", "A required value is missing"),
+        RejectRule(F.col("quantity") <= 0, "nonpositive_quantity", "Quantity is not positive"),
+    ]
+
+
 def outlier_features() -> dict[str, Column]:
     """The amounts, quantity, commission rate and lifecycle gaps by which a record can stand out."""
 

@@ -9,11 +9,13 @@ from tidegate.contract import Contract
 from tidegate.functions import times
 from tidegate.logs import RunLog
 from tidegate.operators import ledger, lineage, schemas, windows
-from tidegate.operators.ledger import STARTED_AT, WINDOW_END
+from tidegate.operators.ledger import STARTED_AT
 from tidegate.operators.records import screen_rows
+from tidegate.plans.ingest import check_ledger
 from tidegate.plans.loader import Loader, LoadSummary
 from tidegate.session import spread, write_scratch
 from tidegate.settings import OVERLAP_MINUTES, Clock, utc_now
+from tidegate.sources.claims import Claim
 from tidegate.sources.store import Store
 
 # A day is ingested at 02:00 UTC on the following day.
@@ -32,27 +34,33 @@ def backfill(
     """Fill a store with one overlapping batch per sync day, as day-by-day ingestion would have.
 
     All days are loaded in one pass over the source, yet each is scored as of its own day. A batch
-    is named after its window's end, so a repeated backfill loads only the days that are new or
-    have grown at their end.
+    is named after its day and a checksum of that day's rows, so a repeated backfill loads just the
+    days in which something has changed. In a store that is in use, a content keeps a later last
+    sighting and takes an earlier first one.
+
+    Raises:
+        ActiveRunError: Another run of the source is at work.
     """
-    loader = Loader(store, contract, RunLog(source_name=source_name), clock)
     schemas.require_layout(rows.schema, contract)
-    synced = windows.sync_times(rows, F.lit(source_name), contract.sync_column)
-    days = windows.daily_windows(synced, overlap_minutes)
-    window_end = times.render_datetime(times.utc_wall_clock(F.col(WINDOW_END)))
-    planned = days.withColumns(
+    started_at = times.plus_minutes(times.utc_midnight(F.col("batch_date")), RUN_DELAY_MINUTES)
+    name = F.concat_ws(":", F.lit(f"backfill:{source_name}"), "batch_date", "checksum")
+    planned = windows.daily_windows(rows, contract, overlap_minutes).withColumns(
         {
-            "batch_id": F.concat_ws(":", F.lit("backfill"), "source_name", window_end),
-            STARTED_AT: times.plus_minutes(
-                times.utc_midnight(F.col("batch_date")), RUN_DELAY_MINUTES
-            ),
+            "batch_id": name,
+            "source_name": F.lit(source_name),
+            STARTED_AT: started_at,
             "schema_definition": schemas.contract_definition(contract),
             "error_summary": F.lit(None).cast("string"),
         }
     )
-    missing = write_scratch(planned.join(ledger.succeeded(store.runs()), "batch_id", "left_anti"))
-
-    with loader.open(missing) as running:
-        extracted = windows.scan_daily_windows(spread(rows), missing, contract)
-        screened = screen_rows(extracted, contract, "batch_id", "observed_at")
-        return loader.load(running, screened, lineage.table_order(contract))
+    with Claim(store.folder, source_name).held() as claim:
+        check_ledger(store, source_name, None, clock())
+        loader = Loader(store, claim, contract, RunLog(source_name=source_name), clock)
+        done = ledger.succeeded(store.runs())
+        missing = write_scratch(planned.join(done, "batch_id", "left_anti"))
+        if missing.isEmpty():
+            return LoadSummary.of(done.limit(0))
+        with loader.open(missing) as running:
+            extracted = windows.scan_daily_windows(spread(rows), missing, contract)
+            screened = screen_rows(extracted, contract, "batch_id", "observed_at")
+            return loader.load(running, screened, lineage.table_order(contract))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.contract import Contract
 from tidegate.errors import InvalidResultError
 from tidegate.functions import times
 from tidegate.operators import ledger, rules, staging
-from tidegate.operators.joins import lookup
+from tidegate.operators.staging import HASH
 from tidegate.session import run_together, write_scratch
 from tidegate.settings import FRESHNESS_THRESHOLD_MINUTES, Clock, utc_now
 from tidegate.sources.store import REJECTS, RESULTS, RUNS, Store
@@ -78,7 +79,7 @@ def gate_batches(store: Store, landed: Landed, clock: Clock = utc_now) -> None:
     )
     passed = judged.where(F.isnull("blocking")).select("batch_id")
     raw, rejects = (
-        lookup(rows, passed, ["batch_id"], "left_semi") for rows in (landed.raw, landed.rejects)
+        rows.join(passed, "batch_id", "left_semi") for rows in (landed.raw, landed.rejects)
     )
     failures = rules.evaluate(judged, [F.col("blocking")])
     with store.begin() as load:
@@ -91,20 +92,36 @@ def gate_batches(store: Store, landed: Landed, clock: Clock = utc_now) -> None:
         load.write(RUNS, ledger.close_runs(judged, F.col("blocking.rule_code")))
 
 
-def rebuild_staging(
+def merge_staging(
     store: Store, runs: DataFrame, raw: DataFrame, base: DataFrame | None = None
-) -> None:
-    """Make a store's staging the raw rows of the succeeded runs, on top of ``base`` if given."""
+) -> DataFrame:
+    """Make a store's staging the raw rows of the succeeded runs, on top of ``base`` if given.
+
+    Returns:
+        The new staging, each row with its ``action``: inserted, updated or unchanged.
+    """
+    observed = staging.observations(raw, ledger.succeeded(runs))
     with store.begin(exclusive=[store.staging_table]) as load:
-        store.replace_staging(load, staging.merge(raw, ledger.succeeded(runs), base))
+        decided = store.replace_staging(load, observed, base)
+    merged = store.staging().join(decided.select(HASH, "action"), HASH, "left")
+    return merged.fillna(staging.UNCHANGED, "action")
+
 
+def take_over(
+    store: Store,
+    runs: DataFrame,
+    raw: DataFrame,
+    staged: DataFrame,
+    contract: Contract | None = None,
+) -> None:
+    """Start a store from another's ledger, staging and unmerged raw rows, which are only read.
 
-def take_over(store: Store, runs: DataFrame, raw: DataFrame, staged: DataFrame) -> None:
-    """Start a store from another's ledger, staging and unmerged raw rows, which are only read."""
-    merged = staging.merge(raw, ledger.succeeded(runs), staged)
+    With the ``contract``, their hashes are verified once, which spares later batches a search.
+    """
+    observed = staging.observations(raw, ledger.succeeded(runs))
     with store.begin(exclusive=[store.staging_table]) as load:
         run_together(
             store.spark,
-            lambda: store.replace_staging(load, merged),
+            lambda: store.replace_staging(load, observed, staged, contract),
             lambda: load.write(RUNS, ledger.fill_contract_version(runs)),
         )

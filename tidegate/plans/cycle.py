@@ -21,11 +21,12 @@ from tidegate.settings import (
     utc_now,
 )
 from tidegate.sources.store import Store
+from tidegate.sources.tables import Source
 
 
 def run_cycle(
     store: Store,
-    read_source: Callable[[], DataFrame],
+    read_source: Callable[[], DataFrame | Source],
     contract: Contract,
     source_name: str,
     settings: IngestSettings,

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
-from tidegate.logs import RunLog
-from tidegate.operators import lineage, payloads, schemas
+from tidegate.operators import payloads
 from tidegate.operators.joins import lookup
 from tidegate.operators.staging import HASH
-from tidegate.plans.ingest import finished_before, new_run
-from tidegate.plans.loader import Loader, LoadSummary
-from tidegate.session import materialize
+from tidegate.plans.ingest import ingest_screened
+from tidegate.plans.loader import LoadSummary
+from tidegate.session import write_scratch
 from tidegate.settings import Clock, utc_now
 from tidegate.sources.store import Store
 
@@ -71,12 +68,14 @@ def replay_rejects(
         .when(F.col("is_staged"), "already_staged")
         .otherwise(RELEASED)
     )
-    screened = lookup(payloads.screen_payloads(texts, contract), known, [HASH], "left")
-    judged = materialize(screened.withColumn("outcome", outcome))
+    screened = write_scratch(payloads.screen_payloads(texts, contract))
+    found = lookup(screened.select("rejection_id", HASH, "defect"), known, [HASH], "left")
+    judged = write_scratch(found.select("rejection_id", outcome.alias("outcome"), HASH))
     released = judged.where(F.col("outcome") == RELEASED)
     if not released.isEmpty():
-        _load(store, released, F.col("rejection_id"), contract, source_name, None, clock)
-    return judged.select("rejection_id", "outcome", HASH)
+        records = screened.join(released, "rejection_id", "left_semi")
+        _load(store, records, F.col("rejection_id"), contract, source_name, None, clock)
+    return judged
 
 
 def _load(
@@ -90,18 +89,9 @@ def _load(
 ) -> LoadSummary:
     if not store.holds_text:
         raise ValueError("JSON records need a store that holds text; a typed one would round them")
-    batch_id, started_at = batch_id or str(uuid.uuid4()), clock()
-    if done := finished_before(store.runs(), source_name, batch_id, started_at):
-        return done
-
-    loader = Loader(store, contract, RunLog(batch_id=batch_id, source_name=source_name), clock)
-    run = new_run(store, batch_id, source_name, started_at, schemas.contract_definition(contract))
-    with loader.open(run) as running:
-        loader.log.info("run_started")
-        stamped = screened.withColumns(
-            lineage.stamp(batch_id, started_at) | {"origin_id": origin_id}
-        )
-        # Ids are stored as text; ordering them by length first keeps numbers in their order.
-        arrival = [F.col("received_at"), F.length("origin_id"), F.col("origin_id")]
-        summary = loader.load(running, stamped, arrival)
-    return summary.unless_withheld()
+    # Ids are stored as text; ordering them by length first keeps numbers in their order.
+    arrival = [F.col("received_at"), F.length("origin_id"), F.col("origin_id")]
+    rows = store.extract_table.conform(screened.withColumn("origin_id", origin_id))
+    return ingest_screened(
+        store, rows, arrival, contract, source_name, batch_id=batch_id, clock=clock
+    )

@@ -1,12 +1,15 @@
-"""Incremental ingestion of a source table, from the committed watermark to its newest row."""
+"""Ingestion of source tables: from the committed watermark on, or in windows that are given."""
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidegate import errors
 from tidegate.contract import Contract
@@ -15,13 +18,16 @@ from tidegate.logs import RunLog
 from tidegate.operators import ledger, lineage, schemas, windows
 from tidegate.operators.frames import single_row
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START
-from tidegate.operators.records import screen_rows
+from tidegate.operators.records import RejectRule, screen_rows
 from tidegate.plans.loader import Loader, LoadSummary
 from tidegate.session import materialize, spread, write_scratch
-from tidegate.settings import Clock, IngestSettings, utc_now
-from tidegate.sources.store import Store
+from tidegate.settings import RUN_LIMIT_MINUTES, Clock, IngestSettings, utc_now
+from tidegate.sources.claims import Claim
+from tidegate.sources.store import RUNS, Store
+from tidegate.sources.tables import FrameSource, Source
 
 SCHEMA_DRIFT = "schema_drift"
+ACTIVE_RUN = "active_run"
 # Why a run may not start, as the ledger records it, and the error that stands for it.
 REFUSALS = {
     SCHEMA_DRIFT: errors.SchemaDriftError,
@@ -32,56 +38,117 @@ REFUSALS = {
 
 def ingest_source(
     store: Store,
-    rows: DataFrame,
+    rows: DataFrame | Source,
     contract: Contract,
     source_name: str,
     settings: IngestSettings,
     *,
+    window: tuple[datetime, datetime] | None = None,
+    reject_rules: Sequence[RejectRule] = (),
     listing: DataFrame | None = None,
     batch_id: str | None = None,
     clock: Clock = utc_now,
 ) -> LoadSummary:
-    """Ingest the next batch of a table that is one source.
+    """Ingest the next batch of a table that is one source, or exactly the given closed ``window``.
 
+    The source's watermark is the greatest end of any window, so an earlier one does not move it.
     The table's layout must be the contract's. With a ``listing`` from the source's catalog, lengths
     and nullability must be too. A ``batch_id`` that has already succeeded changes nothing and gives
     its stored totals. Every error below but the first is recorded as a failed run, and none moves
     the watermark.
 
     Raises:
-        ActiveRunError: Another run of the source is at work.
+        ActiveRunError: Another run of the source is at work; no row was read.
         SchemaDriftError: The columns are not the contract's; no row was read.
-        EmptySourceError: No row has a sync time.
-        ReversedWindowError: The newest row is older than the start of the window.
+        EmptySourceError: No window is given and no row has a sync time.
+        ReversedWindowError: The window would end before it starts.
         QualityGateError: An error rule failed.
     """
     if not source_name.strip():
         raise ValueError("source_name cannot be blank")
-    batch_id, started_at, history = batch_id or str(uuid.uuid4()), clock(), store.runs()
-    if done := finished_before(history, source_name, batch_id, started_at):
-        return done
-
+    if any(bound.utcoffset() is None for bound in window or ()):
+        raise ValueError("the bounds of a window need a time zone")
+    source = FrameSource(rows, contract) if isinstance(rows, DataFrame) else rows
+    batch_id, started_at = batch_id or str(uuid.uuid4()), clock()
     log = RunLog(batch_id=batch_id, source_name=source_name)
-    loader = Loader(store, contract, log, clock, settings.freshness_threshold_minutes)
-    definition, has_drifted = _observe_schema(rows, contract, listing)
-    run = new_run(store, batch_id, source_name, started_at, definition)
-    if has_drifted:
-        raise _refuse(loader, run, SCHEMA_DRIFT)
-    log.info("schema_validated", schema_column_count=len(rows.columns))
 
-    start, end, verdict = _next_window(history, rows, contract, source_name, settings)
-    run = run.withColumns(
-        {WINDOW_START: times.timestamp_literal(start), WINDOW_END: times.timestamp_literal(end)}
+    with Claim(store.folder, source_name).held() as claim:
+        loader = Loader(store, claim, contract, log, clock, settings.freshness_threshold_minutes)
+        done, watermark = check_ledger(
+            store, source_name, batch_id, started_at, settings.run_limit_minutes
+        )
+        if done:
+            return done
+
+        layout = source.layout()
+        definition, has_drifted = _observe_schema(layout, contract, listing)
+        run = _new_run(store, batch_id, source_name, started_at, definition)
+        if has_drifted:
+            raise _refuse(loader, run, SCHEMA_DRIFT)
+        log.info("schema_validated", schema_column_count=len(layout))
+
+        start, end = window or _next_window(source, watermark, settings)
+        run = run.withColumns(
+            {WINDOW_START: times.timestamp_literal(start), WINDOW_END: times.timestamp_literal(end)}
+        )
+        if end is None or end < start:
+            raise _refuse(loader, run, windows.REVERSED_WINDOW if end else windows.EMPTY_SOURCE)
+
+        with loader.open(run) as running:
+            log.info("run_started", window_start=start, window_end=end)
+            extracted = source.window(start, end, settings.quarantine_malformed_sync and not window)
+            screened = screen_rows(spread(extracted), contract, reject_rules=reject_rules)
+            stamped = screened.withColumns(lineage.stamp(batch_id, started_at))
+            summary = loader.load(running, stamped, lineage.table_order(contract))
+    return summary.unless_withheld()
+
+
+def ingest_extract(
+    store: Store,
+    rows: DataFrame,
+    contract: Contract,
+    source_name: str,
+    *,
+    reject_rules: Sequence[RejectRule] = (),
+    batch_id: str | None = None,
+    clock: Clock = utc_now,
+) -> LoadSummary:
+    """Ingest rows that were extracted already, all of them, as one batch.
+
+    A valid row is quarantined, with its hash, under the first of ``reject_rules`` that it breaks.
+    The rules change no row's number. The batch is published only if every row is stored.
+    """
+    schemas.require_layout(rows.schema, contract)
+    screened = screen_rows(spread(rows), contract, reject_rules=reject_rules)
+    order = lineage.table_order(contract)
+    return ingest_screened(
+        store, screened, order, contract, source_name, batch_id=batch_id, clock=clock
     )
-    if verdict in REFUSALS:
-        raise _refuse(loader, run, verdict)
-
-    with loader.open(run) as running:
-        log.info("run_started", window_start=start, window_end=end)
-        window = windows.scan_window(rows, contract, start, end, settings.quarantine_malformed_sync)
-        screened = screen_rows(spread(window), contract)
-        stamped = screened.withColumns(lineage.stamp(batch_id, started_at))
-        summary = loader.load(running, stamped, lineage.table_order(contract))
+
+
+def ingest_screened(
+    store: Store,
+    screened: DataFrame,
+    order: list[Column],
+    contract: Contract,
+    source_name: str,
+    *,
+    batch_id: str | None = None,
+    clock: Clock = utc_now,
+) -> LoadSummary:
+    """Load screened rows, numbered by ``order``, as a batch whose window is the time they span."""
+    batch_id, started_at = batch_id or str(uuid.uuid4()), clock()
+    log = RunLog(batch_id=batch_id, source_name=source_name)
+    run = _new_run(store, batch_id, source_name, started_at, schemas.contract_definition(contract))
+    with Claim(store.folder, source_name).held() as claim:
+        done, _ = check_ledger(store, source_name, batch_id, started_at)
+        if done:
+            return done
+        loader = Loader(store, claim, contract, log, clock)
+        with loader.open(run) as running:
+            log.info("run_started")
+            stamped = screened.withColumns(lineage.stamp(batch_id, started_at))
+            summary = loader.load(running, stamped, order)
     return summary.unless_withheld()
 
 
@@ -97,48 +164,74 @@ def ingest_sources(
     """Ingest the next batch of every source in a shared table, each from its own watermark.
 
     All sources are loaded in one pass, and one that is refused or withheld does not stop the
-    others. A source with an active run is left out. With ``listings`` from the sources' catalogs,
-    the listed sources are ingested and each is held to the contract by its latest listing.
+    others. One that has an active run is refused for that reason. With ``listings`` from the
+    sources' catalogs, the listed sources are ingested and each is held to its latest listing.
 
     Returns:
-        The ledger row of each new run, with its ``drifted_position_count``.
+        The ledger row of each source's new run, with its ``drifted_position_count``.
     """
-    contract.require_roles("source_column", "sync_column")
-    log = RunLog()
-    schemas.require_layout(rows.schema, contract)
-    log.info("schema_validated", schema_column_count=len(rows.columns))
 
-    planned = write_scratch(_plan_runs(store.runs(), rows, contract, settings, listings, clock()))
-    drifted = None if listings is None else planned.where(F.col("error_summary") == SCHEMA_DRIFT)
-    loader = Loader(store, contract, log, clock, settings.freshness_threshold_minutes)
-    with loader.open(planned, drifted) as running:
-        log.info("run_started")
-        extracted = windows.scan_source_windows(
-            rows, running, contract, settings.quarantine_malformed_sync
-        )
-        screened = screen_rows(spread(extracted), contract, "batch_id", "observed_at")
-        loader.load(running, screened, lineage.table_order(contract))
-    return store.runs().join(planned.select("batch_id", "drifted_position_count"), "batch_id")
+    def plan() -> DataFrame:
+        synced = windows.sync_times(rows, F.col(contract.source_column), contract.sync_column)
+        planned = windows.plan_windows(synced, store.runs(), settings)
+        if listings is None:
+            return planned
+        return schemas.live_definitions(listings).join(planned, "source_name", "left")
 
+    return _ingest_planned(store, rows, contract, settings, plan, clock)
 
-def finished_before(
-    history: DataFrame, source_name: str, batch_id: str, now: datetime
-) -> LoadSummary | None:
-    """The totals of a batch that has already succeeded. Raises if the source has an active run."""
-    is_same = F.col("batch_id") == batch_id
-    is_rival = ~is_same & (F.col("source_name") == source_name)
-    done, busy = history.agg(
+
+def ingest_windows(
+    store: Store,
+    rows: DataFrame,
+    contract: Contract,
+    settings: IngestSettings,
+    wanted: DataFrame,
+    *,
+    clock: Clock = utc_now,
+) -> DataFrame:
+    """Like ``ingest_sources``, for just the sources and closed windows that are ``wanted``.
+
+    ``wanted`` has ``source_name``, ``window_start`` and ``window_end``; a source that it names more
+    than once gets one window over all of them. No watermark moves back.
+    """
+    start, end = F.min("window_start"), F.max("window_end")
+    in_order = F.bool_and((F.col("window_start") <= F.col("window_end")).eqNullSafe(True))
+    verdict = F.when(in_order, windows.INCREMENTAL).otherwise(windows.REVERSED_WINDOW)
+    planned = wanted.groupBy("source_name").agg(
+        start.alias("window_start"), end.alias("window_end"), verdict.alias("verdict")
+    )
+    window_only = replace(settings, quarantine_malformed_sync=False)
+    return _ingest_planned(store, rows, contract, window_only, lambda: planned, clock)
+
+
+def check_ledger(
+    store: Store,
+    source_name: str,
+    batch_id: str | None,
+    now: datetime,
+    run_limit_minutes: int = RUN_LIMIT_MINUTES,
+) -> tuple[LoadSummary | None, datetime | None]:
+    """The batch's totals if it has already succeeded, and the source's watermark.
+
+    Raises ActiveRunError if another run of the source was left running within the limit.
+    """
+    if not store.loads(RUNS):
+        return None, None
+    history = store.runs()
+    is_same, is_own = F.col("batch_id").eqNullSafe(batch_id), F.col("source_name") == source_name
+    is_active = ledger.is_active(times.timestamp_literal(now), run_limit_minutes)
+    done, busy, watermark = history.agg(
         F.bool_or(is_same & ledger.has_succeeded()),
-        F.bool_or(is_rival & ledger.is_active(times.timestamp_literal(now))),
+        F.bool_or(is_own & ~is_same & is_active),
+        F.unix_micros(F.max(F.when(is_own & ledger.has_succeeded(), F.col("committed_watermark")))),
     ).first()
-    if done:
-        return LoadSummary.of(history.where(is_same))
-    if busy:
+    if busy and not done:
         raise errors.ActiveRunError(f"a run of {source_name} is still active")
-    return None
+    return LoadSummary.of(history.where(is_same)) if done else None, times.from_micros(watermark)
 
 
-def new_run(
+def _new_run(
     store: Store, batch_id: str, source_name: str, started_at: datetime, definition: Column
 ) -> DataFrame:
     """One planned run without a window."""
@@ -153,65 +246,71 @@ def new_run(
 
 
 def _observe_schema(
-    rows: DataFrame, contract: Contract, listing: DataFrame | None
+    layout: T.StructType, contract: Contract, listing: DataFrame | None
 ) -> tuple[Column, bool]:
     """The source's schema definition, and whether it has drifted from the contract."""
-    layout_differs = bool(schemas.layout_differences(rows.schema, contract))
+    layout_differs = bool(schemas.layout_differences(layout, contract))
     if listing is None or layout_differs:
-        return schemas.layout_definition(rows.schema, contract), layout_differs
+        return schemas.layout_definition(layout, contract), layout_differs
     newest = F.coalesce(F.max_by("schema_definition", "captured_at"), F.array())
     live = materialize(schemas.snapshots(listing).agg(newest.alias("schema_definition")))
     return live.scalar(), live.select(schemas.drifted_positions(contract)).first()[0] > 0
 
 
 def _next_window(
-    history: DataFrame,
-    rows: DataFrame,
-    contract: Contract,
-    source_name: str,
-    settings: IngestSettings,
-) -> tuple[datetime | None, datetime | None, str]:
-    """The start, end and verdict. The end is looked for only among the rows since the start."""
-    own_runs = history.where(F.col("source_name") == source_name)
-
-    def plan(candidates: DataFrame) -> tuple[datetime | None, datetime | None, str]:
-        synced = windows.sync_times(candidates, F.lit(source_name), contract.sync_column)
-        window = (
-            windows.plan_windows(synced, own_runs, settings)
-            .select(F.unix_micros("window_start"), F.unix_micros("window_end"), "verdict")
-            .first()
-        )
-        start, end, verdict = window or (None, None, windows.EMPTY_SOURCE)
-        return times.from_micros(start), times.from_micros(end), verdict
+    source: Source, watermark: datetime | None, settings: IngestSettings
+) -> tuple[datetime, datetime | None]:
+    """The end is looked for among the rows since the start, and only then among the older ones."""
+    start = settings.initial_start
+    if watermark is not None:
+        since_year_one = watermark - datetime.min.replace(tzinfo=UTC)
+        start = watermark - min(timedelta(minutes=settings.overlap_minutes), since_year_one)
+    return start, source.newest(start) or source.newest(None)
 
-    since = plan(rows.limit(0))[0] or settings.initial_start
-    start, end, verdict = plan(rows.where(times.text_since(F.col(contract.sync_column), since)))
-    # Only the older rows can tell an empty source from a reversed window.
-    return plan(rows) if end is None else (start, end, verdict)
 
-
-def _plan_runs(
-    history: DataFrame,
+def _ingest_planned(
+    store: Store,
     rows: DataFrame,
     contract: Contract,
     settings: IngestSettings,
-    listings: DataFrame | None,
-    now: datetime,
+    plan: Callable[[], DataFrame],
+    clock: Clock,
 ) -> DataFrame:
-    """One run for each idle source, with the reason to refuse it, if any, as ``error_summary``."""
-    synced = windows.sync_times(rows, F.col(contract.source_column), contract.sync_column)
-    plan = windows.plan_windows(synced, history, settings)
-    if listings is None:
-        plan = plan.withColumn("schema_definition", schemas.contract_definition(contract))
-    else:
-        plan = schemas.live_definitions(listings).join(plan, "source_name", "left")
-
-    started_at = times.timestamp_literal(now)
-    busy = history.where(ledger.is_active(started_at)).select("source_name").distinct()
+    """Run each source of a ``plan``, which is made once the sources are claimed."""
+    contract.require_roles("source_column", "sync_column")
+    log = RunLog()
+    schemas.require_layout(rows.schema, contract)
+    log.info("schema_validated", schema_column_count=len(rows.columns))
+
+    with Claim(store.folder, None).held() as claim:
+        loader = Loader(store, claim, contract, log, clock, settings.freshness_threshold_minutes)
+        planned = write_scratch(_as_runs(plan(), loader, settings.run_limit_minutes))
+        drifted = planned.where(F.col("error_summary") == SCHEMA_DRIFT)
+        with loader.open(planned, drifted) as running:
+            log.info("run_started")
+            extracted = windows.scan_source_windows(
+                rows, running, contract, settings.quarantine_malformed_sync
+            )
+            screened = screen_rows(spread(extracted), contract, "batch_id", "observed_at")
+            loader.load(running, screened, lineage.table_order(contract))
+    return store.runs().join(planned.select("batch_id", "drifted_position_count"), "batch_id")
+
+
+def _as_runs(plan: DataFrame, loader: Loader, run_limit_minutes: int) -> DataFrame:
+    """One run for each source, with the reason to refuse it, if any, as ``error_summary``."""
+    if "schema_definition" not in plan.columns:
+        plan = plan.withColumn("schema_definition", schemas.contract_definition(loader.contract))
+    started_at = times.timestamp_literal(loader.clock())
+    left_running = loader.store.runs().where(ledger.is_active(started_at, run_limit_minutes))
+    is_busy = F.isnotnull("count") | loader.claim.is_held_by_other(F.col("source_name"))
     verdict = F.coalesce("verdict", F.lit(windows.EMPTY_SOURCE))
-    drift = schemas.drifted_positions(contract)
-    refusal = F.when(drift > 0, SCHEMA_DRIFT).when(verdict.isin(*REFUSALS), verdict)
-    return plan.join(busy, "source_name", "left_anti").select(
+    drift = schemas.drifted_positions(loader.contract)
+    refusal = (
+        F.when(is_busy, ACTIVE_RUN)
+        .when(drift > 0, SCHEMA_DRIFT)
+        .when(verdict.isin(*REFUSALS), verdict)
+    )
+    return plan.join(left_running.groupBy("source_name").count(), "source_name", "left").select(
         F.concat(F.lit(f"{uuid.uuid4()}:"), "source_name").alias("batch_id"),
         "source_name",
         started_at.alias(STARTED_AT),

@@ -12,7 +12,7 @@ from tidegate.errors import ReconciliationError
 from tidegate.functions import times
 from tidegate.operators import lineage, schemas, windows
 from tidegate.operators.records import RECORD, as_records, screen_rows, with_record_json
-from tidegate.session import materialize, spread
+from tidegate.session import spread, write_scratch
 from tidegate.sources.store import REJECTS, Store
 from tidegate.sources.warehouse import Table, Warehouse
 
@@ -41,10 +41,9 @@ def append_raw(
         return
     screened = screen_rows(spread(rows), contract).withColumns(lineage.stamp(batch_id, observed_at))
     with store.begin(key) as load:
-        load.write(store.extract_table, lineage.with_row_id(screened))
-        extract = load.read(store.extract_table)
-        numbers = lineage.row_numbers(extract, lineage.table_order(contract))
-        load.write(store.raw_table, lineage.raw_rows(extract, numbers))
+        load.write(store.extract_table, lineage.in_order(screened, lineage.table_order(contract)))
+        numbered = lineage.number(load.read(store.extract_table))
+        load.write(store.raw_table, lineage.raw_rows(numbered.rows))
 
 
 def append_rejects(
@@ -64,12 +63,12 @@ def append_rejects(
     screened = screen_rows(rows, contract).withColumns(
         lineage.stamp(batch_id, rejected_at) | unhashed
     )
-    extract = materialize(lineage.with_row_id(screened))
-    numbers = lineage.row_numbers(extract, lineage.table_order(contract))
+    extract = write_scratch(lineage.in_order(screened, lineage.table_order(contract)))
+    numbered = lineage.number(extract)
     with store.begin(key) as load:
-        load.write(REJECTS, lineage.rejected_rows(extract, numbers))
+        load.write(REJECTS, lineage.rejected_rows(numbered.rows))
         rejected_count = load.read(REJECTS).count()
-        row_count, valid_count = extract.agg(F.count("*"), F.count_if(F.isnull("defect"))).first()
+        row_count, valid_count = extract.count(), sum(numbered.loaded_by_day.values())
         if valid_count + rejected_count != row_count:
             raise ReconciliationError(
                 f"{valid_count} valid and {rejected_count} rejected rows are not all {row_count}"

@@ -19,17 +19,22 @@ from tidegate.contract import Contract
 from tidegate.errors import QualityGateError
 from tidegate.functions import times
 from tidegate.logs import RunLog
-from tidegate.operators import ledger, lineage, rules, schemas
+from tidegate.operators import ledger, lineage, rules, schemas, staging
 from tidegate.operators.ledger import ENDED_AT, STARTED_AT, WINDOW_END, WINDOW_START
-from tidegate.session import run_together, write_scratch
+from tidegate.session import localize, run_together
 from tidegate.settings import FRESHNESS_THRESHOLD_MINUTES, Clock, utc_now
-from tidegate.sources.store import REJECTS, RESULTS, RUNS, SNAPSHOTS, Store
+from tidegate.sources.claims import Claim
+from tidegate.sources.store import REJECTS, RUNS, SNAPSHOTS, Store
 from tidegate.sources.warehouse import Load
 
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """Totals of closed runs. ``failure`` is the error summary of one that failed, if any did."""
+    """Totals of closed runs, and the stretch of sync time that their windows span.
+
+    ``failure`` is the error summary of one that failed, if any did. ``batch_id`` is set if there
+    is just one run.
+    """
 
     batch_count: int
     extracted_count: int
@@ -37,16 +42,30 @@ class LoadSummary:
     rejected_count: int
     committed_watermark: datetime | None
     failure: str | None
+    batch_id: str | None
+    window_start: datetime | None
+    window_end: datetime | None
 
     @classmethod
     def of(cls, runs: DataFrame) -> LoadSummary:
-        *counts, watermark, failure = runs.agg(
-            F.count("*"),
-            *(F.zeroifnull(F.sum(f"{rows}_count")) for rows in ("extracted", "loaded", "rejected")),
-            F.unix_micros(F.max("committed_watermark")),
-            F.max("error_summary"),
-        ).first()
-        return cls(*counts, times.from_micros(watermark), failure)
+        counts = ("extracted_count", "loaded_count", "rejected_count")
+        moments = ("committed_watermark", WINDOW_START, WINDOW_END)
+        rows = runs.select(
+            "batch_id", "error_summary", *counts, *(F.unix_micros(n).alias(n) for n in moments)
+        ).collect()
+
+        def known(name: str) -> list:
+            return [row[name] for row in rows if row[name] is not None]
+
+        return cls(
+            len(rows),
+            *(sum(known(name)) for name in counts),
+            committed_watermark=times.from_micros(max(known("committed_watermark"), default=None)),
+            failure=max(known("error_summary"), default=None),
+            batch_id=rows[0].batch_id if len(rows) == 1 else None,
+            window_start=times.from_micros(min(known(WINDOW_START), default=None)),
+            window_end=times.from_micros(max(known(WINDOW_END), default=None)),
+        )
 
     def unless_withheld(self) -> LoadSummary:
         """These totals, or a QualityGateError that names the failed rule."""
@@ -57,9 +76,10 @@ class LoadSummary:
 
 @dataclass(frozen=True)
 class Loader:
-    """Opens, loads and closes runs in a store."""
+    """Opens, loads and closes runs in a store, under a claim on their sources."""
 
     store: Store
+    claim: Claim
     contract: Contract
     log: RunLog
     clock: Clock = utc_now
@@ -131,48 +151,43 @@ class Loader:
         rows of a batch. A failed error rule fails its own run only.
         """
         began, store = self.clock(), self.store
+        any_day = self.contract.sync_column in self.contract.unhashed
         with store.begin(exclusive=[store.staging_table]) as load:
-            self._land(load, screened, order)
-            raw = load.read(store.raw_table)
-            judged = write_scratch(
-                self._judge(runs, load.read(store.extract_table), raw, load.read(REJECTS))
-            )
-            closed = self._close(judged, F.col("blocking.rule_code"))
-            summary, warning_count, _ = run_together(
+            rows_by_day = self._land(load, screened, order)
+            judged, observed = self._judge(load, runs)
+            warning_count, _ = run_together(
                 store.spark,
-                lambda: LoadSummary.of(closed),
-                lambda: self._score(load, judged, raw),
-                lambda: store.upsert_staging(load, raw, judged.where(F.isnull("blocking"))),
+                lambda: self._score(load, judged),
+                lambda: store.upsert_staging(load, observed, rows_by_day, any_day),
             )
-            load.write(RUNS, closed.withColumn(ENDED_AT, self._end()))
+            closed = self._close(judged, F.col("blocking.rule_code"))
+            load.write(RUNS, closed)
+            self.claim.confirm()
+        summary = LoadSummary.of(closed)
         self._report(summary, warning_count, (self.clock() - began).total_seconds())
         return summary
 
-    def _land(self, load: Load, screened: DataFrame, order: list[Column]) -> None:
-        """The source may change between reads, so it is read once, into files kept for replay."""
-        load.write(self.store.extract_table, lineage.with_row_id(screened))
-        self.log.info("extraction_completed")
-        extract = load.read(self.store.extract_table)
-        numbers = lineage.row_numbers(extract, order)
-        run_together(
-            self.store.spark,
-            lambda: load.write(self.store.raw_table, lineage.raw_rows(extract, numbers)),
-            lambda: load.write(REJECTS, lineage.rejected_rows(extract, numbers)),
-        )
-
-    def _judge(
-        self, runs: DataFrame, extract: DataFrame, raw: DataFrame, rejects: DataFrame
-    ) -> DataFrame:
-        """Count what was read and what was written, and add the ``blocking`` result, if any."""
-        read = extract.groupBy("batch_id").agg(
-            F.count("*").alias("read_count"),
-            F.min("synced_at").alias("oldest"),
-            F.max("synced_at").alias("newest"),
-        )
-        counted = rules.with_row_counts(runs, raw, rejects).join(read, "batch_id", "left")
-        return counted.withColumns(
+    def _land(self, load: Load, screened: DataFrame, order: list[Column]) -> dict[str, int]:
+        """Keep the extract for replay, and split it. Returns the raw rows of each sync day."""
+        load.write(self.store.extract_table, lineage.in_order(screened, order))
+        numbered = lineage.number(load.read(self.store.extract_table))
+        extracted_count = sum(numbered.loaded_by_day.values()) + numbered.rejected_count
+        self.log.info("extraction_completed", extracted_count=extracted_count)
+        writes = [lambda: load.write(self.store.raw_table, lineage.raw_rows(numbered.rows))]
+        if numbered.rejected_count:
+            writes.append(lambda: load.write(REJECTS, lineage.rejected_rows(numbered.rows)))
+        run_together(self.store.spark, *writes)
+        return numbered.loaded_by_day
+
+    def _judge(self, load: Load, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The runs with their measures and ``blocking`` result, and the raw rows that may stay."""
+        store, identifier = self.store, self.contract.identifier_column
+        staged, extract = store.staging(), load.read(store.extract_table)
+        observed = load.read(store.raw_table).withColumn(STARTED_AT, F.col("observed_at"))
+        counted = rules.with_all_counts(
+            runs, extract, observed, load.read(REJECTS), staged, identifier
+        ).withColumns(
             {
-                "extracted_count": F.zeroifnull("read_count"),
                 "loaded_count": F.col("raw_count"),
                 # Repeated rows are loaded, and reported by a rule of their own.
                 "duplicate_count": F.lit(0),
@@ -181,25 +196,26 @@ class Loader:
                 WINDOW_START: F.coalesce(WINDOW_START, "oldest"),
                 WINDOW_END: F.coalesce(WINDOW_END, "newest"),
             }
-        ).withColumn("blocking", rules.blocking_result())
-
-    def _score(self, load: Load, judged: DataFrame, raw: DataFrame) -> int:
-        """Store five results per passed run and one per blocked run; return the failed warnings."""
-        passes = F.isnull("blocking")
-        measured = rules.with_collision_counts(
-            rules.with_repeat_counts(judged, raw),
-            judged.where(passes),
-            raw,
-            self.store.staging(),
-            self.contract.identifier_column,
         )
+        measured, blocking = localize(counted), rules.blocking_result()
+        if not measured.where(blocking.isNotNull()).isEmpty():
+            # Rows that are withheld collide with nothing.
+            passed, raw = measured.where(blocking.isNull()), observed.drop(STARTED_AT)
+            recounted = rules.with_collision_counts(measured, passed, raw, staged, identifier)
+            measured, observed = localize(recounted), staging.observations(raw, passed)
+        return measured.withColumn("blocking", blocking), observed
+
+    def _score(self, load: Load, judged: DataFrame) -> int:
+        """Store five results per passed run and one per blocked run; return the failed warnings."""
         verdicts = [
-            F.when(passes, rule) for rule in rules.standard_rules(self.freshness_threshold_minutes)
+            F.when(F.isnull("blocking"), rule)
+            for rule in rules.standard_rules(self.freshness_threshold_minutes)
         ]
-        results = rules.evaluate(measured, [*verdicts, F.col("blocking")])
+        results = rules.evaluate(judged, [*verdicts, F.col("blocking")])
         self.store.write_results(load, results, self._now())
-        warns = (F.col("status") == rules.FAILED) & (F.col("severity") == rules.WARNING)
-        return load.read(RESULTS).where(warns).count()
+        # In a run that passed, only warnings can have failed.
+        failed = F.filter(F.array(*verdicts), lambda result: result["status"] == rules.FAILED)
+        return sum(count for (count,) in judged.select(F.size(failed)).collect())
 
     def _report(self, summary: LoadSummary, warning_count: int, seconds: float) -> None:
         self.log.info("records_processed", **vars(summary))

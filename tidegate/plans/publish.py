@@ -25,7 +25,8 @@ def replace_dates(warehouse: Warehouse, name: str, frame: DataFrame) -> DataFram
     """Publish a mart partitioned by date. The dates in the frame are replaced, others stay."""
     table = Table.like(frame, name, DATE)
     with warehouse.begin() as load:
-        load.write_days(table, frame)
+        # Rebalancing gathers a small date in one task and splits a large one over many.
+        load.write_days(table, frame.hint("rebalance", DATE))
     return warehouse.latest_by_day(table)
 
 

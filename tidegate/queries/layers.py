@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.operators import ledger, run_events, staging
 from tidegate.operators.staging import HASH
-from tidegate.orders import SYNC_COLUMN
-from tidegate.plans import backlog, feed, landing, migrations, publish
+from tidegate.orders import ORDER_TABLE, SYNC_COLUMN, strict_reject_rules
+from tidegate.plans import backlog, feed, ingest, landing, migrations, publish
 from tidegate.queries.workspace import RUN_TIME, new_store, new_store_for, new_warehouse
 from tidegate.session import scratch_folder
 from tidegate.sources.export import Export
@@ -52,20 +52,34 @@ def reject_append(spark: SparkSession, folder: str) -> DataFrame:
     return rejects.select("source_row_number", HASH, "rule_code", "reason", "failed_columns")
 
 
+def quarantine_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the source as one batch, also refusing incomplete rows; return the quarantine."""
+    export = Export(spark, folder)
+    store = new_store(spark, export.contract.record_type())
+    ingest.ingest_extract(
+        store,
+        export.orders,
+        export.contract,
+        ORDER_TABLE,
+        reject_rules=strict_reject_rules(),
+        clock=lambda: RUN_TIME,
+    )
+    return store.rejects().select("source_row_number", HASH, "rule_code", "reason")
+
+
 def staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed batches into the exported staging; return it with each row's action."""
     export = Export(spark, folder)
     store = new_store_for(export.raw)
-    backlog.rebuild_staging(store, export.runs, export.raw, base=export.staged)
-    actions = staging.merge_actions(export.raw, ledger.succeeded(export.runs), export.staged)
-    return store.staging().select(*STAGING_OVERVIEW).join(actions, HASH)
+    merged = backlog.merge_staging(store, export.runs, export.raw, base=export.staged)
+    return merged.select(*STAGING_OVERVIEW, "action")
 
 
 def staging_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Recover staging from the raw history alone, with how often each content was observed."""
     export = Export(spark, folder)
     store = new_store_for(export.raw)
-    backlog.rebuild_staging(store, export.runs, export.raw)
+    backlog.merge_staging(store, export.runs, export.raw)
     counts = staging.observation_counts(export.raw, ledger.succeeded(export.runs))
     return store.staging().select(*STAGING_OVERVIEW).join(counts, HASH)
 

@@ -47,7 +47,7 @@ def backlog(runs: DataFrame) -> DataFrame:
 
 def as_it_stood(orders: DataFrame, moment: datetime) -> DataFrame:
     """The source at an earlier time: the rows that had been synced before it."""
-    return orders.where(times.parse_utc(F.col(SYNC_COLUMN)) < times.timestamp_literal(moment))
+    return orders.where(times.text_before(F.col(SYNC_COLUMN), moment))
 
 
 def dated_orders(spark: SparkSession, folder: str) -> DataFrame:

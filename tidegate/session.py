@@ -83,6 +83,11 @@ def write_scratch(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+def localize(summary: DataFrame) -> DataFrame:
+    """Compute a small summary, such as a row per run, into a frame that takes no job to read."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 @contextmanager
 def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``write_scratch``, for a large table that nothing reads once the block has ended."""

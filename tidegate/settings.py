@@ -12,8 +12,6 @@ RUN_LIMIT_MINUTES = 90
 RETRIES = 3
 RETRY_DELAY_SECONDS = 300
 REPORT_DAYS = 7
-# How far the files of a stream may lag behind the order in which their rows were received.
-ARRIVAL_DISORDER = "7 days"
 
 Clock = Callable[[], datetime]
 
@@ -32,19 +30,20 @@ class IngestSettings:
         overlap_minutes: How far a window reaches back behind the watermark to catch late rows.
         freshness_threshold_minutes: Age of the newest row above which a run raises a warning.
         quarantine_malformed_sync: Also extract rows whose sync text is malformed, so that they
-            reach the quarantine. Finding them takes a scan of the whole source; without it the
-            window is pushed down to the files or the database.
+            reach the quarantine. Finding them takes a scan of the source's whole sync column.
+        run_limit_minutes: How long a run that was left ``running`` keeps others from its source.
+            One that is still at work keeps them off however long it takes.
     """
 
     initial_start: datetime
     overlap_minutes: int = OVERLAP_MINUTES
     freshness_threshold_minutes: int = FRESHNESS_THRESHOLD_MINUTES
     quarantine_malformed_sync: bool = True
+    run_limit_minutes: int = RUN_LIMIT_MINUTES
 
     def __post_init__(self) -> None:
         if self.initial_start.utcoffset() is None:
             raise ValueError("initial_start needs a time zone")
-        if self.overlap_minutes < 0:
-            raise ValueError("overlap_minutes cannot be negative")
-        if self.freshness_threshold_minutes < 0:
-            raise ValueError("freshness_threshold_minutes cannot be negative")
+        for name in ("overlap_minutes", "freshness_threshold_minutes", "run_limit_minutes"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} cannot be negative")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -14,6 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,10 +24,24 @@ class Folder:
 
     def names(self, relative: str) -> list[str]:
         """The names of the entries in a subfolder; none if it does not exist."""
-        folder = self._path_class(self / relative)
-        if not self._file_system.exists(folder):
+        return [name for (name,) in self.find(relative, "*")]
+
+    def find(self, relative: str, *patterns: str) -> list[tuple[str, ...]]:
+        """The names along each path below a subfolder that fits the glob patterns, in one call."""
+        literal = re.sub(r"[*?\[\]{}]", r"\\\g<0>", self / relative)
+        entries = self._file_system.globStatus(self._path_class("/".join([literal, *patterns])))
+        if not entries:
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(folder)]
+        # Joined in the JVM, since asking for each name would take a round trip of its own.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().rsplit("/", len(patterns))[0]
+        return [tuple(path.split("/")) for path in f",{listed[1:-1]}".split(f",{parent}/")[1:]]
+
+    def modification_times(self, relative: str) -> dict[str, float]:
+        """When each entry of a subfolder was last written, in seconds since 1970."""
+        entries = self._file_system.listStatus(self._path_class(self / relative))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
     def make(self, relative: str) -> None:
         """Create a subfolder unless it exists."""
@@ -35,6 +51,27 @@ class Folder:
         """Create an empty file, which must not exist."""
         self._file_system.create(self._path_class(self / relative), False).close()
 
+    @contextmanager
+    def marker(self, relative: str) -> Iterator[Callable[[], None]]:
+        """Keep a new, empty file for the block, and yield a function that writes it again."""
+        path = self._path_class(self / relative)
+        self.touch(relative)
+        try:
+            yield lambda: self._file_system.create(path, True).close()
+        finally:
+            self._file_system.delete(path, False)
+
+    def write_in_steps(self, rows: DataFrame, column: str, steps: Iterable[int]) -> Iterator[int]:
+        """Write rows in one pass, and reveal each step's as ``step-<n>`` before yielding it."""
+        rows.write.partitionBy(column).parquet(self / "_waiting")
+        for step in steps:
+            waiting = f"_waiting/{column}={step}"
+            self.make(waiting)
+            source, target = (self._path_class(self / name) for name in (waiting, f"step-{step}"))
+            if not self._file_system.rename(source, target):
+                raise OSError(f"could not move {waiting} in {self.path}")
+            yield step
+
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """A path of a new, random name in this folder. What is put there goes with the block."""

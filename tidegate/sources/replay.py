@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.session import spread
+from tidegate.sources.files import Folder
 
 INCREMENTS = 3
 
@@ -23,6 +24,7 @@ def replay(
     shares = [number / increments for number in range(1, increments)]
     cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     increment = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    for number in range(increments):
-        spread(rows.where(F.zeroifnull(increment) == number)).write.mode("append").parquet(folder)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+    numbered = spread(rows).withColumn("_increment", F.zeroifnull(increment))
+    landing = Folder(rows.sparkSession, folder)
+    for _ in landing.write_in_steps(numbered, "_increment", range(increments)):
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(landing / "step-*")

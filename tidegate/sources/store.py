@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegate.functions import times
+from tidegate.contract import Contract
 from tidegate.operators import ledger, staging
-from tidegate.operators.joins import lookup
-from tidegate.operators.records import RECORD
+from tidegate.operators.frames import constant
+from tidegate.operators.records import BROKEN_RULE_TYPE, RECORD
 from tidegate.operators.schemas import DEFINITION_TYPE
-from tidegate.operators.staging import HASH
+from tidegate.operators.staging import HASH, SYNC_DAY
+from tidegate.session import shuffle_partitions, write_scratch
 from tidegate.sources.warehouse import LOAD, Load, Table, Warehouse
 
-SYNC_DAY = "sync_day"
 RECORD_TYPE_FOLDER = "_record_type"
 
 RUNS = Table(
@@ -45,6 +46,8 @@ SNAPSHOTS = Table(
     f" schema_hash string, column_count int, schema_definition {DEFINITION_TYPE},"
     " captured_at timestamp",
 )
+# The staged rows that came from elsewhere and may not lie under the sync day of their content.
+MISFILED = Table("misfiled_hashes", f"source_row_hash string, {SYNC_DAY} date")
 
 
 class Store(Warehouse):
@@ -62,7 +65,8 @@ class Store(Warehouse):
         )
         self.extract_table = Table(
             "extracts",
-            f"batch_id string, row_id bigint, defect string, rejected_text string, {observation}",
+            f"batch_id string, row_id bigint, defect string, broken_rule {BROKEN_RULE_TYPE},"
+            f" rejected_text string, {observation}",
         )
         self.raw_table = Table(
             "raw_observations",
@@ -135,41 +139,73 @@ class Store(Warehouse):
         stamped = results.withColumns({"result_id": result_id, "evaluated_at": evaluated_at})
         load.write(RESULTS, stamped)
 
-    def upsert_staging(self, load: Load, raw: DataFrame, runs: DataFrame) -> None:
-        """Merge the raw rows of the given runs into staging.
+    def upsert_staging(
+        self, load: Load, observed: DataFrame, rows_by_day: Mapping[str, int], any_day: bool = False
+    ) -> None:
+        """Merge new raw rows, with the start of their run, into staging in the order of time.
 
-        Only the sync days that the rows touch are merged and written again. Of the other days, just
-        the hashes are scanned, since a row that was taken over may lie under another day than its
-        copy.
+        Only the sync days in ``rows_by_day`` are read and written again, since a hash covers the
+        sync time. ``any_day`` says that it does not, and the hashes of all days are then searched.
         """
-        if not self.loads(self.staging_table):
-            self._write_staging(load, staging.merge(raw, runs), [])
-            return
-        matched = self.staging().join(raw.select(HASH).distinct(), HASH, "left_semi")
-        days = _days(matched.select(SYNC_DAY).union(raw.select(_sync_day())))
+        days = set(rows_by_day)
+        if any_day or self.loads(MISFILED):
+            elsewhere = self.staging() if any_day else self.latest(MISFILED)
+            days.update(_count_days(elsewhere.join(observed.select(HASH).distinct(), HASH)))
         touched = self.latest_by_day(self.staging_table, days)
-        self._write_staging(load, staging.merge(raw, runs, touched), days)
-
-    def replace_staging(self, load: Load, staged: DataFrame) -> None:
-        """Put a whole new staging table in the place of the present one."""
-        present = _days(self.staging()) if self.loads(self.staging_table) else []
-        self._write_staging(load, staged, present)
-
-    def _write_staging(self, load: Load, staged: DataFrame, days: list[str]) -> None:
-        load.write_days(self.staging_table, staged.withColumn(SYNC_DAY, _sync_day()), days)
+        if touched.inputFiles():
+            decided = write_scratch(staging.changes(observed, touched, by_time=True))
+            self._write_staging(load, decided, observed, touched, rows_by_day, days)
+        else:
+            decided = staging.changes(observed, None)
+            self._write_staging(load, decided, observed, None, rows_by_day, days)
+
+    def replace_staging(
+        self,
+        load: Load,
+        observed: DataFrame,
+        base: DataFrame | None,
+        contract: Contract | None = None,
+    ) -> DataFrame:
+        """Make staging the given raw rows on top of ``base``, and return the ``staging.changes``.
+
+        Their hashes are taken as stored, so later batches must look for them under every day. With
+        a ``contract`` they are verified, and that is needed only for those that fail.
+        """
+        present = _count_days(self.staging()) if self.loads(self.staging_table) else {}
+        decided = write_scratch(staging.changes(observed, base))
+        rows_by_day = _count_days(decided.select(staging.sync_day()))
+        self._write_staging(load, decided, observed, base, rows_by_day, present)
+        staged = load.read(self.staging_table)
+        load.write(MISFILED, staged if contract is None else staging.misfiled(staged, contract))
+        return decided
+
+    def _write_staging(
+        self,
+        load: Load,
+        decided: DataFrame,
+        raw: DataFrame,
+        staged: DataFrame | None,
+        rows_by_day: Mapping[str, int],
+        days: Collection[str],
+    ) -> None:
+        # A day gets as many tasks as its share of the rows calls for.
+        share = sum(rows_by_day.values()) // (2 * shuffle_partitions(self.spark)) + 1
+        large = {day: -(-count // share) for day, count in rows_by_day.items() if count > share}
+        parts = constant(large, "map<string, int>")[staging.sync_day().cast("string")]
+        rows = staging.with_records(decided, raw, F.coalesce(parts, F.lit(1)))
+        if staged is not None:
+            # Few rows are updated. Knowing that, Spark lets the others pass without a shuffle.
+            updates = write_scratch(decided.where(F.col("action") == staging.UPDATED))
+            rows = rows.unionByName(staging.retained(staged, updates))
+        load.write_days(self.staging_table, rows.withColumn(SYNC_DAY, staging.sync_day()), days)
 
     def _without_withheld(self, table: Table) -> DataFrame:
         """A batch that the quality gate failed has rows in its load; its ledger row hides them."""
         withheld = self.history(RUNS).where(F.col("status") == ledger.FAILED)
         attempt = [LOAD, "batch_id"]
-        visible = lookup(self.history(table), withheld.select(*attempt), attempt, "left_anti")
+        visible = self.history(table).join(withheld, attempt, "left_anti")
         return visible.select(*table.schema.names)
 
 
-def _sync_day() -> Column:
-    """Rows taken over without a sync time are kept under the first day of 1970."""
-    return times.utc_date(F.coalesce("synced_at", times.timestamp_literal(times.EPOCH)))
-
-
-def _days(frame: DataFrame) -> list[str]:
-    return [day for (day,) in frame.select(F.col(SYNC_DAY).cast("string")).distinct().collect()]
+def _count_days(frame: DataFrame) -> dict[str, int]:
+    return dict(frame.groupBy(F.col(SYNC_DAY).cast("string")).count().collect())

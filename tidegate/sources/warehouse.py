@@ -27,7 +27,6 @@ from tidegate.sources.files import Folder
 
 LOAD = "load"
 PUBLISHED = "_published"
-FEW_DAYS = 3
 
 
 @dataclass(frozen=True)
@@ -113,11 +112,11 @@ class Warehouse:
 
     def latest_by_day(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """A table in which a load replaces the dates that it writes; all dates, or ``days``."""
+        published = {f"{LOAD}={load}" for load in self._published()}
         newest = {
-            name.partition("=")[2]: f"{LOAD}={load}/{name}"
-            for load in self.loads(table)
-            for name in self.folder.names(f"{table.name}/{LOAD}={load}")
-            if name.startswith(f"{table.day_column}=")
+            day.partition("=")[2]: f"{load}/{day}"
+            for load, day in sorted(self.folder.find(table.name, "*", f"{table.day_column}=*"))
+            if load in published
         }
         chosen = [folder for day, folder in newest.items() if days is None or day in days]
         return self.scan(table, chosen).drop(LOAD)
@@ -143,6 +142,7 @@ class Load:
         self.id = load_id
         self._warehouse = warehouse
         self._based_on = {table: warehouse.loads(table) for table in exclusive}
+        self._written: set[Table] = set()
 
     def __enter__(self) -> Load:
         return self
@@ -154,28 +154,34 @@ class Load:
     def write(self, table: Table, frame: DataFrame) -> None:
         """Write this load's rows of a table."""
         table.conform(frame).write.parquet(self._warehouse.folder / self._folder_of(table))
+        self._written.add(table)
 
     def write_days(self, table: Table, frame: DataFrame, days: Collection[str] = ()) -> None:
-        """Replace the dates that a frame has rows for, and all of ``days`` if they are known."""
+        """Replace the dates that a frame has rows for, and all of ``days`` if they are known.
+
+        Each task writes a file for each of its dates, so the rows should be gathered by date.
+        """
         rows, folder = table.conform(frame), self._folder_of(table)
-        if not 0 < len(days) <= FEW_DAYS:
-            # Each task writes a file for each of its dates. Rebalancing gathers a small date in
-            # one task and splits a large one over many.
-            rows = rows.hint("rebalance", table.day_column)
         rows.write.partitionBy(table.day_column).parquet(self._warehouse.folder / folder)
         for day in days:
             self._warehouse.folder.make(f"{folder}/{table.day_column}={day}")
+        self._written.add(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The rows that this load has written to a table."""
-        return self._warehouse.scan(table, [f"{LOAD}={self.id}"]).drop(LOAD)
+        """The rows that this load has written to a table, if any."""
+        folders = [f"{LOAD}={self.id}"] if table in self._written else []
+        return self._warehouse.scan(table, folders).drop(LOAD)
 
     def publish(self) -> None:
         """Make all writes visible, unless another load has changed an exclusive table meanwhile."""
+        self.require_unchanged()
+        self._warehouse.folder.touch(f"{PUBLISHED}/{self.id}")
+
+    def require_unchanged(self) -> None:
+        """Raise if another load has been published to an exclusive table since this one began."""
         for table, loads in self._based_on.items():
             if self._warehouse.loads(table) != loads:
                 raise ConcurrentLoadError(f"{table.name} was changed by another load; run again")
-        self._warehouse.folder.touch(f"{PUBLISHED}/{self.id}")
 
     def _folder_of(self, table: Table) -> str:
         return f"{table.name}/{LOAD}={self.id}"
