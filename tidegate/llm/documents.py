@@ -21,7 +21,8 @@ NO_ID = 2**63 - 1
 def doc_key(*more: str) -> Column:
     """The key of a document. ``more`` names further columns that tell rows apart."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return F.struct(number.alias("id"), F.hash("text", *more).alias("tag")).alias(KEY)
+    # With the nullable fields of a stored key, a join needs no cast and so no shuffle of its own.
+    return F.struct(number, F.hash("text", *more)).cast(KEY_TYPE).alias(KEY)
 
 
 def text_bytes() -> Column:
