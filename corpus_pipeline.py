@@ -8,11 +8,13 @@ and very long texts need no special care; each stage says what it does with the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.llm import decontamination, jaccard, mixing, sharding, toxicity
 from tidegate.llm.queries import read_table, rotating_weights, training_labels
-from tidegate.session import scratch_folder
+from tidegate.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +46,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, rotating_weights).documents()
 
 
-def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
+) -> DataFrame:
     """Store every row, repeats and null texts too, and add the columns that name its shard."""
-    return sharding.write_shards(docs, scratch_folder(spark, "shards"))
+    return sharding.write_shards(docs, path or scratch_folder(spark, "shards"))
 
 
 STAGES = [
@@ -58,10 +62,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder and rereading."""
+def run(spark: SparkSession, sf_dir: str, shards_path: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result to the shared folder and rereading.
+
+    The shards go to ``shards_path``, which must not exist, or else to the shared folder too.
+    """
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    # The last stage writes its rows as Parquet and rereads them by itself.
+    return last(spark, docs, sf_dir, shards_path)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("shards", help="new folder for the shards")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.shards)
+
+
+if __name__ == "__main__":
+    main()
