@@ -70,7 +70,8 @@ def repeated_records(
 
     ``record`` has signed integer fields, of which the key's come first, starting with a hash.
     Records that are equal in all fields count as one, but may be returned more than once.
-    ``expected`` is roughly how many there are in all.
+    ``expected`` is roughly how many there are in all. ``frame`` must give a task that runs again
+    its rows in the same order, as a stored table does.
 
     A batch sends only its least record of each key to that key's bucket. Its other records are
     known to be repeats and are spread over buckets of their own, so a hot key overloads none.

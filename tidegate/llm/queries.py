@@ -1,7 +1,7 @@
 """The operators as ready-made jobs on a folder with one ``<table>.parquet`` per table.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url).
+(item_id, text), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm import (
+    chat_format,
+    chat_layouts,
     decontamination,
     exact_dedup,
     jaccard,
@@ -76,6 +78,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", *sharding.SHARD_COLUMNS)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the loss is taken on."""
+    gathered = chat_layouts.gather_turns(read_table(spark, folder, "conversations"))
+    records = gathered.withColumn("record", chat_layouts.messages_record(F.col("turns")))
+    return chat_format.format_conversations(records)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, and where, each document overlaps a benchmark item."""
     return decontamination.contamination(

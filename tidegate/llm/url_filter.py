@@ -3,7 +3,7 @@
 With its labels reversed, ``blog.example.net`` has the key ``net.example.blog.``, so a host and all
 its subdomains are one interval of keys, and the intervals of rules nest. URLs and rules are sorted
 together and swept once, with a stack of the rule hosts that enclose the current key. Neither side
-is broadcast, so there may be any number of rules.
+is broadcast: a task holds only the rules of the hosts on its stack.
 """
 
 from __future__ import annotations
