@@ -42,6 +42,14 @@ def test_a_batch_shows_up_in_the_health_report(tidegate, folder):
     assert dict(zip(header, row, strict=True))["loaded_record_count"] == totals["loaded_count"]
 
 
+def test_repair_loads_what_lies_behind_the_watermarks_and_then_nothing(tidegate, folder):
+    options = ["--source", f"{folder}/market_orders.parquet", "--initial-start", "2026-04-25T00Z"]
+    assert tidegate("run-sources", *options)[0] == 0
+    first, second = (tidegate("repair", *options) for _ in range(2))
+    assert first[0] == 0 and "batch_count=0" not in first[1]
+    assert second[0] == 0 and "batch_count=0" in second[1]
+
+
 def test_landed_files_are_loaded_once(spark, tidegate, folder, tmp_path):
     feed, files = spark.read.parquet(f"{folder}/order_feed.parquet"), str(tmp_path / "landing")
     landing.write_deliveries(feed, files)

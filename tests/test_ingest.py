@@ -348,6 +348,7 @@ def test_each_source_gets_the_window_that_is_wanted_for_it(spark, store):
         ("b", None, 0),
         ("c", "reversed_window", None),
     ]
+    assert ingest_windows(store, orders(spark, *rows), CONTRACT, SETTINGS, table.limit(0)).isEmpty()
 
 
 def test_a_hard_stop_publishes_nothing_and_a_later_run_loads_everything(spark, store, monkeypatch):

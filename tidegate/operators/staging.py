@@ -17,7 +17,6 @@ STAGED_RECORD = "standardized_record"
 SYNC_DAY = "sync_day"
 FIRST_SEEN = ["first_seen_batch_id", "first_seen_at"]
 LAST_SEEN = ["last_seen_batch_id", "last_seen_at"]
-STAGED_COLUMNS = [HASH, *FIRST_SEEN, *LAST_SEEN, "synced_at", STAGED_RECORD]
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -99,14 +98,14 @@ def with_records(decided: DataFrame, raw: DataFrame, day_parts: Column | None =
         ]
     )
     part = F.xxhash64("ingestion_id")
-    place = F.struct(sync_day(), part if day_parts is None else F.pmod(part, day_parts))
-    same_row = Window.partitionBy("place", "ingestion_id").orderBy("is_raw")
+    place = {SYNC_DAY: sync_day(), "part": part if day_parts is None else F.pmod(part, day_parts)}
+    same_row = Window.partitionBy(*place, "ingestion_id").orderBy("is_raw")
     return (
-        both.withColumn("place", place)
-        .repartition("place")
+        both.withColumns(place)
+        .repartition(*place)
         .withColumn("lineage", F.lag("lineage").over(same_row))
         .dropna(subset="lineage")
-        .select("lineage.*", "synced_at", F.col(RECORD).alias(STAGED_RECORD))
+        .select("lineage.*", "synced_at", F.col(RECORD).alias(STAGED_RECORD), SYNC_DAY)
     )
 
 
@@ -120,7 +119,7 @@ def retained(staged: DataFrame, decided: DataFrame) -> DataFrame:
         staged.join(updates, HASH, "left")
         .where(change["ingestion_id"].isNull())
         .withColumns({name: F.coalesce(change[name], F.col(name)) for name in FIRST_SEEN})
-        .select(*STAGED_COLUMNS)
+        .select(HASH, *FIRST_SEEN, *LAST_SEEN, "synced_at", STAGED_RECORD, sync_day())
     )
 
 

@@ -83,14 +83,16 @@ def scan_window(
 
 def scan_malformed(rows: DataFrame, contract: Contract) -> DataFrame:
     """The rows whose sync text is unusable. Of files without any, only that column is read."""
-    is_malformed = times.is_malformed(F.col(contract.sync_column))
+    malformed = rows.where(times.is_malformed(F.col(contract.sync_column)))
+    if not rows.inputFiles():
+        return malformed
     try:
         file = rows.metadataColumn("_metadata")["file_path"]
-        holders = rows.where(is_malformed).select(file).distinct()
+        holders = malformed.select(file).distinct()
     except AnalysisException:
-        # The rows do not come straight from files.
-        return rows.where(is_malformed)
-    return rows.where(file.isin([path for (path,) in holders.collect()]) & is_malformed)
+        # After a union or an aggregation, a row no longer knows its file.
+        return malformed
+    return malformed.where(file.isin([path for (path,) in holders.collect()]))
 
 
 def scan_source_windows(

@@ -11,7 +11,7 @@ from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidegate.sources.files import Folder, file_size
 
@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.app.name": "tidegate",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The default type for timestamps has no statistics, so a scan could skip nothing by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of each column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -106,7 +108,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, *by: Column) -> DataFrame:
     """Share out a scan among the cores if it is too small to be split by its files.
 
     Worth a shuffle only ahead of costly work per row. A large input is returned as it is.
@@ -120,7 +122,7 @@ def spread(frame: DataFrame) -> DataFrame:
     size = sum(file_size(spark, file) for file in files)
     shares = min(cores, size // MIN_TASK_BYTES)
     if 2 * len(files) <= shares and size <= cores * MAX_SPREAD_TASK_BYTES:
-        return frame.repartition(shares)
+        return frame.repartition(shares, *by)
     return frame
 
 

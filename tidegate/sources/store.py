@@ -15,7 +15,7 @@ from tidegate.operators.frames import constant
 from tidegate.operators.records import BROKEN_RULE_TYPE, RECORD
 from tidegate.operators.schemas import DEFINITION_TYPE
 from tidegate.operators.staging import HASH, SYNC_DAY
-from tidegate.session import shuffle_partitions, write_scratch
+from tidegate.session import shuffle_partitions, spread, write_scratch
 from tidegate.sources.warehouse import LOAD, Load, Table, Warehouse
 
 RECORD_TYPE_FOLDER = "_record_type"
@@ -174,7 +174,8 @@ class Store(Warehouse):
         present = _count_days(self.staging()) if self.loads(self.staging_table) else {}
         decided = write_scratch(staging.changes(observed, base))
         rows_by_day = _count_days(decided.select(staging.sync_day()))
-        self._write_staging(load, decided, observed, base, rows_by_day, present)
+        kept = None if base is None else spread(base, staging.sync_day())
+        self._write_staging(load, decided, observed, kept, rows_by_day, present)
         staged = load.read(self.staging_table)
         load.write(MISFILED, staged if contract is None else staging.misfiled(staged, contract))
         return decided
@@ -197,7 +198,7 @@ class Store(Warehouse):
             # Few rows are updated. Knowing that, Spark lets the others pass without a shuffle.
             updates = write_scratch(decided.where(F.col("action") == staging.UPDATED))
             rows = rows.unionByName(staging.retained(staged, updates))
-        load.write_days(self.staging_table, rows.withColumn(SYNC_DAY, staging.sync_day()), days)
+        load.write_days(self.staging_table, rows, days)
 
     def _without_withheld(self, table: Table) -> DataFrame:
         """A batch that the quality gate failed has rows in its load; its ledger row hides them."""
