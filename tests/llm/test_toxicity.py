@@ -80,11 +80,12 @@ def test_without_both_labels_nothing_is_toxic(spark, marks):
     assert rows_of(toxicity.score_toxicity(docs, model)) == [(1, 0, 0, []), (2, 0, 0, [])]
 
 
-def test_without_a_telling_word_the_score_is_the_share_of_toxic_labels(spark):
+@pytest.mark.parametrize(("toxic", "expected"), [(4, 0.1), (30, 0.25)])
+def test_the_share_of_toxic_labels_alone_rejects_no_text(spark, toxic, expected):
     docs = documents(spark, [(number, f"word {number}") for number in range(40)])
-    model = toxicity.fit_toxicity(docs, labels(spark, [(n, int(n < 4)) for n in range(40)]))
+    model = toxicity.fit_toxicity(docs, labels(spark, [(n, int(n < toxic)) for n in range(40)]))
     [(score,)] = set(rows_of(toxicity.score_toxicity(docs, model), "score"))
-    assert score == pytest.approx(0.1, abs=0.02)
+    assert score == pytest.approx(expected, abs=0.02)
 
 
 def test_held_out_labels_are_predicted(spark, data_folder):

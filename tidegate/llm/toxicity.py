@@ -24,6 +24,7 @@ from tidegate.operators.frames import compute_once
 from tidegate.session import temporary_table, write_scratch
 
 THRESHOLD = 0.3
+MAX_SCORE_WITHOUT_EVIDENCE = 0.25
 SIGNIFICANCE = 0.05
 SETTINGS = LexiconSettings()
 PASSAGES_TYPE = "array<struct<start: long, end: long, score: double, p_value: double>>"
@@ -94,7 +95,8 @@ def score_toxicity(
 ) -> DataFrame:
     """One row per row of ``docs``: doc_id, score, predicted, and its significant ``passages``.
 
-    The score estimates the probability of the label 1. Without a model every score is 0.
+    The score estimates the probability of the label 1. That of a text without any segment is held
+    under the default threshold, however many labels were toxic. Without a model every score is 0.
     """
     return _scored(docs.select("doc_id", "text"), model).select(
         f"{ROW}.doc_id",
@@ -122,9 +124,10 @@ def _scored(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
 
     passages = F.transform(scan["segments"], judged)
     log_odds = model.intercept + model.slope * model.chance.evidence(scan)
+    ceiling = F.when(F.size(scan["segments"]) == 0, MAX_SCORE_WITHOUT_EVIDENCE)
     return compute_once(rows, "scan", model.lexicon.scan(F.col("text"))).select(
         ROW,
-        (1 / (1 + F.exp(-log_odds))).alias("score"),
+        F.least(1 / (1 + F.exp(-log_odds)), ceiling).alias("score"),
         F.filter(passages, lambda passage: passage["p_value"] <= SIGNIFICANCE).alias("passages"),
     )
 
