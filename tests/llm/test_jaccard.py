@@ -76,6 +76,12 @@ def test_the_least_id_of_each_component_stays(spark):
     assert staying == in_order(rows[first][:2] for first in firsts)
 
 
+def test_a_crowd_of_near_copies_has_all_its_links(spark):
+    crowd = [(number, f"{text('crowd', 60)} x{number}") for number in range(2500)]
+    result = jaccard.similar_documents(documents(spark, crowd))
+    assert set(rows_of(result, "component_id", "component_size", "n_links")) == {(0, 2500, 2499)}
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.9, 1])
 def test_sets_that_are_just_similar_enough_share_a_key(threshold):
     similarity, draw = Similarity(3, threshold), np.random.default_rng(4)

@@ -6,9 +6,10 @@
 3. Only the texts of sets in a block are read again. The tiles of each block and band apply the same
    bound and then intersect the sorted shingles of the pairs that pass.
 
-No step can lose a link, up to collisions of 64-bit shingle hashes. The comparisons within a group
-of near copies grow with the square of its size, as its links do, and are spread over the cluster.
-Block keys stop being selective below a threshold of about 0.7.
+No step can lose a link, up to collisions of 64-bit shingle hashes. Counting the links in a group of
+near copies takes comparisons in the square of its size, which are spread over the cluster. To drop
+its members, a tile skips those that it has connected. Block keys stop being selective below a
+threshold of about 0.7.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from tidegate.llm.documents import KEY, KEY_TYPE, ROW
 from tidegate.llm.packed import repeated_records
 from tidegate.llm.shingles import BAND_BITS, Similarity, bitmap
 from tidegate.operators.joins import lookup, with_group_totals
-from tidegate.session import run_together, temporary_table, write_scratch
+from tidegate.session import run_together, shuffle_partitions, temporary_table, write_scratch
 
 NEAR_DUPLICATES = Similarity(words=5, threshold=0.8)
+# So many members make enough work for a chunk of their own.
 BITMAPS_PER_CHUNK = 2048
 SETS_PER_CHUNK = 128
 
@@ -42,7 +44,7 @@ def similar_documents(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES)
     is null if they all lack one. ``n_links`` counts the other rows that the row is similar to,
     copies and repeated rows too. A text that is null or has no words links with nothing.
     """
-    rows, grouped = _link(docs, similarity)
+    rows, grouped = _link(docs, similarity, every_link=True)
     narrow = grouped.select("digest", "component_id", "component_size", "n_links")
     return lookup(rows.drop(KEY), narrow, ["digest"], "left", ["row_id"]).select(
         "doc_id",
@@ -58,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
 
     Rows without words are components of their own and all stay.
     """
-    rows, grouped = _link(docs, similarity)
+    rows, grouped = _link(docs, similarity, every_link=False)
     members = lookup(rows, grouped.select("digest", "first_key"), ["digest"], row_key=["row_id"])
     decided = write_scratch(
         members.select(KEY, (F.col(KEY) == F.col("first_key")).alias("is_first")).distinct()
@@ -72,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     return others.union(staying.select(KEY, ROW)).select(f"{ROW}.*")
 
 
-def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _link(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame]:
     """Every row with the digest of its set, and the sets of components with several rows."""
     with temporary_table(_sketches(docs, similarity)) as sketches:
         numbered = sketches.select(
@@ -86,7 +88,7 @@ def _link(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         )
     blocks = tiles.components(_screen(sets, memberships, similarity))
     candidates = write_scratch(sets.join(blocks.withColumnRenamed("component", "block"), "node"))
-    links = write_scratch(_verify(docs, candidates, similarity))
+    links = write_scratch(_verify(docs, candidates, similarity, every_link))
 
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = sets.join(tiles.components(links).join(partners, "node"), "node", "left")
@@ -159,14 +161,14 @@ def _screen(sets: DataFrame, memberships: DataFrame, similarity: Similarity) ->
         F.count("*").alias("count"), F.min("holder"), F.sum(F.col("holder").cast("decimal(20,0)"))
     )
     bitmap_bytes = similarity.band_end(F.col("block_key").bitwiseAND(BAND_BITS)) / 2
+    tasks = shuffle_partitions(sets.sparkSession)
+    chunks = tiles.chunk_count(F.col("holders.count"), bitmap_bytes, BITMAPS_PER_CHUNK, tasks)
     groups = (
         memberships.groupBy("block_key")
         .agg(holders.alias("holders"))
         .groupBy("holders")
         .agg(F.min("block_key").alias("block_key"))
-        .select(
-            "block_key", tiles.chunk_count(F.col("holders.count"), bitmap_bytes, BITMAPS_PER_CHUNK)
-        )
+        .select("block_key", chunks)
     )
     # Both sides are shuffled just for this join, which lets Spark split a hot key's partition.
     members = memberships.join(groups, "block_key").repartition("holder").distinct()
@@ -177,10 +179,12 @@ def _screen(sets: DataFrame, memberships: DataFrame, similarity: Similarity) ->
             "shingles": F.lit(None).cast("binary"),
         }
     )
-    return tiles.compare_in_tiles(signed, similarity)
+    return tiles.compare_in_tiles(signed, similarity, every_link=False)
 
 
-def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(
+    docs: DataFrame, candidates: DataFrame, similarity: Similarity, every_link: bool
+) -> DataFrame:
     """Link the sets of each block exactly. Every pair is compared in just one tile."""
 
     @F.arrow_udf("binary")
@@ -192,12 +196,13 @@ def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
         KEY, "block", F.posexplode(similarity.bands(F.col("size"))).alias("visit", "band")
     )
     counted = with_group_totals(in_bands, ["block", "band"], [KEY], members=(F.sum, F.lit(1)))
+    set_bytes, tasks = 8 * similarity.band_end(F.col("band")), shuffle_partitions(docs.sparkSession)
     places = counted.select(
         KEY,
         F.concat_ws("/", "block", "band").alias("group"),
         (F.col("visit") > 0).alias("visits"),
-        tiles.chunk_count(F.col("members"), 8 * similarity.band_end(F.col("band")), SETS_PER_CHUNK),
+        tiles.chunk_count(F.col("members"), set_bytes, SETS_PER_CHUNK, tasks),
     )
     texts = documents.pick(docs.select("doc_id", "text"), candidates)
     sets = texts.withColumn("shingles", shingles_of(F.col(f"{ROW}.text").cast("binary"))).drop(ROW)
-    return tiles.compare_in_tiles(sets.join(places, KEY), similarity)
+    return tiles.compare_in_tiles(sets.join(places, KEY), similarity, every_link)

@@ -6,6 +6,7 @@ returns a row per linked member, never a row per pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -20,20 +21,27 @@ from tidegate.llm.shingles import Similarity
 from tidegate.operators.clusters import connected_components
 
 CHUNK_BYTES = 8 << 20
+CHUNK_MEMBERS = 4096
 
 
-def chunk_count(members: Column, member_bytes: Column, max_members: int) -> Column:
-    """Into how many chunks a group must go for each to stay within its members and bytes."""
-    per_chunk = F.greatest(F.least(CHUNK_BYTES / member_bytes, F.lit(max_members)), F.lit(1))
-    return F.ceil(members / per_chunk).alias("chunks")
+def chunk_count(members: Column, member_bytes: Column, worth_a_chunk: int, tasks: int) -> Column:
+    """Into how many chunks a group goes, each of which costs a copy of all its members.
+
+    It takes as many as keep a chunk within its bounds. Beyond that it takes one for every
+    ``worth_a_chunk`` members, but only until its tiles are enough to occupy all ``tasks``.
+    """
+    fitting = F.greatest(F.least(CHUNK_BYTES / member_bytes, F.lit(CHUNK_MEMBERS)), F.lit(1))
+    useful = F.least(members / worth_a_chunk, F.lit(2 * math.sqrt(tasks)))
+    return F.ceil(F.greatest(members / fitting, useful)).alias("chunks")
 
 
-def compare_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+def compare_in_tiles(members: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
     """Link the members of each group whose bitmaps, and shingles if given, are similar enough.
 
     A member has ``group``, ``chunks``, ``node``, ``visits``, ``copies``, ``size``, ``bitmap`` and
     ``shingles``. Two that only visit their group are not compared. Returns, for each tile in which
     a ``node`` has links, the ``least`` node that it reaches there and its ``partners``' copies.
+    Without ``every_link``, members that already reach each other are not compared or counted.
     """
     own, other = F.col("chunk"), F.col("other_chunk")
     dealt = members.select(
@@ -50,7 +58,8 @@ def compare_in_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         tiles = (list(tile) for _, tile in groupby(rows, itemgetter("group", "tile")))
-        for found in gather(_link_tile(tile, similarity) for tile in tiles if len(tile) > 1):
+        linked = (_link_tile(tile, similarity, every_link) for tile in tiles if len(tile) > 1)
+        for found in gather(linked):
             yield pa.record_batch(list(found.T), names=["node", "least", "partners"])
 
     in_tiles = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile", "side")
@@ -74,7 +83,7 @@ def components(links: DataFrame) -> DataFrame:
     return stars.union(centres).toDF("node", "component")
 
 
-def _link_tile(tile: list[dict], similarity: Similarity) -> np.ndarray:
+def _link_tile(tile: list[dict], similarity: Similarity, every_link: bool) -> np.ndarray:
     sides, nodes, visits, copies, sizes = (
         np.array([member[name] for member in tile])
         for name in ("side", "node", "visits", "copies", "size")
@@ -84,24 +93,26 @@ def _link_tile(tile: list[dict], similarity: Similarity) -> np.ndarray:
     bitmaps = np.array([np.bitwise_xor.reduce(words) for words in unfolded])
     first_right = np.searchsorted(sides, 0)
 
-    pairs = [np.empty((0, 2), np.int64)]
+    # A member is labelled with the rank of the least node that it reaches.
+    labels, partners = nodes.argsort().argsort(), np.zeros_like(copies)
     for left in np.flatnonzero(sides[:-1] <= 0):
-        right = slice(max(left + 1, first_right), None)
-        size_sums = sizes[left] + sizes[right]
-        differing = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1, dtype=np.int64)
-        overlap_bound = np.minimum((size_sums - differing) // 2, sizes[right].clip(max=sizes[left]))
-        may_link = similarity.links(overlap_bound, size_sums) & ~(visits[left] & visits[right])
-        found = np.flatnonzero(may_link) + right.start
+        start = max(left + 1, first_right)
+        is_open = every_link | (labels[start:] != labels[left])
+        others = start + np.flatnonzero(is_open & ~(visits[left] & visits[start:]))
+        size_sums = sizes[left] + sizes[others]
+        differing = np.bitwise_count(bitmaps[left] ^ bitmaps[others]).sum(axis=1, dtype=np.int64)
+        bounds = np.minimum((size_sums - differing) // 2, np.minimum(sizes[left], sizes[others]))
+        found = others[similarity.links(bounds, size_sums)]
         if len(found) and tile[left]["shingles"] is not None:
             overlaps = _overlaps(tile[left]["shingles"], [tile[at]["shingles"] for at in found])
             found = found[similarity.links(overlaps, sizes[left] + sizes[found])]
-        pairs.append(np.column_stack([np.full_like(found, left), found]))
-
-    linked = np.concatenate(pairs)
-    reached, least = _least_reachable(nodes[linked])
-    partners = np.zeros_like(reached)
-    np.add.at(partners, np.searchsorted(reached, nodes[linked]), copies[linked[:, ::-1]])
-    return np.column_stack([reached, least, partners])
+        if len(found):
+            partners[left] += copies[found].sum()
+            partners[found] += copies[left]
+            is_merged = np.zeros(len(tile), bool)
+            is_merged[labels[found]] = is_merged[labels[left]] = True
+            labels[is_merged[labels]] = is_merged.argmax()
+    return np.column_stack([nodes, np.sort(nodes)[labels], partners])[partners > 0]
 
 
 def _overlaps(shingles: bytes, others: list[bytes]) -> np.ndarray:
