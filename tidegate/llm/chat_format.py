@@ -15,6 +15,8 @@ from tidegate.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, turn
 ESCAPE = "\\"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
+_TURNS_PER_BLOCK = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -102,25 +104,15 @@ def format_conversations(
             (said["role"] == template.loss_role).alias("has_loss"),
         )
 
-    def advance(so_far: Column, piece: Column) -> Column:
-        start = so_far["length"] + F.octet_length(piece["head"])
-        end = start + F.octet_length(piece["text"])
-        spans = F.concat(so_far["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
-        return F.struct(
-            (end + len(template.turn_end.encode())).alias("length"),
-            F.when(piece["has_loss"], spans).otherwise(so_far["spans"]).alias("spans"),
-        )
-
     def whole(piece: Column) -> Column:
         return F.concat(piece["head"], piece["text"], F.lit(template.turn_end))
 
-    nothing = F.struct(F.lit(0).alias("length"), F.array().cast(SPANS_TYPE).alias("spans"))
     escaped = canonical_turns(records, layouts).withColumn("pieces", F.transform("turns", pieces))
     return escaped.select(
         "conv_id",
         "layout",
         F.array_join(F.transform("pieces", whole), "").alias("formatted"),
-        F.aggregate("pieces", nothing, advance)["spans"].alias("loss_spans"),
+        _loss_spans(F.col("pieces"), len(template.turn_end.encode())).alias("loss_spans"),
     )
 
 
@@ -146,3 +138,29 @@ def read_back_digests(formatted: DataFrame, template: ChatTemplate = TEMPLATE) -
         F.sha2("loss", 256).alias("loss_sha256"),
         F.length(text).cast("long").alias("formatted_chars"),
     )
+
+
+def _loss_spans(pieces: Column, end_bytes: int) -> Column:
+    """Appending to an array copies it, so the spans of a long conversation are found in blocks."""
+
+    def progress(length: Column, spans: Column) -> Column:
+        return F.struct(length.alias("length"), spans.alias("spans"))
+
+    def add_turn(so_far: Column, piece: Column) -> Column:
+        start = so_far["length"] + F.octet_length(piece["head"])
+        end = start + F.octet_length(piece["text"])
+        spans = so_far["spans"]
+        longer = F.concat(spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
+        return progress(end + end_bytes, F.when(piece["has_loss"], longer).otherwise(spans))
+
+    def add_block(so_far: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(pieces, first + 1, _TURNS_PER_BLOCK),
+            progress(so_far["length"], no_spans),
+            add_turn,
+            lambda block: progress(block["length"], F.concat(so_far["spans"], block["spans"])),
+        )
+
+    no_spans = F.array().cast(SPANS_TYPE)
+    firsts = F.sequence(F.lit(0), F.array_size(pieces), F.lit(_TURNS_PER_BLOCK))
+    return F.aggregate(firsts, progress(F.lit(0), no_spans), add_block)["spans"]
