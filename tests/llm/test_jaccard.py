@@ -8,7 +8,16 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.llm.corpus import documents, in_order, kept_rows, odd_rows, prose, replaced, text
+from tests.llm.corpus import (
+    documents,
+    in_order,
+    kept_rows,
+    odd_rows,
+    plan_of,
+    prose,
+    replaced,
+    text,
+)
 from tests.samples import rows_of
 from tidegate.llm import jaccard
 from tidegate.llm.shingles import Similarity, bitmap
@@ -76,6 +85,14 @@ def test_the_least_id_of_each_component_stays(spark):
     assert staying == in_order(rows[first][:2] for first in firsts)
 
 
+def test_repeated_rows_collapse_before_the_shuffle_unless_they_have_no_words(spark, capsys):
+    hot, blank = (None, text("hot", 30)), (None, " ")
+    docs = documents(spark, [hot] * 300 + [blank] * 3)
+    staying = jaccard.drop_near_duplicates(docs)
+    assert "row_number(), 1, Partial" in plan_of(staying, capsys)
+    assert kept_rows(staying, docs) == [blank] * 3 + [hot]
+
+
 def test_a_crowd_of_near_copies_has_all_its_links(spark):
     crowd = [(number, f"{text('crowd', 60)} x{number}") for number in range(2500)]
     result = jaccard.similar_documents(documents(spark, crowd))

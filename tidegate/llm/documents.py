@@ -16,6 +16,7 @@ KEY = "doc_key"
 KEY_TYPE = "struct<id: long, tag: int>"
 ROW = "row"
 NO_ID = 2**63 - 1
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def doc_key(*more: str) -> Column:
@@ -35,15 +36,25 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def split_by_keys(docs: DataFrame, keys: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+def has_words() -> Column:
+    """Whether a document's text holds anything but white space; false if it is null."""
+    return F.col("text").rlike(WORD).eqNullSafe(True)
+
+
+def split_by_keys(
+    docs: DataFrame, keys: DataFrame, *more: str, only: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Documents as ``doc_key`` and ``row``: those that may be among ``keys``, and the others.
 
     Only the first need to be joined. ``keys`` is read several times and should be a written table.
+    Documents for which ``only`` is false are always among the others.
     """
     hashed = F.xxhash64(F.col(KEY)["id"])
     listed = build_filter(keys, hashed).might_contain(hashed)
-    rows = docs.select(doc_key(*more), F.struct("*").alias(ROW))
-    return rows.where(listed), rows.where(~listed)
+    eligible = F.lit(True) if only is None else only
+    rows = docs.select(doc_key(*more), F.struct("*").alias(ROW), eligible.alias("eligible"))
+    listed &= F.col("eligible")
+    return rows.where(listed).select(KEY, ROW), rows.where(~listed).select(KEY, ROW)
 
 
 def pick(docs: DataFrame, wanted: DataFrame, *more: str) -> DataFrame:
@@ -59,10 +70,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame) -> DataFrame:
-    """One of the rows that repeat a document."""
-    return rows.withColumn("nth", nth_repeat()).where(F.col("nth") == 1).drop("nth")
-
-
-def nth_repeat() -> Column:
-    """Numbers the rows of each document from 1."""
-    return F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
+    """One of the rows that repeat a document. However many they are, a task shuffles just one."""
+    nth = F.row_number().over(Window.partitionBy(KEY).orderBy(KEY))
+    return rows.withColumn("nth", nth).where(F.col("nth") == 1).drop("nth")

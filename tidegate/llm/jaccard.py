@@ -65,13 +65,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     decided = write_scratch(
         members.select(KEY, (F.col(KEY) == F.col("first_key")).alias("is_first")).distinct()
     )
-    listed, others = documents.split_by_keys(docs, decided)
-    staying = (
-        listed.join(decided, KEY, "left")
-        .withColumn("nth", documents.nth_repeat())
-        .where("is_first IS NULL OR (is_first AND nth = 1)")
-    )
-    return others.union(staying.select(KEY, ROW)).select(f"{ROW}.*")
+    listed, others = documents.split_by_keys(docs, decided, only=documents.has_words())
+    staying = documents.first_per_key(listed).join(decided.where("NOT is_first"), KEY, "left_anti")
+    return others.union(staying).select(f"{ROW}.*")
 
 
 def _link(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame]:
