@@ -6,10 +6,12 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, kept_rows, odd_rows
+from tests.llm.corpus import documents, kept_rows, odd_rows, plan_of
 from tests.samples import rows_of
 from tidegate.llm import mixing
+from tidegate.session import write_scratch
 
 # Source "a" has 6000 words, "b" 2400, "c" 100 and the null source 500.
 SHAPES = [("a", 100, 60), ("b", 30, 80), ("c", 4, 25), (None, 1, 500)]
@@ -73,6 +75,22 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert pieces(docs.repartition(7), 0) == pieces(docs.coalesce(1), 0) != pieces(docs, 1)
 
 
+def test_whole_documents_are_mixed_without_a_shuffle(spark, capsys):
+    docs = write_scratch(documents(spark, ROWS))
+    plan = plan_of(mixing.mix_sources(docs, WEIGHTS).documents(), capsys)
+    assert "Exchange" not in plan.split() and "Python" not in plan
+
+
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize(("words", "expected"), [(3614, 361), (13_505, 1351)])
+def test_a_target_may_fall_among_the_repeats_of_one_row(spark, words, expected):
+    docs = documents(spark, [(None, "a b c d e f g h i j", None)] * 900)
+    mix = mixing.mix_sources(docs, {None: 1}, words / 9000, block_words=64)
+    by_task = rows_of(mix.documents().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in by_task) == expected and max(by_task) < (expected / 2,)
+    assert sum(len(" ".join(texts).split()) for (texts,) in rows_of(mix.blocks(), "texts")) == words
+
+
 def test_odd_rows_are_sized_and_taken(spark):
     docs = documents(spark, odd_rows())
     mix = mixing.mix_sources(docs, lambda sources: [1] * len(sources), budget_share=5)

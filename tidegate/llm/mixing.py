@@ -19,18 +19,18 @@ from itertools import accumulate, count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm import documents
-from tidegate.llm.documents import KEY, ROW
+from tidegate.llm.documents import KEY, ROW, WORD
 from tidegate.llm.ranges import range_finder
 from tidegate.llm.words import Words
+from tidegate.operators.joins import lookup
 from tidegate.operators.ordering import number_rows, running_totals
 from tidegate.session import write_scratch
 
 MAX_SOURCES = 100_000
-WORD = r"[^\x20\x09-\x0D]+"
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
@@ -47,26 +47,47 @@ class Mix:
     docs: DataFrame
     sizes: DataFrame
     pieces: DataFrame
+    seed: int
 
     def taken(self) -> DataFrame:
         """Per row: doc_id, size, source_size, the source's target, the words taken, and source."""
-        return self._taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+        taken = self.pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+        rows = self.sizes.join(taken, "row_id", "left").fillna(0, "taken")
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:
         """The mix as whole documents with all their columns, a row for each time one is taken.
 
-        The one document at which a source reaches its target counts if half of it is taken.
+        The one document at which a source reaches its target counts if half of it is taken. No text
+        is shuffled: each row compares its place with the last one that its source's blocks reach.
+        Only if that falls among the repeats of a row are those numbered, in slices.
         """
-        times = F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("times")
-        taken = self._taken().where(F.col("taken") > 0).groupBy(KEY).agg(times)
-        rows = documents.pick(self.docs, write_scratch(taken.where("times > 0")), "source")
-        return rows.select(ROW, F.explode(F.sequence(F.lit(1), "times"))).select(f"{ROW}.*")
+        ends = self._ends()
+        rows = (
+            self.docs.where(documents.has_words())
+            .select(documents.doc_key("source"), _source(), F.struct("*").alias(ROW))
+            .join(F.broadcast(ends), _is_own_source())
+        )
+        place, end, is_cut = _place(self.seed), F.col("end"), F.expr("reached < repeats")
+        in_last_epoch = F.when(is_cut, place < end).otherwise(place <= end)
+        times = F.col("epoch").cast("int") + in_last_epoch.cast("int")
+        mixed = rows.select(ROW, F.explode(F.array_repeat(F.lit(0), times))).select(f"{ROW}.*")
+        if ends.where(is_cut).isEmpty():
+            return mixed
+        cut = rows.where(is_cut & (place == end))
+        copies = write_scratch(cut.withColumn("copy", F.monotonically_increasing_id()))
+        numbered = number_rows(copies, ["source"], ["copy"], "nth", [ROW, "reached"])
+        return mixed.union(numbered.where("nth <= reached").select(f"{ROW}.*"))
 
     def blocks(self) -> DataFrame:
         """The mix as training blocks: slot, source, and the ``texts`` of the pieces in order."""
         piece = F.struct("slot", "offset", "first_word", "n_words")
-        wanted = write_scratch(self.pieces.groupBy(KEY).agg(F.collect_list(piece).alias("pieces")))
-        rows = documents.pick(self.docs.select("doc_id", "text", "source"), wanted, "source")
+        wanted = write_scratch(
+            self.pieces.groupBy(KEY, "row_id").agg(F.collect_list(piece).alias("pieces"))
+        )
+        keys = write_scratch(wanted.select(KEY).distinct())
+        texts = documents.pick(self.docs.select("doc_id", "text", "source"), keys, "source")
+        rows = lookup(wanted, texts, [KEY], row_key=["row_id"])
         text = F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), " ")
         placed = F.struct("offset", text.alias("text"))
         return (
@@ -76,9 +97,26 @@ class Mix:
             .agg(F.sort_array(F.collect_list(placed))["text"].alias("texts"))
         )
 
-    def _taken(self) -> DataFrame:
-        taken = self.pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
-        return self.sizes.join(taken, "row_id", "left").fillna(0, "taken")
+    def _ends(self) -> DataFrame:
+        """A row per source ``name``: the place of the last document that counts, and its epoch.
+
+        That document has ``repeats`` rows, of which the blocks have ``reached`` so many.
+        """
+        counted = (
+            self.pieces.groupBy("source", "row_id", "size", _place(self.seed).alias("end"))
+            .agg(F.sum("n_words").alias("taken"))
+            .where("2 * taken >= size")
+        )
+        last = write_scratch(
+            counted.groupBy(F.col("source").alias("name"), "end")
+            .agg(F.count("*").alias("reached"))
+            .groupBy("name")
+            .agg(F.max(F.struct("end", "reached")).alias("last"))
+            .select("name", "last.end.epoch", "last.*")
+        )
+        is_last = _is_own_source() & (F.col(KEY) == F.col("end")[KEY])
+        repeats = self.sizes.drop("name").join(F.broadcast(last), is_last)
+        return write_scratch(repeats.groupBy(*last.columns).agg(F.count("*").alias("repeats")))
 
 
 def mix_sources(
@@ -102,7 +140,7 @@ def mix_sources(
         docs.select(
             "doc_id",
             documents.doc_key("source"),
-            F.col("source").cast("string"),
+            _source(),
             F.arrow_udf(_word_counts, "long")(documents.text_bytes()).alias("size"),
         ).withColumn("row_id", F.monotonically_increasing_id())
     )
@@ -119,11 +157,10 @@ def mix_sources(
             "quota": pa.array(map(round, targets), pa.int64()),
         }
     )
-    own_source = F.col("source").eqNullSafe(F.col("name"))
-    sizes = sizes.join(F.broadcast(spark.createDataFrame(sources)), own_source)
+    sizes = sizes.join(F.broadcast(spark.createDataFrame(sources)), _is_own_source())
     slots = source_schedule(spark, [-(-round(target) // block_words) for target in targets])
     pieces = _block_pieces(sizes, block_words, seed).join(slots, ["source_number", "block"])
-    return Mix(docs, sizes, pieces.drop("source_number", "block"))
+    return Mix(docs, sizes, pieces.drop("source_number", "block"), seed)
 
 
 def capped_targets(
@@ -175,6 +212,23 @@ def _golden_step(slots: int) -> int:
     return min(islice(coprime, 8), key=roughness)
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
+def _is_own_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("name"))
+
+
+def _place(seed: int) -> Column:
+    """What orders the documents of a source, shuffled anew in every ``epoch``."""
+    return F.struct("epoch", _draw(seed).alias("draw"), KEY)
+
+
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "epoch", KEY)
+
+
 def _word_counts(texts: pa.Array) -> pa.Array:
     pieces = Words.in_pieces(text.as_py() for text in texts)
     return pa.array(np.concatenate([np.empty(0, np.int64), *(words.counts() for words in pieces)]))
@@ -195,7 +249,7 @@ def _block_pieces(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
         *("doc_id", KEY, "row_id", "source", "source_number", "size", "quota"),
         F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch"),
     )
-    order = ["epoch", F.xxhash64(F.lit(seed), "epoch", KEY), KEY, "row_id"]
+    order = ["epoch", _draw(seed), KEY, "row_id"]
     stream = (
         running_totals(epochs, ["source_number"], order, {"end": "size"})
         .withColumns({"start": F.col("end") - F.col("size"), "end": F.least("end", "quota")})
@@ -205,7 +259,7 @@ def _block_pieces(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
     origin = F.col("block") * block_words
     start, end = F.greatest("start", origin), F.least("end", origin + block_words)
     return stream.withColumn("block", F.explode(blocks)).select(
-        *("source_number", "block", "source", "doc_id", KEY, "row_id", "epoch"),
+        *("source_number", "block", "source", "doc_id", KEY, "row_id", "size", "epoch"),
         (start - origin).cast("int").alias("offset"),
         (start - F.col("start")).cast("int").alias("first_word"),
         (end - start).cast("int").alias("n_words"),
