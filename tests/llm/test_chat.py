@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of
 from tests.samples import frame, rows_of
-from tidegate.llm import chat_format, chat_layouts
-from tidegate.llm.chat_format import TEMPLATE, ChatTemplate
+from tidegate.llm import chat_format, chat_layouts, chat_turns
+from tidegate.llm.chat_format import PART_KEYS, TEMPLATE, ChatTemplate
 from tidegate.llm.chat_layouts import Layout, Turns
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 
 
 def records(spark, *given):
@@ -116,13 +117,61 @@ def test_the_text_and_mask_of_a_small_conversation(spark):
 
 def test_rows_are_gathered_in_a_defined_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 0, None, None)]
-    table = frame(spark, "conv_id long, turn long, role string, text string", [*rows, rows[1]])
-    [gathered] = chat_layouts.gather_turns(table).collect()
+    table = frame(spark, TURN_ROWS, [*rows, rows[1]])
+    [gathered] = chat_turns.gather_turns(table).collect()
     assert [turn.text for turn in gathered.turns] == ["", "a", "b", "b", "last"]
-    assert chat_layouts.gather_turns(table.limit(0)).isEmpty()
+    assert chat_turns.gather_turns(table.limit(0)).isEmpty()
     assert chat_format.format_conversations(records(spark)).isEmpty()
 
 
+def formatted_parts(table, part_bytes: int):
+    gathered = chat_turns.gather_turns(table, part_bytes)
+    parts = gathered.withColumn("record", chat_layouts.messages_record(F.col("turns")))
+    return chat_format.format_conversations(parts, keys=PART_KEYS)
+
+
+def test_large_conversations_are_cut_into_bounded_parts_that_read_back_whole(spark, at_scale):
+    roles = ["user", "assistant"]
+    conversations = {
+        1: [(number, roles[number % 2], f"é</s>\\ {number}") for number in range(3000)],
+        # Tied numbers, and a row that repeats more often than a block has turns.
+        2: [(0, "assistant", f"{number:04}") for number in range(500)] + [(1, "user", "")] * 9000,
+        3: [(0, "user", "q"), (1, "assistant", "a" * 50_000), (2, "user", "q")],
+        4: [(0, "user", "q"), (1, "assistant", "a")],
+        None: [(None, "assistant", f"{number:04}") for number in range(700)],
+    }
+    rows = [(name, *said) for name, turns in conversations.items() for said in turns]
+    random.Random(3).shuffle(rows)
+    clashing = {name: F.lit(1) for name in ("part", "place", "count", "size", "large_id")}
+    formatted = formatted_parts(frame(spark, TURN_ROWS, rows).withColumns(clashing), 20_000)
+    parts = formatted.orderBy("part").collect()
+    digests = {row[0]: row[1:] for row in chat_format.read_back_parts(formatted).collect()}
+
+    assert digests.keys() == conversations.keys()
+    assert [part.conv_id for part in parts if part.part is None] == [4]
+    assert max(len(part.formatted) for part in parts if part.conv_id != 3) < 20_000
+    in_one_row = chat_format.format_conversations(
+        records(spark, *(messages(said[1:] for said in turns) for turns in conversations.values()))
+    )
+    for (name, turns), (_, whole) in zip(
+        conversations.items(), rows_of(in_one_row, "conv_id", "formatted"), strict=True
+    ):
+        assert "".join(part.formatted for part in parts if part.conv_id == name) == whole
+        listed = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        loss = "".join(text for _, role, text in turns if role == "assistant")
+        turns_digest, loss_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (listed, loss))
+        assert digests[name] == (len(turns), turns_digest, len(loss), loss_digest, len(whole))
+
+
+def test_parts_need_no_python_and_no_rows(spark, capsys):
+    table = frame(spark, TURN_ROWS, [(1, 0, "user", "q"), (1, 1, "assistant", "a")])
+    plan = plan_of(chat_format.read_back_parts(formatted_parts(table, 1)), capsys)
+    assert "Python" not in plan and "Arrow" not in plan
+    assert chat_format.read_back_parts(formatted_parts(table.limit(0), 1)).isEmpty()
+    with pytest.raises(ValueError, match="at least one byte"):
+        chat_turns.gather_turns(table, 0)
+
+
 @pytest.mark.parametrize("turn_end", ["#", "a\\b", "###", "<s>x", ">>end"])
 def test_a_template_that_could_not_be_read_back_is_refused(turn_end):
     with pytest.raises(ValueError, match="control string"):

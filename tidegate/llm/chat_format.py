@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidegate.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, turn
 
 ESCAPE = "\\"
+PART_KEYS = ("conv_id", "part")
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 _TURNS_PER_BLOCK = 256
@@ -87,13 +88,19 @@ TEMPLATE = ChatTemplate()
 
 
 def format_conversations(
-    records: DataFrame, template: ChatTemplate = TEMPLATE, layouts: Sequence[Layout] = LAYOUTS
+    records: DataFrame,
+    template: ChatTemplate = TEMPLATE,
+    layouts: Sequence[Layout] = LAYOUTS,
+    keys: Sequence[str] = ("conv_id",),
 ) -> DataFrame:
-    """For each ``conv_id`` and JSON ``record``: conv_id, layout, formatted and loss_spans.
+    """For each JSON ``record``: the ``keys`` that name it, layout, formatted and loss_spans.
 
     A span covers the escaped text of one turn of the loss role, as offsets from ``start`` up to
     ``end`` into the UTF-8 bytes of ``formatted``. An empty text has an empty span. The last three
     are null for a record that fits no layout; see ``canonical_turns``. Nothing is shuffled.
+
+    Records may be the parts of ``gather_turns``, with ``PART_KEYS``. The texts of a conversation's
+    parts, end to end, are the text of the whole, and each part has the spans of its own text.
     """
 
     def pieces(said: Column) -> Column:
@@ -107,9 +114,9 @@ def format_conversations(
     def whole(piece: Column) -> Column:
         return F.concat(piece["head"], piece["text"], F.lit(template.turn_end))
 
-    escaped = canonical_turns(records, layouts).withColumn("pieces", F.transform("turns", pieces))
-    return escaped.select(
-        "conv_id",
+    canonical = canonical_turns(records, layouts, keys)
+    return canonical.withColumn("pieces", F.transform("turns", pieces)).select(
+        *keys,
         "layout",
         F.array_join(F.transform("pieces", whole), "").alias("formatted"),
         _loss_spans(F.col("pieces"), len(template.turn_end.encode())).alias("loss_spans"),
@@ -122,7 +129,45 @@ def read_back_digests(formatted: DataFrame, template: ChatTemplate = TEMPLATE) -
     ``turns_sha256`` covers role, newline, text and newline of each turn, and ``loss_sha256`` the
     text under the mask. Lengths are in code points.
     """
+    return _read_back(formatted, template).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("listed", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def read_back_parts(formatted: DataFrame, template: ChatTemplate = TEMPLATE) -> DataFrame:
+    """``read_back_digests`` per ``conv_id``, for conversations that may come in parts.
+
+    Every part is read back where it lies, and of a whole conversation only digests are shuffled.
+    A SHA-256 cannot be made from those of parts, so for this audit alone the text that was read
+    back from a cut conversation must fit in one row.
+    """
+    is_whole = F.isnull("part")
 
+    def piece(name: str) -> Column:
+        return F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)).alias(name)
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+        return F.when(F.every(is_whole), joined).otherwise(F.sha2(joined, 256))
+
+    pieces = _read_back(formatted, template).select(
+        *PART_KEYS, "n_turns", "loss_chars", "formatted_chars", piece("listed"), piece("loss")
+    )
+    return pieces.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("listed").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     def lines(said: Column) -> Column:
         return F.concat(said["role"], F.lit("\n"), said["text"], F.lit("\n"))
 
@@ -130,13 +175,13 @@ def read_back_digests(formatted: DataFrame, template: ChatTemplate = TEMPLATE) -
     read = formatted.withColumns(
         {"turns": template.read_turns(text), "loss": template.loss_text(text, F.col("loss_spans"))}
     )
-    return read.select(
-        "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", lines), ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+    return read.withColumns(
+        {
+            "n_turns": F.array_size("turns").cast("long"),
+            "listed": F.array_join(F.transform("turns", lines), ""),
+            "loss_chars": F.length("loss").cast("long"),
+            "formatted_chars": F.length(text).cast("long"),
+        }
     )
 
 

@@ -86,8 +86,10 @@ LAYOUTS = (
 )
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each ``conv_id`` and ``record``: conv_id, field_paths, fingerprint, layout and turns.
+def canonical_turns(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, keys: Sequence[str] = ("conv_id",)
+) -> DataFrame:
+    """For each ``record``: the ``keys`` that name it, field_paths, fingerprint, layout and turns.
 
     The fingerprint covers the paths that some layout reads, so other fields do no harm. A record
     that is null, is no JSON object or fits no layout keeps its row, with a null layout and turns.
@@ -100,7 +102,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
     fields = F.col("fields")
     parsed = compute_once(
-        records.select("conv_id", "record"),
+        records.select(*keys, "record"),
         "fields",
         F.from_json("record", _FIELDS_TYPE, _NO_LIMITS),
     ).withColumn("field_paths", F.sort_array(F.array_distinct(_field_paths(fields, known))))
@@ -109,23 +111,10 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     name = F.try_element_at(constant(dict(selected), _FIELDS_TYPE), F.col("fingerprint"))
     choices = (F.when(F.col("layout") == layout.name, _turns(layout, fields)) for layout in layouts)
     return marked.withColumn("layout", name).select(
-        "conv_id", "field_paths", "fingerprint", "layout", F.coalesce(*choices).alias("turns")
+        *keys, "field_paths", "fingerprint", "layout", F.coalesce(*choices).alias("turns")
     )
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """The ``turns`` of each ``conv_id``, from rows with a ``turn`` number, ``role`` and ``text``.
-
-    A conversation is one training example and must fit in a row. Null numbers come last, ties are
-    ordered by role and text, and repeated rows are repeated turns. A null role or text is empty.
-    Rows without a ``conv_id`` form one conversation.
-    """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    turns = F.transform(in_order, lambda row: turn(row["role"], row["text"]))
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
-
-
 def messages_record(turns: Column) -> Column:
     """Turns as a record of the ``messages`` layout."""
     return F.to_json(

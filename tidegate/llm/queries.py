@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidegate.llm import (
     chat_format,
     chat_layouts,
+    chat_turns,
     decontamination,
     exact_dedup,
     jaccard,
@@ -79,10 +80,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each conversation as training text, with the spans that the loss is taken on."""
-    gathered = chat_layouts.gather_turns(read_table(spark, folder, "conversations"))
+    """Each conversation as training text with its loss spans; a very large one comes in parts."""
+    gathered = chat_turns.gather_turns(read_table(spark, folder, "conversations"))
     records = gathered.withColumn("record", chat_layouts.messages_record(F.col("turns")))
-    return chat_format.format_conversations(records)
+    return chat_format.format_conversations(records, keys=chat_format.PART_KEYS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
