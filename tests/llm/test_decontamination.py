@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import documents, in_order, kept_rows, odd_rows, prose, replaced, text
 from tests.samples import frame, rows_of
 from tidegate.llm import decontamination
-from tidegate.llm.decontamination import SeedScheme
+from tidegate.llm.spaced_seeds import SeedScheme
 
 ITEM = prose("item", 13)
 
@@ -34,7 +34,10 @@ def slide(words: list[str], item: list[str]) -> list[tuple[int, int]]:
 
 
 @pytest.mark.usefixtures("at_scale")
-def test_overlaps_equal_those_found_by_sliding(spark):
+@pytest.mark.parametrize(
+    "search", [decontamination.benchmark_overlaps, decontamination.item_overlaps]
+)
+def test_overlaps_equal_those_found_by_sliding(spark, search):
     draw = random.Random(7)
     items = [ITEM, prose("b", 8), prose("c", 12), prose("d", 45), ["la"] * 20]
     texts = [replaced(ITEM, places) for n in (2, 3) for places in combinations(range(13), n)]
@@ -44,9 +47,7 @@ def test_overlaps_equal_those_found_by_sliding(spark):
         before, after = (prose((number, side), draw.choice([0, 2, 30])) for side in "ab")
         texts.append([*before, *part[draw.choice([0, 0, 1, 5]) :], *after, *part[:14]])
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    found = decontamination.benchmark_overlaps(
-        docs, benchmark(spark, *enumerate(map(" ".join, items)))
-    )
+    found = search(docs, benchmark(spark, *enumerate(map(" ".join, items))))
     assert rows_of(found, "doc_key.id", "item_id", "start", "end") == [
         (doc_id, item_id, *span)
         for doc_id, words in enumerate(texts)
@@ -55,6 +56,37 @@ def test_overlaps_equal_those_found_by_sliding(spark):
     ]
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("max_contexts", [0, decontamination.MAX_CONTEXTS, 10**6])
+def test_a_template_gives_the_same_passages_whichever_seeds_are_crowded(spark, max_contexts):
+    draw, template = random.Random(8), prose("template", 10)
+    items = [[*prose((n, "a"), n % 4), *template, *prose((n, "b"), 1 + n % 9)] for n in range(60)]
+    items += [prose("short", 8), ITEM, ITEM, ["la"] * 20]
+    texts = [template, [], *(replaced(ITEM, places) for places in combinations(range(13), 2))]
+    for number in range(120):
+        first, second = (
+            replaced(item, draw.sample(range(len(item)), draw.randint(0, 3)))
+            for item in draw.sample(items, 2)
+        )
+        texts.append([*first, *prose(number, draw.choice([0, 1, 15])), *second])
+    texts += [[*prose("before", 3), *item] for item in items[-4:]]
+
+    expected = []
+    for doc_id, words in enumerate(texts):
+        spans = [(*span, n) for n, item in enumerate(items) for span in slide(words, item)]
+        for start, end, item_id in sorted(spans):
+            if expected and expected[-1][0] == doc_id and start <= expected[-1][2]:
+                _, start, reached, least = expected.pop()
+                end, item_id = max(end, reached), min(item_id, least)
+            expected.append((doc_id, start, end, item_id))
+    found = decontamination.benchmark_overlaps(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, *enumerate(map(" ".join, items))),
+        max_contexts=max_contexts,
+    )
+    assert rows_of(found, "doc_key.id", "start", "end", "item_id") == expected
+
+
 def test_odd_rows_are_reported_and_filtered(spark):
     leak = " ".join(ITEM)
     items = benchmark(spark, (1, leak), (1, leak), (None, text("x", 9)), (2, None), (3, "ka lo"))

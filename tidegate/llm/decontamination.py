@@ -6,91 +6,75 @@ Seed hashes of documents and of benchmark items are joined, and each hit is veri
 around it. A Bloom filter of the benchmark's seeds keeps nearly all of the corpus out of that join,
 and the benchmark may be of any size.
 
+A seed that many items share, as in a prompt template, would pair each of them with every document
+that has it. The windows around such a *crowded* seed are verified by a second join instead, on
+masks that ignore nothing but the replaced words. It finds the same passages and forms no pairs.
+
 Words are compared in lower case and without punctuation, and positions count those words from 0.
 A text that is null or too short matches nothing. Repeated rows get the same answer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm import documents
-from tidegate.llm.bloom import BloomFilter, build_filter
+from tidegate.llm.bloom import build_filter
 from tidegate.llm.documents import KEY
 from tidegate.llm.ranges import merge_ranges
-from tidegate.llm.words import Words, hash_at_offsets, plain
+from tidegate.llm.spaced_seeds import (
+    SeedScheme,
+    agreement_hashes,
+    find_seeds,
+    verify_hits,
+    windows_around,
+)
+from tidegate.operators.joins import lookup
 from tidegate.session import write_scratch
 
-_NO_WORD = 0
-_HITS_PER_BATCH = 10_000
-
-
-@dataclass(frozen=True)
-class SeedScheme:
-    """An overlap is ``window`` words of an item with at most ``substitutions`` of them replaced.
-
-    A shorter item must occur whole and unchanged, and one under ``min_words`` is too short to be
-    evidence. Masks that could miss an overlap are refused.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    min_words: int = 8
-    masks: tuple[str, ...] = ("1111111", "1110010111", "10101110011")
-
-    def __post_init__(self) -> None:
-        if any(mask.strip("01") or mask != mask.strip("0") for mask in self.masks):
-            raise ValueError("a mask consists of 0 and 1, and begins and ends with 1")
-        if not self.substitutions < min(map(len, self.masks)) <= self.min_words <= self.window:
-            raise ValueError("the shortest mask must fit in min_words, and those in the window")
-        placements = [
-            {place + offset for offset in offsets}
-            for offsets in self.offsets()
-            for place in range(self.window - offsets[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask avoids substitutions at {replaced}")
-
-    def offsets(self) -> list[list[int]]:
-        """For each mask, the places of its ones."""
-        return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
-
-    @property
-    def margin(self) -> int:
-        """How far before a seed a window around it can begin."""
-        return self.window - min(map(len, self.masks))
-
-
 SCHEME = SeedScheme()
+# A seed is crowded if the benchmark has it in more different contexts than this.
+MAX_CONTEXTS = 32
+
+_BITS_PER_KEY = 256
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SCHEME
+    docs: DataFrame,
+    benchmark: DataFrame,
+    scheme: SeedScheme = SCHEME,
+    max_contexts: int = MAX_CONTEXTS,
 ) -> DataFrame:
-    """The longest passages that overlap an item: doc_key, item_id, and words start up to end.
+    """The longest passages that overlap the benchmark: doc_key, words start up to end, and item_id.
 
-    ``benchmark`` has ``item_id`` and ``text``. Items with the same id, or with none, count as one.
+    ``benchmark`` has ``item_id`` and ``text``. A passage names the least item that it overlaps, and
+    null if none of them has an id. ``max_contexts`` affects the cost, never the result.
     """
-    items = benchmark.select("item_id", documents.valid_text())
     item_seeds = write_scratch(
-        _seeds(items, scheme)
-        .where(F.col("n_words") >= scheme.min_words)
-        .select("item_id", "seed", F.col("context").alias("item_context"), "n_words")
-        .distinct()
+        _item_seeds(benchmark, scheme).groupBy("seed", "item_context", "n_words").agg(_least_item())
     )
-    known = build_filter(item_seeds, F.col("seed"), bits_per_key=256)
-    texts = docs.select(documents.doc_key(), documents.valid_text())
-    # Both sides are shuffled just for this join, which lets Spark split a hot seed's partition.
-    hits = _seeds(texts, scheme, known).drop("n_words").join(item_seeds, "seed")
-    return merge_ranges(_verified(hits, scheme).distinct(), [KEY, "item_id"])
+    seeds = _document_seeds(docs, item_seeds, scheme)
+    crowded = write_scratch(item_seeds.groupBy("seed").count().where(F.col("count") > max_contexts))
+    if crowded.isEmpty():
+        return merge_ranges(_verify_pairs(seeds, item_seeds, scheme), [KEY], _least_item())
+    seeds = write_scratch(seeds)
+    in_pairs = _verify_pairs(seeds, item_seeds.join(crowded, "seed", "left_anti"), scheme)
+    in_crowds = _verify_crowds(
+        *(side.join(crowded, "seed", "left_semi") for side in (seeds, item_seeds)), scheme
+    )
+    return merge_ranges(in_pairs.unionByName(in_crowds), [KEY], _least_item())
+
+
+def item_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SCHEME) -> DataFrame:
+    """Which items leaked where: doc_key, item_id, and each longest overlap's words start up to end.
+
+    Items with the same id, or with none, count as one. This lists pairs, so a passage gives a row
+    for every document and every item that has it.
+    """
+    item_seeds = write_scratch(_item_seeds(benchmark, scheme).distinct())
+    found = _verify_pairs(_document_seeds(docs, item_seeds, scheme), item_seeds, scheme)
+    return merge_ranges(found, [KEY, "item_id"])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SCHEME) -> DataFrame:
@@ -123,70 +107,46 @@ def drop_contaminated(
     return documents.without(docs, write_scratch(overlaps.select(KEY).distinct()))
 
 
-def _seeds(texts: DataFrame, scheme: SeedScheme, known: BloomFilter | None = None) -> DataFrame:
-    """The seeds of texts, or those that may be ``known``, with the hashes of the words around."""
-    name = texts.columns[0]
-    around = np.arange(-scheme.margin, scheme.window)
-
-    def seeds_of(words: Words, names: pa.Array) -> Iterator[pa.RecordBatch]:
-        # A window of no words lies before and after each text.
-        firsts = words.bounds + scheme.window * np.arange(1, len(words.bounds) + 1)
-        hashes = np.full(firsts[-1], _NO_WORD, np.uint64)
-        hashes[np.arange(len(words.starts)) + scheme.window * (words.owners() + 1)] = words.hashes()
-        for number, offsets in enumerate(scheme.offsets()):
-            seeds = hash_at_offsets(hashes, offsets) ^ (number << 32)
-            hits = known.find(seeds) if known else np.arange(len(seeds))
-            hits = hits[(hashes[hits] != _NO_WORD) & (hashes[hits + offsets[-1]] != _NO_WORD)]
-            for first in range(0, len(hits), _HITS_PER_BATCH):
-                places = hits[first : first + _HITS_PER_BATCH]
-                owners = np.searchsorted(firsts, places, "right") - 1
-                yield pa.record_batch(
-                    {
-                        name: names.take(owners),
-                        "n_words": words.counts()[owners],
-                        "seed": seeds[places].view(np.int64),
-                        "context_start": places - scheme.margin - firsts[owners],
-                        "context": [row.tobytes() for row in hashes[places[:, None] + around]],
-                    }
-                )
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for words in Words.in_pieces(plain(text.as_py()) for text in batch["text"]):
-                yield from seeds_of(words, batch[name][done:])
-                done += len(words.counts())
-
-    own = texts.select(name).schema.toNullable().toDDL()
-    return texts.mapInArrow(
-        scan, f"{own}, n_words long, seed long, context_start long, context binary"
+def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The seeds of items that are long enough, whose ``n_words`` count up to the window."""
+    seeds = find_seeds(benchmark.select("item_id", documents.valid_text()), scheme)
+    return seeds.where(F.col("n_words") >= scheme.min_words).select(
+        "item_id",
+        "seed",
+        F.col("context").alias("item_context"),
+        F.least("n_words", F.lit(scheme.window)).alias("n_words"),
+    )
+
+
+def _document_seeds(docs: DataFrame, item_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
+    known = build_filter(item_seeds, F.col("seed"), bits_per_key=_BITS_PER_KEY)
+    texts = docs.select(documents.doc_key(), documents.valid_text())
+    return find_seeds(texts, scheme, known).drop("n_words")
+
+
+def _verify_pairs(seeds: DataFrame, item_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
+    # Both sides are shuffled just for this join, which lets Spark split a hot seed's partition.
+    return verify_hits(seeds.join(item_seeds, "seed"), scheme).distinct()
+
+
+def _verify_crowds(seeds: DataFrame, item_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each distinct window is looked up once, however many documents and items have it."""
+    contexts = item_seeds.withColumns({"context": F.col("item_context"), "context_start": F.lit(0)})
+    item_windows = windows_around(contexts, scheme).groupBy("words", "n_words").agg(_least_item())
+    index = write_scratch(
+        agreement_hashes(item_windows, scheme)
+        .where(F.col("length") == F.col("n_words"))
+        .groupBy("agreement")
+        .agg(_least_item())
+    )
+    known = build_filter(index, F.col("agreement"), bits_per_key=_BITS_PER_KEY)
+    windows = write_scratch(windows_around(seeds, scheme).select(KEY, "start", "words").distinct())
+    asked = write_scratch(agreement_hashes(windows.select("words").distinct(), scheme, known))
+    answers = lookup(asked, index, ["agreement"]).groupBy("words", "length").agg(_least_item())
+    return lookup(windows, answers, ["words"], row_key=[KEY, "start"]).select(
+        KEY, "item_id", "start", (F.col("start") + F.col("length")).alias("end")
     )
 
 
-def _verified(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """For each hit with matching windows around it, the words that they cover."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ours, theirs = (
-                np.frombuffer(b"".join(batch[side].to_pylist()), np.uint64).reshape(len(batch), -1)
-                for side in ("context", "item_context")
-            )
-            length = np.minimum(batch["n_words"].to_numpy(), scheme.window)[:, None]
-            allowed = np.where(length == scheme.window, scheme.substitutions, 0)
-            outside = (ours == _NO_WORD) | (theirs == _NO_WORD)
-            costs = np.where(outside, scheme.window, ours != theirs)
-            before = np.pad(costs.cumsum(axis=1), [(0, 0), (1, 0)])
-            starts = np.arange(scheme.margin + 1)
-            fits = np.take_along_axis(before, starts + length, 1) - before[:, starts] <= allowed
-            origin = batch["context_start"].to_numpy()
-            last = scheme.margin - fits[:, ::-1].argmax(axis=1)
-            yield (
-                batch.select([KEY, "item_id"])
-                .append_column("start", pa.array(origin + fits.argmax(axis=1)))
-                .append_column("end", pa.array(origin + last + length[:, 0]))
-                .filter(pa.array(fits.any(axis=1)))
-            )
-
-    own = hits.select(KEY, "item_id").schema.toNullable().toDDL()
-    return hits.mapInArrow(verify, f"{own}, start long, end long")
+def _least_item() -> Column:
+    return F.min("item_id").alias("item_id")

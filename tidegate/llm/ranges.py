@@ -27,14 +27,17 @@ def range_finder(spark: SparkSession, starts: Sequence[int | str]) -> Callable[[
     return lambda value: F.coalesce(find_range(value), F.lit(-1))
 
 
-def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, the longest ranges from ``start`` up to ``end`` that its ranges cover."""
+def merge_ranges(ranges: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Per group, the longest ranges from ``start`` up to ``end`` that its ranges cover.
+
+    ``more`` are further aggregates of the ranges that merge into one.
+    """
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         ranges.withColumn("after_gap", F.col("start") > reach)
         .withColumn("gaps", F.count_if("after_gap").over(in_order))
         .groupBy(*keys, "gaps")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *more)
         .drop("gaps")
     )
