@@ -70,6 +70,28 @@ def test_key_search_equals_trying_every_combination(spark, seed):
     )
 
 
+@pytest.fixture
+def digits(spark):
+    return spark.range(100).selectExpr("id % 10 a", "id div 10 b", "id % 2 c", "id % 5 d", "0 e")
+
+
+def test_key_search_counts_exactly_only_along_the_border(digits, monkeypatch):
+    counted, count = [], keys.candidate_keys
+    monkeypatch.setattr(
+        keys, "candidate_keys", lambda rows, sets: counted.extend(sets) or count(rows, sets)
+    )
+    found = keys.minimal_near_keys(digits, digits.columns, Fraction(95, 100))
+    assert rows_of(found) == [("a,b", 2, 100, 100), ("b,c,d", 3, 100, 100)]
+    assert sorted(map("".join, counted)) == ["ab", "acde", "bcd", "bce", "bde"]
+
+
+@pytest.mark.parametrize("estimate", [0, 100])
+def test_no_wrong_estimate_changes_the_keys_that_are_found(digits, monkeypatch, estimate):
+    monkeypatch.setattr(F, "hll_sketch_estimate", lambda _: F.lit(estimate))
+    found = keys.minimal_near_keys(digits, digits.columns, Fraction(95, 100))
+    assert rows_of(found) == [("a,b", 2, 100, 100), ("b,c,d", 3, 100, 100)]
+
+
 @pytest.mark.parametrize(
     "values",
     [

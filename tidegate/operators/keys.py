@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidegate.operators.frames import constant, for_each_name
+from tidegate.operators.frames import constant, for_each_name, union_all
 from tidegate.session import spread
 
 MAX_SEARCH_COLUMNS = 12
+# A sketch of 2^15 registers errs by about 0.6 %.
+SKETCH_BITS = 15
+
+Candidates = list[tuple[str, ...]]
 
 
 def candidate_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
@@ -48,17 +52,29 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
     """The smallest combinations whose distinct values are at least ``share`` of the rows.
 
     Whatever contains a near key is not minimal, and whatever lies inside a failed combination
-    fails too. So a few passes, each with exact counts of some combinations, settle all the others.
+    fails too. So exact counts along the border between the two settle all the others. Sketches,
+    which shuffle no values, tell where to look for it; a wrong estimate only costs further counts.
     """
     if len(columns) > MAX_SEARCH_COLUMNS:
         raise ValueError(f"the search takes at most {MAX_SEARCH_COLUMNS} columns")
+    likely = _search(columns, share, lambda left: _estimated_counts(rows, _most_telling(left)))
+    near_keys = _search(columns, share, lambda left: _exact_counts(rows, _border(left, likely)))
+    minimal = [row for key, row in near_keys.items() if not any(other < key for other in near_keys)]
+    row_type = "candidate: string, column_count: int, distinct_count: bigint, row_count: bigint"
+    found = rows.sparkSession.tvf.inline(constant(minimal, f"array<struct<{row_type}>>"))
+    return found.withColumnRenamed("candidate", "key_columns")
+
+
+def _search(
+    columns: Sequence[str], share: Fraction, count_some: Callable[[Candidates], list[Row]]
+) -> dict[frozenset[str], dict]:
+    """Have some undecided combinations counted until none is left; return the near keys met."""
     sizes = range(1, len(columns) + 1)
     undecided = [names for size in sizes for names in combinations(columns, size)]
     near_keys: dict[frozenset[str], dict] = {}
     failed: list[frozenset[str]] = []
     while undecided:
-        tested = candidate_keys(rows, _most_telling(undecided))
-        for result in tested.select("candidate", "distinct_count", "row_count").collect():
+        for result in count_some(undecided):
             names = frozenset(result.candidate.split(","))
             if result.row_count and result.distinct_count >= share * result.row_count:
                 near_keys[names] = result.asDict() | {"column_count": len(names)}
@@ -70,17 +86,43 @@ def minimal_near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction)
             if not any(key.issubset(names) for key in near_keys)
             and not any(other.issuperset(names) for other in failed)
         ]
-    minimal = [row for key, row in near_keys.items() if not any(other < key for other in near_keys)]
-    row_type = "candidate: string, column_count: int, distinct_count: bigint, row_count: bigint"
-    found = rows.sparkSession.tvf.inline(constant(minimal, f"array<struct<{row_type}>>"))
-    return found.withColumnRenamed("candidate", "key_columns")
+    return near_keys
+
+
+def _estimated_counts(rows: DataFrame, candidates: Candidates) -> list[Row]:
+    # A hash skips nulls, so each column is hashed first: that keeps a null in its place.
+    columns = dict.fromkeys(name for names in candidates for name in names)
+    hashed = rows.select(*(F.xxhash64(name).alias(name) for name in columns))
+    sketches = (F.hll_sketch_agg(F.xxhash64(*names), SKETCH_BITS) for names in candidates)
+    row_count, *estimates = hashed.agg(F.count("*"), *map(F.hll_sketch_estimate, sketches)).first()
+    return [
+        Row(candidate=",".join(names), distinct_count=estimate, row_count=row_count)
+        for names, estimate in zip(candidates, estimates, strict=True)
+    ]
+
+
+def _exact_counts(rows: DataFrame, candidates: Candidates) -> list[Row]:
+    """Each is counted apart, so a task holds the groups of one combination and not of all."""
+    tested = union_all(candidate_keys(rows, [names]) for names in candidates)
+    return tested.select("candidate", "distinct_count", "row_count").collect()
 
 
-def _most_telling(undecided: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+def _border(undecided: Candidates, likely: Collection[frozenset[str]]) -> Candidates:
+    """The least combinations that hold a ``likely`` near key, and the greatest that hold none."""
+    passing = {names for names in undecided if any(key.issubset(names) for key in likely)}
+    least = [names for names in passing if passing.isdisjoint(combinations(names, len(names) - 1))]
+    return sorted(least) + _greatest([names for names in undecided if names not in passing])
+
+
+def _most_telling(undecided: Candidates) -> Candidates:
     """The smallest undecided combinations or, if they are fewer, those that no other contains."""
     smallest = [names for names in undecided if len(names) == len(undecided[0])]
-    inside = {part for names in undecided for part in combinations(names, len(names) - 1)}
-    return min(smallest, [names for names in undecided if names not in inside], key=len)
+    return min(smallest, _greatest(undecided), key=len)
+
+
+def _greatest(candidates: Candidates) -> Candidates:
+    inside = {part for names in candidates for part in combinations(names, len(names) - 1)}
+    return [names for names in candidates if names not in inside]
 
 
 def _grouping_id(columns: list[str], grouped: Collection[str]) -> int:
