@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.samples import CONTRACT, SETTINGS, at, order, orders, values_of
-from tidegate.operators import lineage, order_profile, payloads, records, windows
+from tidegate.operators import audits, lineage, order_profile, payloads, records, staging, windows
 from tidegate.plans.ingest import ingest_source, ingest_sources
 from tidegate.queries import profiles, quality
 from tidegate.queries.workspace import as_it_stood
@@ -90,6 +90,16 @@ def test_a_small_batch_takes_few_jobs(spark, store, count_jobs):
     assert count_jobs(lambda: ingest_source(store, rows, CONTRACT, "shop", SETTINGS)) <= 21
 
 
+def test_stored_hashes_are_never_broadcast(export, plan_of):
+    tables = export.runs, export.raw, export.staged
+    for frame in (
+        audits.missed_windows(export.orders, *tables, export.contract),
+        staging.changes(staging.observations(export.raw, export.runs.limit(9)), export.staged),
+        staging.novelty_by_batch(export.raw, export.staged),
+    ):
+        assert not re.search(r"BroadcastExchange\nInput .*source_row_hash", plan_of(frame))
+
+
 def test_a_payload_is_parsed_once_and_never_in_python(export, plan_of):
     plan = plan_of(payloads.valid_payloads(export.feed, export.contract))
     assert plan.count("from_json(") == 1

@@ -22,7 +22,7 @@ from tidegate.operators.frames import (
     stack_values,
     union_all,
 )
-from tidegate.operators.joins import lookup
+from tidegate.operators.joins import lookup, never_broadcast
 from tidegate.operators.records import as_records, with_fingerprint
 from tidegate.operators.staging import HASH
 from tidegate.operators.windows import committed_watermarks
@@ -245,6 +245,6 @@ def _due_contents(
     landed = union_all([staged.select(HASH), loaded.select(HASH)]).distinct()
     return (
         due.distinct()
-        .join(landed.withColumn("landed", F.lit(True)), HASH, "left")
+        .join(never_broadcast(landed.withColumn("landed", F.lit(True))), HASH, "left")
         .withColumn("is_missing", F.isnull("landed"))
     )
