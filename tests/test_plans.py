@@ -8,6 +8,7 @@ import pytest
 
 from tests.samples import CONTRACT, SETTINGS, at, order, orders, values_of
 from tidegate.operators import audits, lineage, order_profile, payloads, records, staging, windows
+from tidegate.plans.backfill import backfill
 from tidegate.plans.ingest import ingest_source, ingest_sources
 from tidegate.queries import profiles, quality
 from tidegate.queries.workspace import as_it_stood
@@ -85,6 +86,20 @@ def test_a_batch_shuffles_whole_records_twice(spark, store, plan_of, monkeypatch
     ] * 2
 
 
+def test_a_backfill_packs_its_records_before_they_meet_their_windows(
+    spark, store, tmp_path, plan_of, monkeypatch
+):
+    orders(spark, order()).write.parquet(f"{tmp_path}/source")
+    plans, in_order = [], lineage.in_order
+    monkeypatch.setattr(
+        lineage, "in_order", lambda rows, by: plans.append(plan_of(rows)) or in_order(rows, by)
+    )
+    backfill(store, spark.read.parquet(f"{tmp_path}/source"), CONTRACT, "shop")
+    [plan] = plans
+    [joined] = re.findall(r"Join condition: .*\n\n.*\n.*\nInput (.*)", plan)
+    assert "source_record#" in joined and "price#" not in joined
+
+
 def test_a_small_batch_takes_few_jobs(spark, store, count_jobs):
     rows = orders(spark, order("k1"), order("k2"))
     assert count_jobs(lambda: ingest_source(store, rows, CONTRACT, "shop", SETTINGS)) <= 21

@@ -10,7 +10,7 @@ from tidegate.functions import times
 from tidegate.logs import RunLog
 from tidegate.operators import ledger, lineage, schemas, windows
 from tidegate.operators.ledger import STARTED_AT
-from tidegate.operators.records import screen_rows
+from tidegate.operators.records import RECORD, as_records, screen_records
 from tidegate.plans.ingest import check_ledger
 from tidegate.plans.loader import Loader, LoadSummary
 from tidegate.session import spread, write_scratch
@@ -61,6 +61,8 @@ def backfill(
         if missing.isEmpty():
             return LoadSummary.of(done.limit(0))
         with loader.open(missing) as running:
-            extracted = windows.scan_daily_windows(spread(rows), missing, contract)
-            screened = screen_rows(extracted, contract, "batch_id", "observed_at")
+            # The join copies a packed record in one piece, but loose columns one by one.
+            packed = as_records(spread(rows), contract, contract.sync_column)
+            extracted = windows.scan_daily_windows(packed, missing, contract)
+            screened = screen_records(extracted.select("batch_id", "observed_at", RECORD), contract)
             return loader.load(running, screened, lineage.table_order(contract))
