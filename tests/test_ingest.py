@@ -487,3 +487,12 @@ def test_raw_and_rejects_share_one_gapless_numbering_and_are_appended_once(spark
         == [(1, "synced_at"), (43, "pay_time")]
     )
     assert values_of(store.raw(), "source_row_number") == [*range(2, 43), 44]
+
+
+def test_records_are_stored_compressed_and_without_dictionaries(spark, store):
+    ingest(store, orders(spark, *(order(minutes=minutes) for minutes in range(50))))
+    for table in (store.extract_table, store.raw_table, store.staging_table):
+        files = [pq.read_metadata(urlparse(path).path) for path in store.rows(table).inputFiles()]
+        columns = [file.row_group(0).column(n) for file in files for n in range(file.num_columns)]
+        formats = {(column.compression, column.has_dictionary_page) for column in columns}
+        assert formats == {("ZSTD", False)}
