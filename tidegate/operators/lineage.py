@@ -6,7 +6,7 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidegate.contract import Contract
@@ -14,7 +14,7 @@ from tidegate.functions import times
 from tidegate.operators.frames import constant
 from tidegate.operators.records import RECORD
 from tidegate.operators.staging import sync_day
-from tidegate.session import materialize
+from tidegate.session import materialize, record_tasks
 
 REJECT_RULE = "source_record_contract_validation"
 REJECT_REASON = "Source record failed canonical validation"
@@ -50,12 +50,15 @@ def in_order(screened: DataFrame, order: list[Column]) -> DataFrame:
     """The rows of each batch in order, with a ``row_id`` that counts up in each slice of them.
 
     The source may change between reads, so it is read once, into a checkpoint. Even rows that tie
-    are spread over the slices. Store the result before relying on it.
+    are spread over the slices, and more rows make more slices, not larger ones. Store the result
+    before relying on it.
     """
-    rows = materialize(screened.withColumn("row_id", F.monotonically_increasing_id()))
+    size, tagged = Observation(), screened.withColumn("row_id", F.monotonically_increasing_id())
+    rows = materialize(tagged.observe(size, F.count("*").alias("row_count")))
+    slices = record_tasks(rows.sparkSession, size.get["row_count"])
     keys = ["batch_id", *order, "row_id"]
-    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return ordered.withColumn("row_id", F.monotonically_increasing_id())
+    sliced = rows.repartitionByRange(*([slices, *keys] if slices > 1 else keys))
+    return sliced.sortWithinPartitions(*keys).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def number(extract: DataFrame) -> Numbered:
