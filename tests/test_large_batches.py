@@ -7,9 +7,21 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import CONTRACT, at, order, orders, values_of
+from tests.samples import (
+    COMPOSED,
+    CONTRACT,
+    DECOMPOSED,
+    SETTINGS,
+    at,
+    order,
+    orders,
+    rows_of,
+    values_of,
+)
 from tidegate import session
+from tidegate.operators import staging
 from tidegate.plans import landing
+from tidegate.plans.ingest import ingest_sources
 
 SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -42,3 +54,27 @@ def test_scans_are_only_made_smaller_and_only_for_the_block(spark, chosen, used)
         assert own.conf.get(SCAN_SETTING) == used
         raise OSError
     assert own.conf.get(SCAN_SETTING, None) == chosen
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_only_repeated_contents_are_shuffled_into_staging(spark, store, monkeypatch):
+    moved, with_records = [], staging.with_records
+    monkeypatch.setattr(
+        staging, "with_records", lambda *given: moved.append(given[1]) or with_records(*given)
+    )
+    rows = [order(f"k{n}", 20 * n, connection_id="ab"[n % 2]) for n in (*range(200), 7, 8, 8)]
+    ingest_sources(store, orders(spark, *rows), CONTRACT, SETTINGS)
+    [raw] = moved
+    assert values_of(raw, "source_record.pkid") == ["k7", "k7", "k8", "k8", "k8"]
+    assert store.staging().count() == 200
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_large_batches_stage_what_a_rebuild_does_even_with_false_marks(spark, store, monkeypatch):
+    monkeypatch.setattr(staging, "MARK_WORDS", 1)
+    for end, note in ((100, COMPOSED), (200, DECOMPOSED)):
+        rows = [order(f"k{n}", 1300 + n, note=note) for n in (*range(end), *range(0, end, 9))]
+        ingest_sources(store, orders(spark, *rows), CONTRACT, SETTINGS)
+    rebuilt, staged = staging.merge(store.raw(), store.runs()), store.staging()
+    assert rows_of(staged, *rebuilt.columns) == rows_of(rebuilt)
+    assert staged.where("first_seen_batch_id != last_seen_batch_id").count() == 11

@@ -18,7 +18,7 @@ from tidegate.logs import RunLog
 from tidegate.operators import ledger, lineage, schemas, windows
 from tidegate.operators.frames import single_row
 from tidegate.operators.ledger import STARTED_AT, WINDOW_END, WINDOW_START
-from tidegate.operators.records import RejectRule, screen_rows
+from tidegate.operators.records import RejectRule, screen_records, screen_rows
 from tidegate.plans.loader import Loader, LoadSummary
 from tidegate.session import materialize, spread, write_scratch
 from tidegate.settings import RUN_LIMIT_MINUTES, Clock, IngestSettings, utc_now
@@ -291,7 +291,7 @@ def _ingest_planned(
             extracted = windows.scan_source_windows(
                 rows, running, contract, settings.quarantine_malformed_sync
             )
-            screened = screen_rows(spread(extracted), contract, "batch_id", "observed_at")
+            screened = screen_records(spread(extracted), contract)
             loader.load(running, screened, lineage.table_order(contract))
     return store.runs().join(planned.select("batch_id", "drifted_position_count"), "batch_id")
 
