@@ -78,3 +78,11 @@ def test_large_batches_stage_what_a_rebuild_does_even_with_false_marks(spark, st
     rebuilt, staged = staging.merge(store.raw(), store.runs()), store.staging()
     assert rows_of(staged, *rebuilt.columns) == rows_of(rebuilt)
     assert staged.where("first_seen_batch_id != last_seen_batch_id").count() == 11
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_batch_of_nothing_but_repeats_is_merged_by_more_tasks(spark, store):
+    rows = [order(f"k{number}") for number in range(1000)] * 2
+    ingest_sources(store, orders(spark, *rows), CONTRACT, SETTINGS)
+    sizes = rows_per_file(store.staging())
+    assert sum(sizes) == 1000 and len(sizes) > 2 * session.shuffle_partitions(spark)
